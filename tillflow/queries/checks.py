@@ -1,0 +1,67 @@
+"""Data quality checks."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.jobs.quarantine import quarantine_lines
+from tillflow.quality import lines, raw, reconcile
+from tillflow.queries.workspace import empty_warehouse
+from tillflow.sources.dataset import read_table
+
+
+def quarantine_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the invoice file's faulty lines to a quarantine table, and list them with reasons."""
+    warehouse = empty_warehouse(spark, folder, "invoice_lines")
+    return quarantine_lines(read_table(spark, folder, "invoice_lines"), warehouse).select(
+        "line_no",
+        "reasons",
+        "dropped",
+        "invoice_no",
+        "stock_code",
+        "quantity",
+        "invoice_date",
+        "unit_price",
+        "customer_id",
+    )
+
+
+def event_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The units and money that loading drops because an invoice lists a product twice."""
+    return lines.event_id_collisions(read_table(spark, folder, "invoice_lines"))
+
+
+def reconcile_file_with_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how the invoice file and the raw table differ, and whether to reload."""
+    return reconcile.file_against_raw(
+        read_table(spark, folder, "invoice_lines"), read_table(spark, folder, "raw_events")
+    )
+
+
+def reconcile_orders_with_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The assembled invoices whose headers, details and raw rows disagree."""
+    tables = ("order_info", "order_detail", "raw_events")
+    return reconcile.orders_against_raw(*(read_table(spark, folder, name) for name in tables))
+
+
+def check_raw_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load run, the rows that break each rule of the raw table."""
+    return raw.constraint_violations(read_table(spark, folder, "raw_events"))
+
+
+def find_load_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of hours without stored rows, beside the traffic of a week earlier."""
+    return raw.load_gaps(read_table(spark, folder, "raw_events"))
+
+
+def ingest_lag_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each day's rows were stored, and how many missed the nightly refresh."""
+    return raw.ingest_lag(read_table(spark, folder, "raw_events"))
+
+
+def invoice_header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices whose lines disagree on type, time, customer or country."""
+    return raw.header_conflicts(read_table(spark, folder, "raw_events"))
+
+
+def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines priced ten times above or below their product's median."""
+    return raw.price_outliers(read_table(spark, folder, "raw_events"))

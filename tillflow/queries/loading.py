@@ -1,0 +1,82 @@
+"""Reading, publishing and loading invoice lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.jobs.end_to_end import run_all
+from tillflow.jobs.export import store_raw
+from tillflow.jobs.load import load_file
+from tillflow.jobs.publish import publish
+from tillflow.operators.intervals import parse_time
+from tillflow.operators.joins import restricted_to
+from tillflow.plans.events import typed_lines
+from tillflow.plans.orders import completed_invoices
+from tillflow.queries.workspace import empty_topic, empty_warehouse
+from tillflow.schemas import MESSAGE_FIELDS, ORDER_DETAIL
+from tillflow.sources import csv_files
+from tillflow.sources.database import Database
+from tillflow.sources.dataset import read_table
+from tillflow.sources.messages import decode
+
+
+def read_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The data records of the archived CSV files, typed. Headers and broken lines give no row."""
+    return typed_lines(csv_files.data_records(read_table(spark, folder, "csv_records")))
+
+
+def publish_invoice_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the whole invoice file, and list the lines and markers in the order sent."""
+    log = publish(read_table(spark, folder, "invoice_lines"), empty_topic(spark))
+    fields = (name for name in MESSAGE_FIELDS if name not in ("tag", "invoice_no"))
+    ordered = log.select("message_no", "tag", "invoice_no", *fields)
+    return ordered.drop("target_date", "target_time")
+
+
+def publish_interval_events(
+    spark: SparkSession,
+    folder: str,
+    start: str = "2025-12-01T00:00:00+09:00",
+    end: str = "2025-12-02T00:00:00+09:00",
+) -> DataFrame:
+    """Publish the lines of one scheduled interval, and list the messages in the order sent."""
+    log = publish(read_table(spark, folder, "invoice_lines"), empty_topic(spark), start, end)
+    return log.select("message_no", "tag", "invoice_no", "event_id", "target_date", "target_time")
+
+
+def decode_event_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per archived message, junk included, for inspection and replay."""
+    messages = decode(read_table(spark, folder, "event_messages"))
+    return messages.select("msg_partition", "msg_offset", "decoded", *MESSAGE_FIELDS)
+
+
+def completed_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored raw rows of every invoice that a completion marker names."""
+    completed = completed_invoices(decode(read_table(spark, folder, "event_messages")))
+    rows = restricted_to(read_table(spark, folder, "raw_events"), completed, "invoice_no")
+    return rows.select(*ORDER_DETAIL, "invoice_timestamp")
+
+
+def load_invoice_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole invoice file into the raw and order tables, and return the raw table."""
+    warehouse = empty_warehouse(spark, folder, "invoice_lines")
+    load_file(read_table(spark, folder, "invoice_lines"), warehouse)
+    return warehouse.raw_events.read()
+
+
+def csv_to_marts_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the CSV files through topic, stream, dimensions and marts; return the daily mart."""
+    warehouse = empty_warehouse(spark, folder, "csv_records")
+    lines = csv_files.invoice_lines(read_table(spark, folder, "csv_records"))
+    run_all(lines, empty_topic(spark), warehouse)
+    return warehouse.mart_daily_orders.read()
+
+
+def database_round_trip(
+    spark: SparkSession,
+    folder: str,
+    database: Database | None = None,
+    table: str = "raw_events_round_trip",
+    cut: str = "2025-12-01 00:00:00",
+) -> DataFrame:
+    """Replace and append to a database table with the raw rows, and read all of them back."""
+    raw = read_table(spark, folder, "raw_events")
+    return store_raw(raw, database or Database.from_settings(spark), table, parse_time(cut))

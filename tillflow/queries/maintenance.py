@@ -1,0 +1,125 @@
+"""Deleting, reloading and repairing stored rows, on copies of the stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.functions import exprs
+from tillflow.jobs import load, reload
+from tillflow.operators.intervals import (
+    Interval,
+    count_in_intervals,
+    parse_time,
+    requested_intervals,
+)
+from tillflow.quality.reconcile import rows_per_invoice
+from tillflow.queries.workspace import (
+    STORED_TABLES,
+    copied_warehouse,
+    empty_topic,
+    empty_warehouse,
+)
+from tillflow.sources.dataset import read_table
+from tillflow.sources.warehouse import Warehouse
+
+START, END = "2025-12-01 00:00:00", "2025-12-02 00:00:00"
+
+
+def _reloaded(spark: SparkSession, folder: str, start: str, end: str) -> Warehouse:
+    warehouse = copied_warehouse(spark, folder)
+    lines = read_table(spark, folder, "invoice_lines")
+    reload.reload_interval(lines, warehouse, Interval.parse(start, end))
+    return warehouse
+
+
+def delete_interval(
+    spark: SparkSession, folder: str, start: str = START, end: str = END
+) -> DataFrame:
+    """Delete an interval from the raw and order tables; count what each invoice lost and kept."""
+    warehouse = copied_warehouse(spark, folder)
+    reload.delete_interval(warehouse, Interval.parse(start, end))
+    counts = rows_per_invoice(
+        **{f"{name}_before": read_table(spark, folder, name) for name in STORED_TABLES},
+        **{f"{name}_after": warehouse.stored_tables()[name].read() for name in STORED_TABLES},
+    )
+    tables = ", ".join(f"'{name}', {name}_before, {name}_after" for name in STORED_TABLES)
+    return (
+        counts.selectExpr("invoice_no", f"stack(3, {tables}) AS (table_name, before, rows_left)")
+        .where("before > 0")
+        .selectExpr("table_name", "invoice_no", "before - rows_left AS rows_deleted", "rows_left")
+    )
+
+
+def reload_interval(
+    spark: SparkSession, folder: str, start: str = START, end: str = END
+) -> DataFrame:
+    """Load an interval again from the invoice file, and return the whole raw table."""
+    raw = _reloaded(spark, folder, start, end).raw_events.read()
+    return raw.select(
+        "event_id",
+        "event_type",
+        "invoice_no",
+        "stock_code",
+        "category",
+        "quantity",
+        "unit_price",
+        "customer_id",
+        "invoice_timestamp",
+        "load_run_id",
+    )
+
+
+def reload_interval_orders(
+    spark: SparkSession, folder: str, start: str = START, end: str = END
+) -> DataFrame:
+    """Load an interval again from the invoice file, and count each invoice's headers and details."""
+    warehouse = _reloaded(spark, folder, start, end)
+    headers = warehouse.order_info.read().selectExpr(
+        "invoice_no", "true AS is_header", "invoice_timestamp"
+    )
+    details = warehouse.order_detail.read().selectExpr("invoice_no", "false AS is_header")
+    return (
+        headers.unionByName(details, allowMissingColumns=True)
+        .groupBy("invoice_no")
+        .agg(
+            *exprs(
+                "count_if(is_header) AS header_rows",
+                "count_if(NOT is_header) AS detail_rows",
+                "min(invoice_timestamp) AS invoice_timestamp",
+            )
+        )
+    )
+
+
+def backfill_hourly_intervals(
+    spark: SparkSession,
+    folder: str,
+    first_hour: str = START,
+    last_hour: str = "2025-12-01 23:00:00",
+) -> DataFrame:
+    """Catch up a day of the hourly schedule into empty tables, and report on each hour."""
+    return reload.backfill_hours(
+        read_table(spark, folder, "invoice_lines"),
+        empty_warehouse(spark, folder, "invoice_lines"),
+        empty_topic(spark),
+        parse_time(first_hour),
+        parse_time(last_hour),
+    )
+
+
+def backfill_requested_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry out all reload requests at once, and count each one's raw rows before and after."""
+    warehouse = empty_warehouse(spark, folder)
+    warehouse.raw_events.replace(read_table(spark, folder, "raw_events"))
+    lines = read_table(spark, folder, "invoice_lines")
+    return reload.backfill_requests(lines, warehouse, read_table(spark, folder, "reload_requests"))
+
+
+def interval_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored raw rows in each requested interval."""
+    intervals = requested_intervals(read_table(spark, folder, "reload_requests"))
+    return count_in_intervals(intervals, read_table(spark, folder, "raw_events"))
+
+
+def dedup_raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw table with each event id once; return the kept rows and their copies."""
+    raw = read_table(spark, folder, "raw_events")
+    return load.deduplicate(raw, empty_warehouse(spark, folder))

@@ -1,0 +1,106 @@
+"""Building and updating dimensions and marts."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.jobs import merge, refresh
+from tillflow.operators.intervals import parse_time
+from tillflow.queries.workspace import empty_warehouse
+from tillflow.sources.dataset import read_table
+from tillflow.sources.warehouse import Warehouse
+
+MERGE_CUT = "2025-12-01 00:00:00"
+NIGHTLY_RUN = "2025-12-02 00:30:00"
+
+
+def _after(spark: SparkSession, folder: str, *jobs, **options) -> Warehouse:
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    for job in jobs:
+        job(raw, warehouse, **options)
+    return warehouse
+
+
+def _merged(spark: SparkSession, folder: str, dimension_of, cut: str) -> DataFrame:
+    raw = read_table(spark, folder, "raw_events")
+    dimension = dimension_of(empty_warehouse(spark, folder))
+    dimension.rebuild(merge.stored_before(raw, parse_time(cut)))
+    return dimension.merge(merge.stored_since(raw, parse_time(cut)))
+
+
+def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension: first and last purchase, number of orders, first known country."""
+    return _after(spark, folder, refresh.build_customers).dim_customer.read()
+
+
+def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension: first known category and description, and the highest price."""
+    return _after(spark, folder, refresh.build_products).dim_product.read()
+
+
+def rebuild_dim_customer_max(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension with each customer's greatest country."""
+    return _after(spark, folder, refresh.build_customers, by_max=True).dim_customer.read()
+
+
+def rebuild_dim_product_max(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension over all event types, from each column's greatest value."""
+    products = _after(spark, folder, refresh.build_products, by_max=True).dim_product.read()
+    return products.drop("product_name")
+
+
+def build_mart_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart: counts, amounts and rates of orders and cancellations."""
+    return _after(spark, folder, refresh.build_daily_orders).mart_daily_orders.read()
+
+
+def build_mart_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The product mart: signed units, amounts and rates per product and day."""
+    warehouse = _after(spark, folder, refresh.build_products, refresh.build_product_sales)
+    return warehouse.mart_product_sales.read()
+
+
+def build_mart_customer_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeat mart: each day's buyers, and the share who have ordered twice in their lifetime."""
+    warehouse = _after(spark, folder, refresh.build_customers, refresh.build_customer_repeat)
+    return warehouse.mart_customer_repeat.read()
+
+
+def customer_product_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart that tells for each customer and product whether it was bought again."""
+    return _after(spark, folder, refresh.build_customer_products).mart_customer_product.read()
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly refresh, and return control totals of the five written tables."""
+    return refresh.control_totals(_after(spark, folder, refresh.refresh_warehouse))
+
+
+def replace_mart_day(
+    spark: SparkSession, folder: str, day: str = "2025-12-01", nightly_run: str = NIGHTLY_RUN
+) -> DataFrame:
+    """Build the marts as of a nightly run, rebuild one day with its late rows; the daily mart."""
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    refresh.refresh_warehouse(merge.stored_before(raw, parse_time(nightly_run)), warehouse)
+    refresh.replace_day(raw, warehouse, date.fromisoformat(day))
+    return warehouse.mart_daily_orders.read()
+
+
+def merge_dim_customer(spark: SparkSession, folder: str, cut: str = MERGE_CUT) -> DataFrame:
+    """Build the customer dimension as of a cut, merge later rows in, and show what changed."""
+    return _merged(spark, folder, merge.IncrementalDimension.of_customers, cut)
+
+
+def merge_dim_product(spark: SparkSession, folder: str, cut: str = MERGE_CUT) -> DataFrame:
+    """Build the product dimension as of a cut, merge later rows in, and show what changed."""
+    return _merged(spark, folder, merge.IncrementalDimension.of_products, cut)
+
+
+def merge_late_rows_into_mart(
+    spark: SparkSession, folder: str, nightly_run: str = NIGHTLY_RUN
+) -> DataFrame:
+    """Build the daily mart as of a nightly run, and restate the days that later rows touch."""
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    cut = parse_time(nightly_run)
+    refresh.build_daily_orders(merge.stored_before(raw, cut), warehouse)
+    return merge.merge_late_rows(raw, warehouse, cut)

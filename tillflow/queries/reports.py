@@ -1,0 +1,143 @@
+"""Reports on sales, products, customers, cancellations and baskets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.analytics import baskets, cancellations, customers, descriptions, products, sales
+from tillflow.plans import orders
+from tillflow.sources.dataset import read_table
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_events")
+
+
+def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and amount of every completed invoice, counting repeated rows once."""
+    return orders.invoice_totals(
+        read_table(spark, folder, "order_info"), read_table(spark, folder, "order_detail")
+    )
+
+
+def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and sales for every weekday and hour, ranked by invoices."""
+    return sales.peak_hours(_raw(spark, folder))
+
+
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month and country, with all subtotals and the grand total."""
+    return sales.rollup(_raw(spark, folder))
+
+
+def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Net sales per calendar day, with moving average, weekly change and month to date."""
+    return sales.daily_trend(_raw(spark, folder))
+
+
+def new_and_returning_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's order sales to new customers, returning customers and guests."""
+    return sales.by_buyer_type(_raw(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated median, 90th and 99th percentile of invoice value per month."""
+    return sales.order_value_quantiles(_raw(spark, folder))
+
+
+def product_latest_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's most recent price, beside the highest that the dimension reports."""
+    return products.latest_prices(_raw(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods during which each product's usual price held."""
+    return products.price_history(_raw(spark, folder))
+
+
+def product_sales_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a product sold far more units than in its last four weeks."""
+    return products.sales_spikes(_raw(spark, folder))
+
+
+def top_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's ten best products by net sales, with their place the month before."""
+    return products.top_by_month(_raw(spark, folder))
+
+
+def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products classed A, B or C by their cumulative share of order sales."""
+    return products.abc_classes(_raw(spark, folder))
+
+
+def product_cancel_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's share of units cancelled, beside that of its category."""
+    return products.cancel_rates(_raw(spark, folder))
+
+
+def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products on at least a quarter of a percent of all order lines, with estimated counts."""
+    return products.frequent_products(_raw(spark, folder))
+
+
+def product_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes that shared descriptions show to be one product, renamed or listed again."""
+    return products.families(_raw(spark, folder))
+
+
+def parse_product_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product description split into a clean name, colour, material, size and pack."""
+    return descriptions.parsed_descriptions(_raw(spark, folder))
+
+
+def cumulative_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """On each day, the share of all customers so far who had ordered twice by then."""
+    return customers.cumulative_repeat_rate(_raw(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and spend."""
+    return customers.rfm_scores(_raw(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of each month's new customers, how many bought in each later month."""
+    return customers.cohort_retention(_raw(spark, folder))
+
+
+def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each repeat customer waits between purchases, and who is overdue."""
+    return customers.repurchase_intervals(_raw(spark, folder))
+
+
+def approx_rolling_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated daily, weekly and monthly active buyers for every day."""
+    return customers.rolling_buyers(_raw(spark, folder))
+
+
+def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cancelled product with the same customer's latest earlier order of it."""
+    return cancellations.match_cancellations(_raw(spark, folder))
+
+
+def net_order_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """The units of each order that stayed sold, with cancellations set against the oldest."""
+    return cancellations.net_quantities(_raw(spark, folder))
+
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that share at least five baskets, with confidence and lift."""
+    return baskets.pair_affinity(_raw(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """All sets of products that half a percent of the baskets contain."""
+    return baskets.frequent_sets(_raw(spark, folder))
+
+
+def product_anchor_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Products by their PageRank among the products that they are bought with."""
+    return baskets.anchor_rank(_raw(spark, folder))
+
+
+def approx_similar_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of invoices with nearly the same products: double submissions or standing orders."""
+    return baskets.similar_invoices(_raw(spark, folder))

@@ -1,0 +1,23 @@
+"""What queries return, stated plainly in DuckDB SQL and without regard to scale.
+
+The tests compare each query with the file of its name. ``$name`` in a file stands for another
+file as a subquery; the pieces that several share are in ``parts``.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained SELECT over the input tables."""
+    path = _FOLDER / f"{name}.sql"
+    if not path.exists():
+        path = _FOLDER / "parts" / f"{name}.sql"
+    return re.sub(r"\$([a-z_]+)", lambda use: f"(\n{statement(use[1])})", path.read_text())

@@ -1,0 +1,3 @@
+-- Every dated invoice line as a raw row.
+WITH events AS $line_events
+SELECT * FROM $as_raw_rows

@@ -1,0 +1 @@
+SELECT * FROM $sales WHERE event_type = 'order'

@@ -1,0 +1,144 @@
+"""Each stream, run over its whole source until it has caught up."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.functions import present
+from tillflow.jobs.refresh import build_dimensions
+from tillflow.quality.reconcile import rows_per_invoice
+from tillflow.queries.workspace import copied_warehouse, empty_warehouse, replayed_topic
+from tillflow.session import scratch_folder
+from tillflow.sources import csv_files
+from tillflow.sources.dataset import read_table, stream_table
+from tillflow.sources.messages import decode
+from tillflow.sources.warehouse import Warehouse
+from tillflow.streaming import csv_folder, customers, monitors, sales
+from tillflow.streaming.drill import ingest_with_interruption
+from tillflow.streaming.ingest import ingest, store_lines
+
+
+def _after_replay(spark: SparkSession, folder: str, job, **options) -> Warehouse:
+    """Run a job that needs its messages in arrival order."""
+    warehouse = empty_warehouse(spark, folder, "event_messages")
+    for messages in replayed_topic(spark, folder):
+        job(messages, warehouse, **options).awaitTermination()
+    return warehouse
+
+
+def _after_stream(spark: SparkSession, folder: str, table: str, job) -> Warehouse:
+    """Run a job that takes its rows in any order, straight from the table."""
+    warehouse = empty_warehouse(spark, folder, table)
+    job(stream_table(spark, folder, table), warehouse).awaitTermination()
+    return warehouse
+
+
+def stream_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table after streaming the topic into it: the first line of every event id."""
+    return _after_replay(spark, folder, ingest, steps=[store_lines]).raw_events.read()
+
+
+def stream_order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The header table after streaming the topic: one row per invoice that a marker completed."""
+    return _after_replay(spark, folder, ingest).order_info.read()
+
+
+def stream_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail table after streaming the topic: every line that a marker followed."""
+    return _after_replay(spark, folder, ingest).order_detail.read()
+
+
+def stream_resume_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic onto the stored tables through a failure; count each invoice's rows."""
+    warehouse = copied_warehouse(spark, folder)
+    deliveries = replayed_topic(spark, folder)
+    ingest_with_interruption(next(deliveries), warehouse)
+    for messages in deliveries:
+        ingest(messages, warehouse).awaitTermination()
+
+    named = decode(read_table(spark, folder, "event_messages")).where(present("tag", "invoice_no"))
+    counts = rows_per_invoice(
+        messages=named,
+        raw_rows=warehouse.raw_events.read(),
+        header_rows=warehouse.order_info.read(),
+        detail_rows=warehouse.order_detail.read(),
+        raw_before=read_table(spark, folder, "raw_events"),
+        details_before=read_table(spark, folder, "order_detail"),
+    )
+    return counts.where("messages > 0").selectExpr(
+        "invoice_no",
+        "raw_rows",
+        "header_rows",
+        "detail_rows",
+        "raw_rows - raw_before AS raw_added",
+        "detail_rows - details_before AS details_added",
+    )
+
+
+def stream_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic's messages per tag; unreadable and untagged ones count under null."""
+    return monitors.tag_totals(_after_stream(spark, folder, "event_messages", monitors.count_tags))
+
+
+def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that could not be parsed, routed or dated, each with its reason."""
+    warehouse = _after_stream(spark, folder, "event_messages", monitors.route_dead_letters)
+    letters = monitors.dead_letters(warehouse).read()
+    return letters.select("msg_partition", "msg_offset", "reason", "invoice_no", "value_bytes")
+
+
+def stream_unfinished_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices that still wait for a marker, have stranded lines, or have no line at all."""
+    warehouse = _after_replay(spark, folder, monitors.track_unfinished_invoices)
+    return monitors.unfinished_invoices(warehouse).read()
+
+
+def stream_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily mart, kept current straight from the topic."""
+    return _after_replay(spark, folder, sales.maintain_daily_mart).mart_daily_orders.read()
+
+
+def stream_enrich_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line on the topic with its customer's order count and its product's price."""
+    warehouse = empty_warehouse(spark, folder)
+    build_dimensions(read_table(spark, folder, "raw_events"), warehouse)
+    sales.enrich_lines(stream_table(spark, folder, "event_messages"), warehouse).awaitTermination()
+    return sales.enriched_lines(warehouse).read()
+
+
+def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the archived CSV files in a folder, load them from it, and return the file ledger."""
+    warehouse = empty_warehouse(spark, folder, "csv_records")
+    landing = scratch_folder(spark, "landing")
+    csv_files.unpack_archive(read_table(spark, folder, "csv_records"), landing)
+    lines = csv_files.stream_unpacked_lines(spark, landing)
+    csv_folder.ingest_files(lines, warehouse).awaitTermination()
+    return csv_folder.file_ledger(warehouse)
+
+
+def stream_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and cancellation totals per hour and country, however late their rows come."""
+    warehouse = _after_stream(spark, folder, "raw_events", sales.maintain_hourly_sales)
+    return sales.hourly_sales(warehouse).read()
+
+
+def stream_peak_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's busiest sixty minutes of orders."""
+    warehouse = _after_stream(spark, folder, "raw_events", sales.maintain_peak_windows)
+    return sales.peak_windows(warehouse).read()
+
+
+def stream_customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's shopping sessions, open ones included."""
+    warehouse = _after_stream(spark, folder, "raw_events", customers.maintain_sessions)
+    return customers.sessions(warehouse).read()
+
+
+def stream_quick_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that a customer cancelled within a day of ordering them."""
+    warehouse = _after_stream(spark, folder, "raw_events", customers.alert_on_quick_cancellations)
+    return customers.quick_cancellations(warehouse).read()
+
+
+def stream_repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repeat buyer's first two invoices, and the moment of the second."""
+    warehouse = _after_stream(spark, folder, "raw_events", customers.maintain_repeat_buyers)
+    return customers.repeat_buyers(warehouse)
