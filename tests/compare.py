@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view of each input table in the folder."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
+        path = Path(folder, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 

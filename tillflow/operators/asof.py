@@ -15,16 +15,17 @@ def join_as_of(
     keys: Sequence[str],
     probe_time: str,
     event_time: str,
-    value: str,
+    *values: str,
 ) -> DataFrame:
-    """Add ``event_time`` and ``value`` of each probe's latest event; nulls if it has none.
+    """Add ``event_time`` and ``values`` of each probe's latest event; nulls if it has none.
 
-    Among events of the same moment the greatest value wins. Probes are never paired with events:
+    Among events of the same moment the greatest values win. Probes are never paired with events:
     both become moments on one timeline per key, which is scanned a day at a time. Keys and times
     must not be null.
     """
+    event = f"struct({', '.join((event_time, *values))})"
     happened = restricted_to(events, probes, *keys).selectExpr(
-        *keys, f"{event_time} AS {probe_time}", f"struct({event_time}, {value}) AS _event"
+        *keys, f"{event_time} AS {probe_time}", f"{event} AS _event"
     )
     timeline = (
         happened.unionByName(probes.select(*keys, probe_time), allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Headers and details of completed invoices."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions import exprs, nulls_last, present
 from tillflow.functions.events import ARRIVAL, IS_MARKER
@@ -16,6 +17,11 @@ def completed_invoices(messages: DataFrame) -> DataFrame:
     return markers.groupBy("invoice_no").agg(*exprs(f"max({ARRIVAL}) AS last_marker"))
 
 
+def lines_of_invoice(raw: DataFrame, invoice_no: str) -> DataFrame:
+    """The raw rows of one invoice. The filter reaches the files or the database as a value."""
+    return raw.where(F.col("invoice_no") == invoice_no)
+
+
 def order_headers(raw: DataFrame) -> DataFrame:
     """One header per invoice: the fields of its first line, and its first known event type."""
     line = "invoice_timestamp, event_id"

@@ -1 +1,50 @@
-"""Models."""
+"""Learned models. Those with a cut return what happened after it beside what they predicted."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.models import (
+    cancellation_risk,
+    demand,
+    recommendations,
+    repeat_purchase,
+    segments,
+    unusual_invoices,
+)
+from tillflow.sources.dataset import read_table
+
+CUT = "2025-10-01"
+
+
+def predict_repeat_purchase(spark: SparkSession, folder: str, cut: str = CUT) -> DataFrame:
+    """Each customer's probability of ordering within 90 days of the cut, and whether they did."""
+    raw = read_table(spark, folder, "raw_events")
+    return repeat_purchase.predict_repeat_purchase(raw, date.fromisoformat(cut))
+
+
+def predict_cancellations(spark: SparkSession, folder: str, cut: str = CUT) -> DataFrame:
+    """Each later purchase's probability of being cancelled within 30 days, and whether it was."""
+    raw = read_table(spark, folder, "raw_events")
+    return cancellation_risk.predict_cancellations(raw, date.fromisoformat(cut))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, cut: str = "2025-11-03") -> DataFrame:
+    """Each product's forecast units for the four weeks from the cut, beside the actual ones."""
+    return demand.forecast_demand(read_table(spark, folder, "raw_events"), date.fromisoformat(cut))
+
+
+def recommend_products(spark: SparkSession, folder: str, cut: str = CUT) -> DataFrame:
+    """Ten products for each customer that they had not bought before the cut."""
+    raw = read_table(spark, folder, "raw_events")
+    return recommendations.recommend(raw, date.fromisoformat(cut))
+
+
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in five segments of similar recency, order count and spend."""
+    return segments.segment_customers(read_table(spark, folder, "raw_events"))
+
+
+def flag_unusual_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order invoice with how strange it is, flagged with a reason if it needs review."""
+    return unusual_invoices.flag_unusual_invoices(read_table(spark, folder, "raw_events"))

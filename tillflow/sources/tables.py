@@ -62,6 +62,12 @@ class Table:
         self._finish_rewrite()
         return self._narrowed(self._scan(self.path), near).drop(PERIOD)
 
+    def stream(self) -> DataFrame:
+        """The table's rows as they are appended. A rewrite delivers its partitions again."""
+        Location(self.spark, self.path).make_folder()
+        reader = self.spark.readStream.schema(ddl(self.schema))
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the table with rows that do not come from it."""
         self._finish_rewrite()
