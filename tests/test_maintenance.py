@@ -9,6 +9,7 @@ from tests.rows import file_frame, raw_frame, raw_row
 from tillflow.jobs import load, merge, refresh, reload
 from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans import dimensions, marts
+from tillflow.plans.filters import stored_before, stored_since
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.sources.tables import Table
 
@@ -45,14 +46,16 @@ def contents(warehouse):
 
 def fail_at(patch, name):
     """Make the job die when it comes to the named table."""
-    original = Table.merge
+    prepare_merge = Table.prepare_merge
 
-    def merge_or_die(table, *arguments):
-        if table.name == name:
-            raise KeyboardInterrupt
-        original(table, *arguments)
+    def die():
+        raise KeyboardInterrupt
 
-    patch.setattr(Table, "merge", merge_or_die)
+    def prepare_to_die(table, *arguments, **options):
+        change = prepare_merge(table, *arguments, **options)
+        return die if table.name == name else change
+
+    patch.setattr(Table, "prepare_merge", prepare_to_die)
 
 
 def test_a_delete_resumes_after_its_details_are_gone(stocked, monkeypatch):
@@ -141,22 +144,22 @@ def history(spark):
 )
 def test_a_merged_dimension_equals_a_rebuilt_one(warehouse, history, dimension_of, rebuilt):
     dimension = dimension_of(warehouse)
-    dimension.rebuild(merge.stored_before(history, CUT))
+    dimension.rebuild(stored_before(history, CUT))
     for actions in (["updated", "unchanged", "inserted"], ["unchanged"] * 3):
-        merged = rows_of(dimension.merge(merge.stored_since(history, CUT)))
+        merged = rows_of(dimension.merge(stored_since(history, CUT)))
         assert [row[-1] for row in merged] == actions
         assert rows_of(dimension.table.read()) == rows_of(rebuilt(history))
 
 
 def test_merging_late_rows_equals_a_rebuild(warehouse, history):
-    refresh.build_daily_orders(merge.stored_before(history, CUT), warehouse)
+    refresh.build_daily_orders(stored_before(history, CUT), warehouse)
     for _ in range(2):
         merge.merge_late_rows(history, warehouse, CUT)
         assert rows_of(warehouse.mart_daily_orders.read()) == rows_of(marts.daily_orders(history))
 
 
 def test_replacing_a_day_leaves_stale_days_alone_and_drops_an_empty_one(warehouse, history):
-    refresh.refresh_warehouse(merge.stored_before(history, CUT), warehouse)
+    refresh.refresh_warehouse(stored_before(history, CUT), warehouse)
     first, second = date(2025, 12, 1), date(2025, 12, 2)
     counted = (warehouse.mart_daily_orders, warehouse.mart_product_sales)
 

@@ -15,6 +15,7 @@ from tillflow.operators import pairs
 from tillflow.operators.asof import join_as_of
 from tillflow.operators.components import smallest_connected
 from tillflow.operators.intervals import AnyInterval, Interval, count_in_intervals
+from tillflow.operators.joins import look_up
 from tillflow.operators.pagerank import shared_group_rank
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.operators.running import CHUNK, in_chunks, numbered, with_running
@@ -46,6 +47,19 @@ def hour(number):
     return datetime(2025, 1, 1) + timedelta(hours=number)
 
 
+def test_a_look_up_in_an_aggregate_splits_the_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    key = "CASE WHEN id % 10 > 1 THEN 'hot' WHEN id % 10 = 1 THEN string(id) END AS k"
+    rows = session.range(0, 50_000, 1, 8).selectExpr(key, "xxhash64(id) AS v")
+    joined = look_up(rows, rows.groupBy("k").count(), "k", how="left")
+    counts = Counter(joined.toArrow()["count"].to_pylist())
+    assert counts == {40_000: 40_000, 1: 5_000, None: 5_000}
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_numbering_crosses_partitions(unmerged, chance):
     values = [chance.randrange(40) for _ in range(500)]
     result = numbered(table(unmerged, zip(values), v="int"), ["-v"], "n").select("n", "v")
@@ -150,12 +164,14 @@ def test_shared_groups_are_counted_exactly_whichever_are_spared(spark, groups, l
     assert rows_of(found) == sorted(expected)
 
 
-def test_neighbours_from_bitmaps(spark, groups):
+@pytest.mark.parametrize("large_group", [1, 50, 1000])
+def test_neighbours_from_bitmaps(spark, groups, large_group):
     partners = defaultdict(set)
     for a, b in shared_counts(groups):
         partners[a].add(b)
         partners[b].add(a)
-    found = pairs.count_neighbours(pairs.with_group_size(members_of(spark, groups)), block=8)
+    members = pairs.with_group_size(members_of(spark, groups))
+    found = pairs.count_neighbours(members, 8, large_group)
     assert rows_of(found) == sorted((item, len(others)) for item, others in partners.items())
 
 

@@ -45,7 +45,7 @@ def test_an_unwritten_table_is_empty_but_has_its_columns(warehouse):
 
 def test_a_delete_can_empty_a_partition_and_leaves_the_others_files(table):
     before = files(table, "2025-12-02")
-    table.delete(FIRST_DAY, near=FIRST_DAY)
+    table.merge(None, FIRST_DAY, near=FIRST_DAY)
     assert invoices(table) == ["next", "undated"]
     assert files(table, "2025-12-02") == before
 
@@ -56,6 +56,16 @@ def test_an_upsert_moves_a_row_between_partitions(spark, table):
     assert table.read().where("invoice_timestamp IS NULL").isEmpty()
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
+    for _ in range(3):
+        table.append(raw_frame(spark, [raw_row("again", "a")]))
+    rows, other_day = rows_of(table.read()), files(table, "2025-12-02")
+    table.compact(Interval.parse("2025-12-01 00:00:00", "2025-12-01 01:00:00"))
+    assert rows_of(table.read()) == rows
+    assert len(files(table, "2025-12-01")) == 1
+    assert files(table, "2025-12-02") == other_day
+
+
 def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monkeypatch):
     write_text = Location.write_text
 
@@ -66,7 +76,7 @@ def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monk
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Location, "write_text", die_after_the_note)
-        table.delete(Matching(F.col("invoice_no") == "early"))
+        table.merge(None, Matching(F.col("invoice_no") == "early"))
     assert invoices(table) == ["late", "next", "undated"]
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import restricted_to
+from tillflow.operators.joins import look_up
 from tillflow.operators.pagerank import shared_group_rank
 from tillflow.operators.pairs import (
     count_neighbours,
@@ -49,19 +49,16 @@ def pair_affinity(raw: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
         lambda: count_shared_groups(items, min_baskets),
     )
     counts = items.groupBy("item").count()
-    return (
-        pairs.join(counts.toDF("a", "baskets_a"), "a")
-        .join(counts.toDF("b", "baskets_b"), "b")
-        .selectExpr(
-            "a AS code_a",
-            "b AS code_b",
-            "shared AS baskets_both",
-            "baskets_a",
-            "baskets_b",
-            "shared / baskets_a AS confidence_ab",
-            "shared / baskets_b AS confidence_ba",
-            f"shared * {baskets}D / (CAST(baskets_a AS double) * baskets_b) AS lift",
-        )
+    pairs = look_up(pairs, counts.toDF("a", "baskets_a"), "a")
+    return look_up(pairs, counts.toDF("b", "baskets_b"), "b").selectExpr(
+        "a AS code_a",
+        "b AS code_b",
+        "shared AS baskets_both",
+        "baskets_a",
+        "baskets_b",
+        "shared / baskets_a AS confidence_ab",
+        "shared / baskets_b AS confidence_ba",
+        f"shared * {baskets}D / (CAST(baskets_a AS double) * baskets_b) AS lift",
     )
 
 
@@ -70,23 +67,25 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of two or more products that enough baskets contain, by parallel FP-growth.
 
-    Baskets are cut down to the frequent products before they are gathered. There can be only
-    ``1 / min_support`` times as many of those as the mean basket has products.
+    Every two products of a frequent set are a frequent pair. So the pairs are counted first, and
+    each basket keeps only the products that form such a pair within it. That leaves FP-growth
+    short baskets and small trees, however large a basket was.
     """
     spark = raw.sparkSession
     items = basket_items(raw)
     baskets = _count_baskets(items)
     needed = max(min_baskets, math.ceil(min_support * baskets))
-    frequent = items.groupBy("item").count().where(f"count >= {needed}")
+    pairs = materialize(count_shared_groups(items, needed))
     trimmed = (
-        restricted_to(items, frequent, "item")
+        items.join(pairs.selectExpr("a AS item", "b"), "item")
+        .join(items.selectExpr("grp", "item AS b"), ["grp", "b"], "left_semi")
+        .selectExpr("grp", "explode(array(item, b)) AS item")
         .groupBy("grp")
-        .agg(*exprs("collect_list(item) AS items"))
-        .where("size(items) >= 2")
+        .agg(*exprs("collect_set(item) AS items"))
     )
     with cached(trimmed.select("items")) as transactions:
         mined = transactions.count()
-        if mined < needed:
+        if mined == 0:
             sets = transactions.selectExpr("items", "0L AS freq").limit(0)
         else:
             # Half a basket less, so that rounding cannot move the threshold.
@@ -141,7 +140,9 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
     )
     kinds = baskets.groupBy("digest", "codes").agg(*exprs("min(grp) AS kind", "count(*) AS size"))
     copies = materialize(
-        baskets.join(kinds, ["digest", "codes"]).selectExpr("kind", "grp AS invoice", "codes", "size")
+        look_up(baskets, kinds, "digest", "codes").selectExpr(
+            "kind", "grp AS invoice", "codes", "size"
+        )
     )
     samples = items.join(copies.where("invoice = kind").selectExpr("kind AS grp", "codes"), "grp")
 

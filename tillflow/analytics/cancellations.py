@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillflow.functions import exprs
 from tillflow.functions.measures import IS_CANCEL, UNITS, seconds_between
 from tillflow.operators.asof import join_as_of
-from tillflow.operators.joins import restricted_to
+from tillflow.operators.joins import excluding, look_up, restricted_to
 from tillflow.operators.running import CHUNK, in_chunks, with_running
 from tillflow.plans.filters import cancels, orders, orders_and_cancels
 from tillflow.session import materialize
@@ -60,6 +60,6 @@ def net_quantities(raw: DataFrame) -> DataFrame:
     )
     columns = (*PRODUCT, "invoice_no", "units AS ordered_units")
     taken = "least(units, greatest(effective - (ordered - units), 0)) AS cancelled_units"
-    reduced = ledger.where("NOT is_cancel").join(effective, list(PRODUCT)).selectExpr(*columns, taken)
-    untouched = entries.join(contested, list(PRODUCT), "left_anti").selectExpr(*columns, "0L")
+    reduced = look_up(ledger.where("NOT is_cancel"), effective, *PRODUCT).selectExpr(*columns, taken)
+    untouched = excluding(entries, contested, *PRODUCT).selectExpr(*columns, "0L")
     return reduced.union(untouched).selectExpr("*", "ordered_units - cancelled_units AS net_units")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import exprs
 from tillflow.functions.measures import CENTS, IS_CANCEL, IS_ORDER, NET_CENTS, UNITS, money
 from tillflow.operators.components import smallest_connected
-from tillflow.operators.joins import join_null_safe, restricted_to
+from tillflow.operators.joins import join_null_safe, look_up, restricted_to
 from tillflow.operators.rows import first_per, top_per
 from tillflow.operators.running import CHUNK, in_chunks, with_running
 from tillflow.plans.dimensions import product_dimension
@@ -120,9 +120,11 @@ def top_by_month(raw: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(*exprs("trunc(invoice_date, 'month') AS order_month"), "stock_code")
         .agg(*exprs(f"sum({NET_CENTS}) AS cents"))
     )
-    leaders = top_per(monthly, ["order_month"], "cents DESC, stock_code", places)
+    # At most ``places`` rows a month; once written down, Spark knows how few they are.
+    leaders = materialize(top_per(monthly, ["order_month"], "cents DESC, stock_code", places))
 
-    # Last month's place is counted for the leaders alone, so no month is ever ranked in full.
+    # Last month's place is counted for the leaders alone, so no month is ever ranked in full,
+    # and the broadcast side has no more rows than they do.
     last_month = monthly.selectExpr(
         "add_months(order_month, 1) AS order_month",
         "stock_code",
@@ -131,7 +133,7 @@ def top_by_month(raw: DataFrame, places: int = 10) -> DataFrame:
     contenders = restricted_to(last_month, leaders, "order_month", "stock_code")
     rivals = last_month.selectExpr("order_month", "standing AS rival")
     previous = (
-        rivals.join(contenders, "order_month")
+        rivals.join(F.broadcast(contenders), "order_month")
         .groupBy("order_month", "stock_code")
         .agg(*exprs("CAST(count_if(rival <= standing) AS int) AS previous_place"))
     )
@@ -220,7 +222,7 @@ def families(raw: DataFrame) -> DataFrame:
     )
     # Tying each code to the smallest with its name connects the same codes as all pairs would.
     hubs = names.where("name IS NOT NULL").groupBy("name").agg(*exprs("min(stock_code) AS hub"))
-    roots = smallest_connected(names.join(hubs, "name").select("stock_code", "hub"))
+    roots = smallest_connected(look_up(names, hubs, "name").select("stock_code", "hub"))
 
     members = (
         names.select("stock_code")
@@ -229,6 +231,6 @@ def families(raw: DataFrame) -> DataFrame:
         .selectExpr("stock_code", "coalesce(root, stock_code) AS family_code")
     )
     sizes = roots.groupBy("root").count().toDF("family_code", "relatives")
-    return members.join(sizes, "family_code", "left").selectExpr(
+    return look_up(members, sizes, "family_code", how="left").selectExpr(
         "stock_code", "family_code", "coalesce(relatives, 0) + 1 AS family_size"
     )

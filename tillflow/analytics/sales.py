@@ -15,6 +15,7 @@ from tillflow.functions.measures import (
     ORDER_CENTS,
     money,
 )
+from tillflow.operators.joins import look_up
 from tillflow.plans.filters import orders, orders_and_cancels
 
 # Ranks are exact to within one part in this many.
@@ -123,7 +124,7 @@ def by_buyer_type(raw: DataFrame) -> DataFrame:
         ELSE 'returning'
     END AS buyer_type"""
     return (
-        visits.join(first_days, "customer_id", "left")
+        look_up(visits, first_days, "customer_id", how="left")
         .groupBy(*exprs("invoice_date AS order_date", buyer_type))
         .agg(
             *exprs(

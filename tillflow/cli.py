@@ -13,6 +13,7 @@ from tillflow.functions.events import SHIFT_YEARS
 from tillflow.jobs import end_to_end, export, load, merge, publish, quarantine, refresh, reload
 from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans.events import DEFAULT_RUN_ID
+from tillflow.plans.filters import stored_since
 from tillflow.plans.orders import lines_of_invoice
 from tillflow.queries import catalogue
 from tillflow.session import build_session
@@ -190,6 +191,12 @@ def _replace_day(call: Call):
     refresh.replace_day(call.raw(), call.warehouse(), call.args.day)
 
 
+@command("stale-days", "warehouse", "raw raw-table output")
+def _stale_days(call: Call):
+    """List the days on which the stored marts no longer agree with the raw table."""
+    return refresh.stale_days(call.raw(), call.warehouse())
+
+
 @command("merge-dimensions", "warehouse", "since raw raw-table")
 def _merge_dimensions(call: Call):
     """Merge in the rows stored since this command last ran; without --since, start afresh."""
@@ -198,7 +205,7 @@ def _merge_dimensions(call: Call):
         if since is None:
             of(warehouse).rebuild(raw)
         else:
-            of(warehouse).merge(merge.stored_since(raw, since))
+            of(warehouse).merge(stored_since(raw, since))
 
 
 @command("merge-late-rows", "warehouse since", "raw raw-table output")
@@ -249,6 +256,14 @@ def _dedup(call: Call):
     load.deduplicate(call.raw(), call.warehouse())
 
 
+@command("compact", "warehouse start end")
+def _compact(call: Call):
+    """Join the small files that the stream has left in an interval of the raw and order tables."""
+    warehouse = call.warehouse()
+    for table in (warehouse.raw_events, warehouse.order_info, warehouse.order_detail):
+        table.compact(call.interval())
+
+
 @command("quarantine", "source warehouse", "grain")
 def _quarantine(call: Call):
     """Write a file's faulty lines, with their reasons, to the quarantine table."""

@@ -29,11 +29,12 @@ def load_file(
     """Replace the raw and order tables with an invoice file; return the number of raw rows."""
     warehouse.raw_events.replace(first_in_file(raw_rows(line_events(lines, shift_years), run_id)))
     raw = warehouse.raw_events.read()
+    details = order_details(raw, may_repeat=False)
     row_count, *_ = concurrently(
         warehouse.spark,
         raw.count,
         lambda: warehouse.order_info.replace(order_headers(raw)),
-        lambda: warehouse.order_detail.replace(order_details(raw, may_repeat=False)),
+        lambda: warehouse.order_detail.replace(details, in_time_order=True),
     )
     logger.info("loaded %d raw rows", row_count)
     return row_count

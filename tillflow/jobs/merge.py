@@ -5,25 +5,16 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.operators.joins import restricted_to
 from tillflow.plans import dimensions, marts
-from tillflow.plans.filters import orders_and_cancels
+from tillflow.plans.filters import on_days_of, orders_and_cancels, stored_since
 from tillflow.schemas import Schema
 from tillflow.session import materialize
 from tillflow.sources.tables import Table
 from tillflow.sources.warehouse import Warehouse
 
 
-def stored_before(raw: DataFrame, cut: datetime) -> DataFrame:
-    return raw.where(F.col("ingested_at") < cut)
-
-
-def stored_since(raw: DataFrame, cut: datetime) -> DataFrame:
-    return raw.where(F.col("ingested_at") >= cut)
-
-
 @dataclass(frozen=True)
 class IncrementalDimension:
     """A dimension, and beside it the facts behind its rows.
@@ -68,7 +59,7 @@ class IncrementalDimension:
         if self.table.exists() and not self.facts.exists():
             raise ValueError(f"{self.table.name} has no stored facts; rebuild it before merging")
         news = materialize(self.summarise(new_rows))
-        known = restricted_to(self.facts.read(), news, self.key)
+        known = restricted_to(self.facts.read(), news.select(self.key).distinct(), self.key)
         values = ", ".join(column for column in self.table.schema if column != self.key)
         stored = self.table.read().selectExpr(self.key, f"struct({values}) AS stored")
         changes = materialize(
@@ -112,13 +103,3 @@ def merge_late_rows(raw: DataFrame, warehouse: Warehouse, since: datetime) -> Da
         "old_sales_amount",
         "total_sales_amount",
     )
-
-
-def on_days_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows that share an ``invoice_date`` with a change.
-
-    The days are at most a calendar long. As literals, they let the scan skip other days' files.
-    """
-    days = [day for (day,) in changes.select("invoice_date").distinct().collect() if day]
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return rows.where(f"invoice_date IN ({listed})" if days else "false")

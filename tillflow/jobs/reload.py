@@ -5,11 +5,12 @@ headers, so a run that stopped anywhere still finds what is left for it to do.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillflow.functions import exprs, present
+from tillflow.functions import exprs
 from tillflow.functions.events import IS_LINE, IS_MARKER, SHIFT_YEARS
 from tillflow.jobs.publish import send
 from tillflow.operators.intervals import (
@@ -23,7 +24,7 @@ from tillflow.operators.selections import Either, Selection, WithKeys
 from tillflow.plans.events import event_log, first_in_file, line_events, raw_rows
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.schemas import RAW_EVENTS
-from tillflow.session import materialize
+from tillflow.session import concurrently, materialize
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Warehouse
 
@@ -37,9 +38,19 @@ _HOUR = timedelta(hours=1)
 def delete_interval(warehouse: Warehouse, interval: Interval) -> None:
     """Remove the interval's raw rows and headers, and all details of those headers."""
     headers = interval.inside(warehouse.order_info.read(near=interval))
-    warehouse.order_detail.delete(WithKeys(headers.select("invoice_no")))
-    warehouse.order_info.delete(interval, near=interval)
-    warehouse.raw_events.delete(interval, near=interval)
+    invoices = WithKeys(headers.select("invoice_no").distinct())
+    _in_turn(
+        warehouse,
+        lambda: warehouse.order_detail.prepare_merge(None, invoices),
+        lambda: warehouse.order_info.prepare_merge(None, interval, near=interval),
+        lambda: warehouse.raw_events.prepare_merge(None, interval, near=interval),
+    )
+
+
+def _in_turn(warehouse: Warehouse, *preparations: Callable[[], Callable[[], None]]) -> None:
+    """Prepare changes side by side, then make them one after another."""
+    for change in concurrently(warehouse.spark, *preparations):
+        change()
 
 
 def count_interval(warehouse: Warehouse, interval: Interval) -> int:
@@ -82,8 +93,11 @@ def backfill_hours(
     hour = "date_trunc('hour', invoice_timestamp) AS interval_start"
 
     events = materialize(span.inside(line_events(lines, shift_years)).selectExpr("*", hour))
-    log = send(event_log(events, separately=("interval_start",)), topic)
-    _replace(events, warehouse, span, run_id, near=span)
+    log, _ = concurrently(
+        warehouse.spark,
+        lambda: send(event_log(events, separately=("interval_start",)), topic),
+        lambda: _replace(events, warehouse, span, run_id, near=span),
+    )
 
     hours = warehouse.spark.range(int(span.start.timestamp()), int(span.end.timestamp()), 3600)
     stored = span.inside(warehouse.raw_events.read(near=span))
@@ -116,15 +130,17 @@ def backfill_requests(
     covered = AnyInterval(intervals)
 
     def counts(name: str) -> DataFrame:
-        raw = covered.inside(warehouse.raw_events.read().select("invoice_timestamp"))
-        return count_in_intervals(intervals, raw).selectExpr(
+        return count_in_intervals(intervals, warehouse.raw_events.read()).selectExpr(
             "request_id",
             "coalesce(interval_start < interval_end, false) AS valid",
             f"if(interval_start < interval_end, interval_count, NULL) AS {name}",
         )
 
-    before = materialize(counts("rows_before"))
-    events = materialize(covered.inside(line_events(lines, shift_years)))
+    before, events = concurrently(
+        warehouse.spark,
+        lambda: materialize(counts("rows_before")),
+        lambda: materialize(covered.inside(line_events(lines, shift_years))),
+    )
     _replace(events, warehouse, covered, run_id, with_orders=warehouse.order_info.exists())
     return before.join(counts("rows_after").drop("valid"), "request_id")
 
@@ -142,13 +158,20 @@ def _replace(
     loaded = first_in_file(raw_rows(events, run_id)).select(*RAW_EVENTS)
     fresh = materialize(absent_from(loaded, remaining, "event_id"))
 
-    if with_orders:
-        # An invoice can reach beyond the reloaded times, and is assembled from all of its rows.
-        named = events.where(present("invoice_no")).select("invoice_no").distinct()
-        rows = materialize(restricted_to(remaining.unionByName(fresh), named, "invoice_no"))
-        assembled = rows.select("invoice_no").distinct()
-        outdated = times.inside(warehouse.order_info.read(near)).select("invoice_no")
-        warehouse.order_detail.merge(order_details(rows), WithKeys(outdated.union(assembled)))
-        warehouse.order_info.merge(order_headers(rows), Either(times, WithKeys(assembled)))
-
-    warehouse.raw_events.merge(fresh, times, near)
+    if not with_orders:
+        warehouse.raw_events.merge(fresh, times, near)
+        return
+
+    # An invoice can reach beyond the reloaded times, and is assembled from all of its rows.
+    named = events.select("invoice_no").distinct()
+    rows = materialize(restricted_to(remaining.unionByName(fresh), named, "invoice_no"))
+    assembled = rows.select("invoice_no").distinct()
+    outdated = times.inside(warehouse.order_info.read(near)).select("invoice_no")
+    details = order_details(rows), WithKeys(outdated.union(assembled).distinct())
+    headers = order_headers(rows), Either(times, WithKeys(assembled))
+    _in_turn(
+        warehouse,
+        lambda: warehouse.order_detail.prepare_merge(*details),
+        lambda: warehouse.order_info.prepare_merge(*headers),
+        lambda: warehouse.raw_events.prepare_merge(fresh, times, near),
+    )

@@ -9,7 +9,7 @@ from tillflow.functions import exprs
 from tillflow.functions.measures import UNITS
 from tillflow.models.logistic import fit_probability
 from tillflow.operators.asof import join_as_of
-from tillflow.operators.joins import restricted_to
+from tillflow.operators.joins import excluding, look_up, restricted_to
 from tillflow.plans.filters import cancels, orders
 from tillflow.session import materialize
 
@@ -70,7 +70,8 @@ def _labelled_purchases(raw: DataFrame, cut: date, horizon: int) -> DataFrame:
     undone = materialize(
         cancels(raw, *IDENTIFIED).selectExpr(*PRODUCT, "invoice_timestamp AS cancelled_at").distinct()
     )
-    watched = restricted_to(purchases, undone, *PRODUCT).selectExpr(
+    contested = undone.select(*PRODUCT).distinct()
+    watched = restricted_to(purchases, contested, *PRODUCT).selectExpr(
         "*",
         f"if(ordered_at < {at_cut}, least({end}, {at_cut} - INTERVAL 1 MICROSECOND), {end})"
         " AS watched_until",
@@ -78,7 +79,7 @@ def _labelled_purchases(raw: DataFrame, cut: date, horizon: int) -> DataFrame:
     judged = join_as_of(watched, undone, PRODUCT, "watched_until", "cancelled_at").selectExpr(
         *purchases.columns, "coalesce(cancelled_at >= ordered_at, false) AS cancelled"
     )
-    kept = purchases.join(undone, list(PRODUCT), "left_anti").selectExpr(*purchases.columns, "false")
+    kept = excluding(purchases, contested, *PRODUCT).selectExpr(*purchases.columns, "false")
     return materialize(judged.union(kept))
 
 
@@ -89,5 +90,5 @@ def _with_risks(purchases: DataFrame, history: DataFrame) -> DataFrame:
     rate = f"(count_if(cancelled) + {PRIOR_PURCHASES} * {usual}) / (count(*) + {PRIOR_PURCHASES})"
     for key in PRODUCT:
         risks = history.groupBy(key).agg(*exprs(f"ln({rate} / {usual}) AS {key}_risk"))
-        purchases = purchases.join(risks, key, "left")
+        purchases = look_up(purchases, risks, key, how="left")
     return purchases.fillna(0.0, [f"{key}_risk" for key in PRODUCT])

@@ -19,13 +19,14 @@ REHEARSALS = 3
 # size, which one bulk order cannot distort, and its units over the last quarter.
 _LEVELS = ("recent_units", "steady_units", "quarter_units")
 
-# Candidate weights: blends in quarters, each also damped, since the best guess under absolute
-# error lies below the mean of a spiky series. Recent units alone would just be the baseline.
+# Candidate weights: blends in quarters, each at several scales. The best guess under absolute
+# error lies below the mean of a spiky series, and above it in a rising season. Recent units alone
+# would just be the baseline.
 _BLENDS = [
-    tuple(damping * share / 4 for share in shares)
+    tuple(scale * share / 4 for share in shares)
     for shares in product(range(5), repeat=len(_LEVELS))
     if sum(shares) == 4 and shares[0] < 4
-    for damping in (0.8, 0.9, 1.0)
+    for scale in (0.8, 0.9, 1.0, 1.1)
 ]
 _UNTESTED_BLEND = (0.25, 0.5, 0.25)
 

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 
 from tillflow.functions import exprs
+from tillflow.operators.joins import look_up
 from tillflow.operators.rows import top_per
 from tillflow.operators.running import numbered
 from tillflow.plans.filters import orders
@@ -62,12 +63,12 @@ def _profiles(history: DataFrame, customer_count: int) -> DataFrame:
     rarity = history.groupBy("stock_code").agg(
         *exprs(f"ln({customer_count + 1} / count(*)) AS rarity")
     )
-    terms = history.join(rarity, "stock_code").selectExpr(
+    terms = look_up(history, rarity, "stock_code").selectExpr(
         "customer_id", "stock_code", "double(ceil(100 * log1p(days) * rarity)) AS term"
     )
     lengths = terms.groupBy("customer_id").agg(*exprs("sqrt(sum(term * term)) AS length"))
     return materialize(
-        terms.join(lengths, "customer_id").selectExpr(
+        look_up(terms, lengths, "customer_id").selectExpr(
             "customer_id", "stock_code", "double(ceil(1000 * term / length)) AS weight"
         )
     )
@@ -83,7 +84,7 @@ def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
         sums = (f"sum(if(taste = {taste}, weight, 0)) AS t{taste}" for taste in range(tastes))
         squares = Observation()
         centres = materialize(
-            profiles.join(customers, "customer_id")
+            look_up(profiles, customers, "customer_id")
             .groupBy("stock_code")
             .agg(*exprs(*sums))
             .observe(squares, *exprs(*(f"sum({axis} * {axis}) AS {axis}" for axis in axes)))

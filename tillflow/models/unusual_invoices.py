@@ -45,7 +45,7 @@ def flag_unusual_invoices(raw: DataFrame) -> DataFrame:
         )
     )
     invoices = materialize(
-        lines.join(usual, "stock_code", "left")
+        lines.join(materialize(usual), "stock_code", "left")
         .groupBy("invoice_no")
         .agg(
             *exprs(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import restricted_to
+from tillflow.operators.joins import look_up, restricted_to
 from tillflow.operators.running import with_running
 
 
@@ -24,7 +24,7 @@ def join_as_of(
     must not be null.
     """
     event = f"struct({', '.join((event_time, *values))})"
-    happened = restricted_to(events, probes, *keys).selectExpr(
+    happened = restricted_to(events, probes.select(*keys).distinct(), *keys).selectExpr(
         *keys, f"{event_time} AS {probe_time}", f"{event} AS _event"
     )
     timeline = (
@@ -35,4 +35,4 @@ def join_as_of(
     latest = with_running(
         timeline, keys, f"to_date({probe_time})", probe_time, maxima={"_latest": "_event"}
     )
-    return probes.join(latest.selectExpr(*keys, probe_time, "_latest.*"), [*keys, probe_time])
+    return look_up(probes, latest.selectExpr(*keys, probe_time, "_latest.*"), *keys, probe_time)

@@ -7,6 +7,7 @@ and no step gathers a node's neighbours.
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
+from tillflow.operators.joins import look_up
 from tillflow.session import materialize
 
 
@@ -32,11 +33,12 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _lift_larger_neighbours(edges: DataFrame) -> DataFrame:
     above = _lowest(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    lifted = look_up(edges, above, "root", how="left")
+    return lifted.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _join_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    rewired = edges.join(_lowest(edges), "node")
+    rewired = look_up(edges, _lowest(edges), "node")
     return rewired.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -4,12 +4,11 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import exprs, present
 from tillflow.functions.parsing import BOUND_PATTERN, read_bound
-from tillflow.operators.running import with_running
 from tillflow.operators.selections import Matching
 
 
@@ -43,33 +42,35 @@ class Interval:
         return Matching((time >= F.lit(self.start)) & (time < F.lit(self.end)))
 
 
+def _join_covering(rows: DataFrame, intervals: DataFrame, how: str) -> DataFrame:
+    """Join rows with the intervals that cover them.
+
+    Each interval is listed under every day that it touches, which makes this an equi-join.
+    """
+    by_day = intervals.where("interval_start < interval_end").selectExpr(
+        "*", "explode(sequence(to_date(interval_start), to_date(interval_end))) AS interval_day"
+    )
+    covers = F.expr(
+        "to_date(invoice_timestamp) = interval_day"
+        " AND invoice_timestamp >= interval_start AND invoice_timestamp < interval_end"
+    )
+    return rows.join(by_day, covers, how)
+
+
 @dataclass(frozen=True)
 class AnyInterval:
     """The times that a table of ``interval_start`` and ``interval_end`` covers, as a selection.
 
-    Intervals may overlap, repeat or be invalid. Each is listed under every day that it touches,
-    which turns the range test into an equi-join.
+    Intervals may overlap, repeat or be invalid.
     """
 
     intervals: DataFrame
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._by_day(), self._covers(), "left_semi")
+        return _join_covering(rows, self.intervals, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._by_day(), self._covers(), "left_anti")
-
-    def _by_day(self) -> DataFrame:
-        days = "explode(sequence(to_date(interval_start), to_date(interval_end))) AS interval_day"
-        valid = self.intervals.where("interval_start < interval_end")
-        return valid.selectExpr("interval_start", "interval_end", days)
-
-    @staticmethod
-    def _covers() -> Column:
-        return F.expr(
-            "to_date(invoice_timestamp) = interval_day"
-            " AND invoice_timestamp >= interval_start AND invoice_timestamp < interval_end"
-        )
+        return _join_covering(rows, self.intervals, "left_anti")
 
 
 def requested_intervals(requests: DataFrame) -> DataFrame:
@@ -84,28 +85,14 @@ def requested_intervals(requests: DataFrame) -> DataFrame:
 def count_in_intervals(intervals: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``interval_count``, the number of rows in each interval; null if a bound is null.
 
-    The count is the number of rows before the end less the number before the start, so the
-    work does not grow with how far intervals overlap.
+    Rows are counted per moment first, so the busiest day meets the intervals with no more rows
+    than it has moments.
     """
-    moments = (
-        rows.where(present("invoice_timestamp"))
-        .groupBy(*exprs("invoice_timestamp AS moment"))
-        .agg(*exprs("count(*) AS row_count"))
-        .selectExpr("moment", "false AS is_bound", "row_count")
-    )
-    bounds = intervals.selectExpr(
-        *intervals.columns,
-        "inline(array(struct(interval_start AS moment, -1 AS sign),"
-        " struct(interval_end AS moment, 1 AS sign)))",
+    moments = rows.groupBy("invoice_timestamp").count()
+    matched = _join_covering(moments, intervals, "inner").select(*intervals.columns, "count")
+    known = present("interval_start", "interval_end")
+    return (
+        matched.union(intervals.selectExpr("*", "0L"))
+        .groupBy(*intervals.columns)
+        .agg(*exprs(f"if({known}, sum(count), NULL) AS interval_count"))
     )
-    marks = bounds.where(present("moment")).selectExpr("moment", "true AS is_bound").distinct()
-    earlier = with_running(
-        moments.unionByName(marks, allowMissingColumns=True),
-        [],
-        "to_date(moment)",
-        "moment, is_bound DESC",
-        sums={"earlier": "row_count"},
-    ).where("is_bound")
-    between = "greatest(sum(sign * earlier), 0)"
-    count = f"if({present('interval_start', 'interval_end')}, {between}, NULL) AS interval_count"
-    return bounds.join(earlier, "moment", "left").groupBy(*intervals.columns).agg(*exprs(count))

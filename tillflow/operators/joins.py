@@ -1,28 +1,46 @@
-"""Join shapes that several jobs share."""
+"""Joins of many rows with a table that has one row per key, or only a few.
+
+Spark splits a hot key over many tasks only if both sides of the join come straight from a
+shuffle. An aggregate is already partitioned by its key and gets none, so a plain join with it
+sends all rows of a hot key to one task. A null-safe join partitions on other expressions, which
+buys the split for one more shuffle of the smaller side. Broadcasts remain Spark's decision, by size.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions import present
+
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which a null key matches a null key."""
+def join_null_safe(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+    return rows.join(per_key.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def look_up(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Add the columns of ``per_key`` to the rows with that key. A null key matches nothing."""
+    return join_null_safe(rows, per_key.where(present(*keys)), keys, how)
 
 
 def restricted_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return rows.join(wanted.select(*keys), list(keys), "left_semi")
+    """The rows whose key is in ``wanted``."""
+    return look_up(rows, wanted.select(*keys), *keys, how="left_semi")
+
+
+def excluding(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key is not in ``unwanted``."""
+    return look_up(rows, unwanted.select(*keys), *keys, how="left_anti")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key a far larger table does not hold yet.
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Of rows with distinct keys, those whose key a far larger table does not hold yet.
 
     An anti join would shuffle all stored keys. Narrowing them to those of ``rows`` first lets
     Spark broadcast the new keys whenever they are under its threshold, and only scan the rest.
     """
-    known = restricted_to(stored.select(*keys), rows, *keys).distinct()
-    return rows.join(known, list(keys), "left_anti")
+    known = restricted_to(stored.select(key), rows, key).distinct()
+    return rows.join(known, key, "left_anti")

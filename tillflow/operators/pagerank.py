@@ -8,6 +8,7 @@ gradients need a fraction of the passes of power iteration.
 from pyspark.sql import DataFrame, Observation
 
 from tillflow.functions import exprs
+from tillflow.operators.joins import look_up
 from tillflow.session import materialize
 
 MAX_PASSES = 100
@@ -71,6 +72,6 @@ def _with_product(state: DataFrame, members: DataFrame, damping: float) -> DataF
         .groupBy("grp")
         .agg(*exprs("sum(direction) AS total"))
     )
-    per_item = links.join(per_group, "grp").groupBy("item").agg(*exprs("sum(total) AS total"))
+    per_item = look_up(links, per_group, "grp").groupBy("item").agg(*exprs("sum(total) AS total"))
     product = f"strength * direction - {damping!r}D * (total - groups * direction) AS product"
     return state.join(per_item, "item").selectExpr(*state.columns, product)

@@ -7,7 +7,8 @@ than a fixed slice of one group.
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.rows import top_per
+from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.rows import first_per, top_per
 from tillflow.session import materialize, shuffle_partitions
 
 # About how many members of a group are handled together.
@@ -20,7 +21,11 @@ LARGE_GROUP = 1000
 def with_group_size(members: DataFrame) -> DataFrame:
     """Add each group's ``size``, leaving out groups of one."""
     sizes = members.groupBy("grp").agg(*exprs("count(*) AS size")).where("size > 1")
-    return members.join(sizes, "grp")
+    return look_up(members, sizes, "grp")
+
+
+def _blocks(block: int) -> str:
+    return f"CAST(ceil(size / {block:d}) AS int)"
 
 
 def pairs_within(members: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -28,7 +33,7 @@ def pairs_within(members: DataFrame, block: int = BLOCK) -> DataFrame:
 
     A group is cut into blocks, and every two blocks form a tile that may go to any task.
     """
-    blocks = f"CAST(ceil(size / {block:d}) AS int)"
+    blocks = _blocks(block)
     copies = members.selectExpr(
         "grp",
         "item",
@@ -63,8 +68,8 @@ def count_shared_groups(
     ``at_least - 1`` largest groups of either item, so where those are large they are not expanded:
     they are only probed for the pairs that the other groups bring up.
     """
-    frequent = members.groupBy("item").count().where(f"count >= {at_least:d}").select("item")
-    sized = materialize(with_group_size(members.join(frequent, "item")))
+    frequent = members.groupBy("item").count().where(f"count >= {at_least:d}")
+    sized = materialize(with_group_size(restricted_to(members, frequent, "item")))
     large = sized.where(f"size > {large_group:d}")
     if large.isEmpty():
         counts = _count_pairs(sized)
@@ -82,7 +87,7 @@ def _count_pairs(members: DataFrame) -> DataFrame:
 def _add_spared(counts: DataFrame, spared: DataFrame, large: DataFrame) -> DataFrame:
     sides = counts.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")
     found = (
-        sides.join(spared, "item")
+        look_up(sides, spared, "item")
         .join(large.selectExpr("grp", "item AS partner"), ["grp", "partner"], "left_semi")
         .groupBy("a", "b")
         .agg(*exprs("count(DISTINCT grp) AS shared"))
@@ -90,24 +95,31 @@ def _add_spared(counts: DataFrame, spared: DataFrame, large: DataFrame) -> DataF
     return counts.unionByName(found).groupBy("a", "b").agg(*exprs("sum(shared) AS shared"))
 
 
-def count_neighbours(members: DataFrame, block: int = BLOCK) -> DataFrame:
+def count_neighbours(
+    members: DataFrame, block: int = BLOCK, large_group: int = LARGE_GROUP
+) -> DataFrame:
     """For each ``item``, how many other items share a group with it, without listing pairs.
 
     Members carry their group's ``size``, and items are small whole numbers. A group becomes a
-    sparse bitmap, and an item's neighbours are the union of its groups' bitmaps. The more the
-    common items are numbered together, the fewer words a bitmap has.
+    sparse bitmap, and an item's neighbours are the union of its groups' bitmaps. If its largest
+    group is large, that one counts by its size and only masks the union of the others.
     """
-    blocks = f"CAST(ceil(size / {block:d}) AS int)"
-    words = (
-        members.groupBy("grp", "size", *exprs("item DIV 64 AS word"))
-        .agg(*exprs("bit_or(shiftleft(1L, CAST(item % 64 AS int))) AS bits"))
-        .selectExpr("grp", "word", "bits", f"explode(sequence(0, {blocks} - 1)) AS block")
+    words = members.groupBy("grp", "size", *exprs("item DIV 64 AS word")).agg(
+        *exprs("bit_or(shiftleft(1L, CAST(item % 64 AS int))) AS bits")
+    )
+    largest = first_per(members.where(f"size > {large_group:d}"), ["item"], ["-size"])
+    holders = members.join(largest, ["grp", "item"], "left_anti").selectExpr(
+        "grp", "item", f"pmod(hash(item), {_blocks(block)}) AS block"
     )
-    holders = members.selectExpr("grp", "item", f"pmod(hash(item), {blocks}) AS block")
-    spread = holders.repartition(shuffle_partitions(members.sparkSession), "grp", "block")
+    copies = words.selectExpr("*", f"explode(sequence(0, {_blocks(block)} - 1)) AS block")
     reached = (
-        spread.join(words, ["grp", "block"])
+        holders.repartition(shuffle_partitions(members.sparkSession), "grp", "block")
+        .join(copies, ["grp", "block"])
         .groupBy("item", "word")
         .agg(*exprs("bit_or(bits) AS bits"))
     )
-    return reached.groupBy("item").agg(*exprs("sum(bit_count(bits)) - 1 AS neighbours"))
+    masks = words.where(f"size > {large_group:d}").selectExpr("grp", "word", "bits AS mask")
+    masked = look_up(look_up(reached, largest, "item", how="left"), masks, "grp", "word", how="left")
+    beyond = masked.selectExpr("item", "bit_count(bits & ~coalesce(mask, 0)) AS size")
+    counted = beyond.union(largest.select("item", "size"))
+    return counted.groupBy("item").agg(*exprs("sum(size) - 1 AS neighbours"))

@@ -12,13 +12,17 @@ def first_per(
 ) -> DataFrame:
     """The first whole row of each key under ``order`` (ascending, nulls first).
 
-    This is an aggregate, so each task reduces its copies of a key to one before the shuffle.
-    ``aggregates`` adds further measures of the group, such as ``count(*) AS copies``.
+    The other columns break ties. This is an aggregate, so each task reduces its copies of a key to
+    one before the shuffle. ``aggregates`` adds measures of the group, such as ``count(*) AS n``.
     """
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    first = f"min_by(struct({others}), struct({', '.join(order)})) AS _first"
+    others = [column for column in rows.columns if column not in keys]
+    # Columns that lead the struct as sort keys are not carried a second time.
+    fields = [key if key in others else f"{key} AS _key_{n}" for n, key in enumerate(order)]
+    fields += [column for column in others if column not in order]
+    first = f"min(struct({', '.join(fields)})) AS _first"
     grouped = rows.groupBy(*keys).agg(*exprs(first, *aggregates))
-    return grouped.selectExpr(*keys, "_first.*", *grouped.columns[len(keys) + 1 :])
+    measures = grouped.columns[len(keys) + 1 :]
+    return grouped.selectExpr(*keys, *(f"_first.{column}" for column in others), *measures)
 
 
 def top_per(

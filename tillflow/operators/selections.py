@@ -32,7 +32,7 @@ class Matching:
 
 @dataclass(frozen=True)
 class WithKeys:
-    """The rows that equal some row of ``keys`` in all of its columns; null equals null."""
+    """The rows that equal one of the distinct ``keys`` in all its columns; null equals null."""
 
     keys: DataFrame
 

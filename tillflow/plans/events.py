@@ -142,5 +142,4 @@ def first_to_arrive(rows: DataFrame) -> DataFrame:
 
 def first_stored(raw: DataFrame, *keys: str) -> DataFrame:
     """One whole raw row per key, the first to be stored, with the number of its ``copies``."""
-    order = ["ingested_at", *(column for column in RAW_EVENTS if column not in keys)]
-    return first_per(raw, keys, order, "count(*) AS copies")
+    return first_per(raw, keys, ["ingested_at"], "count(*) AS copies")

@@ -1,6 +1,9 @@
-"""The subsets of the raw table from which reports start."""
+"""The subsets of the raw table from which jobs and reports start."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions import present
 from tillflow.functions.measures import IS_CANCEL, IS_ORDER
@@ -19,3 +22,21 @@ def cancels(raw: DataFrame, *required: str) -> DataFrame:
 def orders_and_cancels(raw: DataFrame, *required: str) -> DataFrame:
     """Lines of either known type in which the required columns are not null."""
     return raw.where(f"event_type IN ('order', 'cancel') AND {present(*required)}")
+
+
+def stored_before(raw: DataFrame, cut: datetime) -> DataFrame:
+    return raw.where(F.col("ingested_at") < cut)
+
+
+def stored_since(raw: DataFrame, cut: datetime) -> DataFrame:
+    return raw.where(F.col("ingested_at") >= cut)
+
+
+def on_days_of(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows that share an ``invoice_date`` with a change.
+
+    The days are at most a calendar long. As literals, they let the scan skip other days' files.
+    """
+    days = [day for (day,) in changes.select("invoice_date").distinct().collect() if day]
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return rows.where(f"invoice_date IN ({listed})" if days else "false")

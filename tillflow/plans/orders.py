@@ -45,7 +45,8 @@ def order_details(raw: DataFrame, may_repeat: bool = True) -> DataFrame:
     """
     lines = raw.where(present("invoice_no"))
     if may_repeat:
-        lines = first_stored(lines, "invoice_no", "event_id")
+        needed = lines.select(*ORDER_DETAIL, "invoice_timestamp", "ingested_at")
+        lines = first_stored(needed, "invoice_no", "event_id")
     return lines.select(*ORDER_DETAIL, "invoice_timestamp")
 
 

@@ -7,6 +7,7 @@ from tillflow.functions.events import event_type
 from tillflow.functions.measures import seconds_between
 from tillflow.operators.quantiles import exact_percentiles
 from tillflow.plans.filters import orders
+from tillflow.session import materialize
 
 # How long after midnight the nightly refresh reads the day that has ended.
 REFRESH_DELAY = "INTERVAL 30 MINUTES"
@@ -15,9 +16,8 @@ OUTLIER_FACTOR = 10
 
 _KNOWN_TYPE = "event_type IN ('order', 'cancel')"
 
-# Each rule's name, and the test that a row breaks it.
+# The rules that a row can break on its own, each with the test that it does.
 RULES = {
-    "repeated_id": "is_repeated",
     "bad_type": f"event_type IS NULL OR NOT {_KNOWN_TYPE}",
     "type_mismatch": (
         f"{_KNOWN_TYPE} AND invoice_no IS NOT NULL AND event_type <> {event_type('invoice_no')}"
@@ -30,17 +30,24 @@ RULES = {
 
 
 def constraint_violations(raw: DataFrame) -> DataFrame:
-    """Per load run, how many rows break each of :data:`RULES`."""
-    repeated = (
-        raw.groupBy("event_id").agg(*exprs("count(*) > 1 AS is_repeated")).where("is_repeated")
-    )
+    """Per load run, how many rows share their id with another, and break each of :data:`RULES`."""
     counts = (f"count_if({test}) AS {name}" for name, test in RULES.items())
-    runs = (
-        raw.join(repeated, "event_id", "left")
+    runs = raw.groupBy("load_run_id").agg(*exprs("count(*) AS row_count", *counts))
+    # An id that occurs once has one run, so counting those needs no join back to the rows.
+    unique = (
+        raw.groupBy("event_id")
+        .agg(*exprs("count(*) AS copies", "min(load_run_id) AS load_run_id"))
+        .where("copies = 1")
         .groupBy("load_run_id")
-        .agg(*exprs("count(*) AS row_count", *counts))
+        .agg(*exprs("count(*) AS unique_ids"))
+    )
+    return runs.join(unique, "load_run_id", "left").selectExpr(
+        "load_run_id",
+        "row_count",
+        "row_count - coalesce(unique_ids, 0) AS repeated_id",
+        *RULES,
+        f"repeated_id + {' + '.join(RULES)} = 0 AS passed",
     )
-    return runs.selectExpr("*", f"{' + '.join(RULES)} = 0 AS passed")
 
 
 def load_gaps(raw: DataFrame) -> DataFrame:
@@ -109,7 +116,10 @@ def header_conflicts(raw: DataFrame) -> DataFrame:
 def price_outliers(raw: DataFrame) -> DataFrame:
     """Order lines priced at ten times their product's exact median, or a tenth of it, or beyond."""
     priced = orders(raw, "stock_code").where("unit_price > 0")
-    medians = exact_percentiles(priced, ["stock_code"], "unit_price", {"median_price": 50})
+    # Written down, the medians have a known size, and lines are shuffled only if that is large.
+    medians = materialize(
+        exact_percentiles(priced, ["stock_code"], "unit_price", {"median_price": 50})
+    )
     direction = f"""CASE
         WHEN unit_price >= {OUTLIER_FACTOR} * median_price THEN 'high'
         WHEN unit_price * {OUTLIER_FACTOR} <= median_price THEN 'low'

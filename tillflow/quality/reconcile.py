@@ -1,5 +1,7 @@
 """Comparisons between tables that should tell the same story."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs, nulls_last, present
@@ -71,13 +73,20 @@ def orders_against_raw(headers: DataFrame, details: DataFrame, raw: DataFrame) -
     )
 
 
+def differing_days(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per ``order_date`` on which two versions of a mart differ: the rows that only each has."""
+    sides = stored.selectExpr("*", "-1 AS side").unionByName(current.selectExpr("*", "1 AS side"))
+    unmatched = sides.groupBy(*stored.columns).agg(*exprs("sum(side) AS side")).where("side <> 0")
+    return unmatched.groupBy("order_date").agg(
+        *exprs("count_if(side < 0) AS outdated_rows", "count_if(side > 0) AS missing_rows")
+    )
+
+
 def rows_per_invoice(**tables: DataFrame) -> DataFrame:
     """Per ``invoice_no`` in any of the tables, one column per table with its number of rows."""
-    first, *others = (
+    sources = (
         rows.selectExpr("invoice_no", f"{index} AS source")
         for index, rows in enumerate(tables.values())
     )
-    for rows in others:
-        first = first.union(rows)
     counts = (f"count_if(source = {index}) AS {name}" for index, name in enumerate(tables))
-    return first.groupBy("invoice_no").agg(*exprs(*counts))
+    return reduce(DataFrame.union, sources).groupBy("invoice_no").agg(*exprs(*counts))

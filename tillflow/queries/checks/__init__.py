@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs.quarantine import quarantine_lines
-from tillflow.quality import lines, raw, reconcile
+from tillflow.quality import lines, raw, reconcile, topic
 from tillflow.queries.workspace import empty_warehouse
 from tillflow.sources.dataset import read_table
 
@@ -65,3 +65,13 @@ def invoice_header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines priced ten times above or below their product's median."""
     return raw.price_outliers(read_table(spark, folder, "raw_events"))
+
+
+def check_topic_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: missing offsets, absent or wrong keys, and invoices split over several."""
+    return topic.partition_health(read_table(spark, folder, "event_messages"))
+
+
+def order_completion_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how long invoices waited on the topic between their first line and their marker."""
+    return topic.completion_lag(read_table(spark, folder, "event_messages"))

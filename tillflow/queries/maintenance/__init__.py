@@ -108,7 +108,7 @@ def backfill_hourly_intervals(
 def backfill_requested_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out all reload requests at once, and count each one's raw rows before and after."""
     warehouse = empty_warehouse(spark, folder)
-    warehouse.raw_events.replace(read_table(spark, folder, "raw_events"))
+    warehouse.raw_events.replace(read_table(spark, folder, "raw_events"), in_time_order=True)
     lines = read_table(spark, folder, "invoice_lines")
     return reload.backfill_requests(lines, warehouse, read_table(spark, folder, "reload_requests"))
 

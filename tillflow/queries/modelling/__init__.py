@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import merge, refresh
 from tillflow.operators.intervals import parse_time
+from tillflow.plans.filters import stored_before, stored_since
 from tillflow.queries.workspace import empty_warehouse
 from tillflow.sources.dataset import read_table
 from tillflow.sources.warehouse import Warehouse
@@ -24,8 +25,8 @@ def _after(spark: SparkSession, folder: str, *jobs, **options) -> Warehouse:
 def _merged(spark: SparkSession, folder: str, dimension_of, cut: str) -> DataFrame:
     raw = read_table(spark, folder, "raw_events")
     dimension = dimension_of(empty_warehouse(spark, folder))
-    dimension.rebuild(merge.stored_before(raw, parse_time(cut)))
-    return dimension.merge(merge.stored_since(raw, parse_time(cut)))
+    dimension.rebuild(stored_before(raw, parse_time(cut)))
+    return dimension.merge(stored_since(raw, parse_time(cut)))
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +82,20 @@ def replace_mart_day(
 ) -> DataFrame:
     """Build the marts as of a nightly run, rebuild one day with its late rows; the daily mart."""
     raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
-    refresh.refresh_warehouse(merge.stored_before(raw, parse_time(nightly_run)), warehouse)
+    refresh.refresh_warehouse(stored_before(raw, parse_time(nightly_run)), warehouse)
     refresh.replace_day(raw, warehouse, date.fromisoformat(day))
     return warehouse.mart_daily_orders.read()
 
 
+def find_stale_mart_days(
+    spark: SparkSession, folder: str, nightly_run: str = NIGHTLY_RUN
+) -> DataFrame:
+    """Build the marts as of a nightly run, and list the days that later rows have outdated."""
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    refresh.refresh_warehouse(stored_before(raw, parse_time(nightly_run)), warehouse)
+    return refresh.stale_days(raw, warehouse)
+
+
 def merge_dim_customer(spark: SparkSession, folder: str, cut: str = MERGE_CUT) -> DataFrame:
     """Build the customer dimension as of a cut, merge later rows in, and show what changed."""
     return _merged(spark, folder, merge.IncrementalDimension.of_customers, cut)
@@ -102,5 +112,5 @@ def merge_late_rows_into_mart(
     """Build the daily mart as of a nightly run, and restate the days that later rows touch."""
     raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
     cut = parse_time(nightly_run)
-    refresh.build_daily_orders(merge.stored_before(raw, cut), warehouse)
+    refresh.build_daily_orders(stored_before(raw, cut), warehouse)
     return merge.merge_late_rows(raw, warehouse, cut)

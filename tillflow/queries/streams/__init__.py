@@ -49,10 +49,7 @@ def stream_order_details(spark: SparkSession, folder: str) -> DataFrame:
 def stream_resume_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic onto the stored tables through a failure; count each invoice's rows."""
     warehouse = copied_warehouse(spark, folder)
-    deliveries = replayed_topic(spark, folder)
-    ingest_with_interruption(next(deliveries), warehouse)
-    for messages in deliveries:
-        ingest(messages, warehouse).awaitTermination()
+    ingest_with_interruption(stream_table(spark, folder, "event_messages", whole=True), warehouse)
 
     named = decode(read_table(spark, folder, "event_messages")).where(present("tag", "invoice_no"))
     counts = rows_per_invoice(

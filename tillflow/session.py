@@ -74,10 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block; lost blocks are recomputed."""
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block; lost blocks are recomputed.
+
+    With ``fill`` they are computed at once, so that joins are planned from their true size.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -26,11 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow one input table as a stream, file by file and in no promised order."""
+def stream_table(spark: SparkSession, folder: str, name: str, whole: bool = False) -> DataFrame:
+    """Follow one input table as a stream, file by file and in no promised order.
+
+    With ``whole``, a batch takes all files that are there, so none can overtake another.
+    """
     reader = configure(spark).readStream.schema(schemas.ddl(TABLES[name]))
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream refuses a path that names a single file, but takes a pattern that matches it.
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:

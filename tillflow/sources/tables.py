@@ -5,6 +5,7 @@ A job that changes stored rows must be the only one using that table while it ru
 
 import json
 import secrets
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +23,9 @@ BATCH = "batch"
 # How partitions are named at each grain, for Spark and for Python.
 GRAINS = {"day": ("yyyy-MM-dd", "%Y-%m-%d"), "month": ("yyyy-MM", "%Y-%m")}
 
+# A partition is written in this many slices. Spark cuts a large slice further and joins small ones.
+_SALTS = 4
+
 
 def _scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     if Location(spark, path).exists():
@@ -68,10 +72,15 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Overwrite the table with rows that do not come from it."""
+    def replace(self, rows: DataFrame, in_time_order: bool = False) -> None:
+        """Overwrite the table with rows that do not come from it.
+
+        Rows that lie roughly in the order of their time are written without a shuffle.
+        """
         self._finish_rewrite()
-        self._writer(self._balanced(self._laid_out(rows)), "overwrite").parquet(self.path)
+        content = self._laid_out(rows)
+        writer = self._writer(content if in_time_order else self._balanced(content), "overwrite")
+        writer.parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._finish_rewrite()
@@ -82,12 +91,9 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows):
+        with cached(rows, fill=True):
             self.merge(rows, WithKeys(rows.select(*keys)))
 
-    def delete(self, stale: Selection, near: Interval | None = None) -> None:
-        self.merge(None, stale, near)
-
     def rewrite(self, rows: DataFrame) -> None:
         """Overwrite the table with rows that may come from it."""
         self.merge(rows, Matching(F.lit(True)))
@@ -98,30 +104,53 @@ class Table:
         """Remove the ``stale`` rows and add the ``fresh`` ones. Both may read this table.
 
         ``near`` promises that all stale rows lie in that interval, which spares the search.
+        """
+        self.prepare_merge(fresh, stale, near)()
+
+    def prepare_merge(
+        self, fresh: DataFrame | None, stale: Selection, near: Interval | None = None
+    ) -> Callable[[], None]:
+        """Work out a :meth:`merge` without touching the table, and return the step that does.
 
         Spark replaces a partition by deleting it first, and the rows that should have stayed exist
         nowhere else. So the new content is staged beside the table and noted as pending before
         the table is touched, and whoever opens the table next completes an interrupted rewrite.
         """
-        if not self.exists():
+
+        def only_add() -> None:
             if fresh is not None:
                 self.append(fresh)
-            return
+
+        if not self.exists():
+            return only_add
         stored = self._scan(self.path)
         added = stored.limit(0) if fresh is None else self._laid_out(fresh)
         periods = []
         if self.dated_by:
             touched = self._touched(stale.inside(self._narrowed(stored, near)), added)
             if not any(touched.values()):
-                if touched:
-                    self.append(fresh)
-                return
+                return only_add if touched else lambda: None
             periods = sorted(touched)
             stored = stored.where(F.col(PERIOD).isin(periods))
-        content = self._balanced(stale.outside(stored).unionByName(added))
+        # The rows that stay are read partition by partition, and need no shuffle.
+        content = stale.outside(stored).unionByName(self._balanced(added))
+        return self._stage(content, periods)
+
+    def compact(self, near: Interval) -> None:
+        """Rewrite the partitions that overlap an interval into few files, with the same rows."""
+        if self.exists():
+            rows = self._narrowed(self._scan(self.path), near)
+            self._stage(self._balanced(rows), [])()
+
+    def _stage(self, content: DataFrame, periods: list[str]) -> Callable[[], None]:
+        """Stage the new content of partitions. Of ``periods``, those it lacks will be emptied."""
         self._writer(content, "overwrite").parquet(self._staging)
-        self._pending().write_text(json.dumps(periods))
-        self._finish_rewrite()
+
+        def rewrite() -> None:
+            self._pending().write_text(json.dumps(periods))
+            self._finish_rewrite()
+
+        return rewrite
 
     @property
     def _staging(self) -> str:
@@ -171,7 +200,10 @@ class Table:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into few files, and spread a busy one over many tasks."""
-        return rows.hint("rebalance", PERIOD) if self.dated_by else rows
+        if not self.dated_by:
+            return rows
+        salted = rows.selectExpr("*", f"pmod(hash({rows.columns[0]}), {_SALTS}) AS _salt")
+        return salted.hint("rebalance", PERIOD, "_salt").drop("_salt")
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         options = {

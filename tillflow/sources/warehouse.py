@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import schemas
 from tillflow.files import Location
 from tillflow.functions import exprs
+from tillflow.operators.joins import look_up
 from tillflow.session import concurrently, configure, scratch_folder
 from tillflow.sources.tables import GRAINS, BatchLog, Table
 
@@ -68,11 +69,12 @@ class Warehouse:
         times = headers.groupBy("invoice_no").agg(
             *exprs("min(invoice_timestamp) AS invoice_timestamp")
         )
+        dated_details = look_up(details, times, "invoice_no", how="left")
         concurrently(
             self.spark,
-            lambda: self.raw_events.replace(raw),
+            lambda: self.raw_events.replace(raw, in_time_order=True),
             lambda: self.order_info.replace(headers),
-            lambda: self.order_detail.replace(details.join(times, "invoice_no", "left")),
+            lambda: self.order_detail.replace(dated_details),
         )
 
     def _settle_grain(self, wanted: str | None) -> str:

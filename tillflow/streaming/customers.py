@@ -159,7 +159,8 @@ def alert_on_quick_cancellations(
         nearby = activity.read().where(
             f"invoice_timestamp BETWEEN {first} - {reach} AND {last} + {reach}"
         )
-        affected = restricted_to(cancels(nearby).where(f"invoice_timestamp >= {first}"), news, *product)
+        later_cancels = cancels(nearby).where(f"invoice_timestamp >= {first}")
+        affected = restricted_to(later_cancels, news.select(*product).distinct(), *product)
         cancelled = affected.selectExpr(
             "invoice_no AS cancel_invoice_no", *product, "invoice_timestamp AS cancelled_at"
         ).distinct()
@@ -197,8 +198,8 @@ def maintain_repeat_buyers(
     table = first_orders(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(_earliest_per_invoice(batch)) as news:
-            stored = restricted_to(table.read(), news, "customer_id")
+        with cached(_earliest_per_invoice(batch), fill=True) as news:
+            stored = restricted_to(table.read(), news.select("customer_id").distinct(), "customer_id")
             known = stored.selectExpr(
                 "customer_id",
                 "stack(2, first_invoice_no, first_order_at, second_invoice_no, became_repeat_at)"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions import exprs, present
 from tillflow.functions.events import ARRIVAL, ARRIVAL_ORDER, IS_LINE, IS_MARKER
 from tillflow.functions.parsing import read_message_time
-from tillflow.operators.joins import absent_from, restricted_to
+from tillflow.operators.joins import absent_from, look_up, restricted_to
 from tillflow.operators.selections import WithKeys
 from tillflow.plans.events import first_to_arrive, message_events, raw_rows
 from tillflow.plans.orders import completed_invoices
@@ -121,7 +121,7 @@ def track_unfinished_invoices(
     counted = warehouse.batch_log("unfinished_invoices_messages", _COUNTED_MESSAGES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             seen = counted.before(batch_id).where(IS_LINE)
             lines = absent_from(first_to_arrive(batch), seen, "event_id")
             counted.write(lines.unionByName(batch.where(IS_MARKER)), batch_id)
@@ -136,7 +136,7 @@ def track_unfinished_invoices(
 def _unfinished(messages: DataFrame) -> DataFrame:
     waits = f"{IS_LINE} AND (last_marker IS NULL OR {ARRIVAL} > last_marker)"
     invoices = (
-        messages.join(completed_invoices(messages), "invoice_no", "left")
+        look_up(messages, completed_invoices(messages), "invoice_no", how="left")
         .groupBy("invoice_no")
         .agg(
             *exprs(

@@ -13,11 +13,10 @@ from tillflow.functions.measures import (
     ORDER_CENTS,
     money,
 )
-from tillflow.jobs.merge import on_days_of
 from tillflow.operators.joins import absent_from
 from tillflow.operators.rows import first_per
 from tillflow.plans.events import first_to_arrive, message_events, raw_rows
-from tillflow.plans.filters import orders, orders_and_cancels
+from tillflow.plans.filters import on_days_of, orders, orders_and_cancels
 from tillflow.plans.marts import daily_orders
 from tillflow.schemas import MONEY, PRICE, RAW_EVENTS, Schema, subset
 from tillflow.session import cached
@@ -70,7 +69,7 @@ def maintain_daily_mart(
     counted = warehouse.batch_log("mart_daily_orders_lines", _COUNTED_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(first_to_arrive(batch)) as lines:
+        with cached(first_to_arrive(batch), fill=True) as lines:
             counted.write(absent_from(lines, counted.before(batch_id), "event_id"), batch_id)
         touched_days = on_days_of(counted.read(), counted.of(batch_id))
         warehouse.mart_daily_orders.upsert(daily_orders(touched_days), "order_date")
@@ -80,7 +79,7 @@ def maintain_daily_mart(
 
 
 def hourly_sales(warehouse: Warehouse) -> Table:
-    return warehouse.table("hourly_sales", HOURLY_SALES, dated_by="hour_start")
+    return warehouse.table("hourly_sales", HOURLY_SALES)
 
 
 def maintain_hourly_sales(
