@@ -58,7 +58,7 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     with connect(folder) as connection:
         relation = connection.sql(statement)
         kinds = (str(kind).lower() for kind in relation.types)
-        schema = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, kinds)]
+        schema = list(zip(relation.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         expected = in_order(relation.fetchall())
     if "ingested_at" in frame.columns and "ingested_at" not in dict(schema):
         assert frame.where("ingested_at IS NULL").isEmpty()

@@ -33,7 +33,8 @@ def test_rolling_buyers_are_within_five_percent(spark, folder, ask):
         buyers[day].add(customer)
     first, last = min(buyers), max(buyers)
     result = rows_of(reports.approx_rolling_buyers(spark, folder))
-    assert [row[0] for row in result] == [first + timedelta(n) for n in range((last - first).days + 1)]
+    calendar = [first + timedelta(n) for n in range((last - first).days + 1)]
+    assert [row[0] for row in result] == calendar
     for day, *estimates in result:
         for days, estimate in zip(customers.ROLLING_DAYS, estimates):
             exact = len(set().union(*(buyers[day - timedelta(back)] for back in range(days))))
@@ -43,7 +44,8 @@ def test_rolling_buyers_are_within_five_percent(spark, folder, ask):
 def test_rolling_buyers_fall_to_zero_in_a_long_hole(spark):
     rows = [raw_row("1", "a", customer_id=""), raw_row("2", "a", NOON + timedelta(40))]
     result = [row[1:] for row in rows_of(customers.rolling_buyers(raw_frame(spark, rows)))]
-    assert result == [(1, 1, 1)] + [(0, 1, 1)] * 6 + [(0, 0, 1)] * 23 + [(0, 0, 0)] * 10 + [(1, 1, 1)]
+    fading = [(1, 1, 1)] + [(0, 1, 1)] * 6 + [(0, 0, 1)] * 23
+    assert result == fading + [(0, 0, 0)] * 10 + [(1, 1, 1)]
 
 
 def test_value_quantiles_are_invoice_values_near_their_rank(spark, folder, ask):
@@ -67,7 +69,8 @@ def test_frequent_products_are_found_with_close_counts(spark, folder, ask):
                          WHERE event_type = 'order' AND stock_code IS NOT NULL GROUP BY ALL"""))
     total = sum(counts.values())
     result = rows_of(reports.approx_frequent_products(spark, folder))
-    assert {code for code, count in counts.items() if count >= 0.003 * total} <= {r[0] for r in result}
+    notable = {code for code, count in counts.items() if count >= 0.003 * total}
+    assert notable <= {row[0] for row in result}
     for code, estimate, lines in result:
         assert counts[code] >= 0.002 * total and lines == total
         assert abs(estimate - counts[code]) <= 0.0005 * total
@@ -140,7 +143,9 @@ def test_net_quantities_equal_a_queue(spark):
             taken.update(queue.popleft() for _ in range(min(units, len(queue))))
     result = cancellations.net_quantities(raw_frame(spark, rows))
     assert rows_of(result.select("invoice_no", "cancelled_units")) == in_order(
-        (row["invoice_no"], taken[row["invoice_no"]]) for row in rows if row["event_type"] == "order"
+        (row["invoice_no"], taken[row["invoice_no"]])
+        for row in rows
+        if row["event_type"] == "order"
     )
 
 

@@ -114,7 +114,8 @@ def test_publish_then_follow(spark, run, paths):
     warehouse = Warehouse(spark, str(paths["warehouse"]))
     assert rows_of(warehouse.raw_events.read().select("load_run_id").distinct()) == [("it's mine",)]
     assert rows_of(monitors.tag_totals(warehouse)) == [("complete", 6), ("in_process", 8)]
-    assert rows_of(sales.peak_windows(warehouse).read())[0][:3] == (FIRST, datetime(2025, 12, 1, 7, 30), 2)
+    peaks = rows_of(sales.peak_windows(warehouse).read())
+    assert peaks[0][:3] == (FIRST, datetime(2025, 12, 1, 7, 30), 2)
 
 
 def test_tables_go_to_a_database_and_are_built_from_one(spark, run, paths):

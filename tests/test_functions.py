@@ -1,5 +1,6 @@
 """The scalar rules, at their edges. All texts are made up, many of them deliberately broken."""
 
+import hashlib
 from datetime import datetime
 from decimal import Decimal
 
@@ -29,11 +30,11 @@ CASES = {
         **dict.fromkeys(["99999999.995", "9" * 60, ".5", "5.", "2,55", "£3", "1e2", "NaN", None]),
     },
     parsing.read_customer_id: {
-        "17850.0": "17850",
+        "20001.0": "20001",
         "0017": "17",
         "000": "0",
         "9" * 30: "9" * 30,
-        **dict.fromkeys(["-1", "17850.5", "guest", "", None]),
+        **dict.fromkeys(["-1", "20001.5", "guest", "", None]),
     },
     parsing.read_file_time: {
         "1/2/2011 3:04": NEW_YEAR,
@@ -74,11 +75,11 @@ def test_a_shifted_leap_day_keeps_its_time(spark):
     assert evaluate(spark, shifted) == (datetime(2027, 2, 28, 8, 26),)
 
 
-def test_fallback_id(spark):
-    row = raw_row("536365", "85123", datetime(2025, 12, 1, 8, 26), category="A", customer_id="17850")
-    assert rows_of(raw_frame(spark, [row]).selectExpr(events.fallback_event_id())) == [
-        ("c7cdeb08513d4b206023bbd24ce63ec3b9911945c3e26e7aa42edadb67bb99e6",)
-    ]
+def test_the_fallback_id_keeps_a_place_for_every_missing_part(spark):
+    rows = [raw_row("700001", None, datetime(2025, 12, 1, 8, 26)), raw_row(None, "5", None)]
+    texts = ["700001||||ETC||7||2025-12-01 08:26:00||order", "||5||ETC||7||||order"]
+    found = rows_of(raw_frame(spark, rows).selectExpr(events.fallback_event_id()))
+    assert found == sorted((hashlib.sha256(text.encode()).hexdigest(),) for text in texts)
 
 
 def test_percentages_are_computed_in_doubles(spark):

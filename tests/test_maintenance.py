@@ -112,7 +112,8 @@ def test_running_one_hour_again_changes_no_count(spark, warehouse, topic):
 
 
 def test_the_raw_table_can_be_repaired_in_place(spark, warehouse):
-    rows = [raw_row("1", "a", quantity=9, **LATE), *[raw_row("1", "a")] * 2, raw_row("2", "a", None)]
+    resent, undated = raw_row("1", "a", quantity=9, **LATE), raw_row("2", "a", None)
+    rows = [resent, raw_row("1", "a"), raw_row("1", "a"), undated]
     warehouse.raw_events.replace(raw_frame(spark, rows))
     for copies in (3, 1):
         kept = load.deduplicate(warehouse.raw_events.read(), warehouse)

@@ -51,7 +51,8 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 def test_repeat_purchase_beats_recency_and_the_base_rate(spark, folder, ask):
     result = table(predictions.predict_repeat_purchase(spark, folder))
     expected = ask("""
-        SELECT customer_id, DATE '2025-10-01' - max(invoice_date) FILTER (invoice_date < '2025-10-01')
+        SELECT customer_id,
+               DATE '2025-10-01' - max(invoice_date) FILTER (invoice_date < '2025-10-01')
                    AS recency_days,
                bool_or(invoice_date - DATE '2025-10-01' BETWEEN 0 AND 89) AS bought
         FROM raw_events
@@ -83,7 +84,8 @@ def test_cancellation_risk_beats_the_products_own_rate(spark, folder, ask):
     expected = ask(purchases.format(since=CUT, until="9999-01-01"))
     assert result[expected.columns].equals(expected)
     assert result.probability.between(0, 1).all()
-    rates = ask(purchases.format(since="1900-01-01", until=CUT)).groupby("stock_code").cancelled.mean()
+    history = ask(purchases.format(since="1900-01-01", until=CUT))
+    rates = history.groupby("stock_code").cancelled.mean()
     by_product = area_under_curve(result.cancelled, result.stock_code.map(rates).fillna(0))
     assert area_under_curve(result.cancelled, result.probability) > by_product + 0.01
 
@@ -108,7 +110,8 @@ def test_forecast_errs_less_than_the_last_four_weeks(spark, folder, ask):
 def test_recommendations_hit_more_often_than_best_sellers(spark, folder, ask):
     result = table(predictions.recommend_products(spark, folder))
     bought = ask("""
-        SELECT DISTINCT customer_id, stock_code, invoice_date < '2025-10-01' AS early FROM raw_events
+        SELECT DISTINCT customer_id, stock_code, invoice_date < '2025-10-01' AS early
+        FROM raw_events
         WHERE event_type = 'order' AND customer_id IS NOT NULL AND stock_code IS NOT NULL
           AND invoice_date IS NOT NULL""")
     history = bought[bought.early]

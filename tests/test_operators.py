@@ -120,7 +120,8 @@ def test_intervals_may_overlap_repeat_or_be_invalid(spark, chance):
     )
 
     assert [row[3] for row in rows_of(count_in_intervals(intervals, rows))] == [
-        sum(start <= time < end for time in times) if start and end else None for start, end in bounds
+        sum(start <= time < end for time in times) if start and end else None
+        for start, end in bounds
     ]
     covered = [t for t in times if any(start and end and start <= t < end for start, end in bounds)]
     assert rows_of(AnyInterval(intervals).inside(rows)) == in_order(zip(covered))
@@ -182,4 +183,5 @@ def test_ranks_solve_the_linear_system(spark, groups):
     steps = weights / np.maximum(weights.sum(axis=0), 1)
     exact = np.linalg.solve(np.eye(203) - 0.85 * steps, np.ones(203))
     found = dict(rows_of(shared_group_rank(pairs.with_group_size(members_of(spark, groups)))))
-    assert found == pytest.approx({item: exact[item] for item in np.flatnonzero(steps.sum(0))}, 1e-7)
+    connected = np.flatnonzero(steps.sum(axis=0))
+    assert found == pytest.approx({item: exact[item] for item in connected}, rel=1e-7)

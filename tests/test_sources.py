@@ -21,7 +21,7 @@ from tillflow.sources.topics import KafkaTopic, MessageFolder, open_topic
 def test_csv_lines_are_classified_and_split(spark):
     long_text = 'a""b' * 20_000
     cases = [
-        ("﻿" + csv_files.HEADER + "\r", "header", None),
+        ("\ufeff" + csv_files.HEADER + "\r", "header", None),
         ("\r", "blank", None),
         (" ", "malformed", None),
         ("1,2, x\\ ,4,5,6,7,8\r", "record", " x\\ "),
@@ -75,16 +75,17 @@ def test_a_bad_number_spoils_only_its_own_field(spark):
         ("true", "[1]", None, None),
     ]
     values = [
-        f'{{"quantity": {quantity}, "unit_price": {price}, "customer_id": 17850}}'.encode()
+        f'{{"quantity": {quantity}, "unit_price": {price}, "customer_id": 20001}}'.encode()
         for quantity, price, *_ in cases
     ]
     fields = ("msg_offset", "quantity", "unit_price", "customer_id")
     found = rows_of(decode(message_frame(spark, values)).select(*fields))
-    assert [row[1:] for row in found] == [(*case[2:], "17850") for case in cases]
+    assert [row[1:] for row in found] == [(*case[2:], "20001") for case in cases]
 
 
 def tags_and_invoices(log):
-    return [f"{tag[0]}:{invoice}" for _, tag, invoice in rows_of(log.select("message_no", "tag", "invoice_no"))]
+    messages = rows_of(log.select("message_no", "tag", "invoice_no"))
+    return [f"{tag[0]}:{invoice}" for _, tag, invoice in messages]
 
 
 def test_markers_end_runs_not_invoices(spark):
@@ -115,7 +116,8 @@ def test_published_messages_have_the_wire_format_and_follow_earlier_ones(spark,
     publish(lines, topic, start="2025-12-02 00:00:00")
     sent = rows_of(topic.read().select("msg_offset", "msg_partition", "msg_key", "msg_value"))
 
-    assert [(offset, key) for offset, _, key, _ in sent] == list(enumerate([b"C1"] * 4 + [b"2"] * 2))
+    keys = [b"C1"] * 4 + [b"2"] * 2
+    assert [(offset, key) for offset, _, key, _ in sent] == list(enumerate(keys))
     assert len({partition for _, partition, key, _ in sent if key == b"C1"}) == 1
     assert json.loads(sent[1][3]) == {"tag": "complete", "invoice_no": "C1"}
     assert json.loads(sent[0][3]) == {
@@ -161,7 +163,8 @@ def test_topics_are_opened_by_address(spark):
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a:1")
     records = spark.sql("SELECT 1 key, 2 value, 3 topic, 4 partition, 5 offset, 6 timestamp")
-    assert KafkaTopic.as_messages(records).first().asDict() == dict(zip(EVENT_MESSAGES, (5, 4, 6, 1, 2)))
+    message = KafkaTopic.as_messages(records).first().asDict()
+    assert message == dict(zip(EVENT_MESSAGES, (5, 4, 6, 1, 2)))
 
 
 def test_a_database_returns_exactly_what_was_stored(spark):

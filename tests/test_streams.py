@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, arrow_table, line, marker, message_frame, raw_frame, raw_row
 from tillflow.jobs.refresh import build_dimensions
+from tillflow.operators.intervals import Interval
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.queries import sql
 from tillflow.schemas import RAW_EVENTS, ddl
@@ -42,7 +43,10 @@ JOBS = {
         "raw_events",
         {"stream_customer_sessions": lambda stored: customers.sessions(stored).read()},
     ),
-    customers.maintain_repeat_buyers: ("raw_events", {"stream_repeat_buyers": customers.repeat_buyers}),
+    customers.maintain_repeat_buyers: (
+        "raw_events",
+        {"stream_repeat_buyers": customers.repeat_buyers},
+    ),
     monitors.count_tags: ("event_messages", {"stream_tag_counts": monitors.tag_totals}),
     monitors.route_dead_letters: (
         "event_messages",
@@ -163,6 +167,19 @@ def test_a_line_behind_its_marker_waits_for_the_next_even_after_a_failure(spark,
     assert set(Path(warehouse.root).rglob("*.parquet")) == files
 
 
+def test_a_stream_told_to_look_nearby_reads_no_other_partition(spark, topic, warehouse):
+    rows = [raw_row("A", "1", NOON - timedelta(2)), raw_row("A", "2", None)]
+    warehouse.raw_events.replace(raw_frame(spark, rows))
+    # Deliberately corrupted: any scan that opened this file would fail.
+    far = Path(warehouse.raw_events.path, "period=2020-01-01")
+    far.mkdir()
+    (far / "broken.parquet").write_text("not a table")
+    topic.deliver(message_frame(spark, [line("A", "1"), line("A", "3"), marker("A")]))
+    ingest(topic.stream(), warehouse, within_days=2).awaitTermination()
+    assert column(warehouse.order_detail, "event_id") == ["A-1", "A-2", "A-3"]
+    assert warehouse.raw_events.read(Interval(NOON - timedelta(9), NOON)).count() == 3
+
+
 def test_stored_repeats_survive_a_marker(spark, topic, warehouse):
     stored = raw_frame(spark, [raw_row("A", "1")])
     headers, details = order_headers(stored), order_details(stored).drop("invoice_timestamp")
@@ -193,7 +210,7 @@ def test_a_late_row_bridges_two_sessions(spark, warehouse, tmp_path):
 def test_landed_files_are_loaded_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    header = f"﻿{csv_files.HEADER}\r\n"
+    header = f"\ufeff{csv_files.HEADER}\r\n"
     # Made-up files: one with every kind of line, and one with nothing but its header.
     mixed = "1,a,,2,4/1/2011 8:11,1.5,,\r\n\r\n2,a,,2,never,1.5,,\r\ntoo,short\r\n"
     for name, text in {"first.csv": header + mixed, "second.csv": header}.items():

@@ -158,7 +158,9 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
             "shared / either AS similarity",
         )
     )
-    twins = copies.where("size > 1").selectExpr("struct(kind, codes) AS grp", "invoice AS item", "size")
+    twins = copies.where("size > 1").selectExpr(
+        "struct(kind, codes) AS grp", "invoice AS item", "size"
+    )
     return across.union(pairs_within(twins).selectExpr("a", "b", "grp.codes", "1D"))
 
 
@@ -166,7 +168,8 @@ def _candidates(samples: DataFrame) -> DataFrame:
     """Pairs of baskets that agree on all the minimum hashes of some band."""
     seeds = range(BANDS * HASHES_PER_BAND)
     minima = (f"min(xxhash64({seed}, code)) AS h{seed}" for seed in seeds)
-    signatures = samples.selectExpr("grp", "xxhash64(item) AS code").groupBy("grp").agg(*exprs(*minima))
+    hashed = samples.selectExpr("grp", "xxhash64(item) AS code")
+    signatures = hashed.groupBy("grp").agg(*exprs(*minima))
     bands = ", ".join(
         f"xxhash64({', '.join(f'h{seed}' for seed in seeds[band::BANDS])})" for band in range(BANDS)
     )

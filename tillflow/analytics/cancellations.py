@@ -60,6 +60,7 @@ def net_quantities(raw: DataFrame) -> DataFrame:
     )
     columns = (*PRODUCT, "invoice_no", "units AS ordered_units")
     taken = "least(units, greatest(effective - (ordered - units), 0)) AS cancelled_units"
-    reduced = look_up(ledger.where("NOT is_cancel"), effective, *PRODUCT).selectExpr(*columns, taken)
+    placed = look_up(ledger.where("NOT is_cancel"), effective, *PRODUCT)
+    reduced = placed.selectExpr(*columns, taken)
     untouched = excluding(entries, contested, *PRODUCT).selectExpr(*columns, "0L")
     return reduced.union(untouched).selectExpr("*", "ordered_units - cancelled_units AS net_units")

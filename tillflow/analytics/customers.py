@@ -88,7 +88,8 @@ def rfm_scores(raw: DataFrame) -> DataFrame:
         row.score: "".join(f" + if({measures[row.score]} > {row[p]}L, 1, 0)" for p in fifths)
         for row in thresholds
     }
-    return customers.selectExpr("*", *(f"1{passed.get(score, '')} AS {score}" for score in measures))
+    scores = (f"1{passed.get(score, '')} AS {score}" for score in measures)
+    return customers.selectExpr("*", *scores)
 
 
 def cohort_retention(raw: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
 
 
 def repurchase_intervals(raw: DataFrame) -> DataFrame:
-    """The days between each repeat customer's purchases, and whether the current wait is a record."""
+    """The days between each repeat customer's purchases, and if the current wait is longer."""
     purchases = _purchases(raw)
     previous = "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)"
     gaps = (

@@ -71,6 +71,7 @@ OPTIONS = {
     "run-id": {"help": "stored as load_run_id"},
     "progress": {"help": "where the stream saves its progress; default inside the warehouse"},
     "every": {"help": "keep running with a batch this often, such as '30 seconds'"},
+    "within-days": {"type": int, "help": "look for stored rows only this near a batch's dates"},
     "landing": {"help": "folder in which CSV files arrive"},
     "topic-job": {"choices": sorted(TOPIC_STREAMS)},
     "raw-job": {"choices": sorted(RAW_STREAMS)},
@@ -147,15 +148,21 @@ def _run_all(call: Call):
 def _publish(call: Call):
     """Send invoice lines and completion markers; the whole file unless both bounds are given."""
     args = call.args
-    return publish.publish(call.lines(), call.topic(), args.start, args.end, args.shift_years).count()
+    log = publish.publish(call.lines(), call.topic(), args.start, args.end, args.shift_years)
+    return log.count()
 
 
-@command("ingest", "topic warehouse", "grain progress every run-id")
+@command("ingest", "topic warehouse", "grain progress every run-id within-days")
 def _ingest(call: Call):
     """Stream the topic into the raw and order tables."""
-    args, run_id = call.args, call.args.run_id or DEFAULT_RUN_ID
-    messages = call.topic().stream()
-    ingest.ingest(messages, call.warehouse(), args.progress, args.every, run_id).awaitTermination()
+    ingest.ingest(
+        call.topic().stream(),
+        call.warehouse(),
+        progress=call.args.progress,
+        every=call.args.every,
+        run_id=call.args.run_id or DEFAULT_RUN_ID,
+        within_days=call.args.within_days,
+    ).awaitTermination()
 
 
 @command("load", "source warehouse", "grain run-id shift-years")
@@ -168,7 +175,8 @@ def _load(call: Call):
 def _import(call: Call):
     """Replace the raw and order tables with copies of Parquet tables."""
     names = ("raw_events", "order_info", "order_detail")
-    call.warehouse().import_tables(*(read_table(call.spark, call.args.data, name) for name in names))
+    tables = (read_table(call.spark, call.args.data, name) for name in names)
+    call.warehouse().import_tables(*tables)
 
 
 @command("refresh", "warehouse", "grain raw raw-table output")
@@ -234,7 +242,9 @@ def _count(call: Call):
 
 
 @command(
-    "backfill-hours", "source topic warehouse first-hour last-hour", "grain run-id shift-years output"
+    "backfill-hours",
+    "source topic warehouse first-hour last-hour",
+    "grain run-id shift-years output",
 )
 def _backfill_hours(call: Call):
     """Publish and load every hour from the first to the last, and report on each."""

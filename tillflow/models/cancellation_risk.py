@@ -68,7 +68,9 @@ def _labelled_purchases(raw: DataFrame, cut: date, horizon: int) -> DataFrame:
         )
     )
     undone = materialize(
-        cancels(raw, *IDENTIFIED).selectExpr(*PRODUCT, "invoice_timestamp AS cancelled_at").distinct()
+        cancels(raw, *IDENTIFIED)
+        .selectExpr(*PRODUCT, "invoice_timestamp AS cancelled_at")
+        .distinct()
     )
     contested = undone.select(*PRODUCT).distinct()
     watched = restricted_to(purchases, contested, *PRODUCT).selectExpr(
@@ -84,7 +86,7 @@ def _labelled_purchases(raw: DataFrame, cut: date, horizon: int) -> DataFrame:
 
 
 def _with_risks(purchases: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the log of each product's and customer's smoothed cancel rate over the shop's; 0 if new."""
+    """Add the log ratio of each product's and customer's cancel rate to the shop's; 0 if new."""
     total, cancelled = history.selectExpr("count(*)", "count_if(cancelled)").first()
     usual = f"{(cancelled + 1) / (total + 2)!r}D"
     rate = f"(count_if(cancelled) + {PRIOR_PURCHASES} * {usual}) / (count(*) + {PRIOR_PURCHASES})"

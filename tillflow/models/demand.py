@@ -40,7 +40,8 @@ def forecast_demand(raw: DataFrame, cut: date) -> DataFrame:
     views = materialize(_views(raw, cut))
     weights = _best_blend(views.where("origin < 0"))
     forecast = " + ".join(f"{weight!r}D * {level}" for weight, level in zip(weights, _LEVELS))
-    weeks = views.where("origin = 0").selectExpr("*", "posexplode(actuals) AS (ahead, actual_units)")
+    current = views.where("origin = 0")
+    weeks = current.selectExpr("*", "posexplode(actuals) AS (ahead, actual_units)")
     return weeks.selectExpr(
         "stock_code",
         f"date_add(DATE '{cut}', 7 * ahead) AS week_start",

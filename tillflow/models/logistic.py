@@ -26,6 +26,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         total, positive = training.selectExpr("count(*)", "count_if(label = 1)").first()
         if min(positive, total - positive) < MIN_EXAMPLES:
             return f"{(positive + 1) / (total + 2)!r}D"
-        model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-5).fit(training)
-    terms = (f"{weight:.6f}D * ({feature})" for weight, feature in zip(model.coefficients, features))
+        regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-5)
+        model = regression.fit(training)
+    terms = (f"{weight:.6f}D * ({value})" for weight, value in zip(model.coefficients, features))
     return f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))"

@@ -78,7 +78,7 @@ def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
     """Spherical k-means on sparse profiles: each customer's ``taste`` and number ``owned``."""
     axes = [f"t{taste}" for taste in range(tastes)]
     # The first centres are random directions, which like-minded customers tend to share.
-    random = (f"pmod(xxhash64(stock_code, {taste}), 201) - 100 AS t{taste}" for taste in range(tastes))
+    random = (f"pmod(xxhash64(stock_code, '{axis}'), 201) - 100 AS {axis}" for axis in axes)
     customers = _nearest(profiles.selectExpr("*", *random), dict.fromkeys(axes, 1.0))
     for _ in range(PASSES):
         sums = (f"sum(if(taste = {taste}, weight, 0)) AS t{taste}" for taste in range(tastes))

@@ -60,7 +60,8 @@ def _centres(customers: DataFrame, point: list[str], segments: int) -> list[list
             return [cell.features.tolist() for cell in few] or [[0.0] * len(point)]
 
         def fit(seed: int):
-            return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=5e-3).fit(cells)
+            trainer = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=5e-3)
+            return trainer.fit(cells)
 
         restarts = (lambda seed=seed: fit(seed) for seed in range(RESTARTS))
         models = concurrently(customers.sparkSession, *restarts)

@@ -3,7 +3,8 @@
 Spark splits a hot key over many tasks only if both sides of the join come straight from a
 shuffle. An aggregate is already partitioned by its key and gets none, so a plain join with it
 sends all rows of a hot key to one task. A null-safe join partitions on other expressions, which
-buys the split for one more shuffle of the smaller side. Broadcasts remain Spark's decision, by size.
+buys the split for one more shuffle of the smaller side. Whether to broadcast instead remains
+Spark's decision, by size.
 """
 
 from collections.abc import Sequence

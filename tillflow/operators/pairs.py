@@ -119,7 +119,8 @@ def count_neighbours(
         .agg(*exprs("bit_or(bits) AS bits"))
     )
     masks = words.where(f"size > {large_group:d}").selectExpr("grp", "word", "bits AS mask")
-    masked = look_up(look_up(reached, largest, "item", how="left"), masks, "grp", "word", how="left")
+    with_largest = look_up(reached, largest, "item", how="left")
+    masked = look_up(with_largest, masks, "grp", "word", how="left")
     beyond = masked.selectExpr("item", "bit_count(bits & ~coalesce(mask, 0)) AS size")
     counted = beyond.union(largest.select("item", "size"))
     return counted.groupBy("item").agg(*exprs("sum(size) - 1 AS neighbours"))

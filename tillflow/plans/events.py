@@ -94,7 +94,9 @@ def event_log(events: DataFrame, separately: tuple[str, ...] = ()) -> DataFrame:
         "target_time": rules.time_of_day("invoice_timestamp"),
     }
     return numbered(mixed, [*separately, *order], "message_no").selectExpr(
-        "message_no", *(f"{texts.get(name, name)} AS {name}" for name in MESSAGE_FIELDS), *separately
+        "message_no",
+        *(f"{texts.get(name, name)} AS {name}" for name in MESSAGE_FIELDS),
+        *separately,
     )
 
 

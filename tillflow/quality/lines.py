@@ -16,7 +16,9 @@ FAULTS = {
     "no_code": "stock_code IS NULL",
     "bad_quantity": f"{parsing.read_quantity('quantity')} IS NULL",
     "bad_price": f"{parsing.read_price('unit_price')} IS NULL",
-    "bad_customer": f"customer_id IS NOT NULL AND {parsing.read_customer_id('customer_id')} IS NULL",
+    "bad_customer": (
+        f"customer_id IS NOT NULL AND {parsing.read_customer_id('customer_id')} IS NULL"
+    ),
 }
 
 
@@ -30,7 +32,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 
 def event_id_collisions(lines: DataFrame) -> DataFrame:
-    """Per event id on several lines: the line that loading keeps, and what it loses with the rest."""
+    """Per event id on several lines: the line that loading keeps, and what the rest were worth."""
     event_id = natural_event_id("invoice_no", "stock_code")
     identified = lines.where(present("invoice_no", "stock_code")).selectExpr(
         f"{event_id} AS event_id", "line_no", *LINE_FIELDS

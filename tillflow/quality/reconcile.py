@@ -44,12 +44,11 @@ def file_against_raw(lines: DataFrame, raw: DataFrame, shift_years: int = SHIFT_
 def orders_against_raw(headers: DataFrame, details: DataFrame, raw: DataFrame) -> DataFrame:
     """Assembled invoices that lack exactly one header, or exactly one detail per raw event."""
     assembled = headers.select("invoice_no").union(details.select("invoice_no")).distinct()
+    raw_rows = restricted_to(raw, assembled, "invoice_no")
     sightings = (
         headers.selectExpr("invoice_no", "CAST(NULL AS string) AS event_id", "'header' AS place")
         .union(details.selectExpr("invoice_no", "event_id", "'detail'"))
-        .union(
-            restricted_to(raw, assembled, "invoice_no").selectExpr("invoice_no", "event_id", "'raw'")
-        )
+        .union(raw_rows.selectExpr("invoice_no", "event_id", "'raw'"))
     )
     events = sightings.groupBy("invoice_no", "event_id").agg(
         *exprs(

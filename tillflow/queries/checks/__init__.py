@@ -68,7 +68,7 @@ def price_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_topic_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Per topic partition: missing offsets, absent or wrong keys, and invoices split over several."""
+    """Per topic partition: missing offsets, absent or wrong keys, and invoices split up."""
     return topic.partition_health(read_table(spark, folder, "event_messages"))
 
 

@@ -2,7 +2,7 @@ WITH days AS (
     SELECT invoice_timestamp::DATE AS order_date, count(*) AS n,
            count(*) FILTER (ingested_at >= invoice_timestamp::DATE + INTERVAL '1 day 30 minutes')
                AS missed_refresh,
-           list_sort(list(floor((epoch_us(ingested_at) - epoch_us(invoice_timestamp)) / 1e6)::BIGINT))
+           list_sort(list(floor(epoch_us(ingested_at - invoice_timestamp) / 1e6)::BIGINT))
                AS lags
     FROM raw_events
     WHERE invoice_timestamp IS NOT NULL

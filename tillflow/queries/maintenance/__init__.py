@@ -70,7 +70,7 @@ def reload_interval(
 def reload_interval_orders(
     spark: SparkSession, folder: str, start: str = START, end: str = END
 ) -> DataFrame:
-    """Load an interval again from the invoice file, and count each invoice's headers and details."""
+    """Load an interval again from the invoice file; count each invoice's headers and details."""
     warehouse = _reloaded(spark, folder, start, end)
     headers = warehouse.order_info.read().selectExpr(
         "invoice_no", "true AS is_header", "invoice_timestamp"

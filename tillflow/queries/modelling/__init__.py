@@ -62,7 +62,7 @@ def build_mart_product_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_mart_customer_repeat(spark: SparkSession, folder: str) -> DataFrame:
-    """The repeat mart: each day's buyers, and the share who have ordered twice in their lifetime."""
+    """The repeat mart: each day's buyers, and the share of them with two orders or more in all."""
     warehouse = _after(spark, folder, refresh.build_customers, refresh.build_customer_repeat)
     return warehouse.mart_customer_repeat.read()
 

@@ -46,5 +46,5 @@ def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_unusual_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order invoice with how strange it is, flagged with a reason if it needs review."""
+    """Every order invoice with how strange it is, flagged with a reason if it stands out."""
     return unusual_invoices.flag_unusual_invoices(read_table(spark, folder, "raw_events"))

@@ -11,6 +11,7 @@ WITH RECURSIVE items AS $basket_items, total AS (
     GROUP BY codes, stock_code
     HAVING count(*) >= 5 AND count(*) * 200 >= (SELECT n FROM total)
 )
-SELECT codes, len(codes)::INTEGER AS set_size, len(invoices) AS baskets, len(invoices) / n AS support
+SELECT codes, len(codes)::INTEGER AS set_size, len(invoices) AS baskets,
+       len(invoices) / n AS support
 FROM sets, total
 WHERE len(codes) >= 2

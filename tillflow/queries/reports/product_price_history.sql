@@ -10,7 +10,8 @@ WITH usual AS (
     FROM usual
 )
 SELECT stock_code, min(invoice_date) AS valid_from,
-       lead(min(invoice_date)) OVER (PARTITION BY stock_code ORDER BY min(invoice_date)) AS valid_to,
+       lead(min(invoice_date)) OVER (PARTITION BY stock_code ORDER BY min(invoice_date))
+           AS valid_to,
        unit_price, count(*) AS selling_days
 FROM runs
 GROUP BY stock_code, unit_price, run

@@ -12,4 +12,5 @@ WITH days AS (
 SELECT stock_code, invoice_date AS order_date, units::BIGINT AS units, total / 28 AS baseline_mean,
        sqrt(spread) / 28 AS baseline_stddev, (28 * units - total) / sqrt(spread) AS z_score
 FROM baselines
-WHERE spread > 0 AND 28 * units > total AND (28 * units - total) * (28 * units - total) > 16 * spread
+WHERE spread > 0 AND 28 * units > total
+  AND (28 * units - total) * (28 * units - total) > 16 * spread

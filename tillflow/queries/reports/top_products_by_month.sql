@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT date_trunc('month', invoice_date)::DATE AS order_month, stock_code,
            sum(net)::DECIMAL(18, 2) AS net_amount,
-           (row_number() OVER (PARTITION BY order_month ORDER BY sum(net) DESC, stock_code))::INTEGER
+           (row_number() OVER (PARTITION BY order_month
+                               ORDER BY sum(net) DESC, stock_code))::INTEGER
                AS place
     FROM $sales
     WHERE invoice_date IS NOT NULL AND stock_code IS NOT NULL

@@ -17,7 +17,7 @@ from tillflow.operators.selections import Matching, Selection, WithKeys
 from tillflow.schemas import Schema, ddl
 from tillflow.session import cached
 
-PERIOD = "period"
+PERIOD, UNDATED = "period", "undated"
 BATCH = "batch"
 
 # How partitions are named at each grain, for Spark and for Python.
@@ -62,7 +62,7 @@ class Table:
         return Location(self.spark, self.path).exists()
 
     def read(self, near: Interval | None = None) -> DataFrame:
-        """The table's rows as of now; with ``near``, only the partitions that it overlaps."""
+        """The table's rows as of now; with ``near``, only undated ones and its partitions'."""
         self._finish_rewrite()
         return self._narrowed(self._scan(self.path), near).drop(PERIOD)
 
@@ -91,8 +91,9 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows, fill=True):
-            self.merge(rows, WithKeys(rows.select(*keys)))
+        with cached(rows):
+            if rows.count() > 0:
+                self.merge(rows, WithKeys(rows.select(*keys)))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Overwrite the table with rows that may come from it."""
@@ -103,7 +104,7 @@ class Table:
     ) -> None:
         """Remove the ``stale`` rows and add the ``fresh`` ones. Both may read this table.
 
-        ``near`` promises that all stale rows lie in that interval, which spares the search.
+        ``near`` promises that all dated stale rows lie in that interval, which spares the search.
         """
         self.prepare_merge(fresh, stale, near)()
 
@@ -190,13 +191,13 @@ class Table:
         if near is None or not self.dated_by:
             return stored
         first, last = (bound.strftime(GRAINS[self.grain][1]) for bound in (near.start, near.end))
-        return stored.where(F.col(PERIOD).between(first, last))
+        return stored.where(F.col(PERIOD).between(first, last) | (F.col(PERIOD) == UNDATED))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.dated_by:
             return rows.selectExpr(*_typed(self.schema))
-        period = f"coalesce(date_format({self.dated_by}, '{GRAINS[self.grain][0]}'), 'undated')"
-        return rows.selectExpr(*_typed(self.schema), f"{period} AS {PERIOD}")
+        period = f"date_format({self.dated_by}, '{GRAINS[self.grain][0]}')"
+        return rows.selectExpr(*_typed(self.schema), f"coalesce({period}, '{UNDATED}') AS {PERIOD}")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into few files, and spread a busy one over many tasks."""

@@ -199,7 +199,8 @@ def maintain_repeat_buyers(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(_earliest_per_invoice(batch), fill=True) as news:
-            stored = restricted_to(table.read(), news.select("customer_id").distinct(), "customer_id")
+            touched = news.select("customer_id").distinct()
+            stored = restricted_to(table.read(), touched, "customer_id")
             known = stored.selectExpr(
                 "customer_id",
                 "stack(2, first_invoice_no, first_order_at, second_invoice_no, became_repeat_at)"
