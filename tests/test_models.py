@@ -104,7 +104,7 @@ def test_forecast_errs_less_than_the_last_four_weeks(spark, folder, ask):
     assert result[expected.columns].equals(expected)
     assert (result.forecast_units >= 0).all()
     error = (result.forecast_units - result.actual_units).abs().sum()
-    assert error < (result.baseline_units - result.actual_units).abs().sum()
+    assert error < 0.9 * (result.baseline_units - result.actual_units).abs().sum()
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, folder, ask):

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
+from tillflow.operators.joins import look_up
 from tillflow.plans.filters import orders
 from tillflow.session import materialize
 
@@ -15,8 +16,8 @@ QUARTER_WEEKS = 13
 # The forecast is rehearsed from this many earlier starting weeks, four weeks apart.
 REHEARSALS = 3
 
-# Three readings of a product's weekly demand: its recent units, its recent lines at their usual
-# size, which one bulk order cannot distort, and its units over the last quarter.
+# Three readings of a product's weekly demand: its units in the last month, and its lines in the
+# last month and quarter at their typical size, which one bulk order cannot distort.
 _LEVELS = ("recent_units", "steady_units", "quarter_units")
 
 # Candidate weights: blends in quarters, each at several scales. The best guess under absolute
@@ -37,7 +38,7 @@ def forecast_demand(raw: DataFrame, cut: date) -> DataFrame:
     The forecast blends three levels with the weights that would have erred least, over all
     products, in the twelve weeks before the cut.
     """
-    views = materialize(_views(raw, cut))
+    views = _with_levels(materialize(_views(raw, cut)))
     weights = _best_blend(views.where("origin < 0"))
     forecast = " + ".join(f"{weight!r}D * {level}" for weight, level in zip(weights, _LEVELS))
     current = views.where("origin = 0")
@@ -58,33 +59,52 @@ def _views(raw: DataFrame, cut: date) -> DataFrame:
         orders(raw, "stock_code", "invoice_date")
         .where("quantity > 0")
         .groupBy("stock_code", *exprs(week))
-        .agg(*exprs("sum(quantity) AS units", "count(*) AS lines"))
+        .agg(*exprs("sum(quantity) AS units", "count(*) AS lines", "sum(sqrt(quantity)) AS roots"))
     )
     origins = f"explode(sequence({-WEEKS * REHEARSALS}, 0, {WEEKS})) AS origin"
     actuals = ", ".join(f"sum(if(ago = {-ahead}, units, 0))" for ahead in range(WEEKS))
-    totals = (
+
+    def past(column: str, weeks: int | None = None) -> str:
+        counts = f"ago BETWEEN 1 AND {weeks}" if weeks else "ago > 0"
+        return f"sum(if({counts}, {column}, 0))"
+
+    return (
         weekly.selectExpr("*", origins, "origin - week AS ago")
         .groupBy("stock_code", "origin")
         .agg(
             *exprs(
                 "max(ago) AS age",
-                f"sum(if(ago BETWEEN 1 AND {WEEKS}, units, 0)) AS month_units",
-                f"sum(if(ago BETWEEN 1 AND {WEEKS}, lines, 0)) AS month_lines",
-                f"sum(if(ago BETWEEN 1 AND {QUARTER_WEEKS}, units, 0)) AS quarter_total",
-                "try_divide(sum(if(ago > 0, units, 0)), sum(if(ago > 0, lines, 0))) AS line_size",
+                f"{past('units')} AS all_units",
+                f"{past('lines')} AS all_lines",
+                f"{past('units', WEEKS)} AS month_units",
+                f"{past('lines', WEEKS)} AS month_lines",
+                f"{past('lines', QUARTER_WEEKS)} AS quarter_lines",
+                f"round(pow(try_divide({past('roots')}, {past('lines')}), 2), 6) AS line_size",
                 f"array({actuals}) AS actuals",
             )
         )
+        .where("age > 0")
+    )
+
+
+def _with_levels(views: DataFrame) -> DataFrame:
+    """Add the baseline and the levels. A new product is averaged over the weeks that it has had.
+
+    The squared mean root of a product's quantities resists bulk orders but runs low, so all such
+    sizes are scaled until they add up to the shop's units.
+    """
+    shortfall = views.groupBy("origin").agg(
+        *exprs("round(sum(all_units) / sum(all_lines * line_size), 6) AS shortfall")
     )
-    # A new product is averaged over the weeks for which it has been on sale.
-    return totals.where("age > 0").selectExpr(
+    size = "line_size * shortfall"
+    return look_up(views, shortfall, "origin").selectExpr(
         "stock_code",
         "origin",
         "actuals",
         f"month_units / {WEEKS} AS baseline_units",
         f"month_units / least(age, {WEEKS}) AS recent_units",
-        f"month_lines * line_size / least(age, {WEEKS}) AS steady_units",
-        f"quarter_total / least(age, {QUARTER_WEEKS}) AS quarter_units",
+        f"month_lines * {size} / least(age, {WEEKS}) AS steady_units",
+        f"quarter_lines * {size} / least(age, {QUARTER_WEEKS}) AS quarter_units",
     )
 
 

@@ -8,7 +8,7 @@ proportional to the purchase history.
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.operators.joins import look_up
@@ -17,7 +17,7 @@ from tillflow.operators.running import numbered
 from tillflow.plans.filters import orders
 from tillflow.session import materialize
 
-TASTES = 24
+TASTES = 16
 PASSES = 3
 
 # A taste's ranking leans on the whole shop's as if it had this many more average customers.
@@ -82,14 +82,10 @@ def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
     customers = _nearest(profiles.selectExpr("*", *random), dict.fromkeys(axes, 1.0))
     for _ in range(PASSES):
         sums = (f"sum(if(taste = {taste}, weight, 0)) AS t{taste}" for taste in range(tastes))
-        squares = Observation()
-        centres = materialize(
-            look_up(profiles, customers, "customer_id")
-            .groupBy("stock_code")
-            .agg(*exprs(*sums))
-            .observe(squares, *exprs(*(f"sum({axis} * {axis}) AS {axis}" for axis in axes)))
-        )
-        lengths = {axis: math.sqrt(squares.get[axis]) or 1.0 for axis in axes}
+        members = look_up(profiles, customers, "customer_id")
+        centres = materialize(members.groupBy("stock_code").agg(*exprs(*sums)))
+        squares = centres.selectExpr(*(f"sum({axis} * {axis})" for axis in axes)).first()
+        lengths = {axis: math.sqrt(square) or 1.0 for axis, square in zip(axes, squares)}
         customers = _nearest(profiles.join(centres, "stock_code"), lengths)
     return customers
 

@@ -5,7 +5,7 @@ item's groups. It is also undirected, so the ranks solve a symmetric linear syst
 gradients need a fraction of the passes of power iteration.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.operators.joins import look_up
@@ -13,7 +13,7 @@ from tillflow.session import materialize
 
 MAX_PASSES = 100
 
-# All that the next step needs to know about a pass, gathered while the pass is written.
+# All that the next step needs to know about a pass.
 _SUMS = (
     "max(abs(residual)) AS worst",
     "sum(residual * residual / strength) AS norm",
@@ -46,9 +46,8 @@ def shared_group_rank(
     ).selectExpr("*", "residual / strength AS direction")
 
     for _ in range(MAX_PASSES):
-        sums = Observation()
-        state = materialize(_with_product(state, members, damping).observe(sums, *exprs(*_SUMS)))
-        seen = sums.get
+        state = materialize(_with_product(state, members, damping))
+        seen = state.selectExpr(*_SUMS).first()
         step = seen["norm"] / seen["curvature"] if seen["curvature"] > 0 else 0.0
         if seen["worst"] <= tolerance:
             return state.selectExpr("item", f"strength * (x + {step!r}D * direction) AS visits")
