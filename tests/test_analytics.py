@@ -102,6 +102,18 @@ def test_copies_of_similar_baskets_all_pair_up(spark):
     ]
 
 
+def test_a_crowded_bucket_loses_no_pair(spark):
+    chance = random.Random(2)
+    contents = {f"{n:03}": {*range(7), *chance.sample(range(7, 30), 3)} for n in range(150)}
+    rows = [raw_row(name, str(code)) for name, codes in contents.items() for code in codes]
+    found = baskets.similar_invoices(raw_frame(spark, rows), crowded_bucket=3)
+    assert rows_of(found.select("invoice_a", "invoice_b")) == [
+        (a, b)
+        for a, b in combinations(contents, 2)
+        if 5 * len(contents[a] & contents[b]) >= 4 * len(contents[a] | contents[b])
+    ]
+
+
 def test_anchor_rank_is_the_limit_of_the_walk(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     with connect(folder) as connection:

@@ -111,6 +111,15 @@ def test_running_one_hour_again_changes_no_count(spark, warehouse, topic):
     assert contents(warehouse) == {"raw": "A-1 A-2", "headers": "A", "details": "A-1 A-2"}
 
 
+def test_the_earlier_hour_stores_an_event_when_a_leap_day_folds_onto_the_day_before(
+    spark, warehouse, topic
+):
+    lines = file_frame(spark, ("A", "1", "2/28/2008 9:00"), ("A", "1", "2/29/2008 8:00"))
+    eight, nine = datetime(2023, 2, 28, 8), datetime(2023, 2, 28, 9)
+    report = reload.backfill_hours(lines, warehouse, topic, eight, nine)
+    assert rows_of(report) == [(eight, 1, 1, 1), (nine, 1, 1, 0)]
+
+
 def test_the_raw_table_can_be_repaired_in_place(spark, warehouse):
     resent, undated = raw_row("1", "a", quantity=9, **LATE), raw_row("2", "a", None)
     rows = [resent, raw_row("1", "a"), raw_row("1", "a"), undated]

@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import look_up
+from tillflow.operators.joins import look_up, restricted_to
 from tillflow.operators.pagerank import shared_group_rank
 from tillflow.operators.pairs import (
     count_neighbours,
@@ -29,6 +29,9 @@ MIN_SIMILARITY = Fraction(4, 5)
 # Two baskets at the threshold agree on some band with probability 1 - (1 - 0.8**5)**18 > 0.999.
 BANDS, HASHES_PER_BAND = 18, 5
 
+# Baskets in a larger bucket than this are not paired through it.
+CROWDED_BUCKET = 100
+
 
 def basket_items(raw: DataFrame) -> DataFrame:
     """Each product (``item``) of each order invoice (``grp``), once, written down for reuse."""
@@ -40,6 +43,12 @@ def _count_baskets(items: DataFrame) -> int:
     return items.select("grp").distinct().count()
 
 
+def _with_basket_counts(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    counts = items.groupBy("item").count()
+    pairs = look_up(pairs, counts.toDF("a", "baskets_a"), "a")
+    return look_up(pairs, counts.toDF("b", "baskets_b"), "b")
+
+
 def pair_affinity(raw: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Confidence and lift of every two products that share at least ``min_baskets`` baskets."""
     items = basket_items(raw)
@@ -48,9 +57,7 @@ def pair_affinity(raw: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
         lambda: _count_baskets(items),
         lambda: count_shared_groups(items, min_baskets),
     )
-    counts = items.groupBy("item").count()
-    pairs = look_up(pairs, counts.toDF("a", "baskets_a"), "a")
-    return look_up(pairs, counts.toDF("b", "baskets_b"), "b").selectExpr(
+    return _with_basket_counts(pairs, items).selectExpr(
         "a AS code_a",
         "b AS code_b",
         "shared AS baskets_both",
@@ -71,15 +78,20 @@ def frequent_sets(
     each basket keeps only the products that form such a pair within it. That leaves FP-growth
     short baskets and small trees, however large a basket was.
     """
-    spark = raw.sparkSession
     items = basket_items(raw)
     baskets = _count_baskets(items)
     needed = max(min_baskets, math.ceil(min_support * baskets))
-    pairs = materialize(count_shared_groups(items, needed))
+    # Each pair is sought from its rarer product, or a best-seller would meet all of its partners.
+    pairs = materialize(
+        _with_basket_counts(count_shared_groups(items, needed), items).selectExpr(
+            "if(baskets_a <= baskets_b, a, b) AS item",
+            "if(baskets_a <= baskets_b, b, a) AS partner",
+        )
+    )
     trimmed = (
-        items.join(pairs.selectExpr("a AS item", "b"), "item")
-        .join(items.selectExpr("grp", "item AS b"), ["grp", "b"], "left_semi")
-        .selectExpr("grp", "explode(array(item, b)) AS item")
+        items.join(pairs, "item")
+        .join(items.withColumnRenamed("item", "partner"), ["grp", "partner"], "left_semi")
+        .selectExpr("grp", "explode(array(item, partner)) AS item")
         .groupBy("grp")
         .agg(*exprs("collect_set(item) AS items"))
     )
@@ -89,9 +101,7 @@ def frequent_sets(
             sets = transactions.selectExpr("items", "0L AS freq").limit(0)
         else:
             # Half a basket less, so that rounding cannot move the threshold.
-            miner = FPGrowth(
-                minSupport=(needed - 0.5) / mined, numPartitions=shuffle_partitions(spark)
-            )
+            miner = FPGrowth(minSupport=(needed - 0.5) / mined)
             sets = materialize(miner.fit(transactions).freqItemsets.where("size(items) >= 2"))
     return sets.selectExpr(
         "array_sort(items) AS codes",
@@ -124,7 +134,7 @@ def anchor_rank(raw: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
 
 
-def similar_invoices(raw: DataFrame) -> DataFrame:
+def similar_invoices(raw: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """Pairs of sizeable baskets that have at least 80% of their products in common.
 
     Identical baskets are compared as one. MinHash bands propose candidates among the rest, and
@@ -146,7 +156,7 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
     )
     samples = items.join(copies.where("invoice = kind").selectExpr("kind AS grp", "codes"), "grp")
 
-    alike = _verified(materialize(_candidates(samples)), samples)
+    alike = _verified(materialize(_candidates(samples, crowded_bucket)), samples)
     across = (
         alike.join(copies.selectExpr("kind AS a", "invoice AS first"), "a")
         .repartition(shuffle_partitions(raw.sparkSession), "first")
@@ -164,8 +174,23 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
     return across.union(pairs_within(twins).selectExpr("a", "b", "grp.codes", "1D"))
 
 
-def _candidates(samples: DataFrame) -> DataFrame:
-    """Pairs of baskets that agree on all the minimum hashes of some band."""
+def _candidates(samples: DataFrame, crowded_bucket: int) -> DataFrame:
+    """Pairs of baskets that agree on all the minimum hashes of some band.
+
+    Baskets that merely share some best-sellers can crowd into one bucket. Those are paired by
+    their rarest products instead, which misses no similar pair among them.
+    """
+    buckets = materialize(with_group_size(_band_buckets(samples)))
+    pairs = pairs_within(buckets.where(f"size <= {crowded_bucket:d}")).select("a", "b")
+    crowd = buckets.where(f"size > {crowded_bucket:d}").selectExpr("item AS grp")
+    if not crowd.isEmpty():
+        rarest = materialize(_rarest_products(restricted_to(samples, crowd.distinct(), "grp")))
+        pairs = pairs.union(pairs_within(with_group_size(rarest)).select("a", "b"))
+    return pairs.distinct()
+
+
+def _band_buckets(samples: DataFrame) -> DataFrame:
+    """Each basket (``item``) under the hash of each of its bands (``grp``)."""
     seeds = range(BANDS * HASHES_PER_BAND)
     minima = (f"min(xxhash64({seed}, code)) AS h{seed}" for seed in seeds)
     hashed = samples.selectExpr("grp", "xxhash64(item) AS code")
@@ -173,8 +198,19 @@ def _candidates(samples: DataFrame) -> DataFrame:
     bands = ", ".join(
         f"xxhash64({', '.join(f'h{seed}' for seed in seeds[band::BANDS])})" for band in range(BANDS)
     )
-    buckets = materialize(signatures.selectExpr("grp AS item", f"explode(array({bands})) AS grp"))
-    return pairs_within(with_group_size(buckets)).select("a", "b").distinct()
+    return materialize(signatures.selectExpr("grp AS item", f"explode(array({bands})) AS grp"))
+
+
+def _rarest_products(samples: DataFrame) -> DataFrame:
+    """Each basket (``item``) under one more of its rarest products than a similar one can lack."""
+    least, most = MIN_SIMILARITY.as_integer_ratio()
+    place = "row_number() OVER (PARTITION BY grp ORDER BY count, item) AS place"
+    return (
+        look_up(samples, samples.groupBy("item").count(), "item")
+        .selectExpr("*", place)
+        .where(f"place <= codes * {most - least} DIV {most} + 1")
+        .selectExpr("item AS grp", "grp AS item")
+    )
 
 
 def _verified(candidates: DataFrame, samples: DataFrame) -> DataFrame:

@@ -93,10 +93,11 @@ def backfill_hours(
     hour = "date_trunc('hour', invoice_timestamp) AS interval_start"
 
     events = materialize(span.inside(line_events(lines, shift_years)).selectExpr("*", hour))
+    runs = ("interval_start",)
     log, _ = concurrently(
         warehouse.spark,
-        lambda: send(event_log(events, separately=("interval_start",)), topic),
-        lambda: _replace(events, warehouse, span, run_id, near=span),
+        lambda: send(event_log(events, separately=runs), topic),
+        lambda: _replace(events, warehouse, span, run_id, near=span, separately=runs),
     )
 
     hours = warehouse.spark.range(int(span.start.timestamp()), int(span.end.timestamp()), 3600)
@@ -152,10 +153,11 @@ def _replace(
     run_id: str,
     near: Interval | None = None,
     with_orders: bool = True,
+    separately: tuple[str, ...] = (),
 ) -> None:
     """Put the events in place of whatever is stored at ``times``, rewriting each table once."""
     remaining = times.outside(warehouse.raw_events.read())
-    loaded = first_in_file(raw_rows(events, run_id)).select(*RAW_EVENTS)
+    loaded = first_in_file(raw_rows(events, run_id), separately).select(*RAW_EVENTS)
     fresh = materialize(absent_from(loaded, remaining, "event_id"))
 
     if not with_orders:

@@ -132,9 +132,9 @@ def raw_rows(
     )
 
 
-def first_in_file(rows: DataFrame) -> DataFrame:
-    """One row per event id: its earliest line in the file."""
-    return first_per(rows, ["event_id"], FILE_ORDER)
+def first_in_file(rows: DataFrame, separately: tuple[str, ...] = ()) -> DataFrame:
+    """One row per event id: its earliest line. Parts loaded ``separately`` count in their order."""
+    return first_per(rows, ["event_id"], [*separately, *FILE_ORDER])
 
 
 def first_to_arrive(rows: DataFrame) -> DataFrame:

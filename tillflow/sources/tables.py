@@ -62,7 +62,7 @@ class Table:
         return Location(self.spark, self.path).exists()
 
     def read(self, near: Interval | None = None) -> DataFrame:
-        """The table's rows as of now; with ``near``, only undated ones and its partitions'."""
+        """The table's rows as of now. ``near`` skips the dated partitions outside an interval."""
         self._finish_rewrite()
         return self._narrowed(self._scan(self.path), near).drop(PERIOD)
 
@@ -133,7 +133,7 @@ class Table:
                 return only_add if touched else lambda: None
             periods = sorted(touched)
             stored = stored.where(F.col(PERIOD).isin(periods))
-        # The rows that stay are read partition by partition, and need no shuffle.
+        # The rows that stay are already grouped by partition.
         content = stale.outside(stored).unionByName(self._balanced(added))
         return self._stage(content, periods)
 
@@ -166,11 +166,11 @@ class Table:
         # A note that was cut off means that the table has not been touched.
         if not note.endswith("]"):
             return
+        filled = set(Location(self.spark, self._staging).children())
         staged = self._scan(self._staging)
         writer = self._writer(staged, "overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite skips the partitions for which it has no rows.
-        filled = set(Location(self.spark, self._staging).children())
         for folder in {f"{PERIOD}={period}" for period in json.loads(note)} - filled:
             staged.drop(PERIOD).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
         pending.write_text("")

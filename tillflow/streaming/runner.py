@@ -5,8 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.session import shuffle_partitions
+
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark's state store holds only totals per hour or quarter of an hour here.
+STATE_PARTITIONS = 8
+
 
 def start_stream(
     stream: DataFrame,
@@ -24,3 +29,20 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_totals(
+    totals: DataFrame, handler: BatchHandler, progress: str, every: str | None, output_mode: str
+) -> StreamingQuery:
+    """Start a streaming aggregation whose groups follow the calendar rather than the data.
+
+    A query takes its number of state stores from the session as it starts, and on a large cluster
+    would commit thousands of empty ones with every batch.
+    """
+    spark = totals.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, STATE_PARTITIONS))
+    try:
+        return start_stream(totals, handler, progress, every, output_mode)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

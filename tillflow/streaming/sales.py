@@ -23,7 +23,7 @@ from tillflow.session import cached
 from tillflow.sources.messages import decode
 from tillflow.sources.tables import BatchLog, Table
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runner import start_stream
+from tillflow.streaming.runner import start_stream, start_totals
 
 HOURLY_SALES: Schema = {
     "hour_start": "timestamp",
@@ -102,7 +102,7 @@ def maintain_hourly_sales(
     def handle(changed: DataFrame, batch_id: int) -> None:
         hourly_sales(warehouse).upsert(changed, "hour_start", "country")
 
-    return start_stream(hours, handle, warehouse.progress_folder("hourly_sales"), every, "update")
+    return start_totals(hours, handle, warehouse.progress_folder("hourly_sales"), every, "update")
 
 
 def peak_windows(warehouse: Warehouse) -> Table:
@@ -138,7 +138,7 @@ def maintain_peak_windows(
         peak_windows(warehouse).replace(peaks)
 
     progress = warehouse.progress_folder("peak_windows")
-    return start_stream(quarters, handle, progress, every, "complete")
+    return start_totals(quarters, handle, progress, every, "complete")
 
 
 def enriched_lines(warehouse: Warehouse) -> BatchLog:
