@@ -47,17 +47,28 @@ def test_file_positions_follow_the_files_however_they_are_split(spark, tmp_path)
         (tmp_path / f"day{day}.csv").write_text(csv_files.HEADER + "\r\n" + "".join(records))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    lines = csv_files.invoice_lines(csv_files.read_text_lines(small_splits, str(tmp_path)))
+    lines = csv_files.read_invoice_lines(small_splits, str(tmp_path))
     invoices = [row.invoice_no for row in lines.orderBy("line_no").collect()]
     assert invoices == [f"{day}-{n:03}" for day in (1, 2) for n in range(300)]
 
 
-def test_only_one_json_object_in_utf8_decodes(spark):
+def test_records_may_span_lines_on_request(spark, tmp_path):
+    records = ['2,a,"two\nlines, ""quoted""",1,d,1,,', "too,short", "1,a, x\\ ,1,d,1,,"]
+    (tmp_path / "day.csv").write_text("\n".join([csv_files.HEADER, *records]))
+    lines = csv_files.read_invoice_lines(spark, str(tmp_path), multiline=True)
+    assert lines.count() == 2
+    found = lines.orderBy("line_no").select("invoice_no", "description", "country").collect()
+    assert found == [("2", 'two\nlines, "quoted"', None), ("1", " x\\ ", None)]
+
+
+@pytest.mark.parametrize("fields", [(), ("tag",)])
+def test_only_one_json_object_in_utf8_decodes(spark, fields):
     good = [b"{}", b' {"tag": "a"}\n', b'{"Tag": "a", "more": [1, {"x": null}]}']
     bad = [None, b"", b"null", b"42", b'"a"', b"[{}]", b"{} x", b"{}}", b"{},{}", b"{'tag': 'a'}"]
     bad += [b'{"tag": "a"', b'{"tag": "a",}', b'{"tag": "\xff"}', b'{"x": "\\q"}', b'{"x": NaN}']
-    decoded = decode(message_frame(spark, good + bad)).select("msg_offset", "decoded", "tag")
-    assert [row[1:] for row in rows_of(decoded)] == [
+    bad += [b'{"country": "a\nb"}', b'{"quantity": 01}', b"\xef\xbb\xbf{}"]
+    decoded = decode(message_frame(spark, good + bad), *fields)
+    assert [row[1:] for row in rows_of(decoded.select("msg_offset", "decoded", "tag"))] == [
         (True, None),
         (True, "a"),
         (True, None),

@@ -11,6 +11,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, arrow_table, line, marker, message_frame, raw_frame, raw_row
+from tillflow.jobs.load import load_file
+from tillflow.jobs.publish import publish
 from tillflow.jobs.refresh import build_dimensions
 from tillflow.operators.intervals import Interval
 from tillflow.plans.orders import order_details, order_headers
@@ -167,6 +169,23 @@ def test_a_line_behind_its_marker_waits_for_the_next_even_after_a_failure(spark,
     assert set(Path(warehouse.root).rglob("*.parquet")) == files
 
 
+def test_a_running_stream_ends_with_the_tables_of_a_full_load(spark, data_dir, topic, tmp_path):
+    lines = read_table(spark, f"{data_dir}/sf0.001", "invoice_lines")
+    streamed, loaded = (Warehouse(spark, str(tmp_path / name), "month") for name in "ab")
+    query = ingest(topic.stream(), streamed, every="200 milliseconds")
+    try:
+        publish(lines, topic, "2000-01-01 00:00:00", "2026-01-15 12:00:00")
+        publish(lines, topic, "2026-01-15 12:00:00", "2100-01-01 00:00:00")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    load_file(lines, loaded)
+    for name in ("raw_events", "order_info", "order_detail"):
+        tables = (stored.stored_tables()[name].read() for stored in (streamed, loaded))
+        from_stream, from_load = (rows_of(table.drop("ingested_at")) for table in tables)
+        assert from_stream == from_load
+
+
 def test_a_stream_told_to_look_nearby_reads_no_other_partition(spark, topic, warehouse):
     rows = [raw_row("A", "1", NOON - timedelta(2)), raw_row("A", "2", None)]
     warehouse.raw_events.replace(raw_frame(spark, rows))

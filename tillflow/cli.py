@@ -55,6 +55,7 @@ BUILDS = {
 
 OPTIONS = {
     "source": {"help": "invoice CSV file or folder, or a .parquet table of invoice lines"},
+    "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "topic": {"help": "kafka://host:port/name, or a message folder"},
     "warehouse": {"help": "root folder of the stored tables"},
     "grain": {"choices": sorted(GRAINS), "help": "partition size of a new warehouse; default day"},
@@ -85,6 +86,9 @@ OPTIONS = {
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
+# Options that come with another wherever it is offered.
+_WITH = {"source": ["multiline"], "raw": ["raw-table"]}
+
 
 class Call:
     """The arguments of one command, and the things that they name."""
@@ -105,7 +109,7 @@ class Call:
         path = self.args.source
         if path.rstrip("/").endswith(".parquet"):
             return self.parquet(path, schemas.INVOICE_LINES)
-        return csv_files.invoice_lines(csv_files.read_text_lines(self.spark, path))
+        return csv_files.read_invoice_lines(self.spark, path, self.args.multiline)
 
     def raw(self) -> DataFrame:
         address = self.args.raw
@@ -179,33 +183,33 @@ def _import(call: Call):
     call.warehouse().import_tables(*tables)
 
 
-@command("refresh", "warehouse", "grain raw raw-table output")
+@command("refresh", "warehouse", "grain raw output")
 def _refresh(call: Call):
     """The nightly job: rebuild both dimensions and the three marts, and show control totals."""
     refresh.refresh_warehouse(call.raw(), call.warehouse())
     return refresh.control_totals(call.warehouse())
 
 
-@command("build", "table warehouse", "grain raw raw-table by-max")
+@command("build", "table warehouse", "grain raw by-max")
 def _build(call: Call):
     """Rebuild one dimension or mart. Marts use the dimensions as they are stored."""
     options = {"by_max": call.args.by_max} if call.args.table.startswith("dim_") else {}
     BUILDS[call.args.table](call.raw(), call.warehouse(), **options)
 
 
-@command("replace-day", "warehouse day", "raw raw-table")
+@command("replace-day", "warehouse day", "raw")
 def _replace_day(call: Call):
     """Rebuild one day of the three marts, and leave the other days as they are."""
     refresh.replace_day(call.raw(), call.warehouse(), call.args.day)
 
 
-@command("stale-days", "warehouse", "raw raw-table output")
+@command("stale-days", "warehouse", "raw output")
 def _stale_days(call: Call):
     """List the days on which the stored marts no longer agree with the raw table."""
     return refresh.stale_days(call.raw(), call.warehouse())
 
 
-@command("merge-dimensions", "warehouse", "since raw raw-table")
+@command("merge-dimensions", "warehouse", "since raw")
 def _merge_dimensions(call: Call):
     """Merge in the rows stored since this command last ran; without --since, start afresh."""
     raw, warehouse, since = call.raw(), call.warehouse(), call.args.since
@@ -216,7 +220,7 @@ def _merge_dimensions(call: Call):
             of(warehouse).merge(stored_since(raw, since))
 
 
-@command("merge-late-rows", "warehouse since", "raw raw-table output")
+@command("merge-late-rows", "warehouse since", "raw output")
 def _merge_late_rows(call: Call):
     """Restate the days of the daily mart that newly stored rows touch."""
     return merge.merge_late_rows(call.raw(), call.warehouse(), call.args.since)
@@ -260,7 +264,7 @@ def _backfill_requests(call: Call):
     return reload.backfill_requests(call.lines(), call.warehouse(), requests, **options)
 
 
-@command("dedup", "warehouse", "grain raw raw-table")
+@command("dedup", "warehouse", "grain raw")
 def _dedup(call: Call):
     """Rewrite the raw table with each event id once."""
     load.deduplicate(call.raw(), call.warehouse())
@@ -309,7 +313,7 @@ def _export(call: Call):
     export.export_tables(call.warehouse(), database, call.args.tables)
 
 
-@command("show-invoice", "warehouse invoice", "raw raw-table output")
+@command("show-invoice", "warehouse invoice", "raw output")
 def _show_invoice(call: Call):
     """Show the raw rows of one invoice."""
     return lines_of_invoice(call.raw(), call.args.invoice)
@@ -329,7 +333,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, required, optional) in _COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for option in (*required, *optional):
+        companions = (other for option in (*required, *optional) for other in _WITH.get(option, ()))
+        for option in (*required, *optional, *companions):
             options.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
     commands.add_parser("list-queries", help="List the queries and what each returns.")
     return parser

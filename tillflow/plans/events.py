@@ -106,8 +106,8 @@ def message_events(messages: DataFrame) -> DataFrame:
         "invoice_timestamp": parsing.read_message_time("invoice_timestamp"),
         "org_invoice_timestamp": parsing.read_message_time("original_invoice_timestamp"),
     }
-    fields = (name for name in MESSAGE_FIELDS if name in RAW_EVENTS and name not in times)
-    return decode(messages).selectExpr(
+    fields = [name for name in MESSAGE_FIELDS if name in RAW_EVENTS and name not in times]
+    return decode(messages, *fields, "invoice_timestamp", "original_invoice_timestamp").selectExpr(
         "msg_offset",
         "msg_partition",
         "msg_time",

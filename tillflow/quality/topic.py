@@ -19,7 +19,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
     """
     wrong_key = "msg_key <> CAST(invoice_no AS binary)"
     per_invoice = (
-        decode(messages)
+        decode(messages, "invoice_no")
         .groupBy("msg_partition", "invoice_no")
         .agg(
             *exprs(
@@ -58,7 +58,7 @@ def completion_lag(messages: DataFrame) -> DataFrame:
     invoices that a marker has followed.
     """
     arrivals = materialize(
-        decode(messages)
+        decode(messages, "tag", "invoice_no")
         .where(present("tag", "invoice_no"))
         .selectExpr("invoice_no", "tag", f"struct({ARRIVAL} AS place, msg_time) AS arrival")
     )

@@ -50,7 +50,8 @@ def decode_event_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def completed_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The stored raw rows of every invoice that a completion marker names."""
-    completed = completed_invoices(decode(read_table(spark, folder, "event_messages")))
+    messages = decode(read_table(spark, folder, "event_messages"), "tag", "invoice_no")
+    completed = completed_invoices(messages)
     rows = restricted_to(read_table(spark, folder, "raw_events"), completed, "invoice_no")
     return rows.select(*ORDER_DETAIL, "invoice_timestamp")
 

@@ -51,9 +51,9 @@ def stream_resume_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = copied_warehouse(spark, folder)
     ingest_with_interruption(stream_table(spark, folder, "event_messages", whole=True), warehouse)
 
-    named = decode(read_table(spark, folder, "event_messages")).where(present("tag", "invoice_no"))
+    messages = decode(read_table(spark, folder, "event_messages"), "tag", "invoice_no")
     counts = rows_per_invoice(
-        messages=named,
+        messages=messages.where(present("tag", "invoice_no")),
         raw_rows=warehouse.raw_events.read(),
         header_rows=warehouse.order_info.read(),
         detail_rows=warehouse.order_detail.read(),

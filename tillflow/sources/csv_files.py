@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.parsing import matches
 from tillflow.operators.rows import with_computed
-from tillflow.schemas import LINE_FIELDS
+from tillflow.schemas import LINE_FIELDS, ddl
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -30,6 +30,10 @@ _FIELDS = f"""CASE
     )
 END"""
 
+_POSITION = (
+    "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+)
+
 _KIND = f"""CASE
     WHEN size(fields) = {len(LINE_FIELDS)} THEN 'record'
     WHEN content = '{HEADER}' THEN 'header'
@@ -59,14 +63,27 @@ def invoice_lines(text_lines: DataFrame) -> DataFrame:
     return data_records(text_lines).selectExpr("record_no AS line_no", *LINE_FIELDS)
 
 
+def read_invoice_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The invoice lines of a CSV file or folder.
+
+    With ``multiline``, quoted fields may hold line breaks. That takes Spark's more forgiving
+    reader, and one task per file, since a record's start can no longer be found from the middle.
+    """
+    if not multiline:
+        return invoice_lines(read_text_lines(spark, path))
+    schema = ddl(dict.fromkeys((*LINE_FIELDS, "_corrupt_record"), "string"))
+    records = spark.read.csv(path, schema, header=True, multiLine=True, escape='"')
+    placed = records.selectExpr(f"{_POSITION} AS line_no", "*")
+    # Spark judges a record only by the fields that a query uses, so all of them are kept in use.
+    record = f"if(_corrupt_record IS NULL, struct({', '.join(LINE_FIELDS)}), NULL)"
+    whole = with_computed(placed, record, "record").where("record IS NOT NULL")
+    return whole.select("line_no", "record.*")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or folder. ``record_no`` sorts them by file and position in it."""
-    position = (
-        "struct(_metadata.file_path, _metadata.file_block_start,"
-        " monotonically_increasing_id() AS line)"
-    )
     return spark.read.text(path, lineSep="\n").selectExpr(
-        f"{position} AS record_no", "_metadata.file_name", "value AS csv_text"
+        f"{_POSITION} AS record_no", "_metadata.file_name", "value AS csv_text"
     )
 
 

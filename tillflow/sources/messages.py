@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions.events import IS_MARKER
 from tillflow.operators.rows import with_computed
-from tillflow.schemas import MESSAGE_FIELDS, PRICE, ddl
+from tillflow.schemas import MESSAGE_FIELDS, PRICE, Schema, ddl, subset
 
 _METADATA = "struct('invoice_csv' AS source, 'v1' AS version) AS metadata"
 
@@ -18,16 +18,6 @@ _NUMBERS = {
     ),
 }
 
-# from_json stops after the first value and ignores what follows it. Inside an envelope, anything
-# but exactly one object either breaks the envelope or changes the length of its list.
-_ENVELOPE = f"""from_json(
-    concat('{{"values":[', try_validate_utf8(CAST(msg_value AS string)), '],"closed":true}}'),
-    'values array<struct<{ddl(MESSAGE_FIELDS | dict.fromkeys(_NUMBERS, "variant"))}>>,
-     closed boolean, _corrupt_record string',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-        'columnNameOfCorruptRecord', '_corrupt_record')
-)"""
-
 _ONE_OBJECT = """if(
     _envelope.closed AND _envelope._corrupt_record IS NULL AND size(_envelope.values) = 1,
     get(_envelope.values, 0),
@@ -50,12 +40,29 @@ def encode(log: DataFrame) -> DataFrame:
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the typed fields of each value, and ``decoded``: whether it is one JSON object at all."""
-    parsed = with_computed(messages, _ENVELOPE, "_envelope")
-    fields = (
-        f"{_NUMBERS.get(name, '{0}').format(f'_value.{name}')} AS {name}" for name in MESSAGE_FIELDS
-    )
+def decode(messages: DataFrame, *fields: str) -> DataFrame:
+    """Add ``decoded``, whether the value is one JSON object at all, and its typed fields.
+
+    Naming the ``fields`` that are needed saves converting the others.
+    """
+    schema = subset(MESSAGE_FIELDS, *fields) or MESSAGE_FIELDS
+    parsed = with_computed(messages, _envelope(schema), "_envelope")
+    typed = (f"{_NUMBERS.get(name, '{0}').format(f'_value.{name}')} AS {name}" for name in schema)
     return parsed.selectExpr(*messages.columns, f"{_ONE_OBJECT} AS _value").selectExpr(
-        *messages.columns, "_value IS NOT NULL AS decoded", *fields
+        *messages.columns, "_value IS NOT NULL AS decoded", *typed
     )
+
+
+def _envelope(schema: Schema) -> str:
+    """Parse the value as the content of a list.
+
+    ``from_json`` stops after the first value and ignores what follows it. Inside an envelope,
+    anything but exactly one object either breaks the envelope or changes the length of its list.
+    """
+    lenient = {name: "variant" if name in _NUMBERS else kind for name, kind in schema.items()}
+    return f"""from_json(
+        concat('{{"values":[', try_validate_utf8(CAST(msg_value AS string)), '],"closed":true}}'),
+        'values array<struct<{ddl(lenient)}>>, closed boolean, _corrupt_record string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+            'columnNameOfCorruptRecord', '_corrupt_record')
+    )"""

@@ -79,7 +79,7 @@ def count_tags(
         log.write(tag_counts(batch), batch_id)
         log_tag_counts(log.of(batch_id), batch_id)
 
-    tags = decode(messages).select("tag")
+    tags = decode(messages, "tag").select("tag")
     return start_stream(tags, handle, warehouse.progress_folder("tag_counts"), every)
 
 
@@ -97,7 +97,7 @@ def route_dead_letters(
 ) -> StreamingQuery:
     """Keep each message that cannot be parsed, routed or dated, with its bytes and the reason."""
     faulty = (
-        decode(messages)
+        decode(messages, "tag", "invoice_no", "invoice_timestamp")
         .selectExpr(
             *EVENT_MESSAGES, f"{_FAULT} AS reason", "invoice_no", "length(msg_value) AS value_bytes"
         )

@@ -168,6 +168,6 @@ def enrich_lines(
         flags = ["known_customer", "is_repeat", "known_product"]
         enriched_lines(warehouse).write(joined.fillna(False, flags), batch_id)
 
-    keys = (*ARRIVAL_ORDER, "invoice_no", "stock_code", "customer_id")
-    lines = decode(messages).where(IS_LINE).select(*keys)
+    keys = ("invoice_no", "stock_code", "customer_id")
+    lines = decode(messages, "tag", *keys).where(IS_LINE).select(*ARRIVAL_ORDER, *keys)
     return start_stream(lines, handle, warehouse.progress_folder("enriched_lines"), every)
