@@ -175,51 +175,60 @@ def similar_invoices(raw: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Da
 
 
 def _candidates(samples: DataFrame, crowded_bucket: int) -> DataFrame:
-    """Pairs of baskets that agree on all the minimum hashes of some band.
+    """Pairs of baskets of similar size that agree on all the minimum hashes of some band.
 
     Baskets that merely share some best-sellers can crowd into one bucket. Those are paired by
     their rarest products instead, which misses no similar pair among them.
     """
     buckets = materialize(with_group_size(_band_buckets(samples)))
     pairs = pairs_within(buckets.where(f"size <= {crowded_bucket:d}")).select("a", "b")
-    crowd = buckets.where(f"size > {crowded_bucket:d}").selectExpr("item AS grp")
+    crowd = buckets.where(f"size > {crowded_bucket:d}").select("item.grp")
     if not crowd.isEmpty():
         rarest = materialize(_rarest_products(restricted_to(samples, crowd.distinct(), "grp")))
         pairs = pairs.union(pairs_within(with_group_size(rarest)).select("a", "b"))
-    return pairs.distinct()
+    return (
+        pairs.where(_similar("least(a.codes, b.codes)", "greatest(a.codes, b.codes)"))
+        .selectExpr("a.grp AS a", "b.grp AS b", "a.codes + b.codes AS sizes")
+        .distinct()
+    )
+
+
+def _similar(shared: str, either: str) -> str:
+    return f"{shared} * {MIN_SIMILARITY.denominator} >= {either} * {MIN_SIMILARITY.numerator}"
 
 
 def _band_buckets(samples: DataFrame) -> DataFrame:
-    """Each basket (``item``) under the hash of each of its bands (``grp``)."""
+    """Each basket and its size (``item``) under the hash of each of its bands (``grp``)."""
     seeds = range(BANDS * HASHES_PER_BAND)
     minima = (f"min(xxhash64({seed}, code)) AS h{seed}" for seed in seeds)
-    hashed = samples.selectExpr("grp", "xxhash64(item) AS code")
-    signatures = hashed.groupBy("grp").agg(*exprs(*minima))
+    hashed = samples.selectExpr("grp", "codes", "xxhash64(item) AS code")
+    signatures = hashed.groupBy("grp", "codes").agg(*exprs(*minima))
     bands = ", ".join(
         f"xxhash64({', '.join(f'h{seed}' for seed in seeds[band::BANDS])})" for band in range(BANDS)
     )
-    return materialize(signatures.selectExpr("grp AS item", f"explode(array({bands})) AS grp"))
+    return materialize(
+        signatures.selectExpr("struct(grp, codes) AS item", f"explode(array({bands})) AS grp")
+    )
 
 
 def _rarest_products(samples: DataFrame) -> DataFrame:
-    """Each basket (``item``) under one more of its rarest products than a similar one can lack."""
-    least, most = MIN_SIMILARITY.as_integer_ratio()
+    """Each basket and its size under one more of its rarest products than a similar one lacks."""
+    may_lack = 1 - MIN_SIMILARITY
     place = "row_number() OVER (PARTITION BY grp ORDER BY count, item) AS place"
     return (
         look_up(samples, samples.groupBy("item").count(), "item")
         .selectExpr("*", place)
-        .where(f"place <= codes * {most - least} DIV {most} + 1")
-        .selectExpr("item AS grp", "grp AS item")
+        .where(f"place <= codes * {may_lack.numerator} DIV {may_lack.denominator} + 1")
+        .selectExpr("item AS grp", "struct(grp, codes) AS item")
     )
 
 
 def _verified(candidates: DataFrame, samples: DataFrame) -> DataFrame:
     """The candidates that are similar enough, with their ``shared`` and ``either`` products."""
-    least, most = MIN_SIMILARITY.as_integer_ratio()
     overlaps = (
-        candidates.join(samples.selectExpr("grp AS a", "item", "codes AS codes_a"), "a")
-        .join(samples.selectExpr("grp AS b", "item", "codes AS codes_b"), ["b", "item"])
+        candidates.join(samples.selectExpr("grp AS a", "item"), "a")
+        .join(samples.selectExpr("grp AS b", "item"), ["b", "item"])
         .groupBy("a", "b")
-        .agg(*exprs("count(*) AS shared", "max(codes_a + codes_b) - count(*) AS either"))
+        .agg(*exprs("count(*) AS shared", "max(sizes) - count(*) AS either"))
     )
-    return overlaps.where(f"shared * {most} >= either * {least}")
+    return overlaps.where(_similar("shared", "either"))

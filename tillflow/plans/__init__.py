@@ -1 +1 @@
-"""The data model as pure DataFrame transformations, shared by batch jobs and streams."""
+"""The data model as DataFrame transformations, shared by batch jobs and streams."""

@@ -9,6 +9,7 @@ from tillflow.operators.joins import join_null_safe
 from tillflow.operators.rows import first_per, with_computed
 from tillflow.operators.running import numbered, with_running
 from tillflow.schemas import LINE_FIELDS, MESSAGE_FIELDS, RAW_EVENTS
+from tillflow.session import materialize
 from tillflow.sources.messages import decode
 
 # Of two lines with one id, the one that comes first in this order is the event.
@@ -62,7 +63,7 @@ def completion_markers(events: DataFrame, separately: tuple[str, ...] = ()) -> D
     of the columns in ``separately`` to another.
     """
     time = "org_invoice_timestamp"
-    stops = events.select(*separately, time, "invoice_no").distinct()
+    stops = materialize(events.select(*separately, time, "invoice_no").distinct())
     moments = stops.groupBy(*separately, time).agg(
         *exprs(
             "min(invoice_no) AS opens",
