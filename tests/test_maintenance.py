@@ -11,6 +11,8 @@ from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans import dimensions, marts
 from tillflow.plans.filters import stored_before, stored_since
 from tillflow.plans.orders import order_details, order_headers
+from tillflow.quality import reconcile
+from tillflow.session import materialize
 from tillflow.sources.tables import Table
 
 DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
@@ -97,6 +99,30 @@ def test_an_interval_that_the_file_lacks_ends_up_empty(spark, stocked):
     assert "gone" not in " ".join(contents(stocked).values())
 
 
+def test_planned_reloads_leave_nothing_to_plan(spark, stocked):
+    lines = file_frame(
+        spark,
+        ("before", "1", "11/30/2010 23:59", {"quantity": "5"}),
+        ("new", "1", "12/1/2010 9:00"),
+        ("moved", "1", "12/2/2010 0:00"),
+        ("later", "1", "12/5/2010 9:00"),
+    )
+
+    def plan():
+        days = reconcile.file_against_raw(lines, stocked.raw_events.read())
+        return materialize(reconcile.reload_requests(days))
+
+    requests = plan()
+    assert rows_of(requests) == [
+        (1, "2025-11-30 00:00:00", "2025-12-02 00:00:00", 1, 3, 1),
+        (2, "2025-12-05 00:00:00", "2025-12-06 00:00:00", 1, 0, 0),
+    ]
+    report = reload.backfill_requests(lines, stocked, requests)
+    assert rows_of(report) == [(1, True, 4, 2), (2, True, 0, 1)]
+    assert contents(stocked)["headers"] == "before later moved new undated"
+    assert plan().isEmpty()
+
+
 def test_running_one_hour_again_changes_no_count(spark, warehouse, topic):
     lines = file_frame(
         spark,

@@ -41,6 +41,37 @@ def file_against_raw(lines: DataFrame, raw: DataFrame, shift_years: int = SHIFT_
     return days.selectExpr("*", f"{reload_helps} AS needs_reload")
 
 
+def reload_requests(days: DataFrame) -> DataFrame:
+    """Turn the days of :func:`file_against_raw` that need a reload into as few requests as can be.
+
+    The bounds are written as operators write them, ready for the backfill of requests.
+    """
+    # These windows run over one row per day.
+    run = "date_sub(order_date, row_number() OVER (ORDER BY order_date)) AS run"
+    runs = (
+        days.where("needs_reload")
+        .selectExpr("*", run)
+        .groupBy("run")
+        .agg(
+            *exprs(
+                "min(order_date) AS first_day",
+                "max(order_date) AS last_day",
+                "sum(only_in_file) AS events_to_add",
+                "sum(only_in_raw) AS events_to_remove",
+                "sum(changed) AS events_to_change",
+            )
+        )
+    )
+    return runs.selectExpr(
+        "CAST(row_number() OVER (ORDER BY first_day) AS bigint) AS request_id",
+        "date_format(first_day, 'yyyy-MM-dd HH:mm:ss') AS target_start",
+        "date_format(date_add(last_day, 1), 'yyyy-MM-dd HH:mm:ss') AS target_end",
+        "events_to_add",
+        "events_to_remove",
+        "events_to_change",
+    )
+
+
 def orders_against_raw(headers: DataFrame, details: DataFrame, raw: DataFrame) -> DataFrame:
     """Assembled invoices that lack exactly one header, or exactly one detail per raw event."""
     assembled = headers.select("invoice_no").union(details.select("invoice_no")).distinct()

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs, present
 from tillflow.functions.events import ARRIVAL, IS_LINE, IS_MARKER
-from tillflow.functions.measures import seconds_between
+from tillflow.functions.measures import CENTS, money, seconds_between
 from tillflow.operators.joins import look_up
 from tillflow.operators.quantiles import exact_percentiles
+from tillflow.plans.events import message_events, raw_rows
 from tillflow.session import materialize
 from tillflow.sources.messages import decode
 
@@ -76,3 +77,27 @@ def completion_lag(messages: DataFrame) -> DataFrame:
     return days.join(completed, "opened_on", "left").selectExpr(
         "opened_on", "count AS invoices", "coalesce(row_count, 0) AS completed", *percents
     )
+
+
+def ignored_corrections(messages: DataFrame) -> DataFrame:
+    """Events that were resent with another quantity or price, which the raw table never takes up.
+
+    One row per event whose last line to arrive differs from its first, the one that is stored.
+    """
+    version = f"struct({ARRIVAL} AS place, quantity, unit_price, {CENTS} AS cents)"
+    events = (
+        raw_rows(message_events(messages))
+        .where(IS_LINE)
+        .groupBy("event_id")
+        .agg(*exprs("count(*) AS times_sent", f"min({version}) AS kept", f"max({version}) AS last"))
+    )
+    same = "kept.quantity <=> last.quantity AND kept.unit_price <=> last.unit_price"
+    return events.where(f"NOT ({same})").selectExpr(
+        "event_id",
+        "times_sent",
+        "kept.quantity AS stored_quantity",
+        "last.quantity AS resent_quantity",
+        "kept.unit_price AS stored_price",
+        "last.unit_price AS resent_price",
+        f"{money('last.cents - kept.cents')} AS amount_change",
+    )

@@ -36,6 +36,11 @@ def reconcile_file_with_raw(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plan_reloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest reload requests that bring the raw table in line with the invoice file."""
+    return reconcile.reload_requests(reconcile_file_with_raw(spark, folder))
+
+
 def reconcile_orders_with_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The assembled invoices whose headers, details and raw rows disagree."""
     tables = ("order_info", "order_detail", "raw_events")
@@ -75,3 +80,8 @@ def check_topic_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def order_completion_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, how long invoices waited on the topic between their first line and their marker."""
     return topic.completion_lag(read_table(spark, folder, "event_messages"))
+
+
+def find_ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Events resent with another quantity or price, which keeping the first line discards."""
+    return topic.ignored_corrections(read_table(spark, folder, "event_messages"))
