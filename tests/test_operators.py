@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -126,6 +126,12 @@ def test_intervals_may_overlap_repeat_or_be_invalid(spark, chance):
     covered = [t for t in times if any(start and end and start <= t < end for start, end in bounds)]
     assert rows_of(AnyInterval(intervals).inside(rows)) == in_order(zip(covered))
     assert AnyInterval(intervals).outside(rows).count() == len(times) + 1 - len(covered)
+
+
+def test_bounds_are_days_or_times_whose_zone_is_dropped():
+    assert Interval.parse("2025-01-01", "2025-01-01T09:00:00+09:00") == Interval(
+        datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, 9, tzinfo=UTC)
+    )
     with pytest.raises(ValueError):
         Interval.parse("tomorrow", "2025-01-01 00:00:00")
 

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is cut, and when batches are run twice."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -230,17 +231,19 @@ def test_landed_files_are_loaded_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     header = f"\ufeff{csv_files.HEADER}\r\n"
-    # Made-up files: one with every kind of line, and one with nothing but its header.
+    # Made-up files: one with every kind of line, and an old one with only its header.
     mixed = "1,a,,2,4/1/2011 8:11,1.5,,\r\n\r\n2,a,,2,never,1.5,,\r\ntoo,short\r\n"
-    for name, text in {"first.csv": header + mixed, "second.csv": header}.items():
+    for name, text in {"first.csv": header + mixed, "second +50%.csv": header}.items():
         (landing / name).write_text(text)
+        if name.startswith("second"):
+            os.utime(landing / name, (10**9, 10**9))
         lines = csv_files.stream_text_lines(spark, str(landing))
         csv_folder.ingest_files(lines, warehouse).awaitTermination()
         forget_last_batch(warehouse)
     time = datetime(2011, 4, 1, 8, 11)
     assert rows_of(csv_folder.file_ledger(warehouse)) == [
         ("first.csv", 5, 1, 1, 1, 1, 1, 1, time, time),
-        ("second.csv", 1, 1, 0, 0, 0, 0, 0, None, None),
+        ("second +50%.csv", 1, 1, 0, 0, 0, 0, 0, None, None),
     ]
     assert column(csv_folder.file_records(warehouse), "invoice_no", "quantity") == [("1", 2)]
     assert column(csv_folder.rejected_lines(warehouse), "file_name", "kind", "csv_text") == [

@@ -6,7 +6,7 @@ headers, so a run that stopped anywhere still finds what is left for it to do.
 
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +16,7 @@ from tillflow.jobs.publish import send
 from tillflow.operators.intervals import (
     AnyInterval,
     Interval,
+    as_utc,
     count_in_intervals,
     requested_intervals,
 )
@@ -86,7 +87,7 @@ def backfill_hours(
     One pass does the work of all the hourly runs: every hour is emptied, is published with
     markers of its own, and stores the event ids that no earlier hour has stored.
     """
-    first_hour, last_hour = (hour.replace(tzinfo=UTC) for hour in (first_hour, last_hour))
+    first_hour, last_hour = as_utc(first_hour), as_utc(last_hour)
     if last_hour < first_hour or first_hour.timestamp() % 3600 or last_hour.timestamp() % 3600:
         raise ValueError("the first and last hour must be whole hours, in that order")
     span = Interval(first_hour, last_hour + _HOUR)

@@ -12,12 +12,17 @@ from tillflow.functions.parsing import BOUND_PATTERN, read_bound
 from tillflow.operators.selections import Matching
 
 
+def as_utc(time: datetime) -> datetime:
+    """The same clock reading in UTC. Spark would take a time without a zone as local."""
+    return time.replace(tzinfo=UTC)
+
+
 def parse_time(text: str) -> datetime:
-    """Read a bound as schedulers write it. Its zone is dropped, not converted."""
-    match = re.fullmatch(BOUND_PATTERN, text)
+    """Read a bound as schedulers write it, or a bare day. A zone is dropped, not converted."""
+    match = re.fullmatch(BOUND_PATTERN, text) or re.fullmatch(BOUND_PATTERN, f"{text} 00:00:00")
     if match is None:
         raise ValueError(f"expected a time such as 2025-12-01 00:00:00, got {text!r}")
-    return datetime.fromisoformat(match[1]).replace(tzinfo=UTC)
+    return as_utc(datetime.fromisoformat(match[1]))
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class Interval:
 
     def _matching(self) -> Matching:
         time = F.col("invoice_timestamp")
-        return Matching((time >= F.lit(self.start)) & (time < F.lit(self.end)))
+        return Matching((time >= as_utc(self.start)) & (time < as_utc(self.end)))
 
 
 def _join_covering(rows: DataFrame, intervals: DataFrame, how: str) -> DataFrame:

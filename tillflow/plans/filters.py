@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import present
 from tillflow.functions.measures import IS_CANCEL, IS_ORDER
+from tillflow.operators.intervals import as_utc
 
 
 def orders(raw: DataFrame, *required: str) -> DataFrame:
@@ -25,11 +26,11 @@ def orders_and_cancels(raw: DataFrame, *required: str) -> DataFrame:
 
 
 def stored_before(raw: DataFrame, cut: datetime) -> DataFrame:
-    return raw.where(F.col("ingested_at") < cut)
+    return raw.where(F.col("ingested_at") < as_utc(cut))
 
 
 def stored_since(raw: DataFrame, cut: datetime) -> DataFrame:
-    return raw.where(F.col("ingested_at") >= cut)
+    return raw.where(F.col("ingested_at") >= as_utc(cut))
 
 
 def on_days_of(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ _POSITION = (
     "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
 )
 
+# Spark reports the name as it stands in a URL's path, where a plus is a plus.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+# By default a stream ignores a file that was last changed a week before the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 _KIND = f"""CASE
     WHEN size(fields) = {len(LINE_FIELDS)} THEN 'record'
     WHEN content = '{HEADER}' THEN 'header'
@@ -83,14 +89,14 @@ def read_invoice_lines(spark: SparkSession, path: str, multiline: bool = False)
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file or folder. ``record_no`` sorts them by file and position in it."""
     return spark.read.text(path, lineSep="\n").selectExpr(
-        f"{_POSITION} AS record_no", "_metadata.file_name", "value AS csv_text"
+        f"{_POSITION} AS record_no", _FILE_NAME, "value AS csv_text"
     )
 
 
 def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every CSV file that lands in a folder."""
-    lines = spark.readStream.text(folder, lineSep="\n")
-    return lines.selectExpr("_metadata.file_name", "value AS csv_text")
+    lines = spark.readStream.options(**_ANY_AGE).text(folder, lineSep="\n")
+    return lines.selectExpr(_FILE_NAME, "value AS csv_text")
 
 
 def unpack_archive(text_lines: DataFrame, folder: str) -> None:
