@@ -1,8 +1,8 @@
 """Scalar rules of the retail domain, as Spark SQL expressions.
 
 Each function takes column names or expressions as text and returns an expression as text, ready
-for ``selectExpr``, ``where`` or :func:`exprs`. Values that come from users never enter this text;
-they reach a plan as literals.
+for ``selectExpr``, ``where`` or :func:`exprs`. Text that comes from users or from the data never
+enters an expression; it reaches a plan as a literal.
 """
 
 from pyspark.sql import Column

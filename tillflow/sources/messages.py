@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions.events import IS_MARKER
 from tillflow.operators.rows import with_computed
-from tillflow.schemas import MESSAGE_FIELDS, PRICE, Schema, ddl, subset
+from tillflow.schemas import MESSAGE_FIELDS, Schema, ddl, subset
 
 _METADATA = "struct('invoice_csv' AS source, 'v1' AS version) AS metadata"
 
 # Numbers are parsed as variants: a wrong type then spoils only its own field, and a number in
-# quotes can be told from a real one.
-_NUMBERS = {
-    "quantity": "if(schema_of_variant({0}) = 'BIGINT', try_variant_get({0}, '$', 'int'), NULL)",
-    "unit_price": (
-        "if(schema_of_variant({0}) RLIKE '^(DECIMAL|BIGINT|DOUBLE)',"
-        f" try_variant_get({{0}}, '$', '{PRICE}'), NULL)"
-    ),
-}
+# quotes can be told from a real one. These are the variant types that each field accepts.
+_NUMBERS = {"quantity": "BIGINT", "unit_price": "BIGINT|DECIMAL|DOUBLE"}
 
 _ONE_OBJECT = """if(
     _envelope.closed AND _envelope._corrupt_record IS NULL AND size(_envelope.values) = 1,
@@ -47,12 +41,20 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """
     schema = subset(MESSAGE_FIELDS, *fields) or MESSAGE_FIELDS
     parsed = with_computed(messages, _envelope(schema), "_envelope")
-    typed = (f"{_NUMBERS.get(name, '{0}').format(f'_value.{name}')} AS {name}" for name in schema)
+    typed = (f"{_field(name, kind)} AS {name}" for name, kind in schema.items())
     return parsed.selectExpr(*messages.columns, f"{_ONE_OBJECT} AS _value").selectExpr(
         *messages.columns, "_value IS NOT NULL AS decoded", *typed
     )
 
 
+def _field(name: str, kind: str) -> str:
+    value = f"_value.{name}"
+    if name not in _NUMBERS:
+        return value
+    is_accepted = f"schema_of_variant({value}) RLIKE '^({_NUMBERS[name]})'"
+    return f"if({is_accepted}, try_variant_get({value}, '$', '{kind}'), NULL)"
+
+
 def _envelope(schema: Schema) -> str:
     """Parse the value as the content of a list.
 

@@ -71,8 +71,8 @@ def maintain_sessions(
     """Keep each customer's shopping sessions: runs of rows at most 30 minutes apart.
 
     Rows are first reduced to half-hour slots, so the busiest customer has at most 48 a day to be
-    chained. ``session_window`` would send all of that customer's rows to one task, and cannot
-    emit a session without a watermark.
+    chained. ``session_window`` would send all of that customer's rows to one task, and without
+    a watermark could only emit all sessions again with every batch.
     """
     slot_log = warehouse.batch_log("customer_sessions_slots", SESSIONS)
 
@@ -116,9 +116,10 @@ def _chained(pieces: DataFrame) -> DataFrame:
     )
     in_order = "OVER (PARTITION BY customer_id ORDER BY slot)"
     reach = f"lag(session_end) {in_order} + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-    old_before = f"lag(is_new) {in_order}"
     numbered = slots.selectExpr(
-        "*", f"coalesce(session_start > {reach}, true) AS opens", f"{old_before} AS follows_new"
+        "*",
+        f"coalesce(session_start > {reach}, true) AS opens",
+        f"lag(is_new) {in_order} AS follows_new",
     ).selectExpr("*", f"count_if(opens) {in_order} AS session_no")
     # An old session can begin only where a session opens, or in or behind a slot with new rows.
     start = "if(opens OR is_new OR follows_new, old_start, NULL)"
