@@ -193,6 +193,14 @@ def test_a_database_returns_exactly_what_was_stored(spark):
     assert lines_of_invoice(stored, "1'; --").count() == 4
 
 
+def test_an_embedded_database_stays_in_memory_beside_a_remote_scratch_folder(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.sources.database.scratch_folder", lambda *_: "hdfs://name/tmp")
+    database, raw = Database.embedded(spark), raw_frame(spark, [raw_row("1", "a")])
+    assert database.url.startswith("jdbc:derby:memory:")
+    database.publish("raw_events", raw)
+    assert rows_of(database.read(spark, "raw_events", RAW_EVENTS)) == rows_of(raw)
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark):
     raw = raw_frame(spark, [raw_row("1", "a")] * 2)
     database = Database.embedded(spark)
