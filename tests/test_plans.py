@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 
 from tillflow.analytics import baskets, cancellations, customers, products
+from tillflow.operators.joins import absent_from
 from tillflow.plans import dimensions, events, marts
 from tillflow.sources.dataset import read_table
 from tillflow.sources.messages import decode
@@ -63,6 +64,18 @@ def test_nothing_is_gathered_in_one_partition(raw, build):
     assert "SinglePartition" not in plan_of(build(raw))
 
 
+@pytest.mark.parametrize(("threshold", "first_step"), [("10m", "Broadcast"), ("-1", "Aggregate")])
+def test_stored_ids_are_narrowed_or_reduced_before_a_shuffle(spark, folder, threshold, first_step):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    new, stored = (read_table(session, folder, name) for name in ("order_detail", "raw_events"))
+    plan = absent_from(new, stored, "event_id")._jdf.queryExecution().executedPlan().toString()
+    steps = plan.splitlines()
+    scan = next(index for index, step in enumerate(steps) if "raw_events" in step)
+    above_the_scan = [step for step in steps[:scan] if not re.search("Filter|Project", step)]
+    assert first_step in above_the_scan[-1]
+
+
 def test_a_filter_does_not_parse_messages_or_dates_again(spark, folder):
     lines = decode(read_table(spark, folder, "event_messages")).where("tag <> 'complete'")
     assert plan_of(lines).count("from_json(") == 1

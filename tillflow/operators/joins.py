@@ -40,8 +40,9 @@ def excluding(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
 def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Of rows with distinct keys, those whose key a far larger table does not hold yet.
 
-    An anti join would shuffle all stored keys. Narrowing them to those of ``rows`` first lets
-    Spark broadcast the new keys whenever they are under its threshold, and only scan the rest.
+    An anti join would shuffle all stored keys. If the new keys are under its broadcast threshold,
+    Spark moves this semi join below the distinct and only scans the stored ones. Otherwise the
+    distinct comes first, and reduces the copies of a hot key before they are shuffled.
     """
-    known = restricted_to(stored.select(key), rows, key).distinct()
+    known = stored.select(key).distinct().join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti")
