@@ -8,14 +8,12 @@ and the encoding of any prefix is read from it backwards.
 
 import base64
 from array import array
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import lru_cache
-from itertools import count
+from collections.abc import Callable, Sequence
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -25,85 +23,153 @@ from tillflow.llm.words import offsets_of
 # The pieces that are encoded separately: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_split = regex.compile(SPLIT_PATTERN).findall
+
 _IDS = pa.list_(pa.int32())
 _START = -1
-_REMEMBERED = 2**17
+_NEVER = 2**31
+
+
+class _Memo(dict):
+    """The results of a function so far, forgotten all at once when they become too many."""
+
+    def __init__(self, function: Callable, limit: int = 2**19):
+        self._function, self._limit = function, limit
+
+    def __missing__(self, key):
+        if len(self) >= self._limit:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
+
+
+def _phrases(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts before each space that follows a visible character of one or two bytes.
+
+    No piece reaches or looks across such a place, so equal phrases split alike. Also returns
+    where each text's phrases begin.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, bounds[-1])
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+    cuts = np.sort(np.concatenate([spaces[visible].astype(np.int32), bounds]), kind="stable")
+    phrases = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return phrases, np.searchsorted(cuts, bounds)
+
+
+def _gathered(lists: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each group of ``chosen`` places, the concatenation of the lists there."""
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
 
 
 class Tokenizer:
-    """A vocabulary of ranked byte strings, which are also the ids, and a split pattern."""
+    """A vocabulary of byte strings whose ranks are both their merge order and their ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        self.ranks, self.pattern = ranks, pattern
-        self.split = regex.compile(pattern).findall
+        self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self._token_array = pa.array(self.tokens, pa.binary())
-        self._beginnings = {token[:end] for token in ranks for end in range(len(token) + 1)}
-        self.advance = lru_cache(_REMEMBERED)(self._advance)
-        self.follows = lru_cache(_REMEMBERED)(self._follows)
+        # The states of the automaton that finds tokens: every way in which a token can begin.
+        self.tails = sorted({token[:end] for token in ranks for end in range(len(token) + 1)})
+        self._states = {tail: state for state, tail in enumerate(self.tails)}
+        self.steps = _Memo(self._step, 2**17)
+        self.valid_pairs = _Memo(self._is_valid_pair)
+        self._histories = _Memo(self._history)
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, path: str) -> "Tokenizer":
         """Read a rank file: on each line a token in Base64 and its rank."""
         with open(path, "rb") as lines:
             fields = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in fields}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in fields})
 
     def __reduce__(self):
-        return Tokenizer, (self.ranks, self.pattern)
+        return Tokenizer, (self.ranks,)
 
-    def _advance(self, tail: bytes, byte: int) -> tuple[bytes, tuple[tuple[int, int], ...]]:
-        """The longest suffix that can still become a token, and the tokens that end here."""
-        tail += bytes([byte])
-        while tail not in self._beginnings:
+    def _step(self, key: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """For ``state << 8 | byte``: the next state, and the tokens that end there, with lengths."""
+        tail = self.tails[key >> 8] + bytes([key & 255])
+        while tail not in self._states:
             tail = tail[1:]
         suffixes = (tail[start:] for start in range(len(tail)))
-        return tail, tuple((self.ranks[s], len(s)) for s in suffixes if s in self.ranks)
-
-    def _follows(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives these two."""
-        pair = [self.tokens[token] for token in (left, right) if token != _START]
-        parts = [bytes([byte]) for byte in b"".join(pair)]
-        while merges := [
-            (self.ranks[joined], place)
-            for place, joined in enumerate(map(bytes.__add__, parts, parts[1:]))
-            if joined in self.ranks
-        ]:
-            _, place = min(merges)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == pair
-
-    def encode_pieces(self, pieces: Sequence[bytes]) -> list[list[int]]:
+        ending = [(self.ranks[suffix], len(suffix)) for suffix in suffixes if suffix in self.ranks]
+        return self._states[tail], tuple(pair for pair in ending if self._histories[pair[0]])
+
+    def _history(self, token: int) -> list[tuple[int, bytes, bytes]]:
+        """Merge a token's bytes: before each step its rank, and the first and last part so far.
+
+        Empty if merging does not lead to the token, which then never ends a prefix.
+        """
+        parts, history = [bytes([byte]) for byte in self.tokens[token]], []
+        while len(parts) > 1:
+            joined = map(bytes.__add__, parts, parts[1:])
+            rank, at = min((self.ranks.get(pair, _NEVER), at) for at, pair in enumerate(joined))
+            if rank == _NEVER:
+                return []
+            history.append((rank, parts[0], parts[-1]))
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [*history, (_NEVER, parts[0], parts[0])]
+
+    def _is_valid_pair(self, key: int) -> bool:
+        """For ``left << 32 | right``: whether both tokens form before a merge joins their ends."""
+        if key >> 32 == _START:
+            return True
+        lefts, rights = iter(self._histories[key >> 32]), iter(self._histories[key & 0xFFFFFFFF])
+        (left_rank, _, end), (right_rank, beginning, _) = next(lefts), next(rights)
+        while True:
+            across = self.ranks.get(end + beginning, _NEVER)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank > right_rank:
+                right_rank, beginning, _ = next(rights)
+            elif left_rank < _NEVER:
+                left_rank, _, end = next(lefts)
+            else:
+                return True
+
+    def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Encode pieces in sorted order, so that each is a short append to a prefix of the last."""
-        encoded, table, previous = [[]] * len(pieces), PrefixTable(self), b""
-        for place in sorted(range(len(pieces)), key=pieces.__getitem__):
-            piece = pieces[place]
+        order = pc.sort_indices(pieces)
+        table, previous, ids, ends = PrefixTable(self), b"", array("i"), array("i", [0])
+        for piece in pieces.take(order).to_numpy(zero_copy_only=False):
             if piece in self.ranks:
-                encoded[place] = [self.ranks[piece]]
-                continue
-            shared = 0
-            for old, new in zip(previous, piece):
-                if old != new:
-                    break
-                shared += 1
-            table.truncate(shared)
-            table.append(piece[shared:])
-            encoded[place], previous = table.ids(), piece
-        return encoded
+                ids.append(self.ranks[piece])
+            else:
+                shared = 0
+                for old, new in zip(previous, piece):
+                    if old != new:
+                        break
+                    shared += 1
+                table.truncate(shared)
+                table.append(piece[shared:])
+                ids.extend(table.ids())
+                previous = piece
+            ends.append(len(ids))
+        encoded = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        return encoded.take(pc.sort_indices(order))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A piece that recurs in the batch is encoded once."""
-        numbers, used, ends = defaultdict(count().__next__), array("i"), [0]
-        for text in texts:
-            used.extend(map(numbers.__getitem__, self.split(text.as_py() or "")))
-            ends.append(len(used))
-        encoded = pa.array(self.encode_pieces([piece.encode() for piece in numbers]), _IDS)
-        pieces = encoded.take(np.asarray(used, np.int32))
-        return pa.ListArray.from_arrays(pieces.offsets.take(ends), pieces.values)
+        """The ids of each text. What recurs in the batch is split once and encoded once."""
+        phrases, text_offsets = _phrases(texts)
+        phrases = phrases.dictionary_encode()
+        found, ends = [], array("i", [0])
+        for phrase in phrases.dictionary.to_numpy(zero_copy_only=False):
+            found += _split(phrase)
+            ends.append(len(found))
+        pieces = pa.array(found, pa.binary()).dictionary_encode()
+        del found
+        of_pieces = self.encode_pieces(pieces.dictionary)
+        of_phrases = _gathered(of_pieces, pieces.indices, np.asarray(ends))
+        return _gathered(of_phrases, phrases.indices, text_offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. Null lists, null ids and unknown ids give no bytes."""
@@ -118,14 +184,14 @@ class Tokenizer:
     def reencode(self, text: str, old_ids: Sequence[int]) -> list[int]:
         """The ids of ``text``, given those of an earlier version. Only changed pieces are redone."""
         lengths = [len(self.tokens[token]) for token in old_ids]
-        old = self.split(b"".join(self.tokens[token] for token in old_ids).decode())
-        new = self.split(text)
+        old = _split(b"".join(self.tokens[token] for token in old_ids).decode())
+        new = _split(text)
         head = len(commonprefix([old, new]))
         tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
         bounds = [len("".join(old[:end]).encode()) for end in (head, len(old) - tail)]
         first, last = np.searchsorted(offsets_of(lengths), bounds)
-        changed = self.encode_pieces([piece.encode() for piece in new[head : len(new) - tail]])
-        return [*old_ids[:first], *(token for ids in changed for token in ids), *old_ids[last:]]
+        changed = self.encode_pieces(pa.array(new[head : len(new) - tail], pa.binary()))
+        return [*old_ids[:first], *changed.flatten().to_pylist(), *old_ids[last:]]
 
 
 class PrefixTable:
@@ -133,21 +199,22 @@ class PrefixTable:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._last, self._tails = [_START], [b""]
+        self._last, self._states = [_START], [0]
 
-    def append(self, data: Iterable[int]) -> None:
-        advance, follows = self._tokenizer.advance, self._tokenizer.follows
-        last, tails = self._last, self._tails
+    def append(self, data: bytes) -> None:
+        steps, valid_pairs = self._tokenizer.steps, self._tokenizer.valid_pairs
+        last, states = self._last, self._states
         for byte in data:
-            tail, candidates = advance(tails[-1], byte)
+            state, candidates = steps[states[-1] << 8 | byte]
             for token, length in candidates:
-                if follows(last[-length], token):
+                # One candidate is valid, so the shortest needs no test.
+                if length == 1 or valid_pairs[last[-length] << 32 | token]:
                     break
             last.append(token)
-            tails.append(tail)
+            states.append(state)
 
     def truncate(self, length: int) -> None:
-        del self._last[length + 1 :], self._tails[length + 1 :]
+        del self._last[length + 1 :], self._states[length + 1 :]
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of a range of bytes; returns how many entries were computed.
@@ -155,17 +222,18 @@ class PrefixTable:
         Behind the edit, entries are computed only until they agree with the old ones again over
         every place at which a later token could begin.
         """
-        old_last, old_tails = self._last[stop:], self._tails[stop:]
+        old_last, old_states = self._last[stop:], self._states[stop:]
         self.truncate(start)
         self.append(data)
         place = agreeing = 0
         for place in range(1, len(old_last)):
-            self.append(old_tails[place][-1:])
+            tail = self._tokenizer.tails[old_states[place]]
+            self.append(tail[-1:])
             agreeing = agreeing + 1 if self._last[-1] == old_last[place] else 0
-            if self._tails[-1] == old_tails[place] and agreeing > len(old_tails[place]):
+            if self._states[-1] == old_states[place] and agreeing > len(tail):
                 break
         self._last += old_last[place + 1 :]
-        self._tails += old_tails[place + 1 :]
+        self._states += old_states[place + 1 :]
         return len(data) + place
 
     def ids(self) -> list[int]:

@@ -19,19 +19,22 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 from tillflow.llm.runtime import array_function, checkpoint, prepare_workers, slices, with_fields
-from tillflow.llm.words import Words, alphanumeric, mix, owners_of, span_hashes
+from tillflow.llm.words import Words, alphanumeric, owners_of, span_hashes
 
 THRESHOLD = 0.7
 
 _STEM_BYTES = 4
 # The Dirichlet prior is worth so many documents.
-_PRIOR_DOCUMENTS = 6.0
-_WORD_COST = 0.2
+_PRIOR_DOCUMENTS = 12.0
+# Log-odds this close to zero come from a text's language or length rather than its tone.
+_INDIFFERENCE = 1.0
+_WORD_COST = 0.1
 
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "score": pa.float64(), "e_value": pa.float64()}
 )
-_RESULT = "score double, passages array<struct<start: int, end: int, score: double, e_value: double>>"
+_RESULT = """score double,
+    passages array<struct<start: int, end: int, score: double, e_value: double>>"""
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -54,15 +57,15 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, stop, high - low) for start, stop, low, high, _ in found]
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number among the distinct words, and the hashes of those and of their stems."""
+def _terms(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each word's number among the distinct words; hashes of their stems, then of themselves."""
     coded = pc.dictionary_encode(pa.array(words.hashes()))
     numbers = coded.indices.to_numpy()
     example = np.empty(len(coded.dictionary), np.int64)
     example[numbers] = np.arange(len(numbers))
-    starts = words.starts[example]
-    stems = span_hashes(words.data, starts, np.minimum(words.ends[example], starts + _STEM_BYTES))
-    return numbers, coded.dictionary.to_numpy().view(np.int64), mix(stems).view(np.int64)
+    starts, ends = words.starts[example], words.ends[example]
+    stems = ~span_hashes(words.data, starts, np.minimum(ends, starts + _STEM_BYTES))
+    return numbers, [terms.view(np.int64) for terms in (stems, coded.dictionary.to_numpy())]
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,10 @@ class ToxicityModel:
 
     def word_scores(self, words: Words, left_out: np.ndarray | None = None) -> np.ndarray:
         """``left_out`` has the labels of texts that were counted, to score them as if unseen."""
-        numbers, distinct, stems = _terms(words)
+        numbers, levels = _terms(words)
         totals = self.counts.sum(axis=0) + 1.0
         shares = background = totals / totals.sum()
-        for counts in (self._counts_of(stems), self._counts_of(distinct)):
+        for counts in map(self._counts_of, levels):
             if left_out is not None:
                 counts = (counts[numbers] - np.eye(2)[left_out[owners_of(words.offsets)]]).clip(0)
             posterior = counts + _PRIOR_DOCUMENTS * shares
@@ -97,7 +100,7 @@ class ToxicityModel:
         odds = np.log(posterior[:, 1] / posterior[:, 0] * background[0] / background[1])
         # Shrunk by one standard error, so that a word seen once or twice says little.
         error = np.sqrt((1 / (posterior + 1)).sum(axis=1))
-        scores = np.sign(odds) * (np.abs(odds) - error).clip(0) - _WORD_COST
+        scores = np.sign(odds) * (np.abs(odds) - error - _INDIFFERENCE).clip(0) - _WORD_COST
         return scores if left_out is not None else scores[numbers]
 
     def segments(self, words: Words, left_out: np.ndarray | None = None) -> Iterator[tuple]:
@@ -146,11 +149,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"], 2**21):
             words, labels = alphanumeric(batch["text"][part]), batch["toxic"][part].to_numpy()
-            numbers, distinct, stems = _terms(words)
-            stems, stem_numbers = np.unique(stems, return_inverse=True)
+            numbers, levels = _terms(words)
             owners = owners_of(words.offsets)
-            for terms, used in ((distinct, numbers), (stems, stem_numbers[numbers])):
-                pairs = pc.unique(pa.array(used.astype(np.int64) * len(labels) + owners))
+            for level in levels:
+                terms, used = np.unique(level, return_inverse=True)
+                pairs = pc.unique(pa.array(used[numbers] * len(labels) + owners))
                 term, text = np.divmod(pairs.to_numpy(), len(labels))
                 counts = np.bincount(2 * term + labels[text], minlength=2 * len(terms))
                 yield pa.record_batch({"term": terms, "clean": counts[::2], "toxic": counts[1::2]})
@@ -167,7 +170,8 @@ def _left_out(examples: DataFrame, model: ToxicityModel, *measures) -> np.ndarra
 
     measured = array_function(examples.sparkSession, measure, "array<double>")
     rows = examples.select("toxic", measured("text", "toxic")).collect()
-    return np.array(sorted([label, *values] for label, values in rows)).reshape(-1, len(measures) + 1)
+    table = sorted([label, *values] for label, values in rows)
+    return np.array(table, float).reshape(-1, len(measures) + 1)
 
 
 def _fit_tail(lengths: np.ndarray, best: np.ndarray) -> tuple[float, float]:
