@@ -46,32 +46,35 @@ def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
     return let(f"split(coalesce({text}, ''), '\\n')", "lines", chunks)
 
 
-def repeated_chunks(docs: DataFrame, chunks: str, hash_bits: int = 64) -> DataFrame:
-    """Each ``document`` with the ``places`` of its chunks that have an earlier equal."""
-    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+def _suspects(keyed: DataFrame, chunks: str, hash_bits: int) -> DataFrame:
+    """Each ``document`` with the ``places`` of its chunks whose hash occurs more than once."""
     hashed = checkpoint(
         keyed.selectExpr("document", f"posexplode({chunks}) AS (place, lines)")
         .where(r"size(filter(lines, line -> line RLIKE '\\S')) > 1")
         .selectExpr("document", "place", f"shiftright(xxhash64(lines), {64 - hash_bits}) AS hash")
     )
     recurring = hashed.groupBy("hash").count().where("count > 1")
-    suspects = (
+    return checkpoint(
         restricted_to(hashed, recurring, "hash")
         .groupBy("document")
         .agg(*exprs("collect_set(place) AS places"))
     )
+
+
+def _repeats(texts: DataFrame, suspects: DataFrame, chunks: str) -> DataFrame:
+    """The suspects cut down to the chunks whose very bytes occur earlier."""
     fetched = let(
         chunks,
         "chunks",
         "transform(places, place -> struct(place, array_join(chunks[place], '\\n') AS content))",
     )
-    occurrences = checkpoint(
-        keyed.join(suspects, "document")
+    occurrences = (
+        texts.join(suspects, "document")
         .selectExpr("document", f"inline({fetched})")
         .selectExpr("struct(document.doc_id IS NULL AS unnamed, document, place) AS at", "content")
     )
     firsts = occurrences.groupBy("content").agg(*exprs("min(at) AS first"))
-    return checkpoint(
+    return (
         look_up(occurrences, firsts, "content")
         .where("at <> first")
         .groupBy(F.col("at.document").alias("document"))
@@ -102,7 +105,10 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 def _cleaned(docs: DataFrame, window: int, divisor: int, hash_bits: int, count: str) -> DataFrame:
     chunks = chunks_of("text", window, divisor)
-    repeats = repeated_chunks(docs.select("doc_id", "text"), chunks, hash_bits)
+    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    # Comparing and rewriting both read this one shuffle of the texts. Other columns travel apart.
+    texts = keyed.dropDuplicates(["document"])
+    repeats = _repeats(texts, _suspects(keyed, chunks, hash_bits), chunks)
     kept = let(
         chunks,
         "chunks",
@@ -112,13 +118,13 @@ def _cleaned(docs: DataFrame, window: int, divisor: int, hash_bits: int, count:
                'removed', aggregate(places, 0L, (total, k) -> total + size(chunks[k])))""",
     )
     others = [column for column in docs.columns if column.lower() not in ("text", count)]
+    rows = docs.select(
+        F.expr(DOCUMENT_KEY).alias("document"),
+        F.struct(*(docs[f"`{column}`"] for column in others)).alias("row"),
+    )
     rewritten = (
-        docs.select(
-            F.expr(DOCUMENT_KEY).alias("document"),
-            "text",
-            F.struct(*(docs[f"`{column}`"] for column in others)).alias("row"),
-        )
-        .join(repeats, "document", "left")
+        texts.join(repeats, "document", "left")
+        .join(rows, "document")
         .selectExpr(
             "row", f"inline(array(if(places IS NULL, struct(text, 0L AS removed), {kept})))"
         )

@@ -22,7 +22,7 @@ BATCH_BYTES = 8 * 2**20
 SLICE_BYTES = 2**19
 
 # Tells rows apart even where ids are null or repeated. Rows equal in both are one document.
-DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
+DOCUMENT_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: long, text_hash: long>)"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
