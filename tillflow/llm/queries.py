@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.llm import bpe, line_chunks, mixing, toxicity
+from tillflow.llm import bpe, jaccard, line_chunks, minhash, mixing, toxicity
 from tillflow.session import configure
 
 TABLES = {
@@ -53,6 +53,16 @@ def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return line_chunks.remove_repeated_chunks(docs)
 
 
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of shingles, and the first document that 80% links lead it to."""
+    return jaccard.similarity_classes(read_table(spark, folder, "documents"))
+
+
+def minhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near-copies, from the bands of its fingerprint."""
+    return minhash.near_copies(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes."""
     planned = mixing.mix(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
