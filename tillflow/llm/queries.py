@@ -4,7 +4,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.llm import bpe, jaccard, line_chunks, minhash, mixing, toxicity
+from tillflow.llm import (
+    bpe,
+    cover_tree,
+    jaccard,
+    licenses,
+    line_chunks,
+    minhash,
+    mixing,
+    pii,
+    toxicity,
+)
 from tillflow.session import configure
 
 TABLES = {
@@ -20,6 +30,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 # The third of the documents whose labels are never learned from.
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 3 = 1"
 
+KEY_SETTING = "spark.tillflow.surrogates.secret"
+# Without that setting, this public key is used. It suits trial runs only.
+_TRIAL_KEY = "not a secret"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
@@ -36,6 +50,12 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicit
     return toxicity.fit(docs, read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
 
 
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and a list of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, spark.conf.get(KEY_SETTING, _TRIAL_KEY))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     docs = read_table(spark, folder, "documents")
@@ -53,6 +73,14 @@ def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return line_chunks.remove_repeated_chunks(docs)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").selectExpr(
+        "vec_id AS id", f"{cover_tree.quantized('embedding', 64)} AS vector"
+    )
+    return cover_tree.top_k(vectors.where("id % 20 = 0"), vectors, k=20)
+
+
 def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles, and the first document that 80% links lead it to."""
     return jaccard.similarity_classes(read_table(spark, folder, "documents"))
@@ -69,6 +97,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return planned.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and the most restrictive category among them."""
+    scanned = licenses.scan(read_table(spark, folder, "documents"))
+    return scanned.select("doc_id", "category", "licenses")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and the passages that make it so."""
     docs = read_table(spark, folder, "documents")

@@ -43,6 +43,11 @@ def let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def quoted(text: str) -> str:
+    """A constant of the library as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, or a variant of it that is not among the columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}
