@@ -1,5 +1,7 @@
 """The wire format of the event topic: a UTF-8 JSON value keyed by invoice number."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from tillflow.functions.events import IS_MARKER
@@ -12,9 +14,13 @@ _METADATA = "struct('invoice_csv' AS source, 'v1' AS version) AS metadata"
 # quotes can be told from a real one. These are the variant types that each field accepts.
 _NUMBERS = {"quantity": "BIGINT", "unit_price": "BIGINT|DECIMAL|DOUBLE"}
 
-_ONE_OBJECT = """if(
-    _envelope.closed AND _envelope._corrupt_record IS NULL AND size(_envelope.values) = 1,
-    get(_envelope.values, 0),
+# A field name that no producer can know, so that a value cannot close its own envelope.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+_ONE_OBJECT = f"""if(
+    _envelope._corrupt_record IS NULL AND size(_envelope.{_SEAL}) = 2
+        AND get(_envelope.{_SEAL}, 1).{_SEAL},
+    get(_envelope.{_SEAL}, 0),
     NULL
 )"""
 
@@ -56,15 +62,16 @@ def _field(name: str, kind: str) -> str:
 
 
 def _envelope(schema: Schema) -> str:
-    """Parse the value as the content of a list.
+    """Parse the value as the first of two members of a list, the second being a seal.
 
-    ``from_json`` stops after the first value and ignores what follows it. Inside an envelope,
-    anything but exactly one object either breaks the envelope or changes the length of its list.
+    ``from_json`` stops after the first value and ignores what follows it. In the envelope, anything
+    but exactly one object either breaks it or keeps the seal from being the list's second member.
     """
     lenient = {name: "variant" if name in _NUMBERS else kind for name, kind in schema.items()}
     return f"""from_json(
-        concat('{{"values":[', try_validate_utf8(CAST(msg_value AS string)), '],"closed":true}}'),
-        'values array<struct<{ddl(lenient)}>>, closed boolean, _corrupt_record string',
+        concat('{{"{_SEAL}":[', try_validate_utf8(CAST(msg_value AS string)),
+               ',{{"{_SEAL}":true}}]}}'),
+        '{_SEAL} array<struct<{ddl(lenient)}, {_SEAL} boolean>>, _corrupt_record string',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
             'columnNameOfCorruptRecord', '_corrupt_record')
     )"""
