@@ -76,7 +76,7 @@ def test_frequent_products_are_found_with_close_counts(spark, folder, ask):
         assert abs(estimate - counts[code]) <= 0.0005 * total
 
 
-def test_similar_invoices_are_right_and_nearly_complete(spark, folder, ask):
+def test_similar_invoices_are_right_and_complete(spark, folder, ask):
     expected = ask(f"""
         WITH items AS (
             SELECT *, count(*) OVER (PARTITION BY invoice_no) AS n
@@ -87,9 +87,7 @@ def test_similar_invoices_are_right_and_nearly_complete(spark, folder, ask):
             AND 4 * greatest(a.n, b.n) <= 5 * least(a.n, b.n)
         GROUP BY a.invoice_no, b.invoice_no, a.n, b.n
         HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))""")
-    found = rows_of(reports.approx_similar_invoices(spark, folder))
-    assert len(set(found)) == len(found) >= 0.99 * len(expected)
-    assert {pair for pair in expected if pair[3] == 1} <= set(found) <= set(expected)
+    assert rows_of(reports.approx_similar_invoices(spark, folder)) == sorted(expected)
 
 
 def test_copies_of_similar_baskets_all_pair_up(spark):
@@ -102,11 +100,11 @@ def test_copies_of_similar_baskets_all_pair_up(spark):
     ]
 
 
-def test_a_crowded_bucket_loses_no_pair(spark):
+def test_baskets_that_share_best_sellers_lose_no_pair(spark):
     chance = random.Random(2)
     contents = {f"{n:03}": {*range(7), *chance.sample(range(7, 30), 3)} for n in range(150)}
     rows = [raw_row(name, str(code)) for name, codes in contents.items() for code in codes]
-    found = baskets.similar_invoices(raw_frame(spark, rows), crowded_bucket=3)
+    found = baskets.similar_invoices(raw_frame(spark, rows))
     assert rows_of(found.select("invoice_a", "invoice_b")) == [
         (a, b)
         for a, b in combinations(contents, 2)

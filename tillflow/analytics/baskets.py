@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.joins import look_up
 from tillflow.operators.pagerank import shared_group_rank
 from tillflow.operators.pairs import (
     count_neighbours,
@@ -26,12 +26,6 @@ DAMPING = 0.85
 MIN_COMPARED_SIZE = 8
 MIN_SIMILARITY = Fraction(4, 5)
 
-# Two baskets at the threshold agree on some band with probability 1 - (1 - 0.8**5)**18 > 0.999.
-BANDS, HASHES_PER_BAND = 18, 5
-
-# Baskets in a larger bucket than this are not paired through it.
-CROWDED_BUCKET = 100
-
 
 def basket_items(raw: DataFrame) -> DataFrame:
     """Each product (``item``) of each order invoice (``grp``), once, written down for reuse."""
@@ -134,11 +128,11 @@ def anchor_rank(raw: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
 
 
-def similar_invoices(raw: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
+def similar_invoices(raw: DataFrame) -> DataFrame:
     """Pairs of sizeable baskets that have at least 80% of their products in common.
 
-    Identical baskets are compared as one. MinHash bands propose candidates among the rest, and
-    every candidate's overlap is then counted exactly.
+    Identical baskets are compared as one. Among the rest, similar baskets must share one of their
+    rarest products, and every such candidate's overlap is counted. No pair is missed.
     """
     items = basket_items(raw)
     # Two independent 64-bit digests stand for a set; a chance collision is out of reach.
@@ -156,7 +150,7 @@ def similar_invoices(raw: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Da
     )
     samples = items.join(copies.where("invoice = kind").selectExpr("kind AS grp", "codes"), "grp")
 
-    alike = _verified(materialize(_candidates(samples, crowded_bucket)), samples)
+    alike = _verified(materialize(_candidates(samples)), samples)
     across = (
         alike.join(copies.selectExpr("kind AS a", "invoice AS first"), "a")
         .repartition(shuffle_partitions(raw.sparkSession), "first")
@@ -174,18 +168,9 @@ def similar_invoices(raw: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> Da
     return across.union(pairs_within(twins).selectExpr("a", "b", "grp.codes", "1D"))
 
 
-def _candidates(samples: DataFrame, crowded_bucket: int) -> DataFrame:
-    """Pairs of baskets of similar size that agree on all the minimum hashes of some band.
-
-    Baskets that merely share some best-sellers can crowd into one bucket. Those are paired by
-    their rarest products instead, which misses no similar pair among them.
-    """
-    buckets = materialize(with_group_size(_band_buckets(samples)))
-    pairs = pairs_within(buckets.where(f"size <= {crowded_bucket:d}")).select("a", "b")
-    crowd = buckets.where(f"size > {crowded_bucket:d}").select("item.grp")
-    if not crowd.isEmpty():
-        rarest = materialize(_rarest_products(restricted_to(samples, crowd.distinct(), "grp")))
-        pairs = pairs.union(pairs_within(with_group_size(rarest)).select("a", "b"))
+def _candidates(samples: DataFrame) -> DataFrame:
+    """Pairs of baskets of similar size that share one of their rarest products."""
+    pairs = pairs_within(with_group_size(materialize(_rarest_products(samples))))
     return (
         pairs.where(_similar("least(a.codes, b.codes)", "greatest(a.codes, b.codes)"))
         .selectExpr("a.grp AS a", "b.grp AS b", "a.codes + b.codes AS sizes")
@@ -197,20 +182,6 @@ def _similar(shared: str, either: str) -> str:
     return f"{shared} * {MIN_SIMILARITY.denominator} >= {either} * {MIN_SIMILARITY.numerator}"
 
 
-def _band_buckets(samples: DataFrame) -> DataFrame:
-    """Each basket and its size (``item``) under the hash of each of its bands (``grp``)."""
-    seeds = range(BANDS * HASHES_PER_BAND)
-    minima = (f"min(xxhash64({seed}, code)) AS h{seed}" for seed in seeds)
-    hashed = samples.selectExpr("grp", "codes", "xxhash64(item) AS code")
-    signatures = hashed.groupBy("grp", "codes").agg(*exprs(*minima))
-    bands = ", ".join(
-        f"xxhash64({', '.join(f'h{seed}' for seed in seeds[band::BANDS])})" for band in range(BANDS)
-    )
-    return materialize(
-        signatures.selectExpr("struct(grp, codes) AS item", f"explode(array({bands})) AS grp")
-    )
-
-
 def _rarest_products(samples: DataFrame) -> DataFrame:
     """Each basket and its size under one more of its rarest products than a similar one lacks."""
     may_lack = 1 - MIN_SIMILARITY

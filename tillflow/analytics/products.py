@@ -3,6 +3,8 @@
 Windows per product run over its days, so a best-seller has no more rows than the calendar.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillflow.operators.rows import first_per, top_per
 from tillflow.operators.running import CHUNK, in_chunks, with_running
 from tillflow.plans.dimensions import product_dimension
 from tillflow.plans.filters import orders, orders_and_cancels
-from tillflow.session import materialize
+from tillflow.session import materialize, shuffle_partitions
 
 BASELINE_DAYS = 28
 MIN_SELLING_DAYS = 4
@@ -201,11 +203,20 @@ def cancel_rates(raw: DataFrame) -> DataFrame:
 
 
 def frequent_products(raw: DataFrame, share: float = 0.0025) -> DataFrame:
-    """Products on at least ``share`` of all order lines, from one fixed-size sketch per task."""
+    """Products on at least ``share`` of all order lines, from one fixed-size sketch per task.
+
+    The sketches are merged in two levels, so that no task receives one from every other.
+    """
     counters = max(SKETCH_COUNTERS, int(10 / share))
-    sketch = orders(raw, "stock_code").selectExpr(
-        f"approx_top_k(stock_code, {int(2 / share)}, {counters}) AS leaders",
-        "count(*) AS total_lines",
+    mergers = math.isqrt(shuffle_partitions(raw.sparkSession))
+    sketch = (
+        orders(raw, "stock_code")
+        .selectExpr("stock_code", f"spark_partition_id() % {mergers} AS merger")
+        .groupBy("merger")
+        .agg(*exprs(f"approx_top_k_accumulate(stock_code, {counters}) AS part", "count(*) AS lines"))
+        .selectExpr(f"approx_top_k_combine(part, {counters}) AS whole", "sum(lines) AS total_lines")
+        .where("total_lines > 0")
+        .selectExpr(f"approx_top_k_estimate(whole, {int(2 / share)}) AS leaders", "total_lines")
     )
     estimates = sketch.selectExpr("inline(leaders) AS (stock_code, line_estimate)", "total_lines")
     return estimates.where(F.col("line_estimate") >= F.col("total_lines") * share)

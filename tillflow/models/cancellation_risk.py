@@ -14,7 +14,6 @@ from tillflow.plans.filters import cancels, orders
 from tillflow.session import materialize
 
 HORIZON_DAYS = 30
-TRAINING_DAYS = 90
 
 # A product or customer counts as having this many average purchases besides its own.
 PRIOR_PURCHASES = 50
@@ -22,16 +21,20 @@ PRIOR_PURCHASES = 50
 FEATURES = ("stock_code_risk", "customer_id_risk", "log1p(units)", "log1p(price)")
 
 
-def predict_cancellations(raw: DataFrame, cut: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def predict_cancellations(
+    raw: DataFrame, cut: date, horizon: int = HORIZON_DAYS, training_days: int = 90
+) -> DataFrame:
     """For each purchase from the cut on, its probability of being cancelled within the horizon.
 
     A purchase is a product on a customer's invoice. The model weighs how often that product and
-    that customer saw cancellations before, and the purchase's own size. It is trained on the last
-    purchases whose outcome is known at the cut, with track records from before those.
+    that customer saw cancellations before, and the purchase's own size. The weights are fitted on
+    the last ``training_days`` of purchases whose outcome is known at the cut. All earlier ones make
+    up the track records for that fit, so more training days leave it less history. The predictions
+    themselves use the track record of every purchase before the cut.
     """
     purchases = _labelled_purchases(raw, cut, horizon)
     known_until = cut - timedelta(days=horizon)
-    training_from = known_until - timedelta(days=TRAINING_DAYS)
+    training_from = known_until - timedelta(days=training_days)
     record_until = training_from - timedelta(days=horizon)
 
     def between(start: date | None, end: date | None) -> DataFrame:

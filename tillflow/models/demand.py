@@ -1,5 +1,6 @@
 """How many units of each product the next weeks will take."""
 
+import logging
 from datetime import date
 from itertools import product
 
@@ -10,6 +11,8 @@ from tillflow.operators.joins import look_up
 from tillflow.plans.filters import orders
 from tillflow.session import materialize
 
+logger = logging.getLogger(__name__)
+
 WEEKS = 4
 QUARTER_WEEKS = 13
 
@@ -120,4 +123,7 @@ def _best_blend(rehearsals: DataFrame) -> tuple[float, ...]:
         .orderBy("error", "candidate")
         .first()
     )
-    return _BLENDS[best.candidate] if best else _UNTESTED_BLEND
+    if best is None:
+        logger.warning("no earlier weeks to rehearse on: using the blend %s", _UNTESTED_BLEND)
+        return _UNTESTED_BLEND
+    return _BLENDS[best.candidate]

@@ -1,5 +1,6 @@
 """Logistic regression on a few numeric features, fitted by Spark ML."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillflow.session import cached
 
-# With fewer examples of either outcome, the base rate is all that can be learned.
-MIN_EXAMPLES = 10
+logger = logging.getLogger(__name__)
+
 RIDGE = 1e-4
 
 
@@ -19,12 +20,16 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
 
     Newton steps need only a handful of passes over the examples. The coefficients are rounded so
     that they do not depend on the order in which partitions were added up.
+
+    Unless both outcomes occur there is nothing to fit. The model is then their smoothed share, and
+    a warning says so.
     """
     vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
     training = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
     with cached(training):
         total, positive = training.selectExpr("count(*)", "count_if(label = 1)").first()
-        if min(positive, total - positive) < MIN_EXAMPLES:
+        if positive in (0, total):
+            logger.warning("%d of %d examples are %s: using the base rate", positive, total, label)
             return f"{(positive + 1) / (total + 2)!r}D"
         regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-5)
         model = regression.fit(training)

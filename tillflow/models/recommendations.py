@@ -18,7 +18,9 @@ from tillflow.plans.filters import orders
 from tillflow.session import materialize
 
 TASTES = 16
-PASSES = 3
+
+# Clustering ends with the first pass that brings customers closer to their centres by less.
+TOLERANCE = 0.01
 
 # A taste's ranking leans on the whole shop's as if it had this many more average customers.
 PRIOR_CUSTOMERS = 10
@@ -80,14 +82,18 @@ def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
     # The first centres are random directions, which like-minded customers tend to share.
     random = (f"pmod(xxhash64(stock_code, '{axis}'), 201) - 100 AS {axis}" for axis in axes)
     customers = _nearest(profiles.selectExpr("*", *random), dict.fromkeys(axes, 1.0))
-    for _ in range(PASSES):
+    fit = 0.0
+    while True:
         sums = (f"sum(if(taste = {taste}, weight, 0)) AS t{taste}" for taste in range(tastes))
         members = look_up(profiles, customers, "customer_id")
         centres = materialize(members.groupBy("stock_code").agg(*exprs(*sums)))
         squares = centres.selectExpr(*(f"sum({axis} * {axis})" for axis in axes)).first()
         lengths = {axis: math.sqrt(square) or 1.0 for axis, square in zip(axes, squares)}
         customers = _nearest(profiles.join(centres, "stock_code"), lengths)
-    return customers
+        # A centre's length is the sum of its members' cosines, which no pass can lower.
+        previous, fit = fit, sum(lengths.values())
+        if fit - previous < TOLERANCE * fit:
+            return customers
 
 
 def _nearest(terms: DataFrame, lengths: dict[str, float]) -> DataFrame:

@@ -58,12 +58,10 @@ def flag_unusual_invoices(raw: DataFrame) -> DataFrame:
             )
         )
     )
-    spreads = invoices.selectExpr(
-        *(f"percentile_approx({sign}, array(0.5, 0.95), {_ACCURACY})" for sign in SIGNS.values())
-    ).first()
+    spreads = _spreads(invoices)
     steps = []
-    for (reason, sign), spread in zip(SIGNS.items(), spreads):
-        median, high = spread or (0.0, 0.0)
+    for reason, sign in SIGNS.items():
+        median, high = spreads.get(reason, (0.0, 0.0))
         step = max(high - median, SHORTEST_STEP)
         steps.append(f"struct(({sign} - {median!r}D) / {step!r}D AS score, '{reason}' AS reason)")
     unusual = f"strongest.score >= {UNUSUAL_FROM_STEPS}"
@@ -77,3 +75,15 @@ def flag_unusual_invoices(raw: DataFrame) -> DataFrame:
         f"{unusual} AS unusual",
         f"if({unusual}, strongest.reason, NULL) AS reason",
     )
+
+
+def _spreads(invoices: DataFrame) -> dict[str, list[float]]:
+    """Each sign's median and 95th percentile, from a histogram that is added up in parallel."""
+    signs = ", ".join(f"'{reason}', round({sign}, 3)" for reason, sign in SIGNS.items())
+    histogram = (
+        invoices.selectExpr(f"stack({len(SIGNS)}, {signs}) AS (reason, sign)")
+        .groupBy("reason", "sign")
+        .count()
+    )
+    spreads = histogram.groupBy("reason").agg(*exprs("percentile(sign, array(0.5, 0.95), count)"))
+    return dict(spreads.collect())
