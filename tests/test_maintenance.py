@@ -6,12 +6,13 @@ import pytest
 
 from tests.compare import rows_of
 from tests.rows import file_frame, raw_frame, raw_row
-from tillflow.jobs import load, merge, refresh, reload
+from tillflow.jobs import load, merge, refresh, reload, repair, restate
 from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans import dimensions, marts
 from tillflow.plans.filters import stored_before, stored_since
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.quality import reconcile
+from tillflow.schemas import ORDER_DETAIL, ORDER_INFO
 from tillflow.session import materialize
 from tillflow.sources.tables import Table
 
@@ -206,3 +207,29 @@ def test_replacing_a_day_leaves_stale_days_alone_and_drops_an_empty_one(warehous
     refresh.replace_day(history.where(history.invoice_date != first), warehouse, first)
     for mart in (*counted, warehouse.mart_customer_repeat):
         assert rows_of(mart.read().select("order_date")) == [(second,)]
+
+
+def test_a_repair_sets_unbacked_rows_aside_once_and_then_changes_nothing(spark, warehouse):
+    raw = raw_frame(spark, [raw_row("A", "1"), raw_row("A", "2"), raw_row("open", "1")])
+    old = raw_frame(spark, [raw_row("A", "1"), raw_row("A", "9"), raw_row("lost", "1")] * 2)
+    warehouse.import_orders(old.select(*ORDER_INFO), old.select(*ORDER_DETAIL))
+    assert rows_of(repair.repair_orders(raw, warehouse)) == [("A", 1, 2), ("lost", 0, 2)]
+    assert rows_of(repair.repair_orders(raw, warehouse)) == [("A", 0, 0)]
+    assert rows_of(warehouse.order_info.read().select("invoice_no")) == [("A",)]
+    assert rows_of(warehouse.order_detail.read().select("event_id")) == [("A-1",), ("A-2",)]
+    set_aside = repair.quarantined_details(warehouse).read().select("event_id")
+    assert rows_of(set_aside) == [("A-9",)] * 2 + [("lost-1",)] * 2
+    assert repair.quarantined_headers(warehouse).read().count() == 2
+
+
+def test_a_second_order_restates_the_day_of_the_first(spark, warehouse):
+    first, later = raw_row("1", "a"), raw_row("2", "a", datetime(2025, 12, 9))
+    refresh.refresh_warehouse(raw_frame(spark, [first]), warehouse)
+    raw = raw_frame(spark, [first, later])
+    changes = restate.restate(raw, warehouse).where("action = 'updated'")
+    assert rows_of(changes.select("table_name", "changed_columns")) == [
+        ("dim_customer", "last_purchase_at,total_order_count"),
+        ("mart_customer_repeat", "repeat_customer_cnt,repeat_customer_rate"),
+    ]
+    assert refresh.stale_days(raw, warehouse).isEmpty()
+    assert restate.restate(raw, warehouse).isEmpty()

@@ -124,8 +124,8 @@ def test_intervals_may_overlap_repeat_or_be_invalid(spark, chance):
         for start, end in bounds
     ]
     covered = [t for t in times if any(start and end and start <= t < end for start, end in bounds)]
-    assert rows_of(AnyInterval(intervals).inside(rows)) == in_order(zip(covered))
-    assert AnyInterval(intervals).outside(rows).count() == len(times) + 1 - len(covered)
+    assert rows_of(AnyInterval.of(intervals).inside(rows)) == in_order(zip(covered))
+    assert AnyInterval.of(intervals).outside(rows).count() == len(times) + 1 - len(covered)
 
 
 def test_bounds_are_days_or_times_whose_zone_is_dropped():

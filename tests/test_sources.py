@@ -7,13 +7,13 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of
-from tests.rows import file_frame, frame, message_frame, raw_frame, raw_row
+from tests.rows import file_frame, frame, frame, message_frame, raw_frame, raw_row
 from tillflow.jobs.publish import publish
 from tillflow.plans.events import event_log, line_events
 from tillflow.plans.orders import lines_of_invoice
 from tillflow.schemas import CSV_RECORDS, EVENT_MESSAGES, MESSAGE_FIELDS, RAW_EVENTS
 from tillflow.sources import csv_files
-from tillflow.sources.database import Database
+from tillflow.sources.database import Database, KeyedTable
 from tillflow.sources.messages import decode, encode
 from tillflow.sources.topics import KafkaTopic, MessageFolder, open_topic
 
@@ -67,6 +67,8 @@ def test_only_one_json_object_in_utf8_decodes(spark, fields):
     bad = [None, b"", b"null", b"42", b'"a"', b"[{}]", b"{} x", b"{}}", b"{},{}", b"{'tag': 'a'}"]
     bad += [b'{"tag": "a"', b'{"tag": "a",}', b'{"tag": "\xff"}', b'{"x": "\\q"}', b'{"x": NaN}']
     bad += [b'{"country": "a\nb"}', b'{"quantity": 01}', b"\xef\xbb\xbf{}"]
+    # Made-up values that try to close whatever the decoder wraps them in.
+    bad += [b'{"tag":"a"}],"x":[1', b'{"tag":"a"}],"closed":true}', b'{"tag":"a"},{}]}']
     decoded = decode(message_frame(spark, good + bad), *fields)
     assert [row[1:] for row in rows_of(decoded.select("msg_offset", "decoded", "tag"))] == [
         (True, None),
@@ -208,3 +210,31 @@ def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark):
     written = spark.read.jdbc(database.url, "raw_events")
     spark.createDataFrame(written.toArrow()).write.jdbc(database.url, "raw_events", "append")
     assert rows_of(database.read(spark, "raw_events", RAW_EVENTS)) == rows_of(raw)
+
+
+def test_kafka_batches_are_bounded(spark):
+    options = KafkaTopic(spark, "a:1", "events", batch_messages=1000).reading_options()
+    assert options["maxOffsetsPerTrigger"] == 1000
+    assert open_topic(spark, "kafka://a:1/events").reading_options()["maxOffsetsPerTrigger"] > 0
+
+
+def test_a_table_that_another_program_wrote_is_read_in_parallel(spark):
+    times = [None, *(datetime(2025, 1 + n % 12, 1 + n % 28) for n in range(40))]
+    raw = raw_frame(spark, [raw_row(str(n % 30), "a", time) for n, time in enumerate(times * 2)])
+    database = Database.embedded(spark)
+    database.publish("events", raw)
+    assert spark.read.jdbc(database.url, "events").columns == list(RAW_EVENTS)
+    stored = database.read(spark, "events", RAW_EVENTS)
+    assert rows_of(stored) == rows_of(raw)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() == database.connections
+
+
+def test_a_keyed_table_tells_apart_texts_that_a_database_takes_for_equal(spark):
+    schema = {"name": "string", "value": "int"}
+    table = KeyedTable.open(spark, Database.embedded(spark), "names", schema, "name")
+    table.add(frame(spark, schema, [{"name": name, "value": 1} for name in ("a", "a ", "A")]))
+    table = KeyedTable.open(spark, table.database, "names", schema, "name")
+    changes = frame(spark, schema, [{"name": "a", "value": 2}, {"name": "b", "value": 2}])
+    table.upsert(changes, "name")
+    assert rows_of(table.read()) == [("A", 1), ("a", 2), ("a ", 1), ("b", 2)]
+    assert rows_of(table.matching(changes, "name")) == [("a", 2), ("b", 2)]

@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut, and when batches are run twice."""
 
+import logging
+import math
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, arrow_table, line, marker, message_frame, raw_frame, raw_row
@@ -21,10 +24,12 @@ from tillflow.queries import sql
 from tillflow.schemas import RAW_EVENTS, ddl
 from tillflow.sources import csv_files
 from tillflow.sources.dataset import TABLES, read_table
+from tillflow.sources.topics import MessageFolder
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import csv_folder, customers, monitors, sales
+from tillflow.streaming.archive import TopicArchive
 from tillflow.streaming.drill import ingest_with_interruption
-from tillflow.streaming.ingest import ingest
+from tillflow.streaming.ingest import add_missing_orders, ingest, store_lines
 
 PARTS = 3
 
@@ -187,17 +192,124 @@ def test_a_running_stream_ends_with_the_tables_of_a_full_load(spark, data_dir, t
         assert from_stream == from_load
 
 
-def test_a_stream_told_to_look_nearby_reads_no_other_partition(spark, topic, warehouse):
-    rows = [raw_row("A", "1", NOON - timedelta(2)), raw_row("A", "2", None)]
+def spoil(folder: Path) -> None:
+    """Deliberately corrupt a folder's files: any scan that opened one would fail."""
+    for path in folder.rglob("*.parquet"):
+        path.write_text("not a table")
+
+
+def test_a_batch_reads_few_partitions_and_still_rejects_old_resends(spark, topic, warehouse):
+    old, far = datetime(2015, 3, 1), datetime(2020, 1, 1)
+    rows = [raw_row("A", "1", old), raw_row("A", "2", None), raw_row("far", "1", far)]
     warehouse.raw_events.replace(raw_frame(spark, rows))
-    # Deliberately corrupted: any scan that opened this file would fail.
-    far = Path(warehouse.raw_events.path, "period=2020-01-01")
-    far.mkdir()
-    (far / "broken.parquet").write_text("not a table")
-    topic.deliver(message_frame(spark, [line("A", "1"), line("A", "3"), marker("A")]))
-    ingest(topic.stream(), warehouse, within_days=2).awaitTermination()
-    assert column(warehouse.order_detail, "event_id") == ["A-1", "A-2", "A-3"]
-    assert warehouse.raw_events.read(Interval(NOON - timedelta(9), NOON)).count() == 3
+    topic.deliver(message_frame(spark, [line("B", "1")]))
+    ingest(topic.stream(), warehouse).awaitTermination()
+
+    spoil(Path(warehouse.raw_events.path, "period=2020-01-01"))
+    messages = [line("A", "1", quantity=9), line("A", "3"), line("B", "1"), marker("A")]
+    topic.deliver(message_frame(spark, messages, 1))
+    ingest(topic.stream(), warehouse).awaitTermination()
+    details = column(warehouse.order_detail, "event_id", "quantity")
+    assert details == [("A-1", 1), ("A-2", 1), ("A-3", 1)]
+    assert warehouse.raw_events.read(Interval(NOON, NOON)).count() == 3
+
+
+def test_rows_that_another_job_stored_are_not_stored_again(spark, topic, warehouse):
+    topic.deliver(message_frame(spark, [line("A", "1")]))
+    ingest(topic.stream(), warehouse).awaitTermination()
+    warehouse.raw_events.append(raw_frame(spark, [raw_row("B", "1", datetime(2019, 1, 1))]))
+    topic.deliver(message_frame(spark, [line("B", "1")], 1))
+    ingest(topic.stream(), warehouse).awaitTermination()
+    assert column(warehouse.raw_events, "event_id") == ["A-1", "B-1"]
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (sales.maintain_daily_mart, "mart_daily_orders_lines"),
+        (monitors.track_unfinished_invoices, "unfinished_invoices_messages"),
+    ],
+)
+def test_a_batch_does_not_read_unrelated_earlier_ones(spark, topic, warehouse, job, log):
+    for number, values in enumerate([[line("A", "1")], [line("B", "1")]]):
+        topic.deliver(message_frame(spark, values, number))
+        job(topic.stream(), warehouse).awaitTermination()
+    spoil(Path(warehouse.root, log, "batch=1"))
+    topic.deliver(message_frame(spark, [line("A", "1"), line("A", "2"), marker("A")], 2))
+    job(topic.stream(), warehouse).awaitTermination()
+    if job is sales.maintain_daily_mart:
+        assert column(warehouse.mart_daily_orders, "order_cnt") == [3]
+    else:
+        assert column(monitors.unfinished_invoices(warehouse), "invoice_no") == ["B"]
+
+
+def test_one_batch_and_twenty_give_the_same_raw_table(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    archive = read_table(spark, folder, "event_messages")
+    for batches in (1, 20):
+        topic = MessageFolder(spark, str(tmp_path / f"topic-{batches}"))
+        warehouse = Warehouse(spark, str(tmp_path / f"warehouse-{batches}"), "month")
+        for messages in topic.replay(archive, math.ceil(archive.count() / batches)):
+            query = ingest(messages, warehouse, steps=[store_lines])
+            query.awaitTermination()
+        assert query.lastProgress.batchId == batches - 1
+        assert_matches_sql(warehouse.raw_events.read(), folder, sql.statement("stream_raw_ingest"))
+
+
+def test_every_tag_of_a_batch_is_counted_and_logged(spark, topic, warehouse, caplog):
+    tags = [f"tag{number:03}" for number in range(150)]
+    topic.deliver(message_frame(spark, [line("A", tag, tag=tag) for tag in tags]))
+    with caplog.at_level(logging.INFO, monitors.logger.name):
+        ingest(topic.stream(), warehouse).awaitTermination()
+    assert all(f"'{tag}': 1" in caplog.text for tag in tags)
+    counts = monitors.tag_count_log(warehouse, "ingest").of(0)
+    assert rows_of(counts) == [(tag, 1) for tag in tags]
+
+
+def test_junk_behind_an_object_is_a_dead_letter_and_is_not_stored(spark, topic, warehouse):
+    # Deliberately corrupted values.
+    topic.deliver(message_frame(spark, [b'{"tag":"a"}],"x":[1', b'{"tag":"a"}],"closed":true}']))
+    for job in (ingest, monitors.route_dead_letters):
+        job(topic.stream(), warehouse).awaitTermination()
+    assert column(monitors.dead_letters(warehouse), "reason") == ["not_json"] * 2
+    assert warehouse.raw_events.read().isEmpty()
+
+
+def test_resuming_on_stored_tables_leaves_their_headers_as_they_are(spark, topic, warehouse):
+    stored = raw_frame(spark, [raw_row("A", "1")])
+    details = order_details(stored).drop("invoice_timestamp")
+    warehouse.import_tables(stored, order_headers(stored), details)
+    before = rows_of(warehouse.order_info.read())
+    messages = [line("A", "0", "2025-11-30T09:00:00"), marker("A"), line("B", "1"), marker("B")]
+    topic.deliver(message_frame(spark, messages))
+    ingest_with_interruption(topic.stream(), warehouse, add_missing_orders)
+    assert rows_of(warehouse.order_info.read())[:1] == before
+    assert column(warehouse.order_info, "invoice_no") == ["A", "B"]
+    assert column(warehouse.order_detail, "event_id") == ["A-0", "A-1", "B-1"]
+
+
+def test_a_compaction_stops_the_hourly_totals_instead_of_doubling_them(spark, warehouse):
+    raw = warehouse.raw_events
+    raw.append(raw_frame(spark, [raw_row("A", "1"), raw_row("A", "2")]))
+    sales.maintain_hourly_sales(raw.stream(), warehouse).awaitTermination()
+    raw.compact(Interval(NOON, NOON))
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        sales.maintain_hourly_sales(raw.stream(), warehouse).awaitTermination()
+    assert column(sales.hourly_sales(warehouse), "order_cnt") == [2]
+
+
+def test_an_archive_keeps_each_message_once_and_stands_in_for_the_topic(spark, topic, warehouse):
+    archive = TopicArchive(spark, f"{warehouse.root}/archive")
+    # The last three values are made-up junk.
+    for offset, values in ((0, [line("A", "1"), marker("A")]), (2, [None, b"", b"\xff"])):
+        topic.deliver(message_frame(spark, values, offset))
+        archive.follow(topic.stream(), warehouse.progress_folder("archive")).awaitTermination()
+        forget_last_batch(warehouse)
+    assert rows_of(archive.read(NOON.date()).drop("archive_date")) == rows_of(topic.read())
+    assert archive.read(NOON.date() + timedelta(1)).isEmpty()
+    for messages in MessageFolder(spark, f"{warehouse.root}/replay").replay(archive.read()):
+        ingest(messages, warehouse).awaitTermination()
+    assert column(warehouse.order_detail, "event_id") == ["A-1"]
 
 
 def test_stored_repeats_survive_a_marker(spark, topic, warehouse):

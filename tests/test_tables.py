@@ -57,6 +57,12 @@ def test_an_upsert_moves_a_row_between_partitions(spark, table):
     assert table.read().where("invoice_timestamp IS NULL").isEmpty()
 
 
+def test_rows_that_a_merge_keeps_stay_in_their_partitions(table):
+    table.merge(None, Matching(F.col("invoice_no") == "early"))
+    kept = table.with_periods(["2025-12-01", "undated"]).select("invoice_no", "period")
+    assert rows_of(kept) == [("late", "2025-12-01"), ("undated", "undated")]
+
+
 def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
     for _ in range(3):
         table.append(raw_frame(spark, [raw_row("again", "a")]))
@@ -67,18 +73,33 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
     assert files(table, "2025-12-02") == other_day
 
 
-def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monkeypatch):
+def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(spark, table, monkeypatch):
     write_text = Location.write_text
 
     def die_after_the_note(location, text):
         write_text(location, text)
-        shutil.rmtree(Path(table.path, "period=2025-12-01"))
-        raise KeyboardInterrupt
+        if text.endswith("]"):
+            shutil.rmtree(Path(table.path, "period=2025-12-01"))
+            raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Location, "write_text", die_after_the_note)
         table.merge(None, Matching(F.col("invoice_no") == "early"))
     assert invoices(table) == ["late", "next", "undated"]
+    assert files(table, "2025-12-01") == [], "a reader must not write"
+
+    table.append(raw_frame(spark, [raw_row("new", "a", None)]))
+    assert invoices(table) == ["late", "new", "next", "undated"]
+    assert len(files(table, "2025-12-01")) == 1
+
+
+def test_a_failed_replacement_keeps_the_old_rows(spark, table):
+    failing = table.read().withColumn("quantity", F.raise_error("made-up failure").cast("int"))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing)
+    assert invoices(table) == ["early", "late", "next", "undated"]
+    table.replace(raw_frame(spark, [raw_row("only", "a")]))
+    assert invoices(table) == ["only"]
 
 
 def test_an_append_does_not_commit_what_a_killed_one_left(spark, table):

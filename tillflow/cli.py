@@ -10,20 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.functions.events import SHIFT_YEARS
-from tillflow.jobs import end_to_end, export, load, merge, publish, quarantine, refresh, reload
+from tillflow.jobs import (
+    end_to_end,
+    export,
+    load,
+    merge,
+    publish,
+    quarantine,
+    refresh,
+    reload,
+    repair,
+    restate,
+)
 from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans.events import DEFAULT_RUN_ID
 from tillflow.plans.filters import stored_since
 from tillflow.plans.orders import lines_of_invoice
 from tillflow.queries import catalogue
-from tillflow.session import build_session
+from tillflow.queries.workspace import empty_topic
+from tillflow.session import build_session, scratch_folder
 from tillflow.sources import csv_files
 from tillflow.sources.database import Database
 from tillflow.sources.dataset import read_table
 from tillflow.sources.tables import GRAINS
 from tillflow.sources.topics import open_topic
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming import csv_folder, customers, ingest, monitors, sales
+from tillflow.streaming import csv_folder, customers, ingest, into_database, monitors, sales
+from tillflow.streaming.archive import TopicArchive
 
 SHOWN_ROWS = 50
 
@@ -72,7 +85,9 @@ OPTIONS = {
     "run-id": {"help": "stored as load_run_id"},
     "progress": {"help": "where the stream saves its progress; default inside the warehouse"},
     "every": {"help": "keep running with a batch this often, such as '30 seconds'"},
-    "within-days": {"type": int, "help": "look for stored rows only this near a batch's dates"},
+    "keep-headers": {"action": "store_true", "help": "never update an invoice's stored header"},
+    "archive": {"help": "folder in which the topic's messages are kept by day"},
+    "rename": {"nargs": "+", "default": [], "help": "database table names, as raw_events=events"},
     "landing": {"help": "folder in which CSV files arrive"},
     "topic-job": {"choices": sorted(TOPIC_STREAMS)},
     "raw-job": {"choices": sorted(RAW_STREAMS)},
@@ -102,6 +117,12 @@ class Call:
     def topic(self):
         return open_topic(self.spark, self.args.topic)
 
+    def database(self) -> Database:
+        return Database.from_settings(self.spark, self.args.url)
+
+    def table_names(self) -> dict[str, str]:
+        return dict(pair.split("=", 1) for pair in self.args.rename)
+
     def interval(self) -> Interval:
         return Interval.parse(self.args.start, self.args.end)
 
@@ -156,19 +177,46 @@ def _publish(call: Call):
     return log.count()
 
 
-@command("ingest", "topic warehouse", "grain progress every run-id within-days")
+@command("ingest", "topic warehouse", "grain progress every run-id keep-headers")
 def _ingest(call: Call):
     """Stream the topic into the raw and order tables."""
+    assemble = ingest.add_missing_orders if call.args.keep_headers else ingest.assemble_orders
     ingest.ingest(
         call.topic().stream(),
         call.warehouse(),
         progress=call.args.progress,
         every=call.args.every,
         run_id=call.args.run_id or DEFAULT_RUN_ID,
-        within_days=call.args.within_days,
+        steps=(ingest.store_lines, assemble),
     ).awaitTermination()
 
 
+@command("ingest-database", "topic url progress", "every run-id rename")
+def _ingest_database(call: Call):
+    """Stream the topic into the raw and order tables of a relational database."""
+    names = [call.table_names().get(name, name) for name in into_database.TABLE_NAMES]
+    tables = into_database.OrderTables.open(call.spark, call.database(), names)
+    options = {"every": call.args.every, "run_id": call.args.run_id or DEFAULT_RUN_ID}
+    messages, progress = call.topic().stream(), call.args.progress
+    into_database.ingest_into_database(messages, tables, progress, **options).awaitTermination()
+
+
+@command("archive", "topic archive progress", "every")
+def _archive(call: Call):
+    """Keep every message of the topic, byte for byte, in a folder by day."""
+    archive = TopicArchive(call.spark, call.args.archive)
+    archive.follow(call.topic().stream(), call.args.progress, call.args.every).awaitTermination()
+
+
+@command("replay", "archive warehouse", "grain")
+def _replay(call: Call):
+    """Stream an archive into the raw and order tables, in its order of arrival."""
+    archived = TopicArchive(call.spark, call.args.archive).read()
+    progress = scratch_folder(call.spark, "progress")
+    for messages in empty_topic(call.spark).replay(archived):
+        ingest.ingest(messages, call.warehouse(), progress).awaitTermination()
+
+
 @command("load", "source warehouse", "grain run-id shift-years")
 def _load(call: Call):
     """Replace the raw and order tables with a whole invoice file."""
@@ -190,6 +238,12 @@ def _refresh(call: Call):
     return refresh.control_totals(call.warehouse())
 
 
+@command("refresh-database", "url", "rename")
+def _refresh_database(call: Call):
+    """The nightly job within a relational database, from its raw table."""
+    export.refresh_database(call.spark, call.database(), call.table_names())
+
+
 @command("build", "table warehouse", "grain raw by-max")
 def _build(call: Call):
     """Rebuild one dimension or mart. Marts use the dimensions as they are stored."""
@@ -264,6 +318,21 @@ def _backfill_requests(call: Call):
     return reload.backfill_requests(call.lines(), call.warehouse(), requests, **options)
 
 
+@command("restate", "source warehouse requests", "run-id shift-years output")
+def _restate(call: Call):
+    """Carry reload requests through to dimensions and marts, and list the rows that change."""
+    requests = call.parquet(call.args.requests, schemas.RELOAD_REQUESTS)
+    warehouse, options = call.warehouse(), call.loading(reload.RELOAD_RUN_ID)
+    reload.reload_requested(call.lines(), warehouse, requests, **options)
+    return restate.restate(warehouse.raw_events.read(), warehouse)
+
+
+@command("repair-orders", "warehouse", "raw output")
+def _repair_orders(call: Call):
+    """Rebuild the order tables from the raw table, and set aside what no raw line backs."""
+    return repair.repair_orders(call.raw(), call.warehouse())
+
+
 @command("dedup", "warehouse", "grain raw")
 def _dedup(call: Call):
     """Rewrite the raw table with each event id once."""
@@ -309,8 +378,7 @@ def _follow_files(call: Call):
 @command("export", "warehouse url tables")
 def _export(call: Call):
     """Replace tables in a relational database with the warehouse's."""
-    database = Database.from_settings(call.spark, call.args.url)
-    export.export_tables(call.warehouse(), database, call.args.tables)
+    export.export_tables(call.warehouse(), call.database(), call.args.tables)
 
 
 @command("show-invoice", "warehouse invoice", "raw output")

@@ -14,10 +14,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The number of bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def children(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 

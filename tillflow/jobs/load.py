@@ -49,7 +49,7 @@ def deduplicate(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     removed, _ = concurrently(
         warehouse.spark,
         lambda: kept.selectExpr("coalesce(sum(copies - 1), 0)").first()[0],
-        lambda: warehouse.raw_events.rewrite(kept),
+        lambda: warehouse.raw_events.replace(kept),
     )
     logger.info("removed %d repeated raw rows", removed)
     return kept

@@ -117,19 +117,31 @@ def backfill_hours(
     )
 
 
-def backfill_requests(
+def reload_requested(
     lines: DataFrame,
     warehouse: Warehouse,
     requests: DataFrame,
     run_id: str = RELOAD_RUN_ID,
     shift_years: int = SHIFT_YEARS,
-) -> DataFrame:
-    """Reload all times that valid requests cover, once, and count each request before and after.
+) -> None:
+    """Reload all times that valid requests cover, once.
 
     A warehouse that keeps no order tables has only its raw table reloaded.
     """
+    covered = AnyInterval.of(requested_intervals(requests))
+    events = materialize(covered.inside(line_events(lines, shift_years)))
+    _replace(events, warehouse, covered, run_id, with_orders=warehouse.order_info.exists())
+
+
+def backfill_requests(
+    lines: DataFrame,
+    warehouse: Warehouse,
+    requests: DataFrame,
+    run_id: str = RELOAD_RUN_ID,
+    shift_years: int = SHIFT_YEARS,
+) -> DataFrame:
+    """:func:`reload_requested`, with each request's number of raw rows before and after."""
     intervals = requested_intervals(requests)
-    covered = AnyInterval(intervals)
 
     def counts(name: str) -> DataFrame:
         return count_in_intervals(intervals, warehouse.raw_events.read()).selectExpr(
@@ -138,12 +150,8 @@ def backfill_requests(
             f"if(interval_start < interval_end, interval_count, NULL) AS {name}",
         )
 
-    before, events = concurrently(
-        warehouse.spark,
-        lambda: materialize(counts("rows_before")),
-        lambda: materialize(covered.inside(line_events(lines, shift_years))),
-    )
-    _replace(events, warehouse, covered, run_id, with_orders=warehouse.order_info.exists())
+    before = counts("rows_before")
+    reload_requested(lines, warehouse, requests, run_id, shift_years)
     return before.join(counts("rows_after").drop("valid"), "request_id")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import exprs, present
 from tillflow.functions.parsing import BOUND_PATTERN, read_bound
+from tillflow.operators.running import with_running
 from tillflow.operators.selections import Matching
+from tillflow.session import materialize
 
 
 def as_utc(time: datetime) -> datetime:
@@ -47,12 +49,31 @@ class Interval:
         return Matching((time >= as_utc(self.start)) & (time < as_utc(self.end)))
 
 
+def _merged(intervals: DataFrame) -> DataFrame:
+    """The times that valid intervals cover, as intervals that do not overlap.
+
+    Each keeps only what lies beyond the latest end of those that start before it.
+    """
+    valid = intervals.where("interval_start < interval_end")
+    reached = with_running(
+        valid.groupBy("interval_start").agg(*exprs("max(interval_end) AS interval_end")),
+        [],
+        "to_date(interval_start)",
+        "interval_start",
+        maxima={"reached": "interval_end"},
+        include_current=False,
+    )
+    rest = reached.selectExpr("greatest(interval_start, reached) AS interval_start", "interval_end")
+    return rest.where("interval_start < interval_end")
+
+
 def _join_covering(rows: DataFrame, intervals: DataFrame, how: str) -> DataFrame:
     """Join rows with the intervals that cover them.
 
-    Each interval is listed under every day that it touches, which makes this an equi-join.
+    Each interval is listed under every day that it touches, which makes this an equi-join. As
+    they do not overlap, there are no more such rows than days and intervals together.
     """
-    by_day = intervals.where("interval_start < interval_end").selectExpr(
+    by_day = intervals.selectExpr(
         "*", "explode(sequence(to_date(interval_start), to_date(interval_end))) AS interval_day"
     )
     covers = F.expr(
@@ -64,13 +85,15 @@ def _join_covering(rows: DataFrame, intervals: DataFrame, how: str) -> DataFrame
 
 @dataclass(frozen=True)
 class AnyInterval:
-    """The times that a table of ``interval_start`` and ``interval_end`` covers, as a selection.
-
-    Intervals may overlap, repeat or be invalid.
-    """
+    """The times that a table of ``interval_start`` and ``interval_end`` covers, as a selection."""
 
     intervals: DataFrame
 
+    @classmethod
+    def of(cls, intervals: DataFrame) -> "AnyInterval":
+        """From intervals that may overlap, repeat or be invalid."""
+        return cls(materialize(_merged(intervals)))
+
     def inside(self, rows: DataFrame) -> DataFrame:
         return _join_covering(rows, self.intervals, "left_semi")
 
@@ -90,14 +113,24 @@ def requested_intervals(requests: DataFrame) -> DataFrame:
 def count_in_intervals(intervals: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``interval_count``, the number of rows in each interval; null if a bound is null.
 
-    Rows are counted per moment first, so the busiest day meets the intervals with no more rows
-    than it has moments.
+    One running count goes over the rows' moments and all bounds. An interval holds what was
+    counted before its end but not before its start, however long it is and whatever it overlaps.
     """
-    moments = rows.groupBy("invoice_timestamp").count()
-    matched = _join_covering(moments, intervals, "inner").select(*intervals.columns, "count")
-    known = present("interval_start", "interval_end")
-    return (
-        matched.union(intervals.selectExpr("*", "0L"))
-        .groupBy(*intervals.columns)
-        .agg(*exprs(f"if({known}, sum(count), NULL) AS interval_count"))
+    bounds = ("interval_start", "interval_end")
+    steps = materialize(
+        rows.selectExpr("invoice_timestamp AS moment", "1 AS found", "false AS is_bound")
+        .union(intervals.selectExpr(f"explode(array({', '.join(bounds)}))", "0", "true"))
+        .where(present("moment"))
+        .groupBy("moment")
+        .agg(*exprs("sum(found) AS found", "max(is_bound) AS is_bound"))
+    )
+    running = with_running(
+        steps, [], "to_date(moment)", "moment", sums={"before": "found"}, include_current=False
+    )
+    at_bounds, counted = running.where("is_bound").select("moment", "before"), intervals
+    for bound in bounds:
+        counted = counted.join(at_bounds.toDF(bound, f"before_{bound}"), bound, "left")
+    difference = "before_interval_end - before_interval_start"
+    return counted.selectExpr(
+        *intervals.columns, f"if({difference} < 0, 0, {difference}) AS interval_count"
     )

@@ -10,7 +10,7 @@ from tillflow.sources.dataset import read_table
 
 def quarantine_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the invoice file's faulty lines to a quarantine table, and list them with reasons."""
-    warehouse = empty_warehouse(spark, folder, "invoice_lines")
+    warehouse = empty_warehouse(spark)
     return quarantine_lines(read_table(spark, folder, "invoice_lines"), warehouse).select(
         "line_no",
         "reasons",

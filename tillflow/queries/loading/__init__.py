@@ -58,14 +58,14 @@ def completed_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_invoice_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole invoice file into the raw and order tables, and return the raw table."""
-    warehouse = empty_warehouse(spark, folder, "invoice_lines")
+    warehouse = empty_warehouse(spark)
     load_file(read_table(spark, folder, "invoice_lines"), warehouse)
     return warehouse.raw_events.read()
 
 
 def csv_to_marts_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Take the CSV files through topic, stream, dimensions and marts; return the daily mart."""
-    warehouse = empty_warehouse(spark, folder, "csv_records")
+    warehouse = empty_warehouse(spark)
     lines = csv_files.invoice_lines(read_table(spark, folder, "csv_records"))
     run_all(lines, empty_topic(spark), warehouse)
     return warehouse.mart_daily_orders.read()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions import exprs
-from tillflow.jobs import load, reload
+from tillflow.functions.measures import CENTS, money
+from tillflow.jobs import load, refresh, reload, repair, restate
 from tillflow.operators.intervals import (
     Interval,
     count_in_intervals,
@@ -98,7 +99,7 @@ def backfill_hourly_intervals(
     """Catch up a day of the hourly schedule into empty tables, and report on each hour."""
     return reload.backfill_hours(
         read_table(spark, folder, "invoice_lines"),
-        empty_warehouse(spark, folder, "invoice_lines"),
+        empty_warehouse(spark),
         empty_topic(spark),
         parse_time(first_hour),
         parse_time(last_hour),
@@ -107,12 +108,50 @@ def backfill_hourly_intervals(
 
 def backfill_requested_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out all reload requests at once, and count each one's raw rows before and after."""
-    warehouse = empty_warehouse(spark, folder)
+    warehouse = empty_warehouse(spark)
     warehouse.raw_events.replace(read_table(spark, folder, "raw_events"), in_time_order=True)
     lines = read_table(spark, folder, "invoice_lines")
     return reload.backfill_requests(lines, warehouse, read_table(spark, folder, "reload_requests"))
 
 
+def restate_warehouse_after_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry all reload requests through to dimensions and marts; list the rows that change."""
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark)
+    warehouse.raw_events.replace(raw, in_time_order=True)
+    refresh.refresh_warehouse(raw, warehouse)
+    lines = read_table(spark, folder, "invoice_lines")
+    reload.reload_requested(lines, warehouse, read_table(spark, folder, "reload_requests"))
+    return restate.restate(warehouse.raw_events.read(), warehouse)
+
+
+def repair_order_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the order tables from the raw table; each invoice as it is then, and what changed."""
+    warehouse = empty_warehouse(spark)
+    warehouse.import_orders(*(read_table(spark, folder, name) for name in STORED_TABLES[1:]))
+    changes = repair.repair_orders(read_table(spark, folder, "raw_events"), warehouse)
+    fields = ("event_type", "invoice_timestamp", "customer_id", "country")
+    headers = (
+        warehouse.order_info.read()
+        .groupBy("invoice_no")
+        .agg(*exprs(*(f"min({field}) AS {field}" for field in fields), "count(*) AS header_rows"))
+    )
+    details = (
+        warehouse.order_detail.read()
+        .groupBy("invoice_no")
+        .agg(*exprs("count(*) AS detail_rows", f"sum({CENTS}) AS cents"))
+    )
+    return (
+        changes.join(headers, "invoice_no", "left")
+        .join(details, "invoice_no", "left")
+        .fillna(0, ["header_rows", "detail_rows", "cents"])
+        .selectExpr(
+            *("invoice_no", *fields, "header_rows", "detail_rows"),
+            f"{money('cents')} AS amount",
+            *("details_added", "details_set_aside"),
+        )
+    )
+
+
 def interval_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored raw rows in each requested interval."""
     intervals = requested_intervals(read_table(spark, folder, "reload_requests"))
@@ -122,4 +161,4 @@ def interval_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw table with each event id once; return the kept rows and their copies."""
     raw = read_table(spark, folder, "raw_events")
-    return load.deduplicate(raw, empty_warehouse(spark, folder))
+    return load.deduplicate(raw, empty_warehouse(spark))

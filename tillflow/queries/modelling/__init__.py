@@ -1,13 +1,17 @@
 """Building and updating dimensions and marts."""
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.jobs import merge, refresh
+from tillflow import schemas
+from tillflow.functions import exprs
+from tillflow.jobs import export, merge, refresh
 from tillflow.operators.intervals import parse_time
 from tillflow.plans.filters import stored_before, stored_since
 from tillflow.queries.workspace import empty_warehouse
+from tillflow.sources.database import Database
 from tillflow.sources.dataset import read_table
 from tillflow.sources.warehouse import Warehouse
 
@@ -16,7 +20,7 @@ NIGHTLY_RUN = "2025-12-02 00:30:00"
 
 
 def _after(spark: SparkSession, folder: str, *jobs, **options) -> Warehouse:
-    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark)
     for job in jobs:
         job(raw, warehouse, **options)
     return warehouse
@@ -24,7 +28,7 @@ def _after(spark: SparkSession, folder: str, *jobs, **options) -> Warehouse:
 
 def _merged(spark: SparkSession, folder: str, dimension_of, cut: str) -> DataFrame:
     raw = read_table(spark, folder, "raw_events")
-    dimension = dimension_of(empty_warehouse(spark, folder))
+    dimension = dimension_of(empty_warehouse(spark))
     dimension.rebuild(stored_before(raw, parse_time(cut)))
     return dimension.merge(stored_since(raw, parse_time(cut)))
 
@@ -77,11 +81,36 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.control_totals(_after(spark, folder, refresh.refresh_warehouse))
 
 
+def refresh_database_warehouse(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Run the nightly refresh on new tables in a database; each day's figures from its marts."""
+    database, run = database or Database.from_settings(spark), secrets.token_hex(4)
+    names = {name: f"{name}_{run}" for name in export.REFRESHED_TABLES}
+    database.publish(names["raw_events"], read_table(spark, folder, "raw_events"))
+    export.refresh_database(spark, database, names)
+
+    def written(mart: str, schema: schemas.Schema, *columns: str) -> DataFrame:
+        return database.read(spark, names[mart], schema).select("order_date", *columns)
+
+    days = written(
+        "mart_daily_orders", schemas.MART_DAILY_ORDERS, "total_event_cnt", "total_sales_amount"
+    )
+    products = (
+        written("mart_product_sales", schemas.MART_PRODUCT_SALES, "category")
+        .groupBy("order_date")
+        .agg(*exprs("count(*) AS product_rows", "count(DISTINCT category) AS categories"))
+    )
+    counts = ("total_customer_cnt", "repeat_customer_cnt")
+    buyers = written("mart_customer_repeat", schemas.MART_CUSTOMER_REPEAT, *counts)
+    return days.join(products, "order_date").join(buyers, "order_date", "left")
+
+
 def replace_mart_day(
     spark: SparkSession, folder: str, day: str = "2025-12-01", nightly_run: str = NIGHTLY_RUN
 ) -> DataFrame:
     """Build the marts as of a nightly run, rebuild one day with its late rows; the daily mart."""
-    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark)
     refresh.refresh_warehouse(stored_before(raw, parse_time(nightly_run)), warehouse)
     refresh.replace_day(raw, warehouse, date.fromisoformat(day))
     return warehouse.mart_daily_orders.read()
@@ -91,7 +120,7 @@ def find_stale_mart_days(
     spark: SparkSession, folder: str, nightly_run: str = NIGHTLY_RUN
 ) -> DataFrame:
     """Build the marts as of a nightly run, and list the days that later rows have outdated."""
-    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark)
     refresh.refresh_warehouse(stored_before(raw, parse_time(nightly_run)), warehouse)
     return refresh.stale_days(raw, warehouse)
 
@@ -110,7 +139,7 @@ def merge_late_rows_into_mart(
     spark: SparkSession, folder: str, nightly_run: str = NIGHTLY_RUN
 ) -> DataFrame:
     """Build the daily mart as of a nightly run, and restate the days that later rows touch."""
-    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark, folder)
+    raw, warehouse = read_table(spark, folder, "raw_events"), empty_warehouse(spark)
     cut = parse_time(nightly_run)
     refresh.build_daily_orders(stored_before(raw, cut), warehouse)
     return merge.merge_late_rows(raw, warehouse, cut)

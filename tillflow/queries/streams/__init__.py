@@ -1,24 +1,30 @@
 """Each stream, run over its whole source until it has caught up."""
 
+import secrets
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions import present
+from tillflow.functions import exprs, present
 from tillflow.jobs.refresh import build_dimensions
+from tillflow.operators.joins import look_up
 from tillflow.quality.reconcile import rows_per_invoice
 from tillflow.queries.workspace import copied_warehouse, empty_warehouse, replayed_topic
 from tillflow.session import scratch_folder
 from tillflow.sources import csv_files
+from tillflow.sources.database import Database
 from tillflow.sources.dataset import read_table, stream_table
 from tillflow.sources.messages import decode
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming import csv_folder, customers, monitors, sales
-from tillflow.streaming.drill import ingest_with_interruption
-from tillflow.streaming.ingest import ingest, store_lines
+from tillflow.streaming import csv_folder, customers, into_database, monitors, sales
+from tillflow.streaming.archive import TopicArchive
+from tillflow.streaming.drill import ingest_with_interruption, interrupt
+from tillflow.streaming.ingest import add_missing_orders, ingest, store_lines
 
 
 def _after_replay(spark: SparkSession, folder: str, job, **options) -> Warehouse:
     """Run a job that needs its messages in arrival order."""
-    warehouse = empty_warehouse(spark, folder, "event_messages")
+    warehouse = empty_warehouse(spark)
     for messages in replayed_topic(spark, folder):
         job(messages, warehouse, **options).awaitTermination()
     return warehouse
@@ -26,7 +32,7 @@ def _after_replay(spark: SparkSession, folder: str, job, **options) -> Warehouse
 
 def _after_stream(spark: SparkSession, folder: str, table: str, job) -> Warehouse:
     """Run a job that takes its rows in any order, straight from the table."""
-    warehouse = empty_warehouse(spark, folder, table)
+    warehouse = empty_warehouse(spark)
     job(stream_table(spark, folder, table), warehouse).awaitTermination()
     return warehouse
 
@@ -49,7 +55,10 @@ def stream_order_details(spark: SparkSession, folder: str) -> DataFrame:
 def stream_resume_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic onto the stored tables through a failure; count each invoice's rows."""
     warehouse = copied_warehouse(spark, folder)
-    ingest_with_interruption(stream_table(spark, folder, "event_messages", whole=True), warehouse)
+    deliveries = replayed_topic(spark, folder)
+    ingest_with_interruption(next(deliveries), warehouse, add_missing_orders)
+    for messages in deliveries:
+        ingest(messages, warehouse, steps=(store_lines, add_missing_orders)).awaitTermination()
 
     messages = decode(read_table(spark, folder, "event_messages"), "tag", "invoice_no")
     counts = rows_per_invoice(
@@ -70,6 +79,53 @@ def stream_resume_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_into_database(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Stream the topic into new database tables through a failure; each raw row with its order."""
+    run = secrets.token_hex(4)
+    names = [f"{name}_{run}" for name in into_database.TABLE_NAMES]
+    tables = into_database.OrderTables.open(spark, database or Database.from_settings(spark), names)
+    progress = scratch_folder(spark, "progress")
+    for number, messages in enumerate(replayed_topic(spark, folder)):
+        start = partial(into_database.ingest_into_database, messages, tables, progress)
+        if number == 0:
+            interrupt(start, into_database.store_lines, into_database.assemble_orders)
+        else:
+            start().awaitTermination()
+
+    details = tables.order_detail.read().groupBy("event_id").agg(*exprs("count(*) AS detail_rows"))
+    headers = (
+        tables.order_info.read()
+        .groupBy("invoice_no")
+        .agg(
+            *exprs(
+                "count(*) AS header_rows",
+                "min(invoice_timestamp) AS header_timestamp",
+                "min(customer_id) AS header_customer_id",
+            )
+        )
+    )
+    raw = tables.raw_events.read().select(
+        "event_id", "invoice_no", "description", "quantity", "unit_price", "invoice_timestamp"
+    )
+    joined = look_up(raw.join(details, "event_id", "left"), headers, "invoice_no", how="left")
+    return joined.fillna(0, ["detail_rows", "header_rows"])
+
+
+def stream_archive_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the topic by day, and list each archived message with digests of its bytes."""
+    archive = TopicArchive(spark, scratch_folder(spark, "archive"))
+    messages = stream_table(spark, folder, "event_messages")
+    archive.follow(messages, scratch_folder(spark, "progress")).awaitTermination()
+    return archive.read().selectExpr(
+        *("msg_partition", "msg_offset", "msg_time", "archive_date"),
+        "sha2(msg_key, 256) AS key_sha256",
+        "sha2(msg_value, 256) AS value_sha256",
+        "CAST(length(msg_value) AS bigint) AS value_bytes",
+    )
+
+
 def stream_tag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's messages per tag; unreadable and untagged ones count under null."""
     return monitors.tag_totals(_after_stream(spark, folder, "event_messages", monitors.count_tags))
@@ -95,7 +151,7 @@ def stream_daily_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_enrich_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line on the topic with its customer's order count and its product's price."""
-    warehouse = empty_warehouse(spark, folder)
+    warehouse = empty_warehouse(spark)
     build_dimensions(read_table(spark, folder, "raw_events"), warehouse)
     sales.enrich_lines(stream_table(spark, folder, "event_messages"), warehouse).awaitTermination()
     return sales.enriched_lines(warehouse).read()
@@ -103,7 +159,7 @@ def stream_enrich_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the archived CSV files in a folder, load them from it, and return the file ledger."""
-    warehouse = empty_warehouse(spark, folder, "csv_records")
+    warehouse = empty_warehouse(spark)
     landing = scratch_folder(spark, "landing")
     csv_files.unpack_archive(read_table(spark, folder, "csv_records"), landing)
     lines = csv_files.stream_unpacked_lines(spark, landing)

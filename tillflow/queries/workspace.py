@@ -5,24 +5,23 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import scratch_folder
-from tillflow.sources.dataset import read_table, table_bytes
+from tillflow.sources.dataset import read_table
 from tillflow.sources.topics import MessageFolder
-from tillflow.sources.warehouse import Warehouse, grain_for
+from tillflow.sources.warehouse import Warehouse
 
 STORED_TABLES = ("raw_events", "order_info", "order_detail")
 
-# An archive is replayed in this many parts, and the stream stops and resumes between them.
-DELIVERIES = 2
+# Monthly partitions suit a small shop. A large one sets this to "day".
+GRAIN_SETTING, DEFAULT_GRAIN = "spark.tillflow.grain", "month"
 
 
-def empty_warehouse(spark: SparkSession, folder: str, source: str = "raw_events") -> Warehouse:
-    """A warehouse whose partitions suit the size of the input table ``source``."""
-    return Warehouse.temporary(spark, grain_for(table_bytes(spark, folder, source)))
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse.temporary(spark, spark.conf.get(GRAIN_SETTING, DEFAULT_GRAIN))
 
 
 def copied_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse with writable copies of the folder's raw and order tables."""
-    warehouse = empty_warehouse(spark, folder)
+    warehouse = empty_warehouse(spark)
     warehouse.import_tables(*(read_table(spark, folder, name) for name in STORED_TABLES))
     return warehouse
 
@@ -32,5 +31,8 @@ def empty_topic(spark: SparkSession) -> MessageFolder:
 
 
 def replayed_topic(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """The folder's archived messages as a stream in arrival order, once per delivery."""
-    return empty_topic(spark).replay(read_table(spark, folder, "event_messages"), DELIVERIES)
+    """The folder's archived messages as a stream in arrival order, once per delivery.
+
+    There are two deliveries at least, so that every run stops and resumes its stream.
+    """
+    return empty_topic(spark).replay(read_table(spark, folder, "event_messages"), at_least=2)

@@ -1,11 +1,11 @@
 """Parquet tables with writes that can be repeated after a failure.
 
-A job that changes stored rows must be the only one using that table while it runs.
+A job that changes stored rows must be the only one writing to that table while it runs.
 """
 
 import json
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.files import Location
 from tillflow.operators.intervals import Interval
-from tillflow.operators.selections import Matching, Selection, WithKeys
+from tillflow.operators.selections import Selection, WithKeys
 from tillflow.schemas import Schema, ddl
 from tillflow.session import cached
 
@@ -26,14 +26,33 @@ GRAINS = {"day": ("yyyy-MM-dd", "%Y-%m-%d"), "month": ("yyyy-MM", "%Y-%m")}
 # A partition is written in this many slices. Spark cuts a large slice further and joins small ones.
 _SALTS = 4
 
+# In the note of a pending rewrite, this stands for all partitions.
+_EVERYTHING = "*"
 
-def _scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    if Location(spark, path).exists():
-        return spark.read.schema(ddl(schema)).parquet(path)
+# Where rows may be: at the times of an interval or undated, in the named periods, or anywhere.
+Near = Interval | list[str] | None
+
+
+def scan(
+    spark: SparkSession, path: str, schema: Schema, folders: Iterable[str] | None = None
+) -> DataFrame:
+    """The rows below a path, or in some of its partition folders. What is missing is empty."""
+    paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
+    if paths := [each for each in paths if Location(spark, each).exists()]:
+        return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    options = {
+        "partitionOverwriteMode": "static",
+        # Under a shared attempt id, a write would also commit what a killed one left behind.
+        "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+    }
+    return rows.write.mode(mode).options(**options)
+
+
 def _typed(schema: Schema) -> list[str]:
     return [f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()]
 
@@ -58,32 +77,53 @@ class Table:
         return f"{self.root}/{self.name}"
 
     def exists(self) -> bool:
-        self._finish_rewrite()
-        return Location(self.spark, self.path).exists()
-
-    def read(self, near: Interval | None = None) -> DataFrame:
-        """The table's rows as of now. ``near`` skips the dated partitions outside an interval."""
-        self._finish_rewrite()
-        return self._narrowed(self._scan(self.path), near).drop(PERIOD)
+        return Location(self.spark, self.path).exists() or self._pending_periods() is not None
+
+    def read(self, near: Near = None) -> DataFrame:
+        """The table's rows as of now. ``near`` skips the partitions outside it."""
+        return self.with_periods(near).drop(PERIOD)
+
+    def with_periods(self, near: Near = None) -> DataFrame:
+        """As :meth:`read`, with each row's partition. A pending rewrite reads as if it were done."""
+        replaced = self._pending_periods()
+        if replaced is None:
+            return self._scan(self.path, near)
+        staged = self._scan(self._staging, near)
+        if _EVERYTHING in replaced:
+            return staged
+        stored = self._scan(self.path, near)
+        return stored.where(~F.col(PERIOD).isin(*replaced, *self._staged_periods())).union(staged)
+
+    def period(self) -> str:
+        """An expression for the partition that a row belongs in."""
+        return f"coalesce(date_format({self.dated_by}, '{GRAINS[self.grain][0]}'), '{UNDATED}')"
+
+    def version(self) -> str:
+        """A mark that changes ahead of every write."""
+        return self._note("version").read_text()
+
+    def generation(self) -> str:
+        """A mark that changes whenever stored rows are written again."""
+        return self._note("generation").read_text()
 
     def stream(self) -> DataFrame:
-        """The table's rows as they are appended. A rewrite delivers its partitions again."""
+        """The table's rows as they are appended, for as long as its :meth:`generation` lasts."""
         Location(self.spark, self.path).make_folder()
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame, in_time_order: bool = False) -> None:
-        """Overwrite the table with rows that do not come from it.
+        """Overwrite the table. Until all the new rows are written, it keeps the old ones.
 
         Rows that lie roughly in the order of their time are written without a shuffle.
         """
         self._finish_rewrite()
         content = self._laid_out(rows)
-        writer = self._writer(content if in_time_order else self._balanced(content), "overwrite")
-        writer.parquet(self.path)
+        self._stage(content if in_time_order else self._balanced(content), [_EVERYTHING])()
 
     def append(self, rows: DataFrame) -> None:
         self._finish_rewrite()
+        self._mark("version")
         self._writer(self._balanced(self._laid_out(rows)), "append").parquet(self.path)
 
     def upsert(self, rows: DataFrame, *keys: str) -> None:
@@ -95,61 +135,62 @@ class Table:
             if rows.count() > 0:
                 self.merge(rows, WithKeys(rows.select(*keys)))
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Overwrite the table with rows that may come from it."""
-        self.merge(rows, Matching(F.lit(True)))
-
-    def merge(
-        self, fresh: DataFrame | None, stale: Selection, near: Interval | None = None
-    ) -> None:
+    def merge(self, fresh: DataFrame | None, stale: Selection, near: Near = None) -> None:
         """Remove the ``stale`` rows and add the ``fresh`` ones. Both may read this table.
 
-        ``near`` promises that all dated stale rows lie in that interval, which spares the search.
+        ``near`` promises that all stale rows lie there, which spares the search.
         """
         self.prepare_merge(fresh, stale, near)()
 
     def prepare_merge(
-        self, fresh: DataFrame | None, stale: Selection, near: Interval | None = None
+        self, fresh: DataFrame | None, stale: Selection, near: Near = None
     ) -> Callable[[], None]:
         """Work out a :meth:`merge` without touching the table, and return the step that does.
 
         Spark replaces a partition by deleting it first, and the rows that should have stayed exist
         nowhere else. So the new content is staged beside the table and noted as pending before
-        the table is touched, and whoever opens the table next completes an interrupted rewrite.
+        the table is touched, and whoever writes to it next completes an interrupted rewrite.
         """
 
         def only_add() -> None:
             if fresh is not None:
                 self.append(fresh)
 
+        self._finish_rewrite()
         if not self.exists():
             return only_add
-        stored = self._scan(self.path)
+        stored = self._scan(self.path, near)
         added = stored.limit(0) if fresh is None else self._laid_out(fresh)
-        periods = []
+        periods = [_EVERYTHING]
         if self.dated_by:
-            touched = self._touched(stale.inside(self._narrowed(stored, near)), added)
+            touched = self._touched(stale.inside(stored), added)
             if not any(touched.values()):
                 return only_add if touched else lambda: None
             periods = sorted(touched)
-            stored = stored.where(F.col(PERIOD).isin(periods))
+            stored = self._scan(self.path, periods)
         # The rows that stay are already grouped by partition.
         content = stale.outside(stored).unionByName(self._balanced(added))
         return self._stage(content, periods)
 
     def compact(self, near: Interval) -> None:
         """Rewrite the partitions that overlap an interval into few files, with the same rows."""
+        self._finish_rewrite()
         if self.exists():
-            rows = self._narrowed(self._scan(self.path), near)
-            self._stage(self._balanced(rows), [])()
+            rows = self._balanced(self._scan(self.path, near))
+            self._stage(rows, [] if self.dated_by else [_EVERYTHING])()
 
     def _stage(self, content: DataFrame, periods: list[str]) -> Callable[[], None]:
         """Stage the new content of partitions. Of ``periods``, those it lacks will be emptied."""
         self._writer(content, "overwrite").parquet(self._staging)
 
         def rewrite() -> None:
-            self._pending().write_text(json.dumps(periods))
-            self._finish_rewrite()
+            self._mark("version")
+            if self.exists():
+                self._mark("generation")
+                self._note("pending").write_text(json.dumps(periods))
+                self._finish_rewrite()
+            else:
+                Location(self.spark, self._staging).rename(Location(self.spark, self.path))
 
         return rewrite
 
@@ -157,23 +198,36 @@ class Table:
     def _staging(self) -> str:
         return f"{self.root}/staging/{self.name}"
 
-    def _pending(self) -> Location:
-        return Location(self.spark, f"{self._staging}.pending")
+    def _note(self, topic: str) -> Location:
+        return Location(self.spark, f"{self._staging}.{topic}")
 
-    def _finish_rewrite(self) -> None:
-        pending = self._pending()
-        note = pending.read_text()
+    def _mark(self, topic: str) -> None:
+        self._note(topic).write_text(secrets.token_hex(8))
+
+    def _pending_periods(self) -> list[str] | None:
+        note = self._note("pending").read_text()
         # A note that was cut off means that the table has not been touched.
-        if not note.endswith("]"):
+        return json.loads(note) if note.endswith("]") else None
+
+    def _staged_periods(self) -> set[str]:
+        folders = Location(self.spark, self._staging).children()
+        return {name.partition("=")[2] for name in folders if name.startswith(f"{PERIOD}=")}
+
+    def _finish_rewrite(self) -> None:
+        periods = self._pending_periods()
+        if periods is None:
             return
-        filled = set(Location(self.spark, self._staging).children())
         staged = self._scan(self._staging)
-        writer = self._writer(staged, "overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite skips the partitions for which it has no rows.
-        for folder in {f"{PERIOD}={period}" for period in json.loads(note)} - filled:
-            staged.drop(PERIOD).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        pending.write_text("")
+        output = self._writer(staged, "overwrite")
+        if _EVERYTHING in periods:
+            output.parquet(self.path)
+        else:
+            output.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            # A dynamic overwrite skips the partitions for which it has no rows.
+            for period in set(periods) - self._staged_periods():
+                nothing = staged.drop(PERIOD).limit(0)
+                nothing.write.mode("overwrite").parquet(f"{self.path}/{PERIOD}={period}")
+        self._note("pending").write_text("")
 
     @staticmethod
     def _touched(removed: DataFrame, added: DataFrame) -> dict[str, bool]:
@@ -183,21 +237,19 @@ class Table:
         )
         return dict(changes.groupBy(PERIOD).agg(F.max("loses")).collect())
 
-    def _scan(self, path: str) -> DataFrame:
-        partition = {PERIOD: "string"} if self.dated_by else {}
-        return _scan(self.spark, path, self.schema | partition)
-
-    def _narrowed(self, stored: DataFrame, near: Interval | None) -> DataFrame:
-        if near is None or not self.dated_by:
+    def _scan(self, path: str, near: Near = None) -> DataFrame:
+        if not self.dated_by:
+            return scan(self.spark, path, self.schema)
+        folders = [f"{PERIOD}={period}" for period in near] if isinstance(near, list) else None
+        stored = scan(self.spark, path, self.schema | {PERIOD: "string"}, folders)
+        if not isinstance(near, Interval):
             return stored
         first, last = (bound.strftime(GRAINS[self.grain][1]) for bound in (near.start, near.end))
         return stored.where(F.col(PERIOD).between(first, last) | (F.col(PERIOD) == UNDATED))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self.dated_by:
-            return rows.selectExpr(*_typed(self.schema))
-        period = f"date_format({self.dated_by}, '{GRAINS[self.grain][0]}')"
-        return rows.selectExpr(*_typed(self.schema), f"coalesce({period}, '{UNDATED}') AS {PERIOD}")
+        period = [f"{self.period()} AS {PERIOD}"] if self.dated_by else []
+        return rows.selectExpr(*_typed(self.schema), *period)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into few files, and spread a busy one over many tasks."""
@@ -207,13 +259,7 @@ class Table:
         return salted.hint("rebalance", PERIOD, "_salt").drop("_salt")
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        options = {
-            "partitionOverwriteMode": "static",
-            # Under a shared attempt id, a write would also commit what a killed one left behind.
-            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
-        }
-        writer = rows.write.mode(mode).options(**options)
-        return writer.partitionBy(PERIOD) if self.dated_by else writer
+        return writer(rows, mode).partitionBy(PERIOD) if self.dated_by else writer(rows, mode)
 
 
 @dataclass(frozen=True)
@@ -228,13 +274,14 @@ class BatchLog:
         typed = rows.selectExpr(*_typed(self.schema))
         typed.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def read(self, condition: str = "true") -> DataFrame:
-        """The rows of all batches, or of those whose ``batch`` number meets the condition."""
-        rows = _scan(self.spark, self.path, self.schema | {BATCH: "bigint"})
-        return rows.where(condition).drop(BATCH)
+    def read(self, batch_ids: Iterable[int | str] | None = None) -> DataFrame:
+        """The rows of all batches, or of some."""
+        folders = None if batch_ids is None else [f"{BATCH}={number}" for number in batch_ids]
+        return scan(self.spark, self.path, self.schema | {BATCH: "bigint"}, folders).drop(BATCH)
 
     def of(self, batch_id: int) -> DataFrame:
-        return _scan(self.spark, f"{self.path}/{BATCH}={batch_id}", self.schema)
+        return self.read([batch_id])
 
-    def before(self, batch_id: int) -> DataFrame:
-        return self.read(f"{BATCH} < {batch_id:d}")
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch has been written to its end."""
+        return Location(self.spark, f"{self.path}/{BATCH}={batch_id}/_SUCCESS").exists()

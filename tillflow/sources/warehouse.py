@@ -9,13 +9,6 @@ from tillflow.operators.joins import look_up
 from tillflow.session import concurrently, configure, scratch_folder
 from tillflow.sources.tables import GRAINS, BatchLog, Table
 
-# Below this size, daily partitions would hold only tiny files.
-DAILY_PARTITIONS_FROM_BYTES = 32 * 2**30
-
-
-def grain_for(input_bytes: int) -> str:
-    return "day" if input_bytes >= DAILY_PARTITIONS_FROM_BYTES else "month"
-
 
 class Warehouse:
     """Raw events, completed orders, dimensions and marts.
@@ -66,15 +59,20 @@ class Warehouse:
 
     def import_tables(self, raw: DataFrame, headers: DataFrame, details: DataFrame) -> None:
         """Replace the raw and order tables with unchanged copies of tables stored elsewhere."""
+        concurrently(
+            self.spark,
+            lambda: self.raw_events.replace(raw, in_time_order=True),
+            lambda: self.import_orders(headers, details),
+        )
+
+    def import_orders(self, headers: DataFrame, details: DataFrame) -> None:
         times = headers.groupBy("invoice_no").agg(
             *exprs("min(invoice_timestamp) AS invoice_timestamp")
         )
-        dated_details = look_up(details, times, "invoice_no", how="left")
         concurrently(
             self.spark,
-            lambda: self.raw_events.replace(raw, in_time_order=True),
             lambda: self.order_info.replace(headers),
-            lambda: self.order_detail.replace(dated_details),
+            lambda: self.order_detail.replace(look_up(details, times, "invoice_no", how="left")),
         )
 
     def _settle_grain(self, wanted: str | None) -> str:

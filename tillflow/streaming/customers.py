@@ -1,11 +1,14 @@
 """Live tables about customers. Rows may arrive in any order, and late ones correct the past."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions import exprs
 from tillflow.functions.measures import IS_CANCEL, NET_CENTS, money
 from tillflow.operators.asof import join_as_of
+from tillflow.operators.intervals import Interval
 from tillflow.operators.joins import restricted_to
 from tillflow.operators.rows import top_per
 from tillflow.operators.selections import WithKeys
@@ -14,7 +17,7 @@ from tillflow.schemas import MONEY, RAW_EVENTS, Schema, subset
 from tillflow.session import cached
 from tillflow.sources.tables import Table
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runner import start_stream
+from tillflow.streaming.runner import start_stream, unless_rewritten
 
 SESSION_GAP_MINUTES = 30
 QUICK_CANCEL_HOURS = 24
@@ -49,6 +52,10 @@ _ACTIVITY = subset(
     RAW_EVENTS, "event_type", "invoice_no", "customer_id", "stock_code", "invoice_timestamp"
 )
 
+_CHANGED_SESSIONS: Schema = {**SESSIONS, "starts": "array<timestamp>"}
+
+_GAP = f"INTERVAL {SESSION_GAP_MINUTES} MINUTES"
+
 _SESSION_TOTALS = (
     "min(session_start) AS session_start",
     "max(session_end) AS session_end",
@@ -73,23 +80,42 @@ def maintain_sessions(
     Rows are first reduced to half-hour slots, so the busiest customer has at most 48 a day to be
     chained. ``session_window`` would send all of that customer's rows to one task, and without
     a watermark could only emit all sessions again with every batch.
+
+    The stored sessions are the state. A batch logs the sessions that it changes before it touches
+    the table, so a retry applies the same change instead of counting its rows again.
     """
-    slot_log = warehouse.batch_log("customer_sessions_slots", SESSIONS)
+    table = sessions(warehouse)
+    changes = warehouse.batch_log("customer_session_changes", _CHANGED_SESSIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        slot_log.write(_slots(batch), batch_id)
-        news = slot_log.of(batch_id)
-        known = restricted_to(slot_log.before(batch_id), news, "customer_id")
-        pieces = known.selectExpr("*", "false AS is_new").union(news.selectExpr("*", "true"))
-        with cached(_chained(pieces).where("is_new")) as changed:
-            # A stored session that has grown or been bridged starts inside its successor.
+        if not changes.has(batch_id):
+            with cached(_slots(batch).select(*SESSIONS)) as news:
+                changes.write(_chained(_within_reach(table.read(), news), news), batch_id)
+        changed = changes.of(batch_id)
+        first, last = _span(changed, "session_start", "session_end")
+        if first is not None:
             absorbed = changed.selectExpr("customer_id", "explode(starts) AS session_start")
-            sessions(warehouse).merge(changed, WithKeys(absorbed))
+            table.merge(changed, WithKeys(absorbed), Interval(first, last))
 
     rows = orders_and_cancels(raw, "customer_id", "invoice_timestamp").selectExpr(
         "customer_id", "invoice_timestamp", f"{IS_CANCEL} AS is_cancel", f"{NET_CENTS} AS cents"
     )
-    return start_stream(rows, handle, warehouse.progress_folder("customer_sessions"), every)
+    progress = warehouse.progress_folder("customer_sessions")
+    guarded = unless_rewritten(warehouse.raw_events, progress, handle)
+    return start_stream(rows, guarded, progress, every)
+
+
+def _span(rows: DataFrame, start: str, end: str) -> list[datetime | None]:
+    """The whole seconds that enclose the rows' times."""
+    span = rows.selectExpr(f"unix_seconds(min({start})) - 1", f"unix_seconds(max({end})) + 1")
+    return [None if time is None else datetime.fromtimestamp(time, UTC) for time in span.first()]
+
+
+def _within_reach(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The stored sessions that the new slots may join. The times reach the scan as a filter."""
+    first, last = _span(news, f"session_start - {_GAP}", f"session_end + {_GAP}")
+    nearby = stored.where((stored.session_end >= first) & (stored.session_start <= last))
+    return restricted_to(nearby, news, "customer_id")
 
 
 def _slots(rows: DataFrame) -> DataFrame:
@@ -105,30 +131,19 @@ def _slots(rows: DataFrame) -> DataFrame:
     )
 
 
-def _chained(pieces: DataFrame) -> DataFrame:
-    """Chain slots into sessions, each with the ``starts`` under which its parts may be stored."""
-    slots = pieces.groupBy("customer_id", *exprs(_SLOT)).agg(
-        *exprs(
-            *_SESSION_TOTALS,
-            "max(is_new) AS is_new",
-            "min(if(is_new, NULL, session_start)) AS old_start",
-        )
-    )
-    in_order = "OVER (PARTITION BY customer_id ORDER BY slot)"
-    reach = f"lag(session_end) {in_order} + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
-    numbered = slots.selectExpr(
-        "*",
-        f"coalesce(session_start > {reach}, true) AS opens",
-        f"lag(is_new) {in_order} AS follows_new",
-    ).selectExpr("*", f"count_if(opens) {in_order} AS session_no")
-    # An old session can begin only where a session opens, or in or behind a slot with new rows.
-    start = "if(opens OR is_new OR follows_new, old_start, NULL)"
-    return numbered.groupBy("customer_id", "session_no").agg(
-        *exprs(
-            *_SESSION_TOTALS,
-            "max(is_new) AS is_new",
-            f"array_append(collect_list({start}), min(session_start)) AS starts",
-        )
+def _chained(stored: DataFrame, news: DataFrame) -> DataFrame:
+    """The sessions that new slots make or change, with the ``starts`` of those they replace."""
+    pieces = stored.selectExpr("*", "false AS is_new").union(news.selectExpr("*", "true"))
+    in_order = "PARTITION BY customer_id ORDER BY session_start, is_new ROWS"
+    reach = f"max(session_end) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = pieces.selectExpr(
+        "*", f"coalesce(session_start > {reach} + {_GAP}, true) AS opens"
+    ).selectExpr("*", f"count_if(opens) OVER ({in_order} UNBOUNDED PRECEDING) AS session_no")
+    starts = "array_append(collect_list(if(is_new, NULL, session_start)), min(session_start))"
+    return (
+        numbered.groupBy("customer_id", "session_no")
+        .agg(*exprs(*_SESSION_TOTALS, "max(is_new) AS is_new", f"{starts} AS starts"))
+        .where("is_new")
     )
 
 

@@ -1,6 +1,7 @@
 """Streams that watch the health of the event topic."""
 
 import logging
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ from tillflow.plans.events import first_to_arrive, message_events, raw_rows
 from tillflow.plans.orders import completed_invoices
 from tillflow.schemas import EVENT_MESSAGES, Schema, subset
 from tillflow.session import cached
+from tillflow.sources.key_index import IndexedLog
 from tillflow.sources.messages import decode
 from tillflow.sources.tables import BatchLog, Table
 from tillflow.sources.warehouse import Warehouse
@@ -21,8 +23,7 @@ from tillflow.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
 
-# A broken producer can send any number of different tags; the log shows the commonest.
-LOGGED_TAGS = 20
+_TAGS_PER_LOG_LINE = 100
 
 TAG_COUNTS: Schema = {"tag": "string", "message_count": "bigint"}
 
@@ -60,13 +61,17 @@ def tag_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("tag").agg(*exprs("count(*) AS message_count"))
 
 
-def log_tag_counts(counts: DataFrame, batch_id: int) -> None:
-    commonest = counts.orderBy("message_count", ascending=False).limit(LOGGED_TAGS).collect()
-    logger.info("batch %d, messages per tag: %s", batch_id, dict(commonest))
+def record_tag_counts(messages: DataFrame, log: BatchLog, batch_id: int) -> None:
+    """Store a batch's counts and log all of them, holding one partition of them at a time."""
+    log.write(tag_counts(messages), batch_id)
+    if logger.isEnabledFor(logging.INFO):
+        for counts in batched(log.of(batch_id).toLocalIterator(), _TAGS_PER_LOG_LINE):
+            logger.info("batch %d, messages per tag: %s", batch_id, dict(counts))
 
 
-def tag_count_log(warehouse: Warehouse) -> BatchLog:
-    return warehouse.batch_log("tag_counts", TAG_COUNTS)
+def tag_count_log(warehouse: Warehouse, stream: str | None = None) -> BatchLog:
+    """The counts of :func:`count_tags`, or those that another stream keeps of its batches."""
+    return warehouse.batch_log(f"{stream}_tag_counts" if stream else "tag_counts", TAG_COUNTS)
 
 
 def count_tags(
@@ -76,8 +81,7 @@ def count_tags(
     log = tag_count_log(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(tag_counts(batch), batch_id)
-        log_tag_counts(log.of(batch_id), batch_id)
+        record_tag_counts(batch, log, batch_id)
 
     tags = decode(messages, "tag").select("tag")
     return start_stream(tags, handle, warehouse.progress_folder("tag_counts"), every)
@@ -118,15 +122,15 @@ def track_unfinished_invoices(
 
     Batches must come in the order of their offsets.
     """
-    counted = warehouse.batch_log("unfinished_invoices_messages", _COUNTED_MESSAGES)
+    counted = IndexedLog(warehouse.batch_log("unfinished_invoices_messages", _COUNTED_MESSAGES))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch, fill=True):
-            seen = counted.before(batch_id).where(IS_LINE)
-            lines = absent_from(first_to_arrive(batch), seen, "event_id")
-            counted.write(lines.unionByName(batch.where(IS_MARKER)), batch_id)
-        touched = counted.of(batch_id).where(present("invoice_no")).select("invoice_no").distinct()
-        statuses = _unfinished(restricted_to(counted.read(), touched, "invoice_no"))
+            earlier = counted.related_to(batch, before=batch_id)
+            lines = absent_from(first_to_arrive(batch), earlier.where(IS_LINE), "event_id")
+            news = counted.write(lines.unionByName(batch.where(IS_MARKER)), batch_id)
+        touched = news.where(present("invoice_no")).select("invoice_no").distinct()
+        statuses = _unfinished(restricted_to(earlier.union(news), touched, "invoice_no"))
         unfinished_invoices(warehouse).merge(statuses, WithKeys(touched))
 
     rows = raw_rows(message_events(messages)).select(*_COUNTED_MESSAGES)

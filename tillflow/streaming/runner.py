@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.files import Location
 from tillflow.session import shuffle_partitions
+from tillflow.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -13,6 +15,23 @@ BatchHandler = Callable[[DataFrame, int], None]
 STATE_PARTITIONS = 8
 
 
+def unless_rewritten(source: Table, progress: str, handler: BatchHandler) -> BatchHandler:
+    """Guard a stream that counts a table's rows, which a rewrite would deliver a second time."""
+    note = Location(source.spark, f"{progress}/source_generation")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            note.write_text(source.generation())
+        elif note.read_text() != source.generation():
+            raise RuntimeError(
+                f"{source.path} was rewritten since the stream in {progress} began; "
+                "start it afresh, with new tables and progress"
+            )
+        handler(batch, batch_id)
+
+    return handle
+
+
 def start_stream(
     stream: DataFrame,
     handler: BatchHandler,

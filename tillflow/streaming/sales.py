@@ -13,17 +13,18 @@ from tillflow.functions.measures import (
     ORDER_CENTS,
     money,
 )
-from tillflow.operators.joins import absent_from
+from tillflow.operators.joins import absent_from, restricted_to
 from tillflow.operators.rows import first_per
 from tillflow.plans.events import first_to_arrive, message_events, raw_rows
-from tillflow.plans.filters import on_days_of, orders, orders_and_cancels
-from tillflow.plans.marts import daily_orders
-from tillflow.schemas import MONEY, PRICE, RAW_EVENTS, Schema, subset
+from tillflow.plans.filters import orders, orders_and_cancels
+from tillflow.plans.marts import daily_orders, sum_of_daily_orders
+from tillflow.schemas import MART_DAILY_ORDERS, MONEY, PRICE, RAW_EVENTS, Schema, subset
 from tillflow.session import cached
+from tillflow.sources.key_index import IndexedLog
 from tillflow.sources.messages import decode
 from tillflow.sources.tables import BatchLog, Table
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.runner import start_stream, start_totals
+from tillflow.streaming.runner import start_stream, start_totals, unless_rewritten
 
 HOURLY_SALES: Schema = {
     "hour_start": "timestamp",
@@ -64,15 +65,19 @@ def maintain_daily_mart(
 ) -> StreamingQuery:
     """Keep the daily mart current from the topic, counting each event id's first line only.
 
-    Batches must come in the order of their offsets.
+    Batches must come in the order of their offsets. Each adds its new lines to the totals that the
+    batch before it logged, which have one row per day.
     """
-    counted = warehouse.batch_log("mart_daily_orders_lines", _COUNTED_LINES)
+    counted = IndexedLog(warehouse.batch_log("mart_daily_orders_lines", _COUNTED_LINES))
+    totals = warehouse.batch_log("mart_daily_orders_totals", MART_DAILY_ORDERS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(first_to_arrive(batch), fill=True) as lines:
-            counted.write(absent_from(lines, counted.before(batch_id), "event_id"), batch_id)
-        touched_days = on_days_of(counted.read(), counted.of(batch_id))
-        warehouse.mart_daily_orders.upsert(daily_orders(touched_days), "order_date")
+            earlier = counted.related_to(lines, before=batch_id)
+            change = daily_orders(counted.write(absent_from(lines, earlier, "event_id"), batch_id))
+        totals.write(sum_of_daily_orders(totals.of(batch_id - 1).unionByName(change)), batch_id)
+        touched_days = restricted_to(totals.of(batch_id), change, "order_date")
+        warehouse.mart_daily_orders.upsert(touched_days, "order_date")
 
     rows = raw_rows(message_events(messages)).select(*_COUNTED_LINES, "tag", *ARRIVAL_ORDER)
     return start_stream(rows, handle, warehouse.progress_folder("daily_mart"), every)
@@ -102,7 +107,9 @@ def maintain_hourly_sales(
     def handle(changed: DataFrame, batch_id: int) -> None:
         hourly_sales(warehouse).upsert(changed, "hour_start", "country")
 
-    return start_totals(hours, handle, warehouse.progress_folder("hourly_sales"), every, "update")
+    progress = warehouse.progress_folder("hourly_sales")
+    guarded = unless_rewritten(warehouse.raw_events, progress, handle)
+    return start_totals(hours, guarded, progress, every, "update")
 
 
 def peak_windows(warehouse: Warehouse) -> Table:
@@ -138,7 +145,8 @@ def maintain_peak_windows(
         peak_windows(warehouse).replace(peaks)
 
     progress = warehouse.progress_folder("peak_windows")
-    return start_totals(quarters, handle, progress, every, "complete")
+    guarded = unless_rewritten(warehouse.raw_events, progress, handle)
+    return start_totals(quarters, guarded, progress, every, "complete")
 
 
 def enriched_lines(warehouse: Warehouse) -> BatchLog:
