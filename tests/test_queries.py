@@ -3,20 +3,40 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.compare import assert_matches_sql
 from tests.datasets import write_empty, write_spoiled
 from tillflow.queries import catalogue, sql
+from tillflow.session import materialize
 
 QUERIES = catalogue()
 
 _FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def assert_no_forbidden_step(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in _FORBIDDEN_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """A query that writes returns a bare scan, so its real plans are checked as they are written."""
+    parquet = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        assert_no_forbidden_step(writer._df)
+        parquet(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 def check(spark, name: str, folder: str, is_empty: bool) -> None:
     result = QUERIES[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in _FORBIDDEN_STEPS if step in plan]
+    assert_no_forbidden_step(result)
     if name in sql.names():
         assert_matches_sql(result, folder, sql.statement(name))
     else:
@@ -24,7 +44,7 @@ def check(spark, name: str, folder: str, is_empty: bool) -> None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dir, tmp_path_factory):
+def outcomes(request, spark, data_dir, tmp_path_factory, checked_writes):
     """The selected checks, run a few at a time because each leaves most cores idle."""
     folders = {
         "spoiled": write_spoiled(f"{data_dir}/sf0.01", tmp_path_factory.mktemp("spoiled")),
@@ -49,6 +69,11 @@ def test_query(outcomes, name, tables):
     outcomes[name, tables].result()
 
 
+def test_a_forbidden_step_is_noticed_ahead_of_a_write(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
     assert set(sql.names()) <= set(QUERIES)
