@@ -22,7 +22,7 @@ def assert_no_forbidden_step(rows: DataFrame) -> None:
 
 @pytest.fixture(scope="module")
 def checked_writes():
-    """A query that writes returns a bare scan, so its real plans are checked as they are written."""
+    """A query that writes returns a bare scan, so its plans are checked as it writes them."""
     parquet = DataFrameWriter.parquet
 
     def checked(writer, *args, **options):

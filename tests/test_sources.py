@@ -237,4 +237,5 @@ def test_a_keyed_table_tells_apart_texts_that_a_database_takes_for_equal(spark):
     changes = frame(spark, schema, [{"name": "a", "value": 2}, {"name": "b", "value": 2}])
     table.upsert(changes, "name")
     assert rows_of(table.read()) == [("A", 1), ("a", 2), ("a ", 1), ("b", 2)]
-    assert rows_of(table.matching(changes, "name")) == [("a", 2), ("b", 2)]
+    with table.matching(changes, "name") as found:
+        assert rows_of(found) == [("a", 2), ("b", 2)]

@@ -13,7 +13,7 @@ from tests.rows import raw_frame, raw_row
 from tillflow.files import Location
 from tillflow.operators.intervals import Interval
 from tillflow.operators.selections import Matching
-from tillflow.session import materialize, scratch_folder
+from tillflow.session import materialize, release, scratch_folder
 from tillflow.sources.warehouse import Warehouse
 
 FIRST_DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
@@ -131,6 +131,17 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
 
+def test_only_the_folders_of_intermediate_results_can_be_released(spark, tmp_path):
+    written = materialize(spark.range(1))
+    path = Path(written.inputFiles()[0].removeprefix("file:"))
+    assert path.exists()
+    release(written)
+    assert not path.exists()
+    with pytest.raises(ValueError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists()
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

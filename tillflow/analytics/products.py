@@ -213,8 +213,8 @@ def frequent_products(raw: DataFrame, share: float = 0.0025) -> DataFrame:
         orders(raw, "stock_code")
         .selectExpr("stock_code", f"spark_partition_id() % {mergers} AS merger")
         .groupBy("merger")
-        .agg(*exprs(f"approx_top_k_accumulate(stock_code, {counters}) AS part", "count(*) AS lines"))
-        .selectExpr(f"approx_top_k_combine(part, {counters}) AS whole", "sum(lines) AS total_lines")
+        .agg(*exprs(f"approx_top_k_accumulate(stock_code, {counters}) AS part", "count(*) AS n"))
+        .selectExpr(f"approx_top_k_combine(part, {counters}) AS whole", "sum(n) AS total_lines")
         .where("total_lines > 0")
         .selectExpr(f"approx_top_k_estimate(whole, {int(2 / share)}) AS leaders", "total_lines")
     )

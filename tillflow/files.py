@@ -47,6 +47,12 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder from :meth:`make_temporary_folder` early. Any other path is refused."""
+        if not self._fs.cancelDeleteOnExit(self._path):
+            raise ValueError(f"{self._path.toString()} is not a temporary folder of this run")
+        self._fs.delete(self._path, True)
+
     def rename(self, target: "Location") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path.toString()} to {target._path.toString()}")

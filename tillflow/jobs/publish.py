@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillflow.functions.events import SHIFT_YEARS
 from tillflow.operators.intervals import Interval
 from tillflow.plans.events import event_log, line_events
+from tillflow.session import materialize
 from tillflow.sources.messages import encode
 from tillflow.sources.topics import Topic
 
@@ -27,7 +28,8 @@ def publish(
     events = line_events(lines, shift_years)
     if start and end:
         events = Interval.parse(start, end).inside(events)
-    return send(event_log(events), topic)
+    # Parsed once, since the markers, the sort and the sort's sample all read the events.
+    return send(event_log(materialize(events)), topic)
 
 
 def send(log: DataFrame, topic: Topic) -> DataFrame:

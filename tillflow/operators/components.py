@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.operators.joins import look_up
-from tillflow.session import materialize
+from tillflow.session import materialize, release
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _all_stars(edges):
-        edges = materialize(_join_smaller_neighbours(_lift_larger_neighbours(edges)))
+        spent, edges = edges, materialize(_join_smaller_neighbours(_lift_larger_neighbours(edges)))
+        release(spent)
     return edges
 
 

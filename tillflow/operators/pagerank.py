@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.operators.joins import look_up
-from tillflow.session import materialize
+from tillflow.session import materialize, release
 
 MAX_PASSES = 100
 
@@ -45,8 +45,11 @@ def shared_group_rank(
         "*", f"{start!r}D AS x", f"1 - {(1 - damping) * start!r}D * strength AS residual"
     ).selectExpr("*", "residual / strength AS direction")
 
+    written = items
     for _ in range(MAX_PASSES):
         state = materialize(_with_product(state, members, damping))
+        release(written)
+        written = state
         seen = state.selectExpr(*_SUMS).first()
         step = seen["norm"] / seen["curvature"] if seen["curvature"] > 0 else 0.0
         if seen["worst"] <= tolerance:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a running session."""
@@ -70,9 +73,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     gives later steps column pruning and a true size from which to choose their joins.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _step_folders[written] = folder
+    return written
+
+
+def release(written: DataFrame) -> None:
+    """Free the files behind a result of :func:`materialize` that nothing will read again."""
+    Location(written.sparkSession, _step_folders.pop(written)).remove_temporary_folder()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block."""
+    written = materialize(rows)
+    try:
+        yield written
+    finally:
+        release(written)
 
 
 @contextmanager

@@ -84,7 +84,7 @@ class Table:
         return self.with_periods(near).drop(PERIOD)
 
     def with_periods(self, near: Near = None) -> DataFrame:
-        """As :meth:`read`, with each row's partition. A pending rewrite reads as if it were done."""
+        """As :meth:`read`, with each row's partition. A pending rewrite reads as done."""
         replaced = self._pending_periods()
         if replaced is None:
             return self._scan(self.path, near)

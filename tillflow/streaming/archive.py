@@ -20,7 +20,9 @@ class TopicArchive:
     spark: SparkSession
     path: str
 
-    def follow(self, messages: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, messages: DataFrame, progress: str, every: str | None = None
+    ) -> StreamingQuery:
         """Archive a stream of messages. A retried batch replaces the folders that it wrote."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
