@@ -45,9 +45,8 @@ def test_another_vocabulary(chance):
     texts = [
         b"".join(chance.choices(tokenizer.tokens, k=30)).decode(errors="ignore") for _ in range(300)
     ]
-    assert tokenizer.encode(pa.array(texts)).to_pylist() == [
-        library_ids for library_ids in map(library(tokenizer).encode_ordinary, texts)
-    ]
+    encode = library(tokenizer).encode_ordinary
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -62,7 +61,7 @@ def test_vocabularies_with_unreachable_tokens_and_ranks_in_any_order(seed):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == [encode(text) for text in texts]
 
 
-def test_appends_are_exact_and_an_edit_recomputes_only_its_neighbourhood(tokenizer, expected, chance):
+def test_appends_are_exact_and_an_edit_stays_local(tokenizer, expected, chance):
     data, table = b"", bpe.PrefixTable(tokenizer)
     for _ in range(200):
         more = bytes(chance.choices(b"aehinrst", k=20))
@@ -97,7 +96,8 @@ def test_decoding_skips_what_is_no_token(spark, tokenizer):
 def test_edited_texts_are_reencoded_from_their_old_ids(spark, tokenizer, expected):
     versions = [("a cat sat  here", "a catfish sat here"), ("go go", "go go go"), ("x", None)]
     rows = [(number, new, expected(old)) for number, (old, new) in enumerate(versions)]
-    docs = documents(spark, [*rows, (3, "new", None)], "doc_id long, text string, token_ids array<int>")
+    rows.append((3, "new", None))
+    docs = documents(spark, rows, "doc_id long, text string, token_ids array<int>")
     assert by_id(bpe.reencode(docs, tokenizer), "token_ids") == {
-        number: expected(text or "") for number, text, _ in [*rows, (3, "new", None)]
+        number: expected(text or "") for number, text, _ in rows
     }

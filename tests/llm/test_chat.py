@@ -5,7 +5,8 @@ from tillflow.llm import chat
 
 TURNS = "conv_id long, turn long, role string, text string"
 PARTS = f"conv_id long, turn long, role string, parts array<{chat.PART}>"
-FRAGMENTS = [*chat.CONTROL_STRINGS, "<", "</", "/s>", "s>", "|", "|>\n", "[", "INST]", "\\", "é🙂", "$1"]
+FRAGMENTS = [*chat.CONTROL_STRINGS, "<", "</", "/s>", "s>", "|", "|>\n", "[", "INST]"]
+FRAGMENTS += ["\\", "é🙂", "$1"]
 
 
 def read_back(turns) -> dict:

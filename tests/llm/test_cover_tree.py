@@ -1,5 +1,6 @@
 """Cover trees keep their invariants, and the search equals scoring every pair."""
 
+import math
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,8 @@ def test_nodes_nest_cover_and_are_separated():
     points = np.random.default_rng(1).normal(size=(600, 3))
     nodes = [cover_tree.build_tree(points, leaf_size=4)]
     for node in nodes:
-        assert np.linalg.norm(points[node.members] - node.centre, axis=1).max() <= node.radius + 1e-9
+        distances = np.linalg.norm(points[node.members] - node.centre, axis=1)
+        assert distances.max() <= node.radius + 1e-9
         if node.children:
             assert (node.children[0].centre == node.centre).all()
             members = np.concatenate([child.members for child in node.children])
@@ -66,7 +68,7 @@ def test_tiles_ties_and_odd_rows(spark, chance, k):
 
 
 def test_empty_sides_and_components_that_are_not_finite(spark):
-    values = [(0, [0.5, -0.01]), (1, [float("nan"), 0.0]), (2, [float("inf"), 0.0]), (3, [1.0, 1.0])]
+    values = [(0, [0.5, -0.01]), (1, [math.nan, 0.0]), (2, [math.inf, 0.0]), (3, [1.0, 1.0])]
     floats = with_clashing_columns(spark.createDataFrame(values, "n long, v array<float>"))
     rows = floats.selectExpr("n AS id", f"{cover_tree.quantized('v', 64)} AS vector")
     assert rows_of(cover_tree.top_k(rows, rows, 3)) == [(0, 1, 3, 31 * 64), (3, 1, 0, 31 * 64)]

@@ -37,7 +37,8 @@ def test_the_longest_increasing_subsequence(chance):
 
 def test_words_that_repeat_are_aligned_within_the_gaps():
     template, text = "a x the y b z the w c", "the a q the q b q the q c the"
-    assert licenses.align(template.split(), text.split()) == [(0, 1), (2, 3), (4, 5), (6, 7), (8, 9)]
+    aligned = licenses.align(template.split(), text.split())
+    assert aligned == [(0, 1), (2, 3), (4, 5), (6, 7), (8, 9)]
 
 
 def test_an_alignment_pairs_equal_words_in_order(chance):

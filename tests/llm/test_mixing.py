@@ -30,7 +30,8 @@ def reshared(sizes: dict, weights: dict) -> dict:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
         total = sum(weights[source] for source in sizes if source not in full)
         for source in sizes:
-            targets[source] = 3 * sizes[source] if source in full else left * weights[source] / total
+            share = left * weights[source] / total
+            targets[source] = 3 * sizes[source] if source in full else share
         above = {source for source in sizes if targets[source] > 3 * sizes[source]}
         if not above:
             return targets
@@ -49,7 +50,8 @@ def test_every_source_gives_its_capped_target(spark, rows):
     result, taken = mixing.mix(docs, (5, 2, 1), block_words=16).taken().collect(), Counter()
     assert {row.doc_id: row.size for row in result} == {n: size(text) for n, _, text in rows}
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[name] - targets[name]) <= 0.5 for name in names)

@@ -38,7 +38,8 @@ def test_each_stage_takes_effect(spark, data_dir, tokenizer):
     assert uses == Counter(row.doc_id for row in results[-2].collect())
     assert 1 < max(uses.values()) <= 3
     for row in encoded:
-        assert b"".join(tokenizer.tokens[token] for token in row.token_ids).decode() == mixed[row.doc_id]
+        decoded = b"".join(tokenizer.tokens[token] for token in row.token_ids)
+        assert decoded.decode() == mixed[row.doc_id]
 
 
 ODD = [(None, "a b\nc", None, None, None), (1, None, "en", "s", 0), (2, "", "en", "s", 0)]

@@ -83,7 +83,8 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark, chance):
     long = prose(chance, 60_000)
     text, variant = " ".join(long), " ".join(edited(chance, long, 50))
     rows = [(None, text), (5, variant), (5, variant), (7, text), (5, "other"), (None, "alone")]
-    kept = jaccard.one_per_class(with_clashing_columns(documents(spark, [*rows, (8, ""), (9, None)])))
+    docs = with_clashing_columns(documents(spark, [*rows, (8, ""), (9, None)]))
+    kept = jaccard.one_per_class(docs)
     assert_clashing_columns_kept(kept)
     assert set(kept.select("doc_id", "text").collect()) == {
         *((5, variant), (5, "other"), (None, "alone"), (8, ""), (9, None))
@@ -100,7 +101,8 @@ def test_fingerprints_estimate_the_similarity(spark, chance):
     scheme, original = minhash.MinHash(), prose(chance, 400)
     texts = [" ".join(edited(chance, original, edits)) for edits in range(0, 200, 4)]
     prints = scheme.signatures(pa.array(texts)).to_pylist()
-    pairs = documents(spark, [(n, prints[0], p) for n, p in enumerate(prints)], "doc_id long, a binary, b binary")
+    rows = [(number, prints[0], other) for number, other in enumerate(prints)]
+    pairs = documents(spark, rows, "doc_id long, a binary, b binary")
     estimates = by_id(pairs.selectExpr("doc_id", f"{scheme.likeness('a', 'b')} AS near"), "near")
     sets = [shingle_set(text) for text in texts]
     errors = [estimates[n] - len(sets[0] & s) / len(sets[0] | s) for n, s in enumerate(sets)]

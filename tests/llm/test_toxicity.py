@@ -24,7 +24,8 @@ def best_segments(scores, offset=0) -> list[tuple]:
     if sum(scores[start:stop]) <= 0:
         return []
     middle = (offset + start, offset + stop, sum(scores[start:stop]))
-    return [*best_segments(scores[:start], offset), middle, *best_segments(scores[stop:], offset + stop)]
+    before = best_segments(scores[:start], offset)
+    return [*before, middle, *best_segments(scores[stop:], offset + stop)]
 
 
 def test_the_scan_finds_all_maximal_segments(chance):
@@ -68,7 +69,8 @@ def test_passages_are_found_anywhere_in_a_text(spark, chance):
 def test_nothing_is_rejected_without_toxic_examples(spark, labels, highest):
     docs = documents(spark, ["a b", "b c", None])
     model = toxicity.fit(docs, documents(spark, labels, LABELS))
-    assert all(0 < score <= highest for score in by_id(toxicity.score(docs, model), "score").values())
+    scores = by_id(toxicity.score(docs, model), "score").values()
+    assert all(0 < score <= highest for score in scores)
 
 
 def test_held_out_documents_are_judged_well(spark, data_dir):

@@ -96,7 +96,7 @@ class Tokenizer:
         return Tokenizer, (self.ranks,)
 
     def _step(self, key: int) -> tuple[int, tuple[tuple[int, int], ...]]:
-        """For ``state << 8 | byte``: the next state, and the tokens that end there, with lengths."""
+        """For ``state << 8 | byte``: the next state, and each token and length that ends there."""
         tail = self.tails[key >> 8] + bytes([key & 255])
         while tail not in self._states:
             tail = tail[1:]
@@ -182,7 +182,7 @@ class Tokenizer:
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), content])
 
     def reencode(self, text: str, old_ids: Sequence[int]) -> list[int]:
-        """The ids of ``text``, given those of an earlier version. Only changed pieces are redone."""
+        """The ids of ``text``, from those of an earlier version and the changed pieces alone."""
         lengths = [len(self.tokens[token]) for token in old_ids]
         old = _split(b"".join(self.tokens[token] for token in old_ids).decode())
         new = _split(text)

@@ -66,7 +66,8 @@ class PartVisitor:
         return _segment("text", escaped(f"coalesce({part}.text, '')"))
 
     def visit_image(self, part: str) -> str:
-        patches = (f"ceil(greatest({part}.{s}, 0) / {self.patch_pixels})" for s in ("width", "height"))
+        sides = (f"greatest({part}.{side}, 0)" for side in ("width", "height"))
+        patches = (f"ceil({side} / {self.patch_pixels})" for side in sides)
         return self._attachment("image", part, " * ".join(patches))
 
     def visit_audio(self, part: str) -> str:
@@ -86,7 +87,7 @@ def _segment(kind: str, text: str, uri: str = "NULL", tokens: str = "0") -> str:
 
 
 def as_text_parts(turns: DataFrame) -> DataFrame:
-    """Give turns that have a plain ``text`` the ``parts`` that :func:`format_conversations` takes."""
+    """Give turns with a plain ``text`` the ``parts`` that :func:`format_conversations` takes."""
     part = f"CAST(struct('text', text, NULL, NULL, NULL, NULL, NULL) AS {PART})"
     return turns.withColumn("parts", *exprs(f"array({part})"))
 

@@ -112,7 +112,8 @@ def _survey_rows(**columns) -> pa.RecordBatch:
 
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _survey_batch(batch: pa.RecordBatch, scheme: Partitioning, buckets: int) -> Iterator:

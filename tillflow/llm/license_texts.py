@@ -7,7 +7,7 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "prop
 
 
 class Template(NamedTuple):
-    """A text counts as this licence only if the ``key_words``, which tell it from its kin, align."""
+    """A match must include the ``key_words``, which tell the licence from its kin."""
 
     license: str
     category: str
@@ -43,8 +43,8 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 the GNU {} Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version."""
 
-_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If
-a copy of the MPL was not distributed with this file, You can obtain one at"""
+_MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source

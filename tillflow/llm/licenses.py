@@ -31,7 +31,7 @@ _MATCH = pa.struct(
         "end": pa.int32(),
     }
 )
-_MATCHES = "array<struct<license: string, category: string, coverage: double, start: int, end: int>>"
+_MATCHES = "array<struct<license:string, category:string, coverage:double, start:int, end:int>>"
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -62,7 +62,8 @@ def align(template: Sequence, text: Sequence) -> list[tuple[int, int]]:
         while 0 < left < right and start < stop and template[left] == text[start]:
             aligned.append((left, start))
             left, start = left + 1, start + 1
-        while left < right < len(template) and start < stop and template[right - 1] == text[stop - 1]:
+        anchored = right < len(template)
+        while anchored and left < right and start < stop and template[right - 1] == text[stop - 1]:
             right, stop = right - 1, stop - 1
             aligned.append((right, stop))
         in_text = _unique_places(text, start, stop)
@@ -149,9 +150,9 @@ class Scanner:
             coverage = len(aligned) / len(template)
             present = {template[place] for place, _ in aligned}
             if coverage >= self._min_coverage and self._key_words[number] <= present:
-                first, last = aligned[0][1], aligned[-1][1]
+                first, last = start + aligned[0][1], start + aligned[-1][1]
                 unmatched = len(template) + (last + 1 - first) - 2 * len(aligned)
-                yield _Match(len(aligned) - unmatched, number, coverage, start + first, start + last)
+                yield _Match(len(aligned) - unmatched, number, coverage, first, last)
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:

@@ -87,8 +87,8 @@ def near_copies(
     size = band_values * _VALUE_BYTES
     bands = distinct.selectExpr(
         "set_id",
-        f"""explode(transform(sequence(0, {scheme.permutations // band_values - 1}),
-                band -> xxhash64(band, substring(fingerprint, band * {size} + 1, {size})))) AS key""",
+        f"""explode(transform(sequence(0, {scheme.permutations // band_values - 1}), band ->
+                xxhash64(band, substring(fingerprint, band * {size} + 1, {size})))) AS key""",
     )
     lists = bands.groupBy("key").agg(*exprs("min(set_id) AS anchor", "count(*) AS length"))
     postings = checkpoint(look_up(bands, lists.where("length > 1"), "key").drop("length"))

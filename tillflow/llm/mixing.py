@@ -42,8 +42,8 @@ class Mix(NamedTuple):
 
 
 def _weight(weights: Weights) -> Column:
-    if any(weight < 0 for weight in (weights.values() if isinstance(weights, Mapping) else weights)):
-        raise ValueError("weights must not be negative")
+    if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
+        raise ValueError("there must be weights, and none of them negative")
     if not isinstance(weights, Mapping):
         return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
     chosen = (F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
@@ -144,7 +144,8 @@ def _shuffled_blocks(documents: DataFrame, block_words: int, seed: int) -> DataF
         laid_out.selectExpr("*", "reached - size AS begin", "least(reached, quota) AS stop")
         .where("begin < stop")
         .selectExpr(
-            "*", f"explode(sequence(begin div {block_words}, (stop - 1) div {block_words})) AS block"
+            "*",
+            f"explode(sequence(begin div {block_words}, (stop - 1) div {block_words})) AS block",
         )
         .selectExpr("*", f"greatest(begin, block * {block_words}) AS first")
         .selectExpr(

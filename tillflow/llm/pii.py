@@ -83,7 +83,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         "row",
         """if(found IS NULL, row.text, array_join(zip_with(split(row.text, pattern, -1), found,
                (gap, entity) -> gap || coalesce(entity.surrogate, '')), '')) AS text""",
-        f"""CAST(transform(coalesce(found, array()), entity -> struct(entity.kind, entity.surrogate))
+        f"""CAST(transform(coalesce(found, array()), e -> struct(e.kind, e.surrogate))
                AS {_ENTITIES}) AS entities""",
     )
     untouched = docs.where(f"NOT {rules.MAY_HOLD_MENTIONS}").select(

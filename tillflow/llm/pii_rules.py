@@ -162,7 +162,8 @@ def _given_name() -> str:
 def _family_name() -> str:
     return _by_script(
         {
-            script: f"""initcap({_drawn(syllables.split(), "k")} || {_drawn(syllables.split(), "-k")}
+            script: f"""initcap({_drawn(syllables.split(), "k")}
+                || {_drawn(syllables.split(), "-k")}
                 || if(value RLIKE '{_FEMALE_ENDING}', '{female}', '{male}'))"""
             for script, (syllables, female, male) in _FAMILY_PARTS.items()
         }
@@ -196,8 +197,9 @@ SURROGATE = f"""CASE kind
 
 # The surrogate in the spelling of this mention: its separators, or its capitals.
 REPLACEMENT = f"""CASE
-    WHEN {_NUMBERS} THEN array_join(transform(split(mention, ''), (c, i) -> if(c RLIKE {_FILLER}, c,
-            substring(surrogate, length(regexp_replace(left(mention, i + 1), {_FILLER}, '')), 1))), '')
+    WHEN {_NUMBERS} THEN array_join(transform(split(mention, ''), (c, i) ->
+            if(c RLIKE {_FILLER}, c, substring(
+                surrogate, length(regexp_replace(left(mention, i + 1), {_FILLER}, '')), 1))), '')
         || substring(surrogate, length(value) + 1)
     WHEN {_CASELESS} THEN array_join(transform(split(surrogate, ''), (c, i) ->
             if(substring(mention, i + 1, 1) = substring(value, i + 1, 1), c, upper(c))), '')

@@ -1,6 +1,7 @@
 """Each corpus operator over a whole input table, as a function of a session and a folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,11 @@ KEY_SETTING = "spark.tillflow.surrogates.secret"
 _TRIAL_KEY = "not a secret"
 
 
+def statement(name: str) -> str:
+    """What the query of this name returns, stated plainly in DuckDB SQL. Few have one."""
+    return Path(__file__).with_name(f"{name}.sql").read_text()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 

@@ -4,8 +4,8 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ DOCUMENT_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: long, text
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that it took to make them."""
@@ -59,11 +61,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in the Python workers, and bound the batches they are sent."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    _ship_library(spark.sparkContext)
+    if spark.sparkContext not in _supplied:
+        _ship_library(spark)
+        _supplied.add(spark.sparkContext)
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():  # imported from an archive, which spark-submit has distributed
         return
@@ -71,10 +74,9 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as members:
         for source in package.rglob("*.py"):
             members.write(source, source.relative_to(package.parent))
-    spark = SparkSession.getActiveSession() or SparkSession(context)
     path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     Location(spark, path).write_bytes(archive.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

@@ -114,9 +114,12 @@ class ToxicityModel:
         return self.decay * score - math.log(self.rate * length)
 
     def evidence(self, length: int, segments: list[tuple]) -> float:
-        """Minus the log-probability that chance gives the best few segments such a sum."""
+        """Minus the log-probability that chance gives the best one or few segments so much."""
+        if not segments:
+            return 0.0
         surprises = sorted((self.surprise(length, score) for *_, score in segments), reverse=True)
-        best = total = 0.0
+        e_value = math.exp(-min(surprises[0], 30))
+        best, total = -math.log(-math.expm1(-e_value)), 0.0
         for rank, surprise in enumerate((value for value in surprises if value > 0), 1):
             total += surprise
             orders = math.lgamma(rank + 1) + math.lgamma(rank)
