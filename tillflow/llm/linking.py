@@ -25,7 +25,7 @@ _BITMAP_WORDS = 16
 
 
 def with_sketches(texts: DataFrame, width: int) -> DataFrame:
-    """Add a ``sketch`` of each text's set: its size, then a bitmap in which each element flips a bit.
+    """Add a ``sketch`` of each text's set: its size, then a bitmap with a flip per element.
 
     Two bitmaps differ in no more bits than their sets do in elements.
     """
@@ -52,7 +52,7 @@ def _may_link(percent: int) -> str:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Add ``linked`` to pairs (set_id, other), from the shingles themselves and not their hashes."""
+    """Add ``linked`` to pairs (set_id, other), from the shingles and not their hashes."""
 
     def reach_threshold(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         shingles_of = lru_cache(2)(lambda text: exact_shingles(text.encode(), width))
@@ -78,6 +78,45 @@ def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("root", "set_id")).drop("root")
 
 
+def _across_classes(
+    probes: DataFrame, postings: DataFrame, texts: DataFrame, classes: DataFrame, percent: int
+) -> DataFrame:
+    """The candidates (set_id, other) that lie in different classes and whose sketches may link.
+
+    Lists that one class has to itself are dropped. In the others a set meets each class once, and
+    only then the members of a class that is not its own.
+    """
+    entries = _labelled(
+        probes.selectExpr("key", "set_id", "true AS probing").union(
+            postings.selectExpr("key", "set_id", "false")
+        ),
+        classes,
+    )
+    contested = (
+        entries.groupBy("key")
+        .agg(*exprs("max(probing) AND min(label) <> max(label) AS contested"))
+        .where("contested")
+    )
+    entries = checkpoint(
+        restricted_to(entries, contested, "key").join(texts.select("set_id", "sketch"), "set_id")
+    )
+    members = entries.where("NOT probing").selectExpr(
+        "key", "label AS other_label", "set_id AS other", "sketch AS other_sketch"
+    )
+    heads = members.groupBy("key", "other_label").agg(
+        *exprs("min(other) AS other", "count(*) AS size", "any_value(other_sketch) AS other_sketch")
+    )
+    return (
+        look_up(entries.where("probing"), heads, "key")
+        .where(f"label <> other_label AND other < set_id AND (size > 1 OR {_may_link(percent)})")
+        .select("key", "other_label", "set_id", "sketch")
+        .join(members, ["key", "other_label"])
+        .where(f"other < set_id AND {_may_link(percent)}")
+        .select("set_id", "other")
+        .distinct()
+    )
+
+
 def link(
     probes: DataFrame, postings: DataFrame, texts: DataFrame, percent: int, width: int
 ) -> DataFrame:
@@ -97,27 +136,8 @@ def link(
     first_links = tried.where("linked").select("set_id", "other")
     classes = smallest_connected(first_links)
 
-    members = _labelled(postings, classes).selectExpr(
-        "key", "label AS other_label", "set_id AS other"
-    )
-    heads = members.groupBy("key", "other_label").agg(*exprs("min(other) AS head"))
-    strangers = (
-        look_up(_labelled(probes, classes), heads, "key")
-        .where("label <> other_label AND head < set_id")
-        .select("key", "other_label", "set_id")
-    )
-    sketches = texts.select("set_id", "sketch")
-    visited = restricted_to(members, strangers, "key", "other_label").join(
-        sketches.toDF("other", "other_sketch"), "other"
-    )
-    untried = checkpoint(
-        strangers.join(sketches, "set_id")
-        .join(visited, ["key", "other_label"])
-        .where(f"other < set_id AND {_may_link(percent)}")
-        .select("set_id", "other")
-        .distinct()
-        .join(tried, ["set_id", "other"], "left_anti")
-    )
+    open_pairs = _across_classes(probes, postings, texts, classes, percent)
+    untried = checkpoint(open_pairs.join(tried, ["set_id", "other"], "left_anti"))
     if untried.isEmpty():
         return classes
     more_links = checkpoint(verified(untried, texts, percent, width)).where("linked")
