@@ -17,3 +17,18 @@ def test_query(spark, data_dir, query):
         columns, expected = relation.columns, in_order(relation.fetchall())
     result = query(spark, folder)
     assert (result.columns, rows_of(result)) == (columns, expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        *(queries.pii_surrogates, queries.bpe_round_trip, queries.line_chunk_dedup),
+        *(queries.jaccard_classes, queries.minhash_near_copies, queries.source_mix),
+        *(queries.license_scan, queries.toxicity_scores),
+    ],
+)
+def test_documents_that_have_nothing_but_an_id_each_get_a_row(spark, tmp_path, query):
+    rows = spark.range(3).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    for name in ("documents", "labels"):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [0, 1, 2]

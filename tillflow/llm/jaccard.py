@@ -26,7 +26,7 @@ from tillflow.llm.linking import DIGEST, link, with_components, with_sketches
 from tillflow.llm.runtime import checkpoint, prepare_workers, slices
 from tillflow.llm.words import SHINGLE_WORDS, mix, offsets_of, owners_of, places_of, shingle_sets
 from tillflow.operators.joins import look_up
-from tillflow.session import shuffle_partitions
+from tillflow.session import release, shuffle_partitions
 
 # Segments per unit that the largest set of a band needs. The surplus lets it avoid long lists.
 _SEGMENTS_PER_UNIT = 1.3
@@ -333,7 +333,10 @@ def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
     sets = _open_sets(docs, open_texts, width)
     entries = checkpoint(_shared_entries(_index(sets, scheme)))
     postings = entries.selectExpr("key + int(deletion) AS key", "set_id")
-    classes = link(checkpoint(_allocate(entries)), postings, sets, percent, width)
+    probes = checkpoint(_allocate(entries))
+    classes = link(probes, postings, sets, percent, width)
+    release(entries)
+    release(probes)
     return with_components(members, sets, classes)
 
 

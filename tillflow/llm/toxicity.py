@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillflow.functions import exprs
 from tillflow.llm.runtime import array_function, checkpoint, prepare_workers, slices, with_fields
 from tillflow.llm.words import Words, alphanumeric, owners_of, span_hashes
+from tillflow.session import release
 
 THRESHOLD = 0.7
 
@@ -248,6 +249,7 @@ def fit(
     rate, decay = _fit_tail(lengths[toxic == 0], best[toxic == 0])
     model = replace(model, rate=rate, decay=decay)
     intercept, slope = _fit_odds(*_left_out(examples, model, ToxicityModel.evidence).T)
+    release(examples)
     return replace(model, intercept=intercept, slope=slope)
 
 
