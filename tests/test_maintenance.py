@@ -1,6 +1,7 @@
 """Reloads and merges can be repeated, or resumed after a failure, with the same outcome."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from tillflow.plans.orders import order_details, order_headers
 from tillflow.quality import reconcile
 from tillflow.schemas import ORDER_DETAIL, ORDER_INFO
 from tillflow.session import materialize
+from tillflow.sources.key_index import InvoiceIndex
 from tillflow.sources.tables import Table
 
 DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
@@ -233,3 +235,20 @@ def test_a_second_order_restates_the_day_of_the_first(spark, warehouse):
     ]
     assert refresh.stale_days(raw, warehouse).isEmpty()
     assert restate.restate(raw, warehouse).isEmpty()
+
+
+def test_a_reload_searches_only_indexed_partitions_and_keeps_the_index(spark, warehouse):
+    old, far = datetime(2015, 3, 1), datetime(2020, 1, 1)
+    raw = raw_frame(spark, [raw_row("1", "1", old), raw_row("2", "1"), raw_row("far", "1", far)])
+    warehouse.import_tables(raw, order_headers(raw), raw.select(*ORDER_DETAIL))
+    index = InvoiceIndex(warehouse)
+    index.rebuild()
+    index.confirm()
+    for path in Path(warehouse.root).glob("*/period=2020-01-01/*.parquet"):
+        path.write_text("deliberately corrupted: any scan that opened this file would fail")
+
+    lines = file_frame(spark, ("1", "1", "12/1/2010 8:00"), ("1", "2", "12/1/2010 8:00"))
+    assert reload.reload_interval(lines, warehouse, DAY) == 1
+    periods = ["2015-03-01", "2025-12-01"]
+    assert rows_of(warehouse.order_detail.read(periods).select("event_id")) == [("1-1",), ("1-2",)]
+    assert index.is_current() and index.periods_of(lines) == periods

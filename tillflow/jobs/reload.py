@@ -2,6 +2,9 @@
 
 Tables are changed in a fixed order: details, headers, raw. Details are found through their
 headers, so a run that stopped anywhere still finds what is left for it to do.
+
+Where the main stream keeps the invoice index current, only the partitions that it names are
+searched, and the index stays current. Without it, all are.
 """
 
 import logging
@@ -26,6 +29,7 @@ from tillflow.plans.events import event_log, first_in_file, line_events, raw_row
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.schemas import RAW_EVENTS
 from tillflow.session import concurrently, materialize
+from tillflow.sources.key_index import InvoiceIndex
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Warehouse
 
@@ -39,13 +43,17 @@ _HOUR = timedelta(hours=1)
 def delete_interval(warehouse: Warehouse, interval: Interval) -> None:
     """Remove the interval's raw rows and headers, and all details of those headers."""
     headers = interval.inside(warehouse.order_info.read(near=interval))
-    invoices = WithKeys(headers.select("invoice_no").distinct())
+    invoices, index = headers.select("invoice_no").distinct(), InvoiceIndex(warehouse)
+    indexed = index.is_current()
+    periods = index.periods_of(invoices) if indexed else None
     _in_turn(
         warehouse,
-        lambda: warehouse.order_detail.prepare_merge(None, invoices),
+        lambda: warehouse.order_detail.prepare_merge(None, WithKeys(invoices), periods),
         lambda: warehouse.order_info.prepare_merge(None, interval, near=interval),
         lambda: warehouse.raw_events.prepare_merge(None, interval, near=interval),
     )
+    if indexed:
+        index.confirm()
 
 
 def _in_turn(warehouse: Warehouse, *preparations: Callable[[], Callable[[], None]]) -> None:
@@ -165,24 +173,28 @@ def _replace(
     separately: tuple[str, ...] = (),
 ) -> None:
     """Put the events in place of whatever is stored at ``times``, rewriting each table once."""
-    remaining = times.outside(warehouse.raw_events.read())
+    outdated = times.inside(warehouse.order_info.read(near)).select("invoice_no")
     loaded = first_in_file(raw_rows(events, run_id), separately).select(*RAW_EVENTS)
+    index = InvoiceIndex(warehouse)
+    indexed = index.is_current()
+    periods = index.periods_of(raw_rows(events), outdated) if indexed else None
+    remaining = times.outside(warehouse.raw_events.read(periods))
     fresh = materialize(absent_from(loaded, remaining, "event_id"))
 
-    if not with_orders:
-        warehouse.raw_events.merge(fresh, times, near)
-        return
-
-    # An invoice can reach beyond the reloaded times, and is assembled from all of its rows.
-    named = events.select("invoice_no").distinct()
-    rows = materialize(restricted_to(remaining.unionByName(fresh), named, "invoice_no"))
-    assembled = rows.select("invoice_no").distinct()
-    outdated = times.inside(warehouse.order_info.read(near)).select("invoice_no")
-    details = order_details(rows), WithKeys(outdated.union(assembled).distinct())
-    headers = order_headers(rows), Either(times, WithKeys(assembled))
-    _in_turn(
-        warehouse,
-        lambda: warehouse.order_detail.prepare_merge(*details),
-        lambda: warehouse.order_info.prepare_merge(*headers),
-        lambda: warehouse.raw_events.prepare_merge(fresh, times, near),
-    )
+    changes = [lambda: warehouse.raw_events.prepare_merge(fresh, times, near)]
+    if with_orders:
+        # An invoice can reach beyond the reloaded times, and is assembled from all of its rows.
+        named = events.select("invoice_no").distinct()
+        rows = materialize(restricted_to(remaining.unionByName(fresh), named, "invoice_no"))
+        assembled = rows.select("invoice_no").distinct()
+        details = order_details(rows), WithKeys(outdated.union(assembled).distinct())
+        headers = order_headers(rows), Either(times, WithKeys(assembled))
+        changes[:0] = (
+            lambda: warehouse.order_detail.prepare_merge(*details, periods),
+            lambda: warehouse.order_info.prepare_merge(*headers, periods),
+        )
+    if indexed:
+        index.add(fresh)
+    _in_turn(warehouse, *changes)
+    if indexed:
+        index.confirm()

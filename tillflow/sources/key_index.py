@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillflow.files import Location
 from tillflow.functions import exprs
-from tillflow.sources.tables import BatchLog, scan, writer
+from tillflow.sources.tables import PERIOD, BatchLog, scan, writer
+from tillflow.sources.warehouse import Warehouse
 
 # Neighbouring invoice numbers share a bucket. Hashed ids have no neighbours, and are kept apart.
 _BUCKET = "if(length(key) > 32, -1, pmod(hash(left(key, length(key) - 3)), 32)) AS bucket"
@@ -57,6 +58,41 @@ class KeyIndex:
         return sorted(part for (part,) in found.select("part").distinct().collect())
 
 
+class InvoiceIndex:
+    """The partitions of the raw and order tables in which each invoice and event id can be.
+
+    It is current while only jobs that :meth:`add` their raw rows and then :meth:`confirm` have
+    written to those tables. Headers and details are filed under the times of their raw rows.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._tables = (warehouse.raw_events, warehouse.order_info, warehouse.order_detail)
+        self._index = KeyIndex(warehouse.spark, f"{warehouse.root}/invoice_index")
+        self._covered = Location(warehouse.spark, f"{self._index.path}.covers")
+
+    def is_current(self) -> bool:
+        return self._covered.read_text() == self._versions()
+
+    def rebuild(self) -> None:
+        """Index the stored tables, with one scan of their key columns."""
+        stored = (table.with_periods() for table in self._tables if table.exists())
+        if pairs := [invoice_keys(rows, f"{PERIOD} AS part") for rows in stored]:
+            self._covered.write_text("")
+            self._index.write(reduce(DataFrame.union, pairs), "overwrite")
+
+    def periods_of(self, *rows: DataFrame) -> list[str]:
+        return self._index.parts_with(reduce(DataFrame.union, map(invoice_keys, rows)))
+
+    def add(self, raw: DataFrame) -> None:
+        self._index.write(invoice_keys(raw, f"{self._tables[0].period()} AS part"))
+
+    def confirm(self) -> None:
+        self._covered.write_text(self._versions())
+
+    def _versions(self) -> str:
+        return " ".join(table.version() for table in self._tables)
+
+
 @dataclass(frozen=True)
 class IndexedLog:
     """A stream's log of rows with event ids or invoices, of which a batch reads only its own."""
