@@ -73,7 +73,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
     assert files(table, "2025-12-02") == other_day
 
 
-def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(spark, table, monkeypatch):
+def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monkeypatch):
     write_text = Location.write_text
 
     def die_after_the_note(location, text):
@@ -88,9 +88,10 @@ def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(spark, tabl
     assert invoices(table) == ["late", "next", "undated"]
     assert files(table, "2025-12-01") == [], "a reader must not write"
 
-    table.append(raw_frame(spark, [raw_row("new", "a", None)]))
+    # The next writer may take its rows from such a read.
+    late = table.read().where("invoice_no = 'late'")
+    table.replace(table.read().union(late.withColumn("invoice_no", F.lit("new"))))
     assert invoices(table) == ["late", "new", "next", "undated"]
-    assert len(files(table, "2025-12-01")) == 1
 
 
 def test_a_failed_replacement_keeps_the_old_rows(spark, table):

@@ -180,26 +180,39 @@ class Table:
             self._stage(rows, [] if self.dated_by else [_EVERYTHING])()
 
     def _stage(self, content: DataFrame, periods: list[str]) -> Callable[[], None]:
-        """Stage the new content of partitions. Of ``periods``, those it lacks will be emptied."""
-        self._writer(content, "overwrite").parquet(self._staging)
+        """Stage the new content of partitions. Of ``periods``, those it lacks will be emptied.
+
+        Two folders take turns, since the content may come from a read of the last staged rows.
+        """
+        slot = "odd" if self._slot() == "even" else "even"
+        folder = f"{self._workplace}/{slot}"
+        self._writer(content, "overwrite").parquet(folder)
 
         def rewrite() -> None:
             self._mark("version")
             if self.exists():
                 self._mark("generation")
+                self._note("slot").write_text(slot)
                 self._note("pending").write_text(json.dumps(periods))
                 self._finish_rewrite()
             else:
-                Location(self.spark, self._staging).rename(Location(self.spark, self.path))
+                Location(self.spark, folder).rename(Location(self.spark, self.path))
 
         return rewrite
 
     @property
-    def _staging(self) -> str:
+    def _workplace(self) -> str:
         return f"{self.root}/staging/{self.name}"
 
+    @property
+    def _staging(self) -> str:
+        return f"{self._workplace}/{self._slot()}"
+
+    def _slot(self) -> str:
+        return self._note("slot").read_text()
+
     def _note(self, topic: str) -> Location:
-        return Location(self.spark, f"{self._staging}.{topic}")
+        return Location(self.spark, f"{self._workplace}.{topic}")
 
     def _mark(self, topic: str) -> None:
         self._note(topic).write_text(secrets.token_hex(8))
