@@ -214,8 +214,9 @@ def frequent_products(raw: DataFrame, share: float = 0.0025) -> DataFrame:
         .selectExpr("stock_code", f"spark_partition_id() % {mergers} AS merger")
         .groupBy("merger")
         .agg(*exprs(f"approx_top_k_accumulate(stock_code, {counters}) AS part", "count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(part, {counters}) AS whole", "sum(n) AS total_lines")
-        .where("total_lines > 0")
+        # As one group, so that an empty table gives no row. Spark cannot combine no sketches.
+        .groupBy(F.lit(True))
+        .agg(*exprs(f"approx_top_k_combine(part, {counters}) AS whole", "sum(n) AS total_lines"))
         .selectExpr(f"approx_top_k_estimate(whole, {int(2 / share)}) AS leaders", "total_lines")
     )
     estimates = sketch.selectExpr("inline(leaders) AS (stock_code, line_estimate)", "total_lines")
