@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of
+from tests.rows import frame
 from tillflow import cli
-from tillflow.schemas import DIM_PRODUCT
+from tillflow.schemas import DIM_PRODUCT, RELOAD_REQUESTS
 from tillflow.sources.database import Database
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import monitors, sales
@@ -131,3 +132,24 @@ def test_queries_are_listed_and_written(spark, run, data_dir, tmp_path):
     assert "peak_hours: " in run("list-queries")
     run("query", name="peak_hours", data=f"{data_dir}/sf0.001", output=tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 168
+
+
+def test_the_stream_and_the_refresh_work_within_a_database(spark, run, tmp_path):
+    database = Database.embedded(spark)
+    options = {"url": database.url, "rename": "raw_events=events"}
+    run("publish source topic")
+    run("ingest-database topic", progress=tmp_path / "progress", **options)
+    run("refresh-database", **options)
+    assert rows_of(database.read(spark, "dim_product", DIM_PRODUCT)) == EXPECTED["dim_product"]
+
+
+def test_an_archive_is_replayed_repaired_and_restated(spark, run, paths, tmp_path):
+    archive, requests = tmp_path / "archive", str(tmp_path / "requests")
+    request = {"request_id": 1, "target_start": FIRST_DAY["start"], "target_end": FIRST_DAY["end"]}
+    frame(spark, RELOAD_REQUESTS, [request]).write.parquet(requests)
+    run("publish source topic")
+    run("archive topic", archive=archive, progress=tmp_path / "progress")
+    run("replay warehouse", archive=archive)
+    assert "700001" in run("repair-orders warehouse")
+    assert "inserted" in run("restate source warehouse", requests=requests)
+    assert_expected_tables(Warehouse(spark, str(paths["warehouse"])))
