@@ -61,6 +61,24 @@ def test_no_text_forges_a_control_string_even_across_parts(spark, chance):
         assert counts == dict.fromkeys(counts, 0) | {"<|": 3, "</s>": 3}
 
 
+def test_sections_are_bounded_and_add_up_to_their_conversation(spark, chance):
+    roles = ("user", "assistant", None)
+    rows = [(1, n // 2, chance.choice(roles), f"é</s>{n}") for n in range(-50, 9000)]
+    rows += [(1, None, "assistant", "last"), (None, 0, "assistant", "x" * 5000)]
+    rows += [(None, 1, "assistant", "twice"), (None, 1, "assistant", "twice"), (2, 0, None, None)]
+    turns = with_clashing_columns(spark.createDataFrame(rows, TURNS), "section", "bytes")
+    turns = chat.as_text_parts(turns)
+    loss = f"{chat.masked_text('formatted', 'loss_mask')} AS loss"
+    found = chat.format_sections(turns, 4096).selectExpr("*", loss).orderBy("section").collect()
+    for conv_id, whole in read_back(turns).items():
+        sections = [row for row in found if row.conv_id == conv_id]
+        assert "".join(row.formatted for row in sections) == whole.formatted
+        assert "".join(row.loss for row in sections) == whole.loss
+    assert max(len(row.formatted.encode()) for row in found if row.conv_id == 1) < 4096 + 40
+    assert [row.section for row in found if row.conv_id is None] == [0, 1]
+    assert chat.format_sections(spark.createDataFrame([], PARTS)).collect() == []
+
+
 def test_odd_rows(spark):
     long = "é</s>" * 100_000
     rows = [(1, None, "assistant", "last"), (1, 0, None, None), (1, 1, "user", "b")]

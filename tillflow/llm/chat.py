@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.llm.runtime import let, quoted
+from tillflow.operators.running import with_running
 
 PART = """struct<type: string, text: string, uri: string, width: int, height: int,
     seconds: double, pages: int>"""
@@ -23,6 +24,10 @@ PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"
 # The template's own marks, and those of other common templates that a model may have learned.
 CONTROL_STRINGS = (ROLE_START, "</s>", "<s>", "[INST]", "[/INST]", *PLACEHOLDERS.values())
 
+_TURN_ORDER = "turn NULLS LAST, role, segments"
+# So many consecutive turn numbers of a conversation are measured in one task.
+_TURNS_PER_BUCKET = 1024
+
 
 def _openers_of_control_strings() -> str:
     """Matches an opener before the rest of a control string, a backslash, or a part's end."""
@@ -103,29 +108,62 @@ def format_conversations(
 
     Turns go by number, null last, then by role and content. Repeated rows are repeated turns. A
     null role, text or list of parts is empty, and rows without an id form one conversation. Other
-    columns are ignored. A conversation is one row of the result, so it must fit into one.
+    columns are ignored. For conversations too long for one row, see :func:`format_sections`.
+    """
+    return _assembled(_segmented(turns, visitor), ["conv_id"], trained_role)
+
+
+def format_sections(
+    turns: DataFrame,
+    section_bytes: int = 2**20,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """As :func:`format_conversations`, but with a row per ``section`` of whole turns.
+
+    Section n holds the turns that begin in the n-th ``section_bytes`` of their conversation's
+    text, and its offsets count from its own beginning. Joined in order, the sections are that
+    text. However long a conversation is, no task gathers it, provided that its turns are numbered.
     """
+    if section_bytes < 1:
+        raise ValueError("a section must have at least one byte")
+    sized = _segmented(turns, visitor).selectExpr(
+        "*",
+        "struct(conv_id) AS conversation",
+        "aggregate(segments, 0L, (total, segment) -> total + octet_length(segment.piece)) AS bytes",
+    )
+    bucket = f"coalesce(floor(turn / {_TURNS_PER_BUCKET}), {2**63 - 1}L)"
+    measured = with_running(sized, ["conversation"], bucket, _TURN_ORDER, sums={"reached": "bytes"})
+    cut = measured.selectExpr("*", f"(reached - bytes) div {section_bytes:d} AS section")
+    return _assembled(cut, ["conv_id", "section"], trained_role)
+
+
+def _segmented(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """Each turn with its ``segments``: the header, one per part, and the end mark."""
     header = f"{quoted(ROLE_START)} || url_encode(role) || {quoted(ROLE_END)}"
     segments = f"""concat(
         array({_segment("mark", header)}),
         transform(coalesce(parts, array()), part -> {visitor.visit("part")}),
         array({_segment("mark", quoted(TURN_END))}))"""
-    along = "PARTITION BY conv_id ORDER BY turn NULLS LAST, role, segments ROWS UNBOUNDED PRECEDING"
+    named = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "parts")
+    return named.selectExpr("conv_id", "turn", "role", f"{segments} AS segments")
+
+
+def _assembled(turns: DataFrame, keys: list[str], trained_role: str) -> DataFrame:
+    """Join the segments of the turns with equal ``keys``, and note where each has come to lie."""
+    along = f"PARTITION BY {', '.join(keys)} ORDER BY"
     placed = (
-        turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "parts")
-        .selectExpr("conv_id", "turn", "role", f"{segments} AS segments")
-        .selectExpr("*", f"row_number() OVER ({along}) AS number")
-        .selectExpr("conv_id", "role", "number", "posexplode(segments) AS (place, segment)")
-        .selectExpr("conv_id", "role", "number", "place", "segment.*")
+        turns.selectExpr("*", f"row_number() OVER ({along} {_TURN_ORDER}) AS number")
+        .selectExpr(*keys, "role", "number", "posexplode(segments) AS (place, segment)")
+        .selectExpr(*keys, "role", "number", "place", "segment.*")
         .selectExpr("*", "CAST(octet_length(piece) AS long) AS length")
         .selectExpr(
             "*",
-            """sum(length) OVER (PARTITION BY conv_id ORDER BY number, place
-                                 ROWS UNBOUNDED PRECEDING) - length AS start""",
+            f"sum(length) OVER ({along} number, place ROWS UNBOUNDED PRECEDING) - length AS start",
         )
     )
     trained = f"kind = 'text' AND length > 0 AND role = {quoted(trained_role)}"
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*keys).agg(
         *exprs(
             "array_join(sort_array(collect_list(struct(start, piece))).piece, '') AS formatted",
             f"sort_array(collect_list(if({trained}, struct(start, length), NULL))) AS loss_mask",
