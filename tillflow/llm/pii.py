@@ -19,13 +19,29 @@ from tillflow.operators.joins import look_up
 _ENTITIES = "array<struct<kind: string, surrogate: string>>"
 
 
+def _with_learned_names(mentions: DataFrame, persons: DataFrame) -> DataFrame:
+    """Count as given names those that mostly stand before another name, and add ``titled``.
+
+    The whole corpus decides, so a name has one kind and one gender wherever it is mentioned.
+    """
+    given = (
+        persons.selectExpr(f"inline({rules.NAME_USES})")
+        .groupBy("value")
+        .agg(*exprs("sum(if(leading, 1, -1)) AS margin", "sum(if(leading, titled, 0)) AS titled"))
+        .where("margin > 0")
+        .selectExpr("'family_name' AS kind", "value", "titled")
+    )
+    learned = look_up(mentions, given, "kind", "value", how="left")
+    return learned.withColumn("kind", F.expr("if(titled IS NULL, kind, 'given_name')"))
+
+
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Give each distinct (kind, value) a ``surrogate`` that no other value of its kind has.
+    """Give each distinct (kind, value, titled) a ``surrogate`` that no other of its kind has.
 
     It is never the value itself, nor any other real value of the corpus. Only given names, which
     identify nobody, may be swapped for one another. Every pass draws anew for the losers alone.
     """
-    pending = checkpoint(entities.select("kind", "value").distinct())
+    pending = checkpoint(entities.select("kind", "value", "titled").distinct())
     real = pending.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
     assigned = []
     for attempt in count():
@@ -49,10 +65,11 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put surrogates into ``text``, and list them in order as ``entities`` (kind, surrogate).
 
-    Found are e-mail and IP addresses, phone, card, account and social security numbers, secrets,
-    and names behind a title or a common given name. A surrogate keeps the separators, capitals and
-    script of its mention, and a name its gender; card numbers pass the Luhn check. When a format
-    has no free value left, surrogates grow longer rather than collide.
+    Found are e-mail, IP and street addresses, phone, card, account and social security numbers,
+    secrets, and names behind a title or a common given name. A surrogate keeps the separators,
+    capitals and script of its mention, and card and account numbers have valid check digits. A name
+    keeps its gender: that of a common name, or else of most of its titles, or else of its ending.
+    When a format has no free value left, surrogates grow longer rather than collide.
 
     Null texts, empty texts and texts without a mention stay as they are and list nothing; those
     that cannot hold one are never shuffled. Repeated rows get equal results. Other columns pass
@@ -60,11 +77,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     columns = [column for column in docs.columns if column.lower() != "entities"]
     suspects = checkpoint(
-        docs.where(rules.MAY_HOLD_MENTIONS).select(
+        docs.where(rules.MAY_HOLD_MENTIONS)
+        .select(
             F.monotonically_increasing_id().alias("id"),
             F.struct(*(docs[f"`{column}`"] for column in columns)).alias("row"),
-            F.expr(rules.PATTERN).alias("pattern"),
+            F.expr(rules.PERSONS).alias("persons"),
         )
+        .withColumn("pattern", F.expr(rules.PATTERN))
     )
     mentions = checkpoint(
         suspects.selectExpr(
@@ -73,6 +92,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("kind", F.expr(rules.KIND))
         .withColumn("value", F.expr(rules.VALUE))
     )
+    mentions = _with_learned_names(mentions, suspects.selectExpr("explode(persons) AS person"))
     replacements = (
         look_up(mentions, assign_surrogates(mentions, key), "kind", "value")
         .selectExpr("id", f"struct(place, kind, {rules.REPLACEMENT} AS surrogate) AS entity")

@@ -1,7 +1,8 @@
 """What personal data looks like, and how a value of each kind is imitated, as SQL expressions.
 
 The expressions read the columns ``mention`` (text as found), ``kind``, ``value`` (the mention in a
-standard spelling), ``seed`` (a keyed hash of the value), ``attempt`` and ``surrogate``.
+standard spelling), ``seed`` (a keyed hash of the value), ``attempt`` and ``surrogate``; for names
+also ``persons`` (a text's full or titled names) and ``titled`` (female less male titles).
 """
 
 from collections.abc import Iterable, Sequence
@@ -33,6 +34,7 @@ _FAMILY_PARTS = {
     "Greek": ("βαλ γαρ δημ ζαφ καρ λαμ μαν νικ παν ρηγ σαρ τασ φωτ χαλ", "ίδου", "ίδης"),
 }
 _FEMALE_ENDING = "[ая]$|[ουηαάή]$"
+_FEMALE_GIVEN_ENDING = "a$|[ая]$|[ηαάή]$"
 
 # Each character is replaced by one of its own alphabet; other letters by Latin ones.
 _DIGITS, _LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
@@ -44,7 +46,9 @@ _ALPHABETS = {
     r"\p{L}": _LATIN,
 }
 
-_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|г-н|г-жа"
+_FEMALE_TITLES, _MALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Mlle|Sra|г-жа", "Mr|Herr|Sr|г-н"
+_TITLES = f"{_FEMALE_TITLES}|{_MALE_TITLES}|Dr|Prof"
+_STREET_KINDS = "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd"
 _TOKEN_PREFIXES = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]{1,4}"
@@ -61,6 +65,7 @@ IDENTIFIERS = {
     "ipv6": rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
+    "street": rf"\d{{1,5}} (?:{_NAME} ){{1,3}}(?:{_STREET_KINDS})",
 }
 _SECRET = (
     rf"(?:{_TOKEN_PREFIXES})[\w-]{{16,}}+|(?=[\w+/=-]{{8}})"
@@ -84,8 +89,19 @@ MAY_HOLD_MENTIONS = "coalesce(text RLIKE {}, false)".format(
 
 _TITLE = rf"(?:{_TITLES})\.? "
 _PERSON = rf"{_BEFORE}(?:{_TITLE}(?:{_NAME} )?|(?:{'|'.join(_given(0, 1))}) ){_NAME}{_AFTER}"
-_NAME_PARTS = f"""array_distinct(flatten(transform(regexp_extract_all(text, {quoted(_PERSON)}, 0),
-    person -> split(regexp_replace(person, {quoted(f"^{_TITLE}")}, ''), ' '))))"""
+PERSONS = f"array_distinct(regexp_extract_all(text, {quoted(_PERSON)}, 0))"
+
+_PARTS_OF_PERSON = f"split(regexp_replace(person, {quoted(f'^{_TITLE}')}, ''), ' ')"
+_NAME_PARTS = f"array_distinct(flatten(transform(persons, person -> {_PARTS_OF_PERSON})))"
+
+# Each part of a ``person``, whether it stands first of two, and what the title says of its gender.
+NAME_USES = let(
+    _PARTS_OF_PERSON,
+    "parts",
+    f"""transform(parts, (part, i) -> struct(part AS value, i < size(parts) - 1 AS leading,
+        CASE WHEN person RLIKE '^(?:{_FEMALE_TITLES})[.]? ' THEN 1
+             WHEN person RLIKE '^(?:{_MALE_TITLES})[.]? ' THEN -1 ELSE 0 END AS titled))""",
+)
 
 # A text's own pattern: identifiers, secrets, and each part of a full or titled name in that text,
 # so that a later "Schmidt" alone is found too.
@@ -139,6 +155,13 @@ def _with_luhn_digit(digits: str) -> str:
     return let(digits, "body", f"body || string(pmod(-{total}, 10))")
 
 
+def _with_iban_digits(account: str) -> str:
+    remainder = """aggregate(split(substring(account, 5) || left(account, 2) || '00', ''), 0,
+        (rest, c) -> (rest * if(c > '9', 100, 10) + int(conv(c, 36, 10))) % 97)"""
+    digits = f"lpad(string(98 - {remainder}), 2, '0')"
+    return let(account, "account", f"left(account, 2) || {digits} || substring(account, 5)")
+
+
 def _by_script(parts: dict[str, str]) -> str:
     """As many parts as the name has, and more when shorter names are used up."""
     cases = " ".join(
@@ -150,7 +173,10 @@ def _by_script(parts: dict[str, str]) -> str:
 
 
 def _given_name() -> str:
-    female = f"array_contains({_array(_given(0))}, substring_index(value, '-', 1))"
+    female = f"""CASE
+        WHEN array_contains({_array(_given(0))}, substring_index(value, '-', 1)) THEN true
+        WHEN array_contains({_array(_given(1))}, substring_index(value, '-', 1)) THEN false
+        WHEN titled <> 0 THEN titled > 0 ELSE value RLIKE '{_FEMALE_GIVEN_ENDING}' END"""
     return _by_script(
         {
             script: f"if({female}, {_drawn(women.split(), 'k')}, {_drawn(men.split(), 'k')})"
@@ -181,6 +207,10 @@ _ADDRESS = f"""array_join(transform(split(value, '[.]'), (octet, i) -> string(CA
     WHEN length(octet) = 2 THEN 10 + pmod(xxhash64(seed, i), 90)
     ELSE 100 + pmod(xxhash64(seed, i), 156) END)), '.')"""
 
+_HOUSE_DIGITS = "substring(substring_index(value, ' ', 1), 2)"
+_STREET = f"""concat_ws(' ', {_drawn(_DIGITS[1:], "-1")} || {_scrambled(_HOUSE_DIGITS)},
+    {_family_name()}, substring_index(value, ' ', -1))"""
+
 _TOP_DOMAIN = "'[.][^.]*$'"
 _CARD_BODY = f"left({_keeping('.')}, length(value) - 1) || {_EXTRA}"
 
@@ -191,7 +221,8 @@ SURROGATE = f"""CASE kind
         || regexp_extract(value, {_TOP_DOMAIN}, 0)
     WHEN 'card' THEN {_with_luhn_digit(_CARD_BODY)}
     WHEN 'phone' THEN {_keeping(".")} || {_EXTRA}
-    WHEN 'iban' THEN {_keeping("..")} || {_EXTRA}
+    WHEN 'iban' THEN {_with_iban_digits(f"{_keeping('..')} || {_EXTRA}")}
+    WHEN 'street' THEN {_STREET}
     WHEN 'ipv4' THEN {_ADDRESS} || {_EXTRA}
     ELSE {_keeping(_TOKEN_PREFIXES)} || {_EXTRA} END"""
 
