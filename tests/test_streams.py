@@ -339,6 +339,31 @@ def test_a_late_row_bridges_two_sessions(spark, warehouse, tmp_path):
     assert sessions_after(35, 1) == [(1, 5), (126, 1)]
 
 
+def test_late_rows_correct_quick_cancellations_without_reading_other_days(spark, tmp_path):
+    warehouse, source = Warehouse(spark, str(tmp_path / "warehouse"), "day"), tmp_path / "source"
+    source.mkdir()
+    stream = spark.readStream.schema(ddl(RAW_EVENTS)).parquet(str(source))
+
+    def deliver(**hours):
+        rows = [raw_row(name, "a", NOON + timedelta(hours=hour)) for name, hour in hours.items()]
+        pq.write_table(arrow_table(RAW_EVENTS, rows), source / f"{min(hours)}.parquet")
+        customers.alert_on_quick_cancellations(stream, warehouse).awaitTermination()
+
+    deliver(A=0, C1=20, M=240, C2=241, Y=470, C3=480, C4=504)
+    stored = {path: path.read_bytes() for path in tmp_path.glob("*/*/period=2025-12-11/*.parquet")}
+    assert len(stored) == 2
+    for path in stored:
+        # Deliberately corrupted, so that reading the day between the late rows would fail.
+        path.write_bytes(b"junk")
+    # The first of these makes the day of C1 a neighbour, but not the day of its order.
+    deliver(B=48, Z=480)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    alerts = customers.quick_cancellations(warehouse)
+    found = column(alerts, "cancel_invoice_no", "order_invoice_no")
+    assert found == [("C1", "A"), ("C2", "M"), ("C3", "Z"), ("C4", "Z")]
+
+
 def test_landed_files_are_loaded_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

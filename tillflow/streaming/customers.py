@@ -158,37 +158,41 @@ def alert_on_quick_cancellations(
 
     A join of the two flows would pair every cancellation with every order of its day. Instead,
     the cancellations that a batch can affect are matched again with their latest order.
+
+    The activity so far is kept by date, and a batch reads only the dates within a day of its own
+    rows, however far apart these lie. A retry stores its rows twice, which changes no match.
     """
-    activity = warehouse.batch_log("quick_cancellations_activity", _ACTIVITY)
+    activity = warehouse.table("customer_activity", _ACTIVITY, dated_by="invoice_timestamp")
+    table = quick_cancellations(warehouse)
     product = ("customer_id", "stock_code")
     reach = f"INTERVAL {QUICK_CANCEL_HOURS} HOURS"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        activity.write(batch, batch_id)
-        news = activity.of(batch_id)
-        first, last = news.selectExpr(
-            "unix_micros(min(invoice_timestamp))", "unix_micros(max(invoice_timestamp))"
-        ).first()
-        if first is None:
-            return
-        first, last = f"timestamp_micros({first}L)", f"timestamp_micros({last}L)"
-        nearby = activity.read().where(
-            f"invoice_timestamp BETWEEN {first} - {reach} AND {last} + {reach}"
-        )
-        later_cancels = cancels(nearby).where(f"invoice_timestamp >= {first}")
-        affected = restricted_to(later_cancels, news.select(*product).distinct(), *product)
-        cancelled = affected.selectExpr(
+    def match_again(news: DataFrame, near: list[str]) -> None:
+        nearby = restricted_to(activity.read(near), news.select(*product).distinct(), *product)
+        cancelled = cancels(nearby).selectExpr(
             "invoice_no AS cancel_invoice_no", *product, "invoice_timestamp AS cancelled_at"
-        ).distinct()
+        )
         ordered = orders(nearby).selectExpr(
             *product, "invoice_timestamp AS ordered_at", "invoice_no AS order_invoice_no"
         )
-        with cached(cancelled):
+        with cached(cancelled.distinct()) as cancelled:
             matched = join_as_of(
                 cancelled, ordered, product, "cancelled_at", "ordered_at", "order_invoice_no"
             )
-            alerts = matched.where(f"ordered_at >= cancelled_at - {reach}")
-            quick_cancellations(warehouse).upsert(alerts, *cancelled.columns)
+            # Where a cancellation's order lies in an unread date, its stored alert stays.
+            with cached(matched.where(f"ordered_at >= cancelled_at - {reach}")) as alerts:
+                table.merge(alerts, WithKeys(alerts.select(*cancelled.columns)), near)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as news:
+            around = news.selectExpr(
+                f"""explode(sequence(invoice_timestamp - {reach}, invoice_timestamp + {reach},
+                                     INTERVAL 24 HOURS)) AS invoice_timestamp"""
+            )
+            periods = around.selectExpr(f"{activity.period()} AS period").distinct()
+            if near := [row.period for row in periods.collect()]:
+                activity.append(news)
+                match_again(news, near)
 
     rows = orders_and_cancels(raw, *_ACTIVITY).select(*_ACTIVITY)
     return start_stream(rows, handle, warehouse.progress_folder("quick_cancellations"), every)
