@@ -7,7 +7,7 @@ than a fixed slice of one group.
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.joins import look_up
 from tillflow.operators.rows import first_per, top_per
 from tillflow.session import materialize, shuffle_partitions
 
@@ -66,10 +66,15 @@ def count_shared_groups(
 
     Items in fewer groups cannot pair at all. And a pair that qualifies also meets outside the
     ``at_least - 1`` largest groups of either item, so where those are large they are not expanded:
-    they are only probed for the pairs that the other groups bring up.
+    they are only probed for the pairs that the other groups bring up. Items are counted under
+    numbers, which are cheaper to pair and shuffle than their names.
     """
     frequent = members.groupBy("item").count().where(f"count >= {at_least:d}")
-    sized = materialize(with_group_size(restricted_to(members, frequent, "item")))
+    names = materialize(
+        frequent.selectExpr("item AS name", "monotonically_increasing_id() AS item")
+    )
+    numbered = look_up(members.withColumnRenamed("item", "name"), names, "name").drop("name")
+    sized = materialize(with_group_size(numbered))
     large = sized.where(f"size > {large_group:d}")
     if large.isEmpty():
         counts = _count_pairs(sized)
@@ -77,7 +82,9 @@ def count_shared_groups(
         spared = top_per(large, ["item"], "size DESC, grp", at_least - 1).select("grp", "item")
         expanded = with_group_size(sized.drop("size").join(spared, ["grp", "item"], "left_anti"))
         counts = _add_spared(materialize(_count_pairs(expanded)), spared, large)
-    return counts.where(f"shared >= {at_least:d}")
+    kept = counts.where(f"shared >= {at_least:d}")
+    named = look_up(look_up(kept, names.toDF("x", "a"), "a"), names.toDF("y", "b"), "b")
+    return named.selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "shared")
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
