@@ -7,7 +7,9 @@ from tests.compare import in_order, rows_of
 from tillflow.llm import queries
 
 
-@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.jaccard_classes])
+@pytest.mark.parametrize(
+    "query", [queries.nearest_vectors, queries.jaccard_classes, queries.jaccard_link_counts]
+)
 def test_query(spark, data_dir, query):
     folder = f"{data_dir}/sf0.01"
     with duckdb.connect() as connection:

@@ -1,5 +1,8 @@
 """The Jaccard join and MinHash, against comparing every two texts."""
 
+from hashlib import sha256
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -54,6 +57,35 @@ def test_the_join_finds_every_link(spark, chance, percent, width):
     ]
 
 
+def test_the_join_lists_and_counts_every_link(spark, chance, monkeypatch):
+    monkeypatch.setattr(linking, "_LIST_BLOCK", 4)
+    texts = dict(enumerate(ODD + families(chance) + ["One two"] * 3))
+    docs = with_clashing_columns(documents(spark, texts.items()), "n_links", "digest")
+    joined, classes = jaccard.similarity_join(docs), brute_force_classes(texts)
+
+    sets = {doc_id: shingle_set(text) for doc_id, text in texts.items() if shingle_set(text)}
+    digests = {doc_id: sha256(texts[doc_id].encode()).digest() for doc_id in sets}
+    counts, pairs = dict.fromkeys(texts, 0), set()
+    for a, b in combinations(sets, 2):
+        shared, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if 100 * shared >= 80 * either:
+            counts[a], counts[b] = counts[a] + 1, counts[b] + 1
+            if texts[a] != texts[b]:
+                pairs.add((*sorted((digests[a], digests[b])), shared, either))
+    assert len(pairs) > 300
+    assert sorted(joined.pairs.collect()) == sorted(pairs)
+    assert rows_of(joined.members.select("doc_id", "component_id", "n_links")) == [
+        (doc_id, classes[doc_id], counts[doc_id]) for doc_id in texts
+    ]
+
+
+def test_repeated_rows_link_with_each_other_and_an_empty_table_has_no_links(spark):
+    rows = [(1, "a b"), (1, "a b"), (None, "A B"), (2, ""), (2, "")]
+    found = jaccard.similarity_join(documents(spark, rows)).members
+    assert found.count() == len(rows) and by_id(found, "n_links") == {1: 2, None: 2, 2: 0}
+    assert [table.collect() for table in jaccard.similarity_join(documents(spark, []))] == [[], []]
+
+
 def test_pairs_at_exactly_the_threshold_link_at_every_size(spark):
     # Each pair shares 80% of its union: once as a subset, once with elements missing on both sides.
     texts = []

@@ -12,7 +12,7 @@ finds these, and only the rest are indexed with their deletions.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
-from tillflow.llm.linking import DIGEST, link, with_components, with_sketches
+from tillflow.llm.linking import DIGEST, every_link, link, with_components, with_sketches
 from tillflow.llm.runtime import checkpoint, prepare_workers, slices
 from tillflow.llm.words import SHINGLE_WORDS, mix, offsets_of, owners_of, places_of, shingle_sets
+from tillflow.operators.components import smallest_connected
 from tillflow.operators.joins import look_up
 from tillflow.session import release, shuffle_partitions
 
@@ -62,6 +63,19 @@ class Split(NamedTuple):
     element_segments: np.ndarray
 
 
+class Join(NamedTuple):
+    """A self-join in which exact copies stand together under the ``digest`` of their text.
+
+    ``members`` has a row per document: doc_id, digest, n_shingles, component_id and ``n_links``,
+    the number of other documents that it links with. ``pairs`` has a row per link between two
+    different texts: ``digest`` < ``other_digest``, and the sizes ``shared`` and ``either`` of the
+    intersection and union of their sets.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """The size bands and segments for a similarity of ``percent`` on ``width``-word shingles."""
@@ -324,7 +338,10 @@ def _allocate(entries: DataFrame) -> DataFrame:
     )
 
 
-def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
+def _searched(
+    docs: DataFrame, percent: int, width: int, settle: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents, the open sets, and what ``settle`` makes of the candidates among these."""
     if not 50 <= percent <= 100:
         raise ValueError("the similarity must be between 50 and 100 percent")
     prepare_workers(docs.sparkSession)
@@ -334,10 +351,43 @@ def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
     entries = checkpoint(_shared_entries(_index(sets, scheme)))
     postings = entries.selectExpr("key + int(deletion) AS key", "set_id")
     probes = checkpoint(_allocate(entries))
-    classes = link(probes, postings, sets, percent, width)
+    settled = settle(probes, postings, sets, percent, width)
     release(entries)
     release(probes)
-    return with_components(members, sets, classes)
+    return members, sets, settled
+
+
+def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    return with_components(*_searched(docs, percent, width, link))
+
+
+def similarity_join(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> Join:
+    """All links of :func:`similarity_classes`, with the same rules for odd rows.
+
+    Exact copies are counted and never paired. Each link between different texts is verified, so
+    the cost follows their number; where only the classes matter, that function is far cheaper.
+    """
+    members, sets, links = _searched(docs, percent, width, every_link)
+    names = sets.select("set_id", "digest")
+    pairs = look_up(
+        look_up(links, names, "set_id"), names.toDF("other", "other_digest"), "other"
+    ).selectExpr(
+        "least(digest, other_digest) AS digest",
+        "greatest(digest, other_digest) AS other_digest",
+        *("shared", "either"),
+    )
+    copies = members.where("has_words").groupBy("digest").agg(*exprs("count(*) AS copies"))
+    ends = pairs.selectExpr("stack(2, digest, other_digest, other_digest, digest) AS (own, digest)")
+    reached = (
+        look_up(ends, copies, "digest")
+        .selectExpr("own AS digest", "copies")
+        .union(copies)
+        .groupBy("digest")
+        .agg(*exprs("sum(copies) - 1 AS n_links"))
+    )
+    classed = with_components(members, sets, smallest_connected(links.select("set_id", "other")))
+    counted = look_up(classed, reached, "digest", how="left").fillna(0, "n_links")
+    return Join(counted.select("doc_id", "digest", "n_shingles", "component_id", "n_links"), pairs)
 
 
 def similarity_classes(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:

@@ -4,6 +4,7 @@ Each text is first compared with one anchor, the text that heads most of the lis
 That settles a group of near-copies with one comparison per member. Afterwards only candidates
 that still lie in different classes are compared, since no other link can change the result, and
 of these only the ones that a bitmap of each set cannot rule out (Sandes et al., 2020).
+Where the links themselves are wanted, :func:`every_link` compares all that the bitmaps leave.
 """
 
 from functools import lru_cache
@@ -18,10 +19,13 @@ from tillflow.llm.runtime import array_function, checkpoint
 from tillflow.llm.words import exact_shingles, owners_of, shingle_sets
 from tillflow.operators.components import smallest_connected
 from tillflow.operators.joins import look_up, restricted_to
+from tillflow.session import shuffle_partitions
 
 DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 
 _BITMAP_WORDS = 16
+# About how many members of a list are held together while probes pass by.
+_LIST_BLOCK = 256
 
 
 def with_sketches(texts: DataFrame, width: int) -> DataFrame:
@@ -52,23 +56,28 @@ def _may_link(percent: int) -> str:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Add ``linked`` to pairs (set_id, other), from the shingles and not their hashes."""
+    """Add to pairs (set_id, other) the sizes ``shared`` and ``either``, and whether ``linked``.
 
-    def reach_threshold(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    These come from the shingles and not their hashes.
+    """
+
+    def overlap(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         shingles_of = lru_cache(2)(lambda text: exact_shingles(text.encode(), width))
-        linked = []
+        sizes = []
         for left, right in zip(lefts.to_pylist(), rights.to_pylist()):
             first, second = shingles_of(left), shingles_of(right)
             shared = len(first & second)
-            linked.append(100 * shared >= percent * (len(first) + len(second) - shared))
-        return pa.array(linked, pa.bool_())
+            sizes.append((shared, len(first) + len(second) - shared))
+        return pa.array(sizes, pa.struct({"shared": pa.int64(), "either": pa.int64()}))
 
-    compare = array_function(pairs.sparkSession, reach_threshold, "boolean")
+    compare = array_function(pairs.sparkSession, overlap, "shared long, either long")
     others = texts.selectExpr("set_id AS other", "text AS other_text")
     return (
         pairs.join(texts.select("set_id", "text"), "set_id")
         .join(others, "other")
-        .select("set_id", "other", compare("text", "other_text").alias("linked"))
+        .select("set_id", "other", compare("text", "other_text").alias("sizes"))
+        .select("set_id", "other", "sizes.*")
+        .withColumn("linked", F.expr(f"100 * shared >= {percent} * either"))
     )
 
 
@@ -146,6 +155,33 @@ def link(
     return smallest_connected(classes.union(more_links.select("set_id", "other")))
 
 
+def every_link(
+    probes: DataFrame, postings: DataFrame, texts: DataFrame, percent: int, width: int
+) -> DataFrame:
+    """Each link (set_id, other, shared, either) once, from the same inputs as :func:`link`.
+
+    A long list is cut into blocks that may go to any task, and its probes visit each of them.
+    """
+    sketches = texts.select("set_id", "sketch")
+    lists = postings.groupBy("key").agg(*exprs(f"int(ceil(count(*) / {_LIST_BLOCK})) AS blocks"))
+    members = look_up(postings.join(sketches, "set_id"), lists, "key").selectExpr(
+        "key", "pmod(hash(set_id), blocks) AS block", "set_id AS other", "sketch AS other_sketch"
+    )
+    visits = look_up(probes.join(sketches, "set_id"), lists, "key").selectExpr(
+        "key", "explode(sequence(0, blocks - 1)) AS block", "set_id", "sketch"
+    )
+    # A fixed number of tasks: Spark would merge them by input size, and here the output is large.
+    tasks = shuffle_partitions(probes.sparkSession)
+    candidates = (
+        visits.repartition(tasks, "key", "block")
+        .join(members, ["key", "block"])
+        .where(f"other < set_id AND {_may_link(percent)}")
+        .select("set_id", "other")
+        .distinct()
+    )
+    return checkpoint(verified(candidates, texts, percent, width).where("linked").drop("linked"))
+
+
 def with_components(members: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``is_first`` to ``members`` (doc_id, digest, has_words).
 

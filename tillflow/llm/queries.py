@@ -92,6 +92,11 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard.similarity_classes(read_table(spark, folder, "documents"))
 
 
+def jaccard_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`jaccard_classes`, with the number of other documents that each one links with."""
+    return jaccard.similarity_join(read_table(spark, folder, "documents")).members.drop("digest")
+
+
 def minhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near-copies, from the bands of its fingerprint."""
     return minhash.near_copies(read_table(spark, folder, "documents"))
