@@ -13,7 +13,7 @@ from tests.rows import raw_frame, raw_row
 from tillflow.files import Location
 from tillflow.operators.intervals import Interval
 from tillflow.operators.selections import Matching
-from tillflow.session import materialize, release, scratch_folder
+from tillflow.session import materialize, release, scratch_folder, without_leftovers
 from tillflow.sources.warehouse import Warehouse
 
 FIRST_DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
@@ -143,6 +143,27 @@ def test_only_the_folders_of_intermediate_results_can_be_released(spark, tmp_pat
     assert tmp_path.exists()
 
 
+def test_a_call_without_leftovers_keeps_only_its_result_and_its_input(spark):
+    files = {}
+
+    def noted(name, written):
+        files[name] = Path(written.inputFiles()[0].removeprefix("file:"))
+        return written
+
+    def inner(rows):
+        release(materialize(rows))
+        doubled = noted("inner step", materialize(rows.selectExpr("2 * id AS id")))
+        return noted("inner result", materialize(doubled))
+
+    def outer(rows):
+        doubled = without_leftovers(inner, rows)
+        return noted("result", materialize(doubled.selectExpr("id + 1 AS id")))
+
+    result = without_leftovers(outer, noted("input", materialize(spark.range(3))))
+    assert {name for name, path in files.items() if path.exists()} == {"input", "result"}
+    assert sorted(row.id for row in result.collect()) == [1, 3, 5]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,7 @@ SETTINGS = {
 }
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_of_call: ContextVar[list[str]] = ContextVar("folders_of_call")
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -74,6 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
+    _folders_of_call.get([]).append(folder)
     rows.write.parquet(f"{folder}/rows")
     written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _step_folders[written] = folder
@@ -85,6 +88,28 @@ def release(written: DataFrame) -> None:
     Location(written.sparkSession, _step_folders.pop(written)).remove_temporary_folder()
 
 
+def without_leftovers(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Call ``compute``, which returns a result of :func:`materialize`, and free its other ones.
+
+    Operators return plans that still read their intermediate results, and so cannot free these
+    themselves. Results from before the call, or from other threads, are left alone.
+    """
+    folders = []
+    outer = _folders_of_call.set(folders)
+    try:
+        written = compute(*arguments)
+    finally:
+        _folders_of_call.reset(outer)
+    kept = _step_folders[written]
+    for folder in folders:
+        location = Location(written.sparkSession, folder)
+        if folder == kept:
+            _folders_of_call.get([]).append(folder)
+        elif location.exists():
+            location.remove_temporary_folder()
+    return written
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block."""
