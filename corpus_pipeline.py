@@ -4,12 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. All but the last return the columns of ``documents``, with ``n_chars`` kept true.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm import bpe, jaccard, line_chunks, mixing, toxicity
 from tillflow.llm.queries import SOURCE_WEIGHTS, default_tokenizer, read_table, toxicity_model
 from tillflow.llm.runtime import checkpoint
+from tillflow.session import release, without_leftovers
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +54,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Once it is written, the stage's input and intermediate tables are freed. So the shared folder
+    never holds more than one stage's files, and in the end only the token ids.
+    """
+
+    def written(stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        return checkpoint(stage(spark, docs, sf_dir))
+
+    docs = given = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        spent, docs = docs, without_leftovers(written, stage, docs)
+        if spent is not given:
+            release(spent)
     return docs
