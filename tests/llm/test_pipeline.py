@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpora import brute_force_classes, by_id, documents, with_clashing_columns
 from tillflow.llm import queries
 from tillflow.llm.runtime import checkpoint
+from tillflow.session import scratch_folder
 
 
 def outputs(spark, docs, folder) -> list:
@@ -42,6 +44,15 @@ def test_each_stage_takes_effect(spark, data_dir, tokenizer):
         assert decoded.decode() == mixed[row.doc_id]
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, data_dir):
+    shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    before = set(shared.glob("tillflow-step-*"))
+    encoded = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
+    (left,) = set(shared.glob("tillflow-step-*")) - before
+    assert all(left.name in file for file in encoded.inputFiles())
+    assert encoded.where("n_tokens > 0").count() > 100
+
+
 ODD = [(None, "a b\nc", None, None, None), (1, None, "en", "s", 0), (2, "", "en", "s", 0)]
 ODD += [(3, "long text\n" * 50_000, "en", "s", 500_000)] * 2
 
