@@ -73,6 +73,21 @@ def test_edits_lower_the_coverage_until_there_is_no_match():
     assert nothing == [[]] * 5
 
 
+def test_tags_in_source_files():
+    tags = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint main;": ["GPL-2.0"],
+        "# spdx-license-identifier: LGPL-2.1-only": ["LGPL-2.1"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */ All rights reserved.": [
+            "BSD-3-Clause",
+            "All-Rights-Reserved",
+        ],
+        "SPDX-License-Identifier: GPL-1.0": [],
+        "An SPDX license identifier is a short name.": [],
+    }
+    found = [[match["license"] for match in matches] for matches in found_in(*tags)]
+    assert found == list(tags.values())
+
+
 def test_odd_rows(spark, chance):
     notice = "Released under the MIT License. "
     long = f"{notice * 3}{' '.join(prose(chance, 200_000))} All rights reserved."

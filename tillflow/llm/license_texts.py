@@ -69,7 +69,7 @@ _COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "proprietary"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", "under the MIT License", "MIT"),
     Template("ISC", "permissive", _ISC),
@@ -95,3 +95,19 @@ TEMPLATES = (
         )
     ),
 )
+
+# The category of each licence that source files name by its SPDX identifier.
+_TAGGED = {
+    **{name: category for name, category, *_ in _WORDINGS if category != "proprietary"},
+    **{f"CC-{short}-4.0": category for short, _, category in _COMMONS_LICENSES},
+    **dict.fromkeys(("0BSD", "BSL-1.0", "Zlib"), "permissive"),
+    **dict.fromkeys(("EPL-2.0", "EUPL-1.2", "LGPL-2.1"), "copyleft"),
+}
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(
+        Template(name, category, f"SPDX-License-Identifier: {name}", name)
+        for name, category in _TAGGED.items()
+    ),
+)

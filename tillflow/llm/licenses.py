@@ -173,7 +173,8 @@ def scan(
 
     Each has its identifier, category, the share of the template's words that align, and its span
     in code points. Case, punctuation and line breaks do not matter. A match needs three of the
-    template's words in a row, and may be longer than it by about a quarter.
+    template's words in a row, and may be longer than it by about a quarter. SPDX tags count as
+    notices; of a tag that joins several licences with AND or OR, only one is reported.
 
     Null and empty texts have no licences and a null category. Every row is scanned on its own,
     without a shuffle. Other columns pass through unless they have a result's name.
