@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of equal chunks of lines. A document goes only if that leaves it blank."""
+    """Keep the first of equal runs of lines. A document goes only if that leaves it blank."""
     cleaned = line_chunks.without_repeated_chunks(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -1,5 +1,7 @@
 """Content-defined chunks of lines, and their removal against a plain pass over the corpus."""
 
+from itertools import pairwise
+
 import pytest
 
 from tests.compare import in_order, rows_of
@@ -18,6 +20,19 @@ def chunks(spark, texts) -> list[list[tuple]]:
     return [[tuple(chunk) for chunk in found] for _, found in sorted(cut.collect())]
 
 
+def plain_pass(texts) -> list[tuple]:
+    """Each text's number, what is left of it without repeated pairs, and how many lines went."""
+    clear_from, results = {}, []
+    for number, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for place, pair in enumerate(pairwise(lines)):
+            if all(pair) and (number, place) >= clear_from.setdefault(pair, (number, place + 2)):
+                gone |= {place, place + 1}
+        kept = [line for place, line in enumerate(lines) if place not in gone]
+        results.append((number, "\n".join(kept), len(gone)))
+    return results
+
+
 def test_chunks_cover_the_text_and_resist_shifts(spark, chance):
     passage = prose(chance, 200, 10**9)
     texts = ["\n".join(prose(chance, lead) + passage) for lead in range(8)]
@@ -29,25 +44,37 @@ def test_chunks_cover_the_text_and_resist_shifts(spark, chance):
 
 
 @pytest.mark.parametrize("hash_bits", [64, 2])
-def test_only_later_equal_chunks_go_even_if_hashes_collide(spark, chance, hash_bits):
+def test_only_later_equal_lines_go_even_if_hashes_collide(spark, chance, hash_bits):
     passages = [prose(chance, chance.randrange(2, 25)) for _ in range(6)] + [[""] * 9]
     texts = [
         "\n".join(line for _ in range(4) for line in prose(chance, 3) + chance.choice(passages))
         for _ in range(30)
     ]
-    seen, expected = set(), []
-    for number, found in enumerate(chunks(spark, texts)):
-        kept = []
-        for chunk in found:
-            if chunk not in seen or sum(map(bool, chunk)) < 2:
-                kept += chunk
-            seen.add(chunk)
-        expected.append((number, "\n".join(kept), texts[number].count("\n") + 1 - len(kept)))
+    expected = plain_pass(texts)
     assert sum(removed for *_, removed in expected) > 300
     cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), hash_bits=hash_bits)
     assert rows_of(cleaned) == expected
 
 
+def test_short_passages_go_whole_amid_any_text(spark, chance):
+    texts, expected = [], []
+    for length in [*range(1, 7)] * 20:
+        passage = prose(chance, length, 10**12)
+        for copy in range(3):
+            before, after = (prose(chance, chance.randrange(5), 10**12) for _ in range(2))
+            removed = length if copy and length > 1 else 0
+            expected.append((len(texts), "\n".join(before + passage[removed:] + after), removed))
+            texts.append("\n".join(before + passage + after))
+    assert rows_of(line_chunks.remove_repeated_chunks(documents(spark, texts))) == expected
+
+
+def test_overlapping_repeats_go_wherever_the_cuts_fall(spark, chance):
+    texts = ["\n".join(prose(chance, chance.randrange(1, 30), 25)) for _ in range(60)]
+    texts += ["a\na\na\na", "d\nd\nd", "b\nc\nb\nc\nb"]
+    cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), window=3, divisor=5)
+    assert rows_of(cleaned) == plain_pass(texts)
+
+
 def test_odd_rows(spark, chance):
     long = "\n".join(prose(chance, 50_000, 10**12))
     rows = [(1, None), (2, ""), (3, "one"), (4, "one"), (5, "a\nb"), (5, "a\nb"), (6, "a\nb")]

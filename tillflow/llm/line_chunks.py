@@ -1,9 +1,11 @@
 """Removing repeated runs of lines, cut into chunks by their content.
 
+Every two neighbouring lines are hashed, and the hashes that recur nominate the repeats, so none is
+missed wherever it begins or ends. The bytes of those few are then compared, first chunk by chunk.
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision
-depends on nearby lines alone, so a passage is cut in the same places wherever it stands. Chunk
-hashes nominate the repeats, and the bytes of those few are then compared. Only Spark's built-in
-functions are used.
+depends on nearby lines alone, so the copies of a passage are cut in the same places and go as
+wholes. Only the first of equal chunks is compared again, two lines at a time, for the repeats that
+fill just a part of it. Only Spark's built-in functions are used.
 """
 
 from pyspark.sql import DataFrame
@@ -11,16 +13,16 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 from tillflow.llm.runtime import DOCUMENT_KEY, checkpoint, let, unused_name
-from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.joins import join_null_safe, restricted_to
 
 
-def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
-    """An expression for the chunks of a text, each an array of lines.
+def _with_lines(text: str, body: str) -> str:
+    """``body`` with the ``lines`` of a text bound."""
+    return let(f"split(coalesce({text}, ''), '\\n')", "lines", body)
 
-    A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it, and
-    a chunk ends at the first of a run of marks. Chunks have two lines or more if the text has;
-    with the defaults they have four on average.
-    """
+
+def _ends(window: int, divisor: int) -> str:
+    """How many of the ``lines`` lie before the end of each chunk."""
     rolling = " ^ ".join(
         f"(shiftleft(coalesce(get(hashes, i - {age}), 0L), {age})"
         f" | shiftrightunsigned(coalesce(get(hashes, i - {age}), 0L), {(64 - age) % 64}))"
@@ -31,27 +33,42 @@ def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
         "hashes",
         f"transform(hashes, (hash, i) -> pmod({rolling}, {divisor}) = 0)",
     )
-    ends = let(
+    return let(
         marks,
         "marks",
         """filter(sequence(1, size(marks)), n -> n = size(marks)
                OR n BETWEEN 2 AND size(marks) - 2 AND marks[n - 1] AND NOT marks[n - 2])""",
     )
+
+
+def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
+    """An expression for the chunks of a text, each an array of lines.
+
+    A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it, and
+    a chunk ends at the first of a run of marks. Chunks have two lines or more if the text has;
+    with the defaults they have four on average.
+    """
     chunks = let(
-        ends,
+        _ends(window, divisor),
         "ends",
         """transform(ends, (stop, k) ->
                transform(sequence(coalesce(get(ends, k - 1), 0), stop - 1), i -> lines[i]))""",
     )
-    return let(f"split(coalesce({text}, ''), '\\n')", "lines", chunks)
+    return _with_lines(text, chunks)
 
 
-def _suspects(keyed: DataFrame, chunks: str, hash_bits: int) -> DataFrame:
-    """Each ``document`` with the ``places`` of its chunks whose hash occurs more than once."""
+def _suspects(keyed: DataFrame, hash_bits: int) -> DataFrame:
+    """Each ``document`` with the ``places`` of its pairs of lines whose hash occurs elsewhere."""
+    pairs = _with_lines(
+        "text",
+        r"""transform(lines, (line, i) ->
+                if(line RLIKE '\\S' AND get(lines, i + 1) RLIKE '\\S',
+                   xxhash64(line, lines[i + 1]), NULL))""",
+    )
     hashed = checkpoint(
-        keyed.selectExpr("document", f"posexplode({chunks}) AS (place, lines)")
-        .where(r"size(filter(lines, line -> line RLIKE '\\S')) > 1")
-        .selectExpr("document", "place", f"shiftright(xxhash64(lines), {64 - hash_bits}) AS hash")
+        keyed.selectExpr("document", f"posexplode({pairs}) AS (place, hash)")
+        .where("hash IS NOT NULL")
+        .selectExpr("document", "place", f"shiftright(hash, {64 - hash_bits}) AS hash")
     )
     recurring = hashed.groupBy("hash").count().where("count > 1")
     return checkpoint(
@@ -61,37 +78,67 @@ def _suspects(keyed: DataFrame, chunks: str, hash_bits: int) -> DataFrame:
     )
 
 
-def _repeats(texts: DataFrame, suspects: DataFrame, chunks: str) -> DataFrame:
-    """The suspects cut down to the chunks whose very bytes occur earlier."""
-    fetched = let(
-        chunks,
-        "chunks",
-        "transform(places, place -> struct(place, array_join(chunks[place], '\\n') AS content))",
+def _suspect_chunks(window: int, divisor: int) -> str:
+    """The runs of pairs at ``places``, cut where chunks end, each with its place and content.
+
+    A pair across a cut belongs to the chunk before it, so every pair is in exactly one.
+    """
+    content = "array_join(transform(sequence(place, stop), i -> lines[i]), '\\n')"
+    chunks = f"""zip_with(
+        array_sort(array_except(places, array_except(seconds, ends))),
+        array_sort(array_except(seconds, array_except(places, ends))),
+        (place, stop) -> struct(place, {content} AS content))"""
+    chunks = let("transform(places, place -> place + 1)", "seconds", chunks)
+    return _with_lines("text", let(_ends(window, divisor), "ends", chunks))
+
+
+def _first_and_later(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first occurrences of each ``content``, and the later ones.
+
+    A pair that shares a line with the first, as in three equal lines, counts as first too.
+    """
+    firsts = occurrences.groupBy("content").agg(*exprs("min(at) AS first"))
+    joined = join_null_safe(occurrences, firsts, ["content"], "inner")
+    later = F.expr("at > struct(first.unnamed, first.document, first.place + 1 AS place)")
+    return joined.where(~later), joined.where(later)
+
+
+def _repeats(suspects: DataFrame, chunks: str) -> DataFrame:
+    """Each ``document`` with the ``places`` of the lines in pairs whose bytes occur earlier."""
+    occurrences = suspects.selectExpr("document", f"inline({chunks})").selectExpr(
+        "struct(document.doc_id IS NULL AS unnamed, document, place) AS at", "content"
     )
-    occurrences = (
-        texts.join(suspects, "document")
-        .selectExpr("document", f"inline({fetched})")
-        .selectExpr("struct(document.doc_id IS NULL AS unnamed, document, place) AS at", "content")
+    first_chunks, later_chunks = _first_and_later(occurrences)
+    pairs = _with_lines(
+        "content",
+        "transform(sequence(1, size(lines) - 1), i -> lines[i - 1] || '\\n' || lines[i])",
+    )
+    _, later_pairs = _first_and_later(
+        first_chunks.selectExpr("at", f"posexplode({pairs}) AS (step, content)").selectExpr(
+            "struct(at.unnamed, at.document, at.place + step AS place) AS at", "content"
+        )
     )
-    firsts = occurrences.groupBy("content").agg(*exprs("min(at) AS first"))
     return (
-        look_up(occurrences, firsts, "content")
-        .where("at <> first")
-        .groupBy(F.col("at.document").alias("document"))
-        .agg(*exprs("collect_set(at.place) AS places"))
+        later_chunks.union(later_pairs)
+        .selectExpr(
+            "at.document",
+            "explode(sequence(at.place, at.place + size(split(content, '\\n')) - 1)) AS place",
+        )
+        .groupBy("document")
+        .agg(*exprs("collect_set(place) AS places"))
     )
 
 
 def remove_repeated_chunks(
     docs: DataFrame, window: int = 2, divisor: int = 2, hash_bits: int = 64
 ) -> DataFrame:
-    """Remove from ``text`` each chunk that occurred earlier, and add ``removed_lines``.
+    """Remove from ``text`` each run of lines that occurred earlier, and add ``removed_lines``.
 
     Earlier means under a smaller doc_id (null last, ties by a hash of the text) or further up in
-    the same text. Only chunks with two or more lines that are not blank are removed, so null,
-    empty and one-line texts stay as they are; a whole copy of a longer one becomes empty. Rows
-    with the same id and text are one document, and all get its result. Other columns pass
-    through. Fewer ``hash_bits`` mean more comparisons, never another result.
+    the same text. Every run of two or more lines that are not blank is removed, and no other, so
+    null, empty and one-line texts stay as they are; a whole copy of a longer one becomes empty.
+    Rows with the same id and text are one document, and all get its result. Other columns pass
+    through. ``window``, ``divisor`` and ``hash_bits`` change the work, never the result.
     """
     return _cleaned(docs, window, divisor, hash_bits, "removed_lines")
 
@@ -104,19 +151,17 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def _cleaned(docs: DataFrame, window: int, divisor: int, hash_bits: int, count: str) -> DataFrame:
-    chunks = chunks_of("text", window, divisor)
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
     # Comparing and rewriting both read this one shuffle of the texts. Other columns travel apart.
     texts = keyed.dropDuplicates(["document"])
-    repeats = _repeats(texts, _suspects(keyed, chunks, hash_bits), chunks)
+    suspects = texts.join(_suspects(keyed, hash_bits), "document")
+    repeats = _repeats(suspects, _suspect_chunks(window, divisor))
     kept = let(
-        chunks,
-        "chunks",
-        """named_struct(
-               'text', array_join(flatten(transform(
-                   array_except(sequence(0, size(chunks) - 1), places), k -> chunks[k])), '\\n'),
-               'removed', aggregate(places, 0L, (total, k) -> total + size(chunks[k])))""",
+        "transform(array_except(sequence(0, size(lines) - 1), places), i -> lines[i])",
+        "kept",
+        "struct(array_join(kept, '\\n') AS text, bigint(size(lines) - size(kept)) AS removed)",
     )
+    kept = _with_lines("text", kept)
     others = [column for column in docs.columns if column.lower() not in ("text", count)]
     rows = docs.select(
         F.expr(DOCUMENT_KEY).alias("document"),

@@ -74,7 +74,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the chunks of lines that occurred earlier in the corpus."""
+    """Each document without the runs of lines that occurred earlier in the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_chunks.remove_repeated_chunks(docs)
 
