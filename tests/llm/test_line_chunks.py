@@ -25,9 +25,11 @@ def plain_pass(texts) -> list[tuple]:
     clear_from, results = {}, []
     for number, text in enumerate(texts):
         lines, gone = text.split("\n"), set()
-        for place, pair in enumerate(pairwise(lines)):
-            if all(pair) and (number, place) >= clear_from.setdefault(pair, (number, place + 2)):
-                gone |= {place, place + 1}
+        filled = [place for place, line in enumerate(lines) if line.strip()]
+        bounds = [0, *filled[1:], len(lines)]
+        for k, pair in enumerate(pairwise(lines[place] for place in filled)):
+            if (number, k) >= clear_from.setdefault(pair, (number, k + 2)):
+                gone.update(range(bounds[k], bounds[k + 2]))
         kept = [line for place, line in enumerate(lines) if place not in gone]
         results.append((number, "\n".join(kept), len(gone)))
     return results
@@ -75,6 +77,21 @@ def test_overlapping_repeats_go_wherever_the_cuts_fall(spark, chance):
     assert rows_of(cleaned) == plain_pass(texts)
 
 
+def test_blank_lines_neither_hide_a_repeat_nor_move_a_cut(spark, chance):
+    lines = prose(chance, 40, 10**12)
+    spaced = "\n" + "\n\n".join(lines) + "\n"
+    quoting = f"head\n\n{lines[7]}\n \t\n\n{lines[8]}\n\ntail"
+    texts = [spaced, spaced, "\n".join(lines), quoting, f"{lines[0]}\n\n", " \n\n"]
+    docs = documents(spark, texts)
+    left = [(spaced, 0), ("", 81), ("", 40), ("head\n\ntail", 5), (texts[4], 0), (texts[5], 0)]
+    assert rows_of(line_chunks.remove_repeated_chunks(docs)) == [
+        (number, *result) for number, result in enumerate(left)
+    ]
+    cut = chunks(spark, texts)
+    assert ["\n".join(line for chunk in found for line in chunk) for found in cut] == texts
+    assert [tuple(filter(None, chunk)) for chunk in cut[0]] == cut[2]
+
+
 def test_odd_rows(spark, chance):
     long = "\n".join(prose(chance, 50_000, 10**12))
     rows = [(1, None), (2, ""), (3, "one"), (4, "one"), (5, "a\nb"), (5, "a\nb"), (6, "a\nb")]

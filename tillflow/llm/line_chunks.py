@@ -5,7 +5,8 @@ missed wherever it begins or ends. The bytes of those few are then compared, fir
 A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision
 depends on nearby lines alone, so the copies of a passage are cut in the same places and go as
 wholes. Only the first of equal chunks is compared again, two lines at a time, for the repeats that
-fill just a part of it. Only Spark's built-in functions are used.
+fill just a part of it. Blank lines take no part in any of this, and stay or go with the line before
+them. Only Spark's built-in functions are used.
 """
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,21 @@ from tillflow.operators.joins import join_null_safe, restricted_to
 
 
 def _with_lines(text: str, body: str) -> str:
-    """``body`` with the ``lines`` of a text bound."""
-    return let(f"split(coalesce({text}, ''), '\\n')", "lines", body)
+    """``body`` with a text's ``all_lines``, its non-blank ``lines`` and their ``numbers``."""
+    numbers = r"filter(sequence(0, size(all_lines) - 1), i -> all_lines[i] RLIKE '\\S')"
+    body = let(numbers, "numbers", let("transform(numbers, i -> all_lines[i])", "lines", body))
+    return let(f"split(coalesce({text}, ''), '\\n')", "all_lines", body)
+
+
+def _with_blanks(start: str, stop: str) -> str:
+    """The ``lines`` from ``start`` to before ``stop``, with the blank ones that belong to them.
+
+    Those at the top of a text belong to its first line.
+    """
+    return f"""transform(
+        sequence(if({start} = 0, 0, numbers[{start}]),
+                 coalesce(get(numbers, {stop}), size(all_lines)) - 1),
+        i -> all_lines[i])"""
 
 
 def _ends(window: int, divisor: int) -> str:
@@ -36,7 +50,7 @@ def _ends(window: int, divisor: int) -> str:
     return let(
         marks,
         "marks",
-        """filter(sequence(1, size(marks)), n -> n = size(marks)
+        """filter(sequence(least(1, size(marks)), size(marks)), n -> n = size(marks)
                OR n BETWEEN 2 AND size(marks) - 2 AND marks[n - 1] AND NOT marks[n - 2])""",
     )
 
@@ -46,29 +60,22 @@ def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
 
     A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it, and
     a chunk ends at the first of a run of marks. Chunks have two lines or more if the text has;
-    with the defaults they have four on average.
+    with the defaults they have four on average. Blank lines are neither hashed nor counted.
     """
-    chunks = let(
-        _ends(window, divisor),
-        "ends",
-        """transform(ends, (stop, k) ->
-               transform(sequence(coalesce(get(ends, k - 1), 0), stop - 1), i -> lines[i]))""",
-    )
+    chunk = _with_blanks("coalesce(get(ends, k - 1), 0)", "stop")
+    chunks = let(_ends(window, divisor), "ends", f"transform(ends, (stop, k) -> {chunk})")
     return _with_lines(text, chunks)
 
 
 def _suspects(keyed: DataFrame, hash_bits: int) -> DataFrame:
     """Each ``document`` with the ``places`` of its pairs of lines whose hash occurs elsewhere."""
     pairs = _with_lines(
-        "text",
-        r"""transform(lines, (line, i) ->
-                if(line RLIKE '\\S' AND get(lines, i + 1) RLIKE '\\S',
-                   xxhash64(line, lines[i + 1]), NULL))""",
+        "text", "transform(lines, (line, i) -> if(i > 0, xxhash64(lines[i - 1], line), NULL))"
     )
     hashed = checkpoint(
         keyed.selectExpr("document", f"posexplode({pairs}) AS (place, hash)")
         .where("hash IS NOT NULL")
-        .selectExpr("document", "place", f"shiftright(hash, {64 - hash_bits}) AS hash")
+        .selectExpr("document", "place - 1 AS place", f"shiftright(hash, {64 - hash_bits}) AS hash")
     )
     recurring = hashed.groupBy("hash").count().where("count > 1")
     return checkpoint(
@@ -137,6 +144,7 @@ def remove_repeated_chunks(
     Earlier means under a smaller doc_id (null last, ties by a hash of the text) or further up in
     the same text. Every run of two or more lines that are not blank is removed, and no other, so
     null, empty and one-line texts stay as they are; a whole copy of a longer one becomes empty.
+    Blank lines do not break a run and need not be equal; they go, and count, with the line before.
     Rows with the same id and text are one document, and all get its result. Other columns pass
     through. ``window``, ``divisor`` and ``hash_bits`` change the work, never the result.
     """
@@ -157,9 +165,11 @@ def _cleaned(docs: DataFrame, window: int, divisor: int, hash_bits: int, count:
     suspects = texts.join(_suspects(keyed, hash_bits), "document")
     repeats = _repeats(suspects, _suspect_chunks(window, divisor))
     kept = let(
-        "transform(array_except(sequence(0, size(lines) - 1), places), i -> lines[i])",
+        f"""flatten(transform(
+                array_except(sequence(0, size(lines) - 1), places),
+                k -> {_with_blanks("k", "k + 1")}))""",
         "kept",
-        "struct(array_join(kept, '\\n') AS text, bigint(size(lines) - size(kept)) AS removed)",
+        "struct(array_join(kept, '\\n') AS text, bigint(size(all_lines) - size(kept)) AS removed)",
     )
     kept = _with_lines("text", kept)
     others = [column for column in docs.columns if column.lower() not in ("text", count)]
