@@ -14,23 +14,43 @@ from pyspark.sql import functions as F
 from tillflow.functions import exprs
 from tillflow.llm import pii_rules as rules
 from tillflow.llm.runtime import checkpoint
-from tillflow.operators.joins import look_up
+from tillflow.operators.joins import look_up, restricted_to
 
 _ENTITIES = "array<struct<kind: string, surrogate: string>>"
 
 
-def _with_learned_names(mentions: DataFrame, persons: DataFrame) -> DataFrame:
-    """Count as given names those that mostly stand before another name, and add ``titled``.
+def _learned_names(persons: DataFrame) -> DataFrame:
+    """The names that mostly stand before another name, with what their titles say as ``titled``.
 
     The whole corpus decides, so a name has one kind and one gender wherever it is mentioned.
     """
-    given = (
+    return checkpoint(
         persons.selectExpr(f"inline({rules.NAME_USES})")
         .groupBy("value")
         .agg(*exprs("sum(if(leading, 1, -1)) AS margin", "sum(if(leading, titled, 0)) AS titled"))
         .where("margin > 0")
         .selectExpr("'family_name' AS kind", "value", "titled")
     )
+
+
+def _with_untitled_persons(suspects: DataFrame, persons: DataFrame, given: DataFrame) -> DataFrame:
+    """Add to ``persons`` the word pairs that are a known name or begin with a ``given`` one."""
+    full = persons.selectExpr(f"{rules.WITHOUT_TITLE} AS value").where("contains(value, ' ')")
+    pairs = suspects.selectExpr("id", "explode(pairs) AS pair").selectExpr(
+        "id", "pair", "explode(array(pair, substring_index(pair, ' ', 1))) AS value"
+    )
+    untitled = checkpoint(
+        restricted_to(pairs, given.select("value").union(full.distinct()), "value")
+        .groupBy("id")
+        .agg(*exprs("collect_set(pair) AS untitled"))
+    )
+    return suspects.join(untitled, "id", "left").selectExpr(
+        "id", "row", "concat(persons, coalesce(untitled, array())) AS persons"
+    )
+
+
+def _with_learned_names(mentions: DataFrame, given: DataFrame) -> DataFrame:
+    """Count the mentions of ``given`` names as such, and add ``titled``."""
     learned = look_up(mentions, given, "kind", "value", how="left")
     return learned.withColumn("kind", F.expr("if(titled IS NULL, kind, 'given_name')"))
 
@@ -66,7 +86,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put surrogates into ``text``, and list them in order as ``entities`` (kind, surrogate).
 
     Found are e-mail, IP and street addresses, phone, card, account and social security numbers,
-    secrets, and names behind a title or a common given name. A surrogate keeps the separators,
+    secrets, and names behind a title or a common given name. A full name found so is found in every
+    text, as is any name behind a given name learned from these. A surrogate keeps the separators,
     capitals and script of its mention, and card and account numbers have valid check digits. A name
     keeps its gender: that of a common name, or else of most of its titles, or else of its ending.
     When a format has no free value left, surrogates grow longer rather than collide.
@@ -77,14 +98,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     columns = [column for column in docs.columns if column.lower() != "entities"]
     suspects = checkpoint(
-        docs.where(rules.MAY_HOLD_MENTIONS)
-        .select(
+        docs.where(rules.MAY_HOLD_MENTIONS).select(
             F.monotonically_increasing_id().alias("id"),
             F.struct(*(docs[f"`{column}`"] for column in columns)).alias("row"),
             F.expr(rules.PERSONS).alias("persons"),
+            F.expr(rules.WORD_PAIRS).alias("pairs"),
         )
-        .withColumn("pattern", F.expr(rules.PATTERN))
     )
+    persons = suspects.selectExpr("explode(persons) AS person")
+    given = _learned_names(persons)
+    suspects = _with_untitled_persons(suspects, persons, given)
+    suspects = suspects.withColumn("pattern", F.expr(rules.PATTERN))
     mentions = checkpoint(
         suspects.selectExpr(
             "id", "posexplode(regexp_extract_all(row.text, pattern, 0)) AS (place, mention)"
@@ -92,7 +116,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("kind", F.expr(rules.KIND))
         .withColumn("value", F.expr(rules.VALUE))
     )
-    mentions = _with_learned_names(mentions, suspects.selectExpr("explode(persons) AS person"))
+    mentions = _with_learned_names(mentions, given)
     replacements = (
         look_up(mentions, assign_surrogates(mentions, key), "kind", "value")
         .selectExpr("id", f"struct(place, kind, {rules.REPLACEMENT} AS surrogate) AS entity")

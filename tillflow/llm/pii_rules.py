@@ -91,7 +91,13 @@ _TITLE = rf"(?:{_TITLES})\.? "
 _PERSON = rf"{_BEFORE}(?:{_TITLE}(?:{_NAME} )?|(?:{'|'.join(_given(0, 1))}) ){_NAME}{_AFTER}"
 PERSONS = f"array_distinct(regexp_extract_all(text, {quoted(_PERSON)}, 0))"
 
-_PARTS_OF_PERSON = f"split(regexp_replace(person, {quoted(f'^{_TITLE}')}, ''), ' ')"
+# Every two capitalised words in a row, overlapping ones too. The corpus tells which are names.
+_WORD = rf"(?!(?:{_TITLES}){_AFTER}){_NAME}"
+_WORD_PAIR = rf"(?=\p{{Lu}}){_BEFORE}(?=({_WORD} {_WORD}){_AFTER})"
+WORD_PAIRS = f"array_distinct(regexp_extract_all(text, {quoted(_WORD_PAIR)}, 1))"
+
+WITHOUT_TITLE = f"regexp_replace(person, {quoted(f'^{_TITLE}')}, '')"
+_PARTS_OF_PERSON = f"split({WITHOUT_TITLE}, ' ')"
 _NAME_PARTS = f"array_distinct(flatten(transform(persons, person -> {_PARTS_OF_PERSON})))"
 
 # Each part of a ``person``, whether it stands first of two, and what the title says of its gender.
