@@ -1,8 +1,12 @@
 """Content-defined chunks of lines, and their removal against a plain pass over the corpus."""
 
+from collections import Counter
+from functools import reduce
 from itertools import pairwise
+from operator import xor
 
 import pytest
+import xxhash
 
 from tests.compare import in_order, rows_of
 from tests.llm.corpora import (
@@ -13,68 +17,100 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillflow.llm import line_chunks
+from tillflow.llm.line_chunks import Chunker
 
+# With a boundary at every line, every repeated pair of lines goes.
+EVERY_PAIR = Chunker(density=1)
+SPARSE = Chunker(window=3, density=0.25, cuttings=1)
 
-def chunks(spark, texts) -> list[list[tuple]]:
-    cut = documents(spark, texts).selectExpr("doc_id", f"{line_chunks.chunks_of('text')} AS chunks")
-    return [[tuple(chunk) for chunk in found] for _, found in sorted(cut.collect())]
 
+def plain_chunks(lines: list[str], chunker: Chunker) -> list[tuple[int, int]]:
+    hashes = [xxhash.xxh64_intdigest(line.encode(), seed=42) for line in lines]
 
-def plain_pass(texts) -> list[tuple]:
-    """Each text's number, what is left of it without repeated pairs, and how many lines went."""
-    clear_from, results = {}, []
+    def is_boundary(place: int, cutting: int) -> bool:
+        recent = enumerate(reversed(hashes[max(0, place + 1 - chunker.window) : place + 1]))
+        rolled = reduce(xor, ((value << age | value >> 64 - age) % 2**64 for age, value in recent))
+        return place in (0, len(lines) - 1) or rolled >> 8 * cutting & 255 < 256 * chunker.density
+
+    cuttings = (
+        [place for place in range(len(lines)) if is_boundary(place, cutting)]
+        for cutting in range(chunker.cuttings)
+    )
+    return sorted({span for boundaries in cuttings for span in pairwise(boundaries)})
+
+
+def plain_pass(texts, chunker: Chunker) -> list[tuple]:
+    """Each text's number, what is left of it without repeated chunks, and how many lines went."""
+    earliest_end, results = {}, []
     for number, text in enumerate(texts):
         lines, gone = text.split("\n"), set()
         filled = [place for place, line in enumerate(lines) if line.strip()]
-        bounds = [0, *filled[1:], len(lines)]
-        for k, pair in enumerate(pairwise(lines[place] for place in filled)):
-            if (number, k) >= clear_from.setdefault(pair, (number, k + 2)):
-                gone.update(range(bounds[k], bounds[k + 2]))
+        bounds, contents = [0, *filled[1:], len(lines)], [lines[place] for place in filled]
+        for first, last in plain_chunks(contents, chunker):
+            chunk = tuple(contents[first : last + 1])
+            if (number, first) > earliest_end.setdefault(chunk, (number, last)):
+                gone.update(range(bounds[first], bounds[last + 1]))
         kept = [line for place, line in enumerate(lines) if place not in gone]
         results.append((number, "\n".join(kept), len(gone)))
     return results
 
 
-def test_chunks_cover_the_text_and_resist_shifts(spark, chance):
-    passage = prose(chance, 200, 10**9)
-    texts = ["\n".join(prose(chance, lead) + passage) for lead in range(8)]
-    cut = chunks(spark, texts)
-    assert ["\n".join(line for chunk in found for line in chunk) for found in cut] == texts
-    assert min(len(chunk) for found in cut for chunk in found) == 2
-    assert len(cut[0]) > 30
-    assert all(set(cut[0][2:]) <= set(found) for found in cut)
+def chunks(spark, texts, chunker=Chunker()) -> list[list[tuple]]:
+    cut = documents(spark, texts).selectExpr("doc_id", f"{chunker.chunks('text')} AS chunks")
+    return [sorted(map(tuple, found)) for _, found in sorted(cut.collect())]
 
 
-@pytest.mark.parametrize("hash_bits", [64, 2])
-def test_only_later_equal_lines_go_even_if_hashes_collide(spark, chance, hash_bits):
+@pytest.mark.parametrize("chunker", [Chunker(), SPARSE])
+def test_chunks_cover_the_text_and_resist_shifts(spark, chance, chunker):
+    passage = prose(chance, 200, 10**9)
+    texts = [prose(chance, lead) + passage for lead in range(8)]
+    cut = chunks(spark, map("\n".join, texts), chunker)
+    inner = {value for first, _, value in cut[0] if first >= chunker.window}
+    assert len(inner) > 30
+    for lines, found in zip(texts, cut):
+        assert [chunk[:2] for chunk in found] == plain_chunks(lines, chunker)
+        assert len({n for first, last, _ in found for n in range(first, last + 1)}) == len(lines)
+        assert inner <= {value for *_, value in found}
+
+
+@pytest.mark.parametrize(
+    ("chunker", "hash_bits"), [(Chunker(), 64), (Chunker(), 2), (SPARSE, 64), (EVERY_PAIR, 2)]
+)
+def test_only_later_equal_lines_go_even_if_hashes_collide(spark, chance, chunker, hash_bits):
     passages = [prose(chance, chance.randrange(2, 25)) for _ in range(6)] + [[""] * 9]
     texts = [
         "\n".join(line for _ in range(4) for line in prose(chance, 3) + chance.choice(passages))
         for _ in range(30)
     ]
-    expected = plain_pass(texts)
+    expected = plain_pass(texts, chunker)
     assert sum(removed for *_, removed in expected) > 300
-    cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), hash_bits=hash_bits)
+    assert plain_pass(texts, SPARSE) != plain_pass(texts, Chunker()), "the boundaries decide"
+    cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), chunker, hash_bits)
     assert rows_of(cleaned) == expected
 
 
-def test_short_passages_go_whole_amid_any_text(spark, chance):
-    texts, expected = [], []
-    for length in [*range(1, 7)] * 20:
+@pytest.mark.parametrize(("chunker", "recall"), [(EVERY_PAIR, 1), (Chunker(), 0.95)])
+def test_short_passages_go_whole_amid_any_text(spark, chance, chunker, recall):
+    texts, wanted, lengths = [], [], [*range(1, 7)] * 200
+    for length in lengths:
         passage = prose(chance, length, 10**12)
         for copy in range(3):
             before, after = (prose(chance, chance.randrange(5), 10**12) for _ in range(2))
             removed = length if copy and length > 1 else 0
-            expected.append((len(texts), "\n".join(before + passage[removed:] + after), removed))
+            wanted.append((len(texts), "\n".join(before + passage[removed:] + after), removed))
             texts.append("\n".join(before + passage + after))
-    assert rows_of(line_chunks.remove_repeated_chunks(documents(spark, texts))) == expected
+    cleaned = rows_of(line_chunks.remove_repeated_chunks(documents(spark, texts), chunker))
+    assert all(found[2] <= most for found, (*_, most) in zip(cleaned, wanted, strict=True))
+    whole = Counter(removed for *_, removed in set(cleaned) & set(wanted))
+    assert all(whole[length] >= recall * 2 * lengths.count(length) for length in range(2, 7))
 
 
-def test_overlapping_repeats_go_wherever_the_cuts_fall(spark, chance):
+@pytest.mark.parametrize("chunker", [Chunker(), EVERY_PAIR])
+def test_overlapping_repeats_leave_their_first_lines(spark, chance, chunker):
     texts = ["\n".join(prose(chance, chance.randrange(1, 30), 25)) for _ in range(60)]
     texts += ["a\na\na\na", "d\nd\nd", "b\nc\nb\nc\nb"]
-    cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), window=3, divisor=5)
-    assert rows_of(cleaned) == plain_pass(texts)
+    cleaned = line_chunks.remove_repeated_chunks(documents(spark, texts), chunker)
+    assert rows_of(cleaned) == plain_pass(texts, chunker)
 
 
 def test_blank_lines_neither_hide_a_repeat_nor_move_a_cut(spark, chance):
@@ -88,8 +124,7 @@ def test_blank_lines_neither_hide_a_repeat_nor_move_a_cut(spark, chance):
         (number, *result) for number, result in enumerate(left)
     ]
     cut = chunks(spark, texts)
-    assert ["\n".join(line for chunk in found for line in chunk) for found in cut] == texts
-    assert [tuple(filter(None, chunk)) for chunk in cut[0]] == cut[2]
+    assert cut[0] == cut[2] and cut[4] == cut[5] == []
 
 
 def test_odd_rows(spark, chance):

@@ -1,20 +1,69 @@
 """Removing repeated runs of lines, cut into chunks by their content.
 
-Every two neighbouring lines are hashed, and the hashes that recur nominate the repeats, so none is
-missed wherever it begins or ends. The bytes of those few are then compared, first chunk by chunk.
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision
-depends on nearby lines alone, so the copies of a passage are cut in the same places and go as
-wholes. Only the first of equal chunks is compared again, two lines at a time, for the repeats that
-fill just a part of it. Blank lines take no part in any of this, and stay or go with the line before
-them. Only Spark's built-in functions are used.
+A rolling hash over the hashes of the last few lines decides whether a line is a boundary, and a
+chunk runs from one boundary to the next, both included. The decision depends on nearby lines alone,
+so the copies of a passage are cut alike wherever they stand. Only at its edges does the text around
+a passage matter, and there several independent cuttings each get their chance.
+
+Chunk hashes nominate the repeats. The lines of those chunks are then compared byte for byte, once
+however many chunks they lie in, and a chunk goes if an earlier one has the same lines. Blank lines
+take no part, and stay or go with the line before them. Only Spark's built-in functions are used.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 from tillflow.llm.runtime import DOCUMENT_KEY, checkpoint, let, unused_name
-from tillflow.operators.joins import join_null_safe, restricted_to
+from tillflow.operators.joins import look_up, restricted_to
+from tillflow.session import release
+
+
+@dataclass(frozen=True)
+class Chunker:
+    """Cuts a text ``cuttings`` times, each time at about the share ``density`` of its lines.
+
+    Each cutting reads its own byte of the rolling hash of ``window`` lines. The first and last line
+    are always boundaries. The defaults suit lines that are whole paragraphs; for short lines, a
+    lower density makes fewer and longer chunks.
+    """
+
+    window: int = 2
+    density: float = 0.75
+    cuttings: int = 8
+
+    def __post_init__(self):
+        if not (1 <= self.window <= 64 and 0 <= self.density <= 1 and 1 <= self.cuttings <= 8):
+            raise ValueError("expected a window of 1 to 64, a density of 0 to 1, 1 to 8 cuttings")
+
+    def spans(self) -> str:
+        """An expression for the distinct chunks (first, last) of lines with the given ``hashes``."""
+        rolling = " ^ ".join(
+            f"(shiftleft(coalesce(get(hashes, i - {age}), 0L), {age})"
+            f" | shiftrightunsigned(coalesce(get(hashes, i - {age}), 0L), {(64 - age) % 64}))"
+            for age in range(self.window)
+        )
+        boundaries = f"""filter(places, i -> i IN (0, size(hashes) - 1)
+            OR (shiftright(rolled[i], 8 * cutting) & 255) < {round(256 * self.density)})"""
+        # As single numbers, since making structs distinct takes quadratic time.
+        packed = """zip_with(slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts)),
+            (first, last) -> shiftleft(bigint(last - first), 32) + first)"""
+        spans = f"""transform(
+            array_distinct(flatten(transform(
+                sequence(0, {self.cuttings - 1}), cutting -> {let(boundaries, "cuts", packed)}))),
+            span -> struct(int(span % {2**32}) AS first,
+                           int(span % {2**32} + shiftright(span, 32)) AS last))"""
+        spans = let("sequence(0, size(hashes) - 1)", "places", spans)
+        spans = let(f"transform(hashes, (hash, i) -> {rolling})", "rolled", spans)
+        return f"if(size(hashes) < 2, array(), {spans})"
+
+    def chunks(self, text: str) -> str:
+        """An expression for a text's chunks: their first and last non-blank line, and a hash."""
+        hashed = f"""transform({self.spans()}, span -> struct(span.first, span.last,
+            xxhash64(transform(sequence(span.first, span.last), i -> hashes[i])) AS hash))"""
+        return _with_lines(text, let("transform(lines, line -> xxhash64(line))", "hashes", hashed))
 
 
 def _with_lines(text: str, body: str) -> str:
@@ -24,169 +73,114 @@ def _with_lines(text: str, body: str) -> str:
     return let(f"split(coalesce({text}, ''), '\\n')", "all_lines", body)
 
 
-def _with_blanks(start: str, stop: str) -> str:
-    """The ``lines`` from ``start`` to before ``stop``, with the blank ones that belong to them.
-
-    Those at the top of a text belong to its first line.
-    """
+def _with_blanks(line: str) -> str:
+    """One of the ``lines`` with the blank ones behind it, and for the first with those above."""
     return f"""transform(
-        sequence(if({start} = 0, 0, numbers[{start}]),
-                 coalesce(get(numbers, {stop}), size(all_lines)) - 1),
+        sequence(if({line} = 0, 0, numbers[{line}]),
+                 coalesce(get(numbers, {line} + 1), size(all_lines)) - 1),
         i -> all_lines[i])"""
 
 
-def _ends(window: int, divisor: int) -> str:
-    """How many of the ``lines`` lie before the end of each chunk."""
-    rolling = " ^ ".join(
-        f"(shiftleft(coalesce(get(hashes, i - {age}), 0L), {age})"
-        f" | shiftrightunsigned(coalesce(get(hashes, i - {age}), 0L), {(64 - age) % 64}))"
-        for age in range(window)
-    )
-    marks = let(
-        "transform(lines, line -> xxhash64(line))",
-        "hashes",
-        f"transform(hashes, (hash, i) -> pmod({rolling}, {divisor}) = 0)",
-    )
-    return let(
-        marks,
-        "marks",
-        """filter(sequence(least(1, size(marks)), size(marks)), n -> n = size(marks)
-               OR n BETWEEN 2 AND size(marks) - 2 AND marks[n - 1] AND NOT marks[n - 2])""",
-    )
-
-
-def chunks_of(text: str, window: int = 2, divisor: int = 2) -> str:
-    """An expression for the chunks of a text, each an array of lines.
-
-    A line is marked if ``divisor`` divides the rolling hash of the ``window`` lines up to it, and
-    a chunk ends at the first of a run of marks. Chunks have two lines or more if the text has;
-    with the defaults they have four on average. Blank lines are neither hashed nor counted.
-    """
-    chunk = _with_blanks("coalesce(get(ends, k - 1), 0)", "stop")
-    chunks = let(_ends(window, divisor), "ends", f"transform(ends, (stop, k) -> {chunk})")
-    return _with_lines(text, chunks)
+_SPANS = "collect_list(struct(first, last)) AS spans"
+_PLACES_IN_SPANS = "array_distinct(flatten(transform(spans, s -> sequence(s.first, s.last))))"
 
 
-def _suspects(keyed: DataFrame, hash_bits: int) -> DataFrame:
-    """Each ``document`` with the ``places`` of its pairs of lines whose hash occurs elsewhere."""
-    pairs = _with_lines(
-        "text", "transform(lines, (line, i) -> if(i > 0, xxhash64(lines[i - 1], line), NULL))"
+def _suspects(texts: DataFrame, chunker: Chunker, hash_bits: int) -> DataFrame:
+    """Each ``document`` with the ``spans`` of its chunks whose hash occurs elsewhere too."""
+    chunks = checkpoint(
+        texts.selectExpr("document", f"inline({chunker.chunks('text')})").withColumn(
+            "hash", F.shiftright("hash", 64 - hash_bits)
+        )
     )
-    hashed = checkpoint(
-        keyed.selectExpr("document", f"posexplode({pairs}) AS (place, hash)")
-        .where("hash IS NOT NULL")
-        .selectExpr("document", "place - 1 AS place", f"shiftright(hash, {64 - hash_bits}) AS hash")
+    recurring = chunks.groupBy("hash").count().where("count > 1")
+    nominated = restricted_to(chunks, recurring, "hash").drop("hash").distinct()
+    suspects = checkpoint(nominated.groupBy("document").agg(*exprs(_SPANS)))
+    release(chunks)
+    return suspects
+
+
+def _line_ids(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each suspect ``document`` with an id per line of its spans. Equal ids mean equal bytes."""
+    wanted = _with_lines("text", f"transform({_PLACES_IN_SPANS}, i -> struct(i, lines[i]))")
+    lines = checkpoint(
+        texts.join(suspects, "document")
+        .dropDuplicates(["document"])
+        .selectExpr("document", f"inline({wanted}) AS (place, line)")
+        .selectExpr("*", "unhex(sha2(line, 256)) AS digest", "monotonically_increasing_id() AS id")
     )
-    recurring = hashed.groupBy("hash").count().where("count > 1")
-    return checkpoint(
-        restricted_to(hashed, recurring, "hash")
+    chosen = lines.groupBy("digest").agg(*exprs("min(id) AS id"))
+    models = restricted_to(lines, chosen, "id").selectExpr("digest", "id model_id", "line model")
+    named = checkpoint(
+        look_up(lines, models, "digest")
         .groupBy("document")
-        .agg(*exprs("collect_set(place) AS places"))
+        .agg(*exprs("collect_list(struct(place, if(line = model, model_id, id) AS id)) AS named"))
     )
+    release(lines)
+    return named
 
 
-def _suspect_chunks(window: int, divisor: int) -> str:
-    """The runs of pairs at ``places``, cut where chunks end, each with its place and content.
+def _repeats(texts: DataFrame, chunker: Chunker, hash_bits: int) -> DataFrame:
+    """Each ``document`` with the ``spans`` of its chunks whose bytes occur earlier.
 
-    A pair across a cut belongs to the chunk before it, so every pair is in exactly one.
+    A chunk that shares a line with the first of its kind, as among three equal lines, stays too.
     """
-    content = "array_join(transform(sequence(place, stop), i -> lines[i]), '\\n')"
-    chunks = f"""zip_with(
-        array_sort(array_except(places, array_except(seconds, ends))),
-        array_sort(array_except(seconds, array_except(places, ends))),
-        (place, stop) -> struct(place, {content} AS content))"""
-    chunks = let("transform(places, place -> place + 1)", "seconds", chunks)
-    return _with_lines("text", let(_ends(window, divisor), "ends", chunks))
-
-
-def _first_and_later(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first occurrences of each ``content``, and the later ones.
-
-    A pair that shares a line with the first, as in three equal lines, counts as first too.
-    """
-    firsts = occurrences.groupBy("content").agg(*exprs("min(at) AS first"))
-    joined = join_null_safe(occurrences, firsts, ["content"], "inner")
-    later = F.expr("at > struct(first.unnamed, first.document, first.place + 1 AS place)")
-    return joined.where(~later), joined.where(later)
-
-
-def _repeats(suspects: DataFrame, chunks: str) -> DataFrame:
-    """Each ``document`` with the ``places`` of the lines in pairs whose bytes occur earlier."""
-    occurrences = suspects.selectExpr("document", f"inline({chunks})").selectExpr(
-        "struct(document.doc_id IS NULL AS unnamed, document, place) AS at", "content"
-    )
-    first_chunks, later_chunks = _first_and_later(occurrences)
-    pairs = _with_lines(
-        "content",
-        "transform(sequence(1, size(lines) - 1), i -> lines[i - 1] || '\\n' || lines[i])",
-    )
-    _, later_pairs = _first_and_later(
-        first_chunks.selectExpr("at", f"posexplode({pairs}) AS (step, content)").selectExpr(
-            "struct(at.unnamed, at.document, at.place + step AS place) AS at", "content"
-        )
-    )
-    return (
-        later_chunks.union(later_pairs)
-        .selectExpr(
-            "at.document",
-            "explode(sequence(at.place, at.place + size(split(content, '\\n')) - 1)) AS place",
+    suspects = _suspects(texts, chunker, hash_bits)
+    named = _line_ids(texts, suspects)
+    gaps = "array_except(sequence(0, array_max(named.place)), named.place)"
+    ids = f"array_sort(concat(named, transform({gaps}, place -> struct(place, -1L AS id)))).id"
+    compared = """transform(spans, s -> struct(s.first, s.last,
+        transform(sequence(s.first, s.last), i -> ids[i]) AS content))"""
+    chunks = checkpoint(
+        suspects.join(named, "document").selectExpr(
+            "document", f"inline({let(ids, 'ids', compared)})"
         )
-        .groupBy("document")
-        .agg(*exprs("collect_set(place) AS places"))
     )
+    place = "struct(document.doc_id IS NULL AS unnamed, document, {} AS line)".format
+    earliest = chunks.groupBy("content").agg(*exprs(f"min({place('last')}) AS earliest_end"))
+    later = look_up(chunks, earliest, "content").where(f"{place('first')} > earliest_end")
+    repeats = checkpoint(later.groupBy("document").agg(*exprs(_SPANS)))
+    for spent in (suspects, named, chunks):
+        release(spent)
+    return repeats
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, divisor: int = 2, hash_bits: int = 64
+    docs: DataFrame, chunker: Chunker = Chunker(), hash_bits: int = 64
 ) -> DataFrame:
-    """Remove from ``text`` each run of lines that occurred earlier, and add ``removed_lines``.
+    """Remove from ``text`` each chunk of lines that occurred earlier, and add ``removed_lines``.
 
     Earlier means under a smaller doc_id (null last, ties by a hash of the text) or further up in
-    the same text. Every run of two or more lines that are not blank is removed, and no other, so
-    null, empty and one-line texts stay as they are; a whole copy of a longer one becomes empty.
-    Blank lines do not break a run and need not be equal; they go, and count, with the line before.
+    the same text. A chunk has two non-blank lines or more, so null, empty and one-line texts stay
+    as they are; a whole copy of a longer one becomes empty, however long. Blank lines do not break
+    a run and need not be equal; they go, and count, with the line before.
+
     Rows with the same id and text are one document, and all get its result. Other columns pass
-    through. ``window``, ``divisor`` and ``hash_bits`` change the work, never the result.
+    through, and an empty table stays empty. ``hash_bits`` changes the work, never the result.
     """
-    return _cleaned(docs, window, divisor, hash_bits, "removed_lines")
+    return _cleaned(docs, chunker, hash_bits, "removed_lines")
 
 
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+def without_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """As :func:`remove_repeated_chunks`, but adds no column and drops the texts that it emptied."""
     removed = unused_name(docs, "_removed")
-    cleaned = _cleaned(docs, 2, 2, 64, removed)
+    cleaned = _cleaned(docs, chunker, 64, removed)
     return cleaned.where(rf"{removed} = 0 OR text RLIKE '\\S'").drop(removed)
 
 
-def _cleaned(docs: DataFrame, window: int, divisor: int, hash_bits: int, count: str) -> DataFrame:
-    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text")
-    # Comparing and rewriting both read this one shuffle of the texts. Other columns travel apart.
-    texts = keyed.dropDuplicates(["document"])
-    suspects = texts.join(_suspects(keyed, hash_bits), "document")
-    repeats = _repeats(suspects, _suspect_chunks(window, divisor))
+def _cleaned(docs: DataFrame, chunker: Chunker, hash_bits: int, count: str) -> DataFrame:
+    rows = docs.select(F.expr(DOCUMENT_KEY).alias("document"), F.struct("*").alias("row"))
+    repeats = _repeats(docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text"), chunker, hash_bits)
     kept = let(
-        f"""flatten(transform(
-                array_except(sequence(0, size(lines) - 1), places),
-                k -> {_with_blanks("k", "k + 1")}))""",
+        f"""flatten(transform(array_except(sequence(0, size(lines) - 1), {_PLACES_IN_SPANS}),
+                              k -> {_with_blanks("k")}))""",
         "kept",
         "struct(array_join(kept, '\\n') AS text, bigint(size(all_lines) - size(kept)) AS removed)",
     )
-    kept = _with_lines("text", kept)
-    others = [column for column in docs.columns if column.lower() not in ("text", count)]
-    rows = docs.select(
-        F.expr(DOCUMENT_KEY).alias("document"),
-        F.struct(*(docs[f"`{column}`"] for column in others)).alias("row"),
-    )
-    rewritten = (
-        texts.join(repeats, "document", "left")
-        .join(rows, "document")
-        .selectExpr(
-            "row", f"inline(array(if(places IS NULL, struct(text, 0L AS removed), {kept})))"
-        )
-    )
+    kept = f"if(spans IS NULL, struct(row.text, 0L AS removed), {_with_lines('row.text', kept)})"
+    rewritten = rows.join(repeats, "document", "left").selectExpr("row", f"inline(array({kept}))")
     return rewritten.select(
         *(
-            F.col("row")[column].alias(column) if column in others else F.col("text")
+            F.col("text") if column.lower() == "text" else F.col("row")[column].alias(column)
             for column in docs.columns
             if column.lower() != count
         ),
