@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from tillflow.llm.runtime import array_function, with_fields
-from tillflow.llm.words import offsets_of
+from tillflow.llm.words import cut_at_spaces, gathered, offsets_of
 
 # The pieces that are encoded separately: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,30 +43,6 @@ class _Memo(dict):
         return value
 
 
-def _phrases(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts before each space that follows a visible character of one or two bytes.
-
-    No piece reaches or looks across such a place, so equal phrases split alike. Also returns
-    where each text's phrases begin.
-    """
-    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
-    _, bounds, content = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1)
-    data = np.frombuffer(content, np.uint8, bounds[-1])
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
-    cuts = np.sort(np.concatenate([spaces[visible].astype(np.int32), bounds]), kind="stable")
-    phrases = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
-    return phrases, np.searchsorted(cuts, bounds)
-
-
-def _gathered(lists: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """For each group of ``chosen`` places, the concatenation of the lists there."""
-    taken = lists.take(chosen)
-    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
-
-
 class Tokenizer:
     """A vocabulary of byte strings whose ranks are both their merge order and their ids."""
 
@@ -159,7 +135,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. What recurs in the batch is split once and encoded once."""
-        phrases, text_offsets = _phrases(texts)
+        phrases, text_offsets = cut_at_spaces(texts)
         phrases = phrases.dictionary_encode()
         found, ends = [], array("i", [0])
         for phrase in phrases.dictionary.to_numpy(zero_copy_only=False):
@@ -168,8 +144,8 @@ class Tokenizer:
         pieces = pa.array(found, pa.binary()).dictionary_encode()
         del found
         of_pieces = self.encode_pieces(pieces.dictionary)
-        of_phrases = _gathered(of_pieces, pieces.indices, np.asarray(ends))
-        return _gathered(of_phrases, phrases.indices, text_offsets)
+        of_phrases = gathered(of_pieces, pieces.indices, np.asarray(ends))
+        return gathered(of_phrases, phrases.indices, text_offsets)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. Null lists, null ids and unknown ids give no bytes."""

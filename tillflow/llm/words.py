@@ -73,6 +73,16 @@ def blank_separated(texts: pa.Array) -> Words:
     return _runs(data, bounds, (data != 0x20) & (data - np.uint8(0x09) > 4))
 
 
+def separated_by(texts: pa.Array, signs: bytes) -> Words:
+    """Runs of anything but spaces and the ASCII ``signs``, with A to Z in lower case."""
+    data, bounds = _joined(pc.ascii_lower(texts))
+    return _runs(data, bounds, ~is_one_of(data, b" " + signs))
+
+
+def is_one_of(data: np.ndarray, signs: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(signs))[data]
+
+
 def alphanumeric(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. Null is empty.
 
@@ -103,6 +113,30 @@ def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
+def cut_at_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts before each space that follows a visible character of one or two bytes.
+
+    No piece of a byte-level tokenizer reaches or looks across such a place, so equal phrases
+    split alike. Also returns where each text's phrases begin.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
+    _, bounds, content = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, bounds[-1])
+    spaces = np.flatnonzero(data[2:] == 0x20) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+    cuts = np.sort(np.concatenate([spaces[visible].astype(np.int32), bounds]), kind="stable")
+    phrases = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return phrases, np.searchsorted(cuts, bounds)
+
+
+def gathered(lists: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each group of ``chosen`` places, the concatenation of the lists there."""
+    taken = lists.take(chosen)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each place on; past the end they count as zero."""
     total = hashes.copy()
