@@ -8,7 +8,11 @@ from tillflow.llm import queries
 
 
 @pytest.mark.parametrize(
-    "query", [queries.nearest_vectors, queries.jaccard_classes, queries.jaccard_link_counts]
+    "query",
+    [
+        *(queries.nearest_vectors, queries.jaccard_classes),
+        *(queries.jaccard_link_counts, queries.phrase_collocations),
+    ],
 )
 def test_query(spark, data_dir, query):
     folder = f"{data_dir}/sf0.01"
@@ -26,7 +30,7 @@ def test_query(spark, data_dir, query):
     [
         *(queries.pii_surrogates, queries.bpe_round_trip, queries.line_chunk_dedup),
         *(queries.jaccard_classes, queries.minhash_near_copies, queries.source_mix),
-        *(queries.license_scan, queries.toxicity_scores),
+        *(queries.license_scan, queries.toxicity_scores, queries.packed_sequences),
     ],
 )
 def test_documents_that_have_nothing_but_an_id_each_get_a_row(spark, tmp_path, query):

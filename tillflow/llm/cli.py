@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from tillflow.llm import (
     bpe,
     chat,
+    collocations,
     cover_tree,
     jaccard,
     licenses,
     line_chunks,
     minhash,
     mixing,
+    packing,
     pii,
+    prefix_trie,
     toxicity,
 )
 from tillflow.llm.queries import KEY_SETTING
@@ -77,6 +80,22 @@ def search_vectors(data: DataFrame, options: Namespace) -> DataFrame:
     return cover_tree.top_k(data.sparkSession.read.parquet(options.queries), data, options.k)
 
 
+def pack_sequences(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Tokenize the documents and pack similar ones into training sequences of one length."""
+    encoder = packing.Encoder.from_file(options.tokenizer)
+    return packing.pack(docs, encoder, options.length, options.end_id).sequences(options.end_id)
+
+
+def share_prefixes(turns: DataFrame, options: Namespace) -> DataFrame:
+    """Turn rows (conv_id, turn, role, text) into a trie that holds each shared turn once."""
+    return prefix_trie.build(turns).with_turns(turns)
+
+
+def mine_phrases(docs: DataFrame, options: Namespace) -> DataFrame:
+    """List each language's frequent phrases, with a score of how closely their words cohere."""
+    return collocations.mine(docs, options.min_count, options.longest)
+
+
 def weight(pair: str) -> tuple[str, float]:
     source, number = pair.rsplit("=", 1)
     return source, float(number)
@@ -103,6 +122,16 @@ JOBS = {
         "queries": {"help": "Parquet table of id and vector"},
         "k": {"type": int, "default": 20, "help": "results per query"},
     },
+    pack_sequences: {
+        "tokenizer": {"help": "JSON file of a byte-level tokenizer"},
+        "length": {"type": int, "default": 1024, "help": "tokens per sequence"},
+        "end-id": {"type": int, "default": 0, "help": "id that ends a document, and pads"},
+    },
+    share_prefixes: {},
+    mine_phrases: {
+        "min-count": {"type": int, "default": 100, "help": "least occurrences of a phrase"},
+        "longest": {"type": int, "default": 5, "help": "most words of a phrase"},
+    },
 }
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.llm import (
     bpe,
+    collocations,
     cover_tree,
     jaccard,
     licenses,
     line_chunks,
     minhash,
     mixing,
+    packing,
     pii,
     toxicity,
 )
@@ -51,6 +53,12 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.tiktoken"))
 
 
+def default_encoder(folder: str | None = None) -> packing.Encoder:
+    """The same vocabulary as :func:`default_tokenizer`, for the ``tokenizers`` library."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return packing.Encoder.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
     """A model fitted to the folder's labels, without the held-out ones."""
     return toxicity.fit(docs, read_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
@@ -124,3 +132,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         f"CAST(score >= {toxicity.THRESHOLD}D AS int) AS predicted",
         "passages",
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies, in sequences of 1,024 tokens of similar texts."""
+    packed = packing.pack(read_table(spark, folder, "documents"), default_encoder())
+    return packed.pieces.select(
+        *("doc_id", "start", "length"),
+        packed.checksum("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "curve_key"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, of those that it has a hundred times or more."""
+    return collocations.strongest(collocations.mine(read_table(spark, folder, "documents")), 2000)
