@@ -1,14 +1,30 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+
+
+def list_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """The files that a scan of the path would read, without opening them. Paths are URLs."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=recursive)
+    return files.select(*(f"_metadata.{name}" for name in FILE_COLUMNS))
+
+
+def readable_path(url: str) -> str:
+    """A listed file's URL as Spark's readers take it: not encoded, and not a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
 
 
 class Location:
     """A file or folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -17,6 +33,19 @@ class Location:
     def children(self) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern; none if there is no such folder."""
+        found = self._fs.globStatus(self._new_path(self._path, pattern))
+        return [status.getPath().toString() for status in found or ()]
+
+    def modified(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def set_modified(self, millis: int) -> None:
+        """Object stores ignore this."""
+        self._fs.setTimes(self._path, millis, -1)
+
     def read_text(self) -> str:
         """The content of a small file; empty if there is no such file."""
         if not self.exists():

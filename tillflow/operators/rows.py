@@ -1,8 +1,11 @@
 """Choosing rows within groups, without gathering a group in one task."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 
@@ -43,3 +46,21 @@ def with_computed(rows: DataFrame, expression: str, name: str) -> DataFrame:
     with the output of a generator.
     """
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def in_own_tasks(rows: DataFrame, group: str, tasks: Mapping[str, int], spread: str) -> DataFrame:
+    """Deal each ``group``, a text, to its own number of ``tasks``, by the hash ``spread``.
+
+    No task holds two groups, so a write makes exactly these files. Every group must be listed; the
+    list is broadcast, and is no longer than the number of tasks.
+    """
+    firsts = accumulate(tasks.values(), initial=0)
+    listed = [{"_group": name, "_first": n, "_tasks": tasks[name]} for name, n in zip(tasks, firsts)]
+    kind = "array<struct<_group: string, _first: int, _tasks: int>>"
+    plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), kind)))
+    return (
+        rows.selectExpr("*", f"{spread} AS _spread")
+        .join(F.broadcast(plan), F.expr(f"{group} <=> _group"), "left")
+        .repartitionById(sum(tasks.values()) or 1, F.expr("_first + int(pmod(_spread, _tasks))"))
+        .select(*rows.columns)
+    )

@@ -1,14 +1,19 @@
 """Parquet tables with writes that can be repeated after a failure.
 
+Stored rows change only through Spark's dynamic partition overwrite. It writes the new rows once,
+into a hidden folder, and when all its tasks have succeeded renames each partition into place. So a
+failed write leaves the table as it was, and a finished one leaves no second copy.
+
 A job that changes stored rows must be the only one writing to that table while it runs.
 """
 
-import json
+import logging
 import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.files import Location
@@ -17,22 +22,29 @@ from tillflow.operators.selections import Selection, WithKeys
 from tillflow.schemas import Schema, ddl
 from tillflow.session import cached
 
+logger = logging.getLogger(__name__)
+
 PERIOD, UNDATED = "period", "undated"
 BATCH = "batch"
 
+# The only partition of a table that is not dated.
+WHOLE = "all"
+
 # How partitions are named at each grain, for Spark and for Python.
 GRAINS = {"day": ("yyyy-MM-dd", "%Y-%m-%d"), "month": ("yyyy-MM", "%Y-%m")}
 
 # A partition is written in this many slices. Spark cuts a large slice further and joins small ones.
 _SALTS = 4
 
-# In the note of a pending rewrite, this stands for all partitions.
-_EVERYTHING = "*"
-
 # Where rows may be: at the times of an interval or undated, in the named periods, or anywhere.
 Near = Interval | list[str] | None
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def scan(
     spark: SparkSession, path: str, schema: Schema, folders: Iterable[str] | None = None
 ) -> DataFrame:
@@ -40,8 +52,7 @@ def scan(
     paths = [path] if folders is None else [f"{path}/{folder}" for folder in folders]
     if paths := [each for each in paths if Location(spark, each).exists()]:
         return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*paths)
-    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return no_rows(spark, schema)
 
 
 def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
@@ -49,6 +60,7 @@ def writer(rows: DataFrame, mode: str) -> DataFrameWriter:
         "partitionOverwriteMode": "static",
         # Under a shared attempt id, a write would also commit what a killed one left behind.
         "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     return rows.write.mode(mode).options(**options)
 
@@ -62,44 +74,57 @@ class Table:
     """A table at ``<root>/<name>``, which reads as empty until it is first written.
 
     If ``dated_by`` names a time or date column of the written rows, the table has one partition
-    per day or month of it, and a change rewrites only the partitions that it touches.
+    per day or month of it, and a change rewrites only the partitions that it touches. Writes leave
+    the :meth:`version` alone if they are ``announced`` to whatever depends on that.
     """
 
+    partition: ClassVar[str] = PERIOD
+
     spark: SparkSession
     root: str
     name: str
     schema: Schema
     dated_by: str | None = None
     grain: str = "day"
+    announced: bool = False
 
     @property
     def path(self) -> str:
         return f"{self.root}/{self.name}"
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).exists() or self._pending_periods() is not None
+        return Location(self.spark, self.path).exists()
 
     def read(self, near: Near = None) -> DataFrame:
         """The table's rows as of now. ``near`` skips the partitions outside it."""
-        return self.with_periods(near).drop(PERIOD)
+        return self.with_periods(near).drop(self.partition)
 
     def with_periods(self, near: Near = None) -> DataFrame:
-        """As :meth:`read`, with each row's partition. A pending rewrite reads as done."""
-        replaced = self._pending_periods()
-        if replaced is None:
-            return self._scan(self.path, near)
-        staged = self._scan(self._staging, near)
-        if _EVERYTHING in replaced:
-            return staged
-        stored = self._scan(self.path, near)
-        return stored.where(~F.col(PERIOD).isin(*replaced, *self._staged_periods())).union(staged)
+        """As :meth:`read`, with each row's partition. An interrupted swap reads as done."""
+        rows = self._scan(self.path, near if isinstance(near, list) else None)
+        for folder in self._interrupted_swaps():
+            staged = self._periods_in(folder)
+            rows = rows.where(~F.col(self.partition).isin(staged)).union(self._scan(folder, staged))
+        return self.within(rows, near)
+
+    def within(self, rows: DataFrame, near: Near) -> DataFrame:
+        """Of any rows that have this table's partition column, those that are ``near``."""
+        if near is None or self.period() == f"'{WHOLE}'":
+            return rows
+        period = F.col(self.partition)
+        if isinstance(near, list):
+            return rows.where(period.isin(near))
+        first, last = (bound.strftime(GRAINS[self.grain][1]) for bound in (near.start, near.end))
+        return rows.where(period.between(first, last) | (period == UNDATED))
 
     def period(self) -> str:
         """An expression for the partition that a row belongs in."""
+        if not self.dated_by:
+            return f"'{WHOLE}'"
         return f"coalesce(date_format({self.dated_by}, '{GRAINS[self.grain][0]}'), '{UNDATED}')"
 
     def version(self) -> str:
-        """A mark that changes ahead of every write."""
+        """A mark that changes ahead of every write that was not announced."""
         return self._note("version").read_text()
 
     def generation(self) -> str:
@@ -112,19 +137,26 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that small partitions get few files, and a busy one many tasks."""
+        if not self.dated_by:
+            return rows
+        salt = f"pmod(hash({next(iter(self.schema))}), {_SALTS}) AS _salt"
+        salted = rows.selectExpr("*", f"{self.period()} AS _period", salt)
+        return salted.hint("rebalance", "_period", "_salt").drop("_period", "_salt")
+
     def replace(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Overwrite the table. Until all the new rows are written, it keeps the old ones.
 
         Rows that lie roughly in the order of their time are written without a shuffle.
         """
-        self._finish_rewrite()
-        content = self._laid_out(rows)
-        self._stage(content if in_time_order else self._balanced(content), [_EVERYTHING])()
+        self.recover()
+        self.swap_in(self._laid_out(rows, in_time_order), self._periods_in(self.path))
 
-    def append(self, rows: DataFrame) -> None:
-        self._finish_rewrite()
-        self._mark("version")
-        self._writer(self._balanced(self._laid_out(rows)), "append").parquet(self.path)
+    def append(self, rows: DataFrame, in_time_order: bool = False) -> set[str]:
+        """Add rows, and return the partitions that they went to."""
+        self.recover()
+        return self._write(self._laid_out(rows, in_time_order), "append")
 
     def upsert(self, rows: DataFrame, *keys: str) -> None:
         """Insert rows, replacing the stored ones that have the same key."""
@@ -144,136 +176,83 @@ class Table:
 
     def prepare_merge(
         self, fresh: DataFrame | None, stale: Selection, near: Near = None
-    ) -> Callable[[], None]:
-        """Work out a :meth:`merge` without touching the table, and return the step that does.
-
-        Spark replaces a partition by deleting it first, and the rows that should have stayed exist
-        nowhere else. So the new content is staged beside the table and noted as pending before
-        the table is touched, and whoever writes to it next completes an interrupted rewrite.
-        """
-
-        def only_add() -> None:
-            if fresh is not None:
-                self.append(fresh)
-
-        self._finish_rewrite()
+    ) -> Callable[[], object]:
+        """Find the partitions that a :meth:`merge` touches, and return the step that writes."""
         if not self.exists():
-            return only_add
-        stored = self._scan(self.path, near)
-        added = stored.limit(0) if fresh is None else self._laid_out(fresh)
-        periods = [_EVERYTHING]
-        if self.dated_by:
-            touched = self._touched(stale.inside(stored), added)
-            if not any(touched.values()):
-                return only_add if touched else lambda: None
-            periods = sorted(touched)
-            stored = self._scan(self.path, periods)
+            return lambda: fresh is None or self.append(fresh)
+        if not self.dated_by:
+            return lambda: self.rewrite(self._periods_in(self.path), fresh, stale)
+        changes = stale.inside(self.with_periods(near)).selectExpr(self.partition, "true AS loses")
+        if fresh is not None:
+            changes = changes.union(fresh.selectExpr(self.period(), "false"))
+        touched = dict(changes.groupBy(self.partition).agg(F.max("loses")).collect())
+        if any(touched.values()):
+            return lambda: self.rewrite(sorted(touched), fresh, stale)
+        return lambda: touched and self.append(fresh)
+
+    def rewrite(self, periods: list[str], fresh: DataFrame | None, stale: Selection) -> None:
+        """A :meth:`merge` whose stale and fresh rows are all known to lie in ``periods``."""
         # The rows that stay are already grouped by partition.
-        content = stale.outside(stored).unionByName(self._balanced(added))
-        return self._stage(content, periods)
+        content = stale.outside(self.with_periods(periods if self.dated_by else None))
+        self.swap_in(content if fresh is None else content.union(self._laid_out(fresh)), periods)
 
-    def compact(self, near: Interval) -> None:
-        """Rewrite the partitions that overlap an interval into few files, with the same rows."""
-        self._finish_rewrite()
+    def swap_in(self, content: DataFrame, periods: Iterable[str]) -> None:
+        """Replace the partitions that ``content`` has rows for, and empty the other ``periods``."""
+        self.recover()
         if self.exists():
-            rows = self._balanced(self._scan(self.path, near))
-            self._stage(rows, [] if self.dated_by else [_EVERYTHING])()
-
-    def _stage(self, content: DataFrame, periods: list[str]) -> Callable[[], None]:
-        """Stage the new content of partitions. Of ``periods``, those it lacks will be emptied.
-
-        Two folders take turns, since the content may come from a read of the last staged rows.
-        """
-        slot = "odd" if self._slot() == "even" else "even"
-        folder = f"{self._workplace}/{slot}"
-        self._writer(content, "overwrite").parquet(folder)
+            self._mark("generation")
+        for period in set(periods) - self._write(content, "overwrite"):
+            folder = f"{self.path}/{self.partition}={period}"
+            files = Location(self.spark, folder).matching("*")
+            # A partition that is empty already has Spark's mark and one file without rows.
+            if files and not (len(files) == 2 and any(f.endswith("/_SUCCESS") for f in files)):
+                writer(no_rows(self.spark, self.schema), "overwrite").parquet(folder)
+
+    def recover(self) -> None:
+        """Complete the swap of a writer that was killed between its renames. Writes do so first."""
+        for folder in self._interrupted_swaps():
+            self._write(self._scan(folder, self._periods_in(folder)), "overwrite")
+            Location(self.spark, f"{folder}/_PUBLISHED").write_text("")
+            logger.warning("completed an interrupted write; %s is no longer needed", folder)
+
+    def _interrupted_swaps(self) -> list[str]:
+        """Spark's hidden folders whose rows were all written, but not all moved into place."""
+        table = Location(self.spark, self.path)
+        written, published = (
+            {mark.rpartition("/")[0] for mark in table.matching(f".spark-staging-*/{name}")}
+            for name in ("_SUCCESS", "_PUBLISHED")
+        )
+        return sorted(written - published)
 
-        def rewrite() -> None:
+    def _write(self, content: DataFrame, mode: str) -> set[str]:
+        if not self.announced:
             self._mark("version")
-            if self.exists():
-                self._mark("generation")
-                self._note("slot").write_text(slot)
-                self._note("pending").write_text(json.dumps(periods))
-                self._finish_rewrite()
-            else:
-                Location(self.spark, folder).rename(Location(self.spark, self.path))
+        written = Observation()
+        watched = content.observe(written, F.collect_set(self.partition).alias("periods"))
+        self._writer(watched, mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return set(written.get["periods"])
 
-        return rewrite
+    def _writer(self, content: DataFrame, mode: str) -> DataFrameWriter:
+        return writer(content, mode).partitionBy(self.partition)
 
-    @property
-    def _workplace(self) -> str:
-        return f"{self.root}/staging/{self.name}"
+    def _laid_out(self, rows: DataFrame, in_time_order: bool = False) -> DataFrame:
+        placed = rows if in_time_order else self.gathered(rows)
+        return placed.selectExpr(*_typed(self.schema), f"{self.period()} AS {self.partition}")
 
-    @property
-    def _staging(self) -> str:
-        return f"{self._workplace}/{self._slot()}"
+    def _scan(self, path: str, periods: list[str] | None) -> DataFrame:
+        folders = None if periods is None else [f"{self.partition}={each}" for each in periods]
+        return scan(self.spark, path, self.schema | {self.partition: "string"}, folders)
 
-    def _slot(self) -> str:
-        return self._note("slot").read_text()
+    def _periods_in(self, path: str) -> list[str]:
+        folders = Location(self.spark, path).matching(f"{self.partition}=*")
+        return [folder.rpartition("=")[2] for folder in folders]
 
     def _note(self, topic: str) -> Location:
-        return Location(self.spark, f"{self._workplace}.{topic}")
+        return Location(self.spark, f"{self.root}/_notes/{self.name}.{topic}")
 
     def _mark(self, topic: str) -> None:
         self._note(topic).write_text(secrets.token_hex(8))
 
-    def _pending_periods(self) -> list[str] | None:
-        note = self._note("pending").read_text()
-        # A note that was cut off means that the table has not been touched.
-        return json.loads(note) if note.endswith("]") else None
-
-    def _staged_periods(self) -> set[str]:
-        folders = Location(self.spark, self._staging).children()
-        return {name.partition("=")[2] for name in folders if name.startswith(f"{PERIOD}=")}
-
-    def _finish_rewrite(self) -> None:
-        periods = self._pending_periods()
-        if periods is None:
-            return
-        staged = self._scan(self._staging)
-        output = self._writer(staged, "overwrite")
-        if _EVERYTHING in periods:
-            output.parquet(self.path)
-        else:
-            output.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            # A dynamic overwrite skips the partitions for which it has no rows.
-            for period in set(periods) - self._staged_periods():
-                nothing = staged.drop(PERIOD).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{PERIOD}={period}")
-        self._note("pending").write_text("")
-
-    @staticmethod
-    def _touched(removed: DataFrame, added: DataFrame) -> dict[str, bool]:
-        """For each partition that changes, whether it loses rows."""
-        changes = removed.selectExpr(PERIOD, "true AS loses").union(
-            added.selectExpr(PERIOD, "false AS loses")
-        )
-        return dict(changes.groupBy(PERIOD).agg(F.max("loses")).collect())
-
-    def _scan(self, path: str, near: Near = None) -> DataFrame:
-        if not self.dated_by:
-            return scan(self.spark, path, self.schema)
-        folders = [f"{PERIOD}={period}" for period in near] if isinstance(near, list) else None
-        stored = scan(self.spark, path, self.schema | {PERIOD: "string"}, folders)
-        if not isinstance(near, Interval):
-            return stored
-        first, last = (bound.strftime(GRAINS[self.grain][1]) for bound in (near.start, near.end))
-        return stored.where(F.col(PERIOD).between(first, last) | (F.col(PERIOD) == UNDATED))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        period = [f"{self.period()} AS {PERIOD}"] if self.dated_by else []
-        return rows.selectExpr(*_typed(self.schema), *period)
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into few files, and spread a busy one over many tasks."""
-        if not self.dated_by:
-            return rows
-        salted = rows.selectExpr("*", f"pmod(hash({rows.columns[0]}), {_SALTS}) AS _salt")
-        return salted.hint("rebalance", PERIOD, "_salt").drop("_salt")
-
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return writer(rows, mode).partitionBy(PERIOD) if self.dated_by else writer(rows, mode)
-
 
 @dataclass(frozen=True)
 class BatchLog:
