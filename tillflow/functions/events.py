@@ -13,6 +13,9 @@ IS_MARKER = f"tag = '{MARKER_TAG}'"
 ARRIVAL_ORDER = ("msg_offset", "msg_partition")
 ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)})"
 
+# The columns that identify a line which came without an id.
+IDENTITY = ("invoice_no", "stock_code", "category", "customer_id", "invoice_timestamp", "event_type")
+
 # Historic invoices are replayed this many calendar years after their own time.
 SHIFT_YEARS = 15
 
@@ -37,18 +40,16 @@ def natural_event_id(invoice_no: str, code: str) -> str:
     return f"concat({invoice_no}, '-', {code})"
 
 
+def identity_text() -> str:
+    """The identifying columns joined by two bars, with null as empty text."""
+    as_text = {"invoice_timestamp": "date_format(invoice_timestamp, 'yyyy-MM-dd HH:mm:ss')"}
+    texts = ", ".join(f"coalesce({as_text.get(name, name)}, '')" for name in IDENTITY)
+    return f"concat_ws('||', {texts})"
+
+
 def fallback_event_id() -> str:
     """The id of a line that came without one: a hash of the columns that identify it."""
-    parts = (
-        "invoice_no",
-        "stock_code",
-        "category",
-        "customer_id",
-        "date_format(invoice_timestamp, 'yyyy-MM-dd HH:mm:ss')",
-        "event_type",
-    )
-    texts = ", ".join(f"coalesce({part}, '')" for part in parts)
-    return f"sha2(concat_ws('||', {texts}), 256)"
+    return f"sha2({identity_text()}, 256)"
 
 
 def shifted(time: str, years: int) -> str:

@@ -35,7 +35,9 @@ def load_file(
         raw.count,
         lambda: warehouse.order_info.replace(order_headers(raw)),
         lambda: warehouse.order_detail.replace(details, in_time_order=True),
+        lambda: warehouse.index.refill(with_orders=False),
     )
+    warehouse.index.confirm()
     logger.info("loaded %d raw rows", row_count)
     return row_count
 

@@ -3,8 +3,7 @@
 Tables are changed in a fixed order: details, headers, raw. Details are found through their
 headers, so a run that stopped anywhere still finds what is left for it to do.
 
-Where the main stream keeps the invoice index current, only the partitions that it names are
-searched, and the index stays current. Without it, all are.
+Only the partitions that the invoice index names are searched, and the index stays current.
 """
 
 import logging
@@ -29,7 +28,6 @@ from tillflow.plans.events import event_log, first_in_file, line_events, raw_row
 from tillflow.plans.orders import order_details, order_headers
 from tillflow.schemas import RAW_EVENTS
 from tillflow.session import concurrently, materialize
-from tillflow.sources.key_index import InvoiceIndex
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Warehouse
 
@@ -43,22 +41,20 @@ _HOUR = timedelta(hours=1)
 def delete_interval(warehouse: Warehouse, interval: Interval) -> None:
     """Remove the interval's raw rows and headers, and all details of those headers."""
     headers = interval.inside(warehouse.order_info.read(near=interval))
-    invoices, index = headers.select("invoice_no").distinct(), InvoiceIndex(warehouse)
-    indexed = index.is_current()
-    periods = index.periods_of(invoices) if indexed else None
+    invoices, stored = headers.select("invoice_no").distinct(), warehouse.announced()
+    warehouse.index.make_current()
+    periods = warehouse.index.periods_of(invoices)
     _in_turn(
         warehouse,
-        lambda: warehouse.order_detail.prepare_merge(None, WithKeys(invoices), periods),
-        lambda: warehouse.order_info.prepare_merge(None, interval, near=interval),
-        lambda: warehouse.raw_events.prepare_merge(None, interval, near=interval),
+        lambda: stored.order_detail.prepare_merge(None, WithKeys(invoices), periods),
+        lambda: stored.order_info.prepare_merge(None, interval, near=interval),
+        lambda: stored.raw_events.prepare_merge(None, interval, near=interval),
     )
-    if indexed:
-        index.confirm()
 
 
-def _in_turn(warehouse: Warehouse, *preparations: Callable[[], Callable[[], None]]) -> None:
-    """Prepare changes side by side, then make them one after another."""
-    for change in concurrently(warehouse.spark, *preparations):
+def _in_turn(warehouse: Warehouse, *preparations: Callable[[], Callable | None]) -> None:
+    """Run the preparations side by side, then one after another the changes that they return."""
+    for change in filter(None, concurrently(warehouse.spark, *preparations)):
         change()
 
 
@@ -158,7 +154,7 @@ def backfill_requests(
             f"if(interval_start < interval_end, interval_count, NULL) AS {name}",
         )
 
-    before = counts("rows_before")
+    before = materialize(counts("rows_before"))
     reload_requested(lines, warehouse, requests, run_id, shift_years)
     return before.join(counts("rows_after").drop("valid"), "request_id")
 
@@ -175,13 +171,13 @@ def _replace(
     """Put the events in place of whatever is stored at ``times``, rewriting each table once."""
     outdated = times.inside(warehouse.order_info.read(near)).select("invoice_no")
     loaded = first_in_file(raw_rows(events, run_id), separately).select(*RAW_EVENTS)
-    index = InvoiceIndex(warehouse)
-    indexed = index.is_current()
-    periods = index.periods_of(raw_rows(events), outdated) if indexed else None
+    stored = warehouse.announced()
+    warehouse.index.make_current()
+    periods = warehouse.index.periods_of(raw_rows(events), outdated)
     remaining = times.outside(warehouse.raw_events.read(periods))
     fresh = materialize(absent_from(loaded, remaining, "event_id"))
 
-    changes = [lambda: warehouse.raw_events.prepare_merge(fresh, times, near)]
+    changes = [lambda: stored.raw_events.prepare_merge(fresh, times, near)]
     if with_orders:
         # An invoice can reach beyond the reloaded times, and is assembled from all of its rows.
         named = events.select("invoice_no").distinct()
@@ -190,11 +186,7 @@ def _replace(
         details = order_details(rows), WithKeys(outdated.union(assembled).distinct())
         headers = order_headers(rows), Either(times, WithKeys(assembled))
         changes[:0] = (
-            lambda: warehouse.order_detail.prepare_merge(*details, periods),
-            lambda: warehouse.order_info.prepare_merge(*headers, periods),
+            lambda: stored.order_detail.prepare_merge(*details, periods),
+            lambda: stored.order_info.prepare_merge(*headers, periods),
         )
-    if indexed:
-        index.add(fresh)
-    _in_turn(warehouse, *changes)
-    if indexed:
-        index.confirm()
+    _in_turn(warehouse, lambda: warehouse.index.add(fresh), *changes)

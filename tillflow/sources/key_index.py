@@ -1,116 +1,115 @@
-"""Which parts of a growing table hold a key, so that a stream need not scan its history."""
+"""Which parts of a growing table hold a key, so that a stream need not scan its history.
 
+The index is a few sorted runs of Parquet files. They are compacted like the digits of a binary
+counter: an addition is merged with the runs of the trailing ones into the run of the next zero. So
+n additions leave at most log2(n) + 1 runs, and a write never touches one that is still in use.
+
+A lookup reads only the pages around its own keys. It reduces them to a bounded number of spans,
+which reach Parquet as filters: a stretch of neighbouring keys is found by statistics, and a key
+that stands alone, such as one old invoice, is also put to the Bloom filters.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.files import Location
 from tillflow.functions import exprs
-from tillflow.sources.tables import PERIOD, BatchLog, scan, writer
-from tillflow.sources.warehouse import Warehouse
-
-# Neighbouring invoice numbers share a bucket. Hashed ids have no neighbours, and are kept apart.
-_BUCKET = "if(length(key) > 32, -1, pmod(hash(left(key, length(key) - 3)), 32)) AS bucket"
-
-_ENTRIES = {"key": "string", "part": "string", "bucket": "int"}
-
-
-def invoice_keys(rows: DataFrame, *others: str) -> DataFrame:
-    """The ``key`` of each row's invoice and event id, beside the ``others``.
-
-    An event id is filed under what precedes its first dash, which is usually its invoice.
-    """
-    keys = {"invoice_no": "invoice_no", "event_id": "substring_index(event_id, '-', 1)"}
-    listed = ", ".join(key for column, key in keys.items() if column in rows.columns)
-    return rows.selectExpr(f"explode(array({listed})) AS key", *others).where("key IS NOT NULL")
+from tillflow.operators.rows import top_per
+from tillflow.session import cached
+from tillflow.sources.tables import scan, writer
+
+_ENTRIES = {"key": "string", "part": "string", "run": "int"}
+
+# A rebuilt index is this run, which no later compaction reaches.
+_BASE_RUN = 48
+
+_FILE_KEYS, _GROUP_KEYS = 2**22, 2**14
+_LAYOUT = {
+    "parquet.block.row.count.limit": _GROUP_KEYS,
+    "parquet.page.row.count.limit": 1024,
+    "parquet.enable.dictionary#key": "false",
+    "parquet.bloom.filter.enabled#key": "true",
+    "parquet.bloom.filter.expected.ndv#key": _GROUP_KEYS,
+    "parquet.bloom.filter.fpp#key": 0.001,
+}
+
+# Keys are grouped by the longest of these beginnings that leaves few enough spans of a kind.
+_BEGINNINGS = (*range(1, 13), 14, 17, 20, 2**30)
+_SPANS_PER_KIND = 64
+
+
+def key_spans(keys: DataFrame) -> list[tuple[bytes, bytes]]:
+    """A bounded number of (lowest, highest) that together enclose every ``key``."""
+    grouped = (
+        keys.selectExpr("key", f"explode(array{_BEGINNINGS}) AS length")
+        .groupBy("length", *exprs("left(key, 1) AS kind", "left(key, length) AS beginning"))
+        .agg(*exprs("binary(min(key)) AS low", "binary(max(key)) AS high"))
+    )
+    choices = defaultdict(list)
+    for span in top_per(grouped, ["length", "kind"], "low", _SPANS_PER_KIND + 1).collect():
+        choices[span.length, span.kind].append((bytes(span.low), bytes(span.high)))
+    finest = {
+        kind: spans for (_, kind), spans in sorted(choices.items()) if len(spans) <= _SPANS_PER_KIND
+    }
+    return sorted(span for spans in finest.values() for span in spans)
+
+
+def _literal(key: bytes) -> str:
+    return f"string(X'{key.hex()}')"
 
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """Pairs of a ``key`` and a ``part``, laid out by key. A pair too many only costs a read."""
+    """Pairs of a ``key`` and a ``part``. A pair too many only costs a read.
+
+    A key's first character is its kind; scattered keys of one kind do not widen another's spans.
+    """
 
     spark: SparkSession
     path: str
 
-    def write(self, pairs: DataFrame, mode: str = "append") -> None:
-        entries = pairs.selectExpr("key", "CAST(part AS string) AS part").distinct()
-        laid_out = entries.selectExpr("*", _BUCKET).hint("rebalance", "bucket")
-        ordered = laid_out.sortWithinPartitions("bucket", "key")
-        writer(ordered, mode).partitionBy("bucket").parquet(self.path)
+    def add(self, pairs: DataFrame) -> None:
+        additions = self._additions() + 1
+        run = (additions & -additions).bit_length() - 1
+        self._write(pairs.select("key", "part").union(self._runs(range(run))), run, additions)
+
+    def replace(self, pairs: DataFrame) -> None:
+        self._write(pairs.select("key", "part"), _BASE_RUN, 2**_BASE_RUN)
 
     def parts_with(self, keys: DataFrame) -> list[str]:
-        """The parts that hold any ``key``. Only those keys' buckets and ranges are read."""
-        folder = Location(self.spark, self.path)
-        if not folder.exists() or not any("=" in name for name in folder.children()):
+        """The parts that hold any ``key``."""
+        additions, wanted = self._additions(), keys.select("key").distinct()
+        if not (spans := additions and key_spans(wanted)):
             return []
-        spans = keys.groupBy(*exprs(_BUCKET)).agg(*exprs("min(key)", "max(key)")).collect()
-        in_span = (
-            (F.col("bucket") == bucket) & F.col("key").between(low, high)
-            for bucket, low, high in spans
-        )
-        folders = [f"bucket={span.bucket}" for span in spans]
-        entries = scan(self.spark, self.path, _ENTRIES, folders)
-        nearby = entries.where(reduce(or_, in_span, F.lit(False)))
-        found = nearby.join(keys.select("key").distinct(), "key", "left_semi")
+        entries = self._runs(run for run in range(additions.bit_length()) if additions >> run & 1)
+        singles = [f"key = {_literal(low)}" for low, high in spans if low == high]
+        ranges = [f"key >= {_literal(a)} AND key <= {_literal(b)}" for a, b in spans if a != b]
+        # Two scans, since a Bloom filter can rule out nothing beside a range.
+        scans = (entries.where(" OR ".join(tests)) for tests in (singles, ranges) if tests)
+        found = reduce(DataFrame.union, scans).join(wanted, "key")
         return sorted(part for (part,) in found.select("part").distinct().collect())
 
+    def _write(self, pairs: DataFrame, run: int, additions: int) -> None:
+        with cached(pairs.distinct()) as entries:
+            files = entries.repartitionByRange(entries.count() // _FILE_KEYS + 1, "key")
+            output = writer(files.sortWithinPartitions("key"), "overwrite").options(**_LAYOUT)
+            output.parquet(f"{self.path}/run={run}")
+        self._counter.write_text(f"{additions}\n")
 
-class InvoiceIndex:
-    """The partitions of the raw and order tables in which each invoice and event id can be.
-
-    It is current while only jobs that :meth:`add` their raw rows and then :meth:`confirm` have
-    written to those tables. Headers and details are filed under the times of their raw rows.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        self._tables = (warehouse.raw_events, warehouse.order_info, warehouse.order_detail)
-        self._index = KeyIndex(warehouse.spark, f"{warehouse.root}/invoice_index")
-        self._covered = Location(warehouse.spark, f"{self._index.path}.covers")
-
-    def is_current(self) -> bool:
-        return self._covered.read_text() == self._versions()
-
-    def rebuild(self) -> None:
-        """Index the stored tables, with one scan of their key columns."""
-        stored = (table.with_periods() for table in self._tables if table.exists())
-        if pairs := [invoice_keys(rows, f"{PERIOD} AS part") for rows in stored]:
-            self._covered.write_text("")
-            self._index.write(reduce(DataFrame.union, pairs), "overwrite")
-
-    def periods_of(self, *rows: DataFrame) -> list[str]:
-        return self._index.parts_with(reduce(DataFrame.union, map(invoice_keys, rows)))
-
-    def add(self, raw: DataFrame) -> None:
-        self._index.write(invoice_keys(raw, f"{self._tables[0].period()} AS part"))
-
-    def confirm(self) -> None:
-        self._covered.write_text(self._versions())
-
-    def _versions(self) -> str:
-        return " ".join(table.version() for table in self._tables)
-
-
-@dataclass(frozen=True)
-class IndexedLog:
-    """A stream's log of rows with event ids or invoices, of which a batch reads only its own."""
-
-    log: BatchLog
+    def _runs(self, numbers: Iterable[int]) -> DataFrame:
+        return scan(self.spark, self.path, _ENTRIES, [f"run={run}" for run in numbers]).drop("run")
 
     @property
-    def _index(self) -> KeyIndex:
-        return KeyIndex(self.log.spark, f"{self.log.path}_index")
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Log and index a batch, and return it as logged."""
-        self.log.write(rows, batch_id)
-        logged = self.log.of(batch_id)
-        self._index.write(invoice_keys(logged, f"{batch_id:d} AS part"))
-        return logged
-
-    def related_to(self, rows: DataFrame, before: int) -> DataFrame:
-        """The earlier batches that may hold one of these rows' event ids or invoices."""
-        batches = self._index.parts_with(invoice_keys(rows))
-        return self.log.read([number for number in batches if int(number) < before])
+    def _counter(self) -> Location:
+        return Location(self.spark, f"{self.path}/_additions")
+
+    def _additions(self) -> int:
+        """Its binary ones are the runs in use. If the counter was cut off, all runs count."""
+        if (noted := self._counter.read_text()).endswith("\n"):
+            return int(noted)
+        marks = Location(self.spark, self.path).matching("run=*/_SUCCESS")
+        return sum(2 ** int(mark.rpartition("=")[2].partition("/")[0]) for mark in marks)

@@ -1,12 +1,18 @@
 """The stored tables of one shop, below one root folder."""
 
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.files import Location
 from tillflow.functions import exprs
 from tillflow.operators.joins import look_up
+from tillflow.plans.orders import lines_of_invoice
 from tillflow.session import concurrently, configure, scratch_folder
+from tillflow.sources.invoice_index import InvoiceIndex
 from tillflow.sources.tables import GRAINS, BatchLog, Table
 
 
@@ -37,12 +43,26 @@ class Warehouse:
         self.mart_customer_product = self.table(
             "mart_customer_product", schemas.MART_CUSTOMER_PRODUCT
         )
+        self.index = InvoiceIndex(self.raw_events, self.order_info, self.order_detail)
 
     @classmethod
     def temporary(cls, spark: SparkSession, grain: str) -> "Warehouse":
         """An empty warehouse in the shared scratch folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), grain)
 
+    def announced(self) -> "Warehouse":
+        """This warehouse for a writer that adds its raw rows to the :attr:`index` beforehand."""
+        same = copy(self)
+        for table in (self.raw_events, self.order_info, self.order_detail):
+            setattr(same, table.name, replace(table, announced=True))
+        return same
+
+    def lines_of(self, invoice_no: str) -> DataFrame:
+        """The raw rows of one invoice. A current index spares all partitions but its own."""
+        wanted = self.spark.range(1).select(F.lit(invoice_no).alias("invoice_no"))
+        periods = self.index.periods_of(wanted) if self.index.is_current() else None
+        return lines_of_invoice(self.raw_events.read(periods), invoice_no)
+
     def stored_tables(self) -> dict[str, Table]:
         """The tables above, by name."""
         return {table.name: table for table in vars(self).values() if isinstance(table, Table)}
@@ -57,6 +77,10 @@ class Warehouse:
         """Where a stream that writes to this warehouse saves how far it has read."""
         return f"{self.root}/progress/{stream}"
 
+    def zones_folder(self) -> str:
+        """Where the zone map of the invoice files that are reloaded into this warehouse is kept."""
+        return f"{self.root}/source_zones"
+
     def import_tables(self, raw: DataFrame, headers: DataFrame, details: DataFrame) -> None:
         """Replace the raw and order tables with unchanged copies of tables stored elsewhere."""
         concurrently(
@@ -64,6 +88,7 @@ class Warehouse:
             lambda: self.raw_events.replace(raw, in_time_order=True),
             lambda: self.import_orders(headers, details),
         )
+        self.index.make_current()
 
     def import_orders(self, headers: DataFrame, details: DataFrame) -> None:
         times = headers.groupBy("invoice_no").agg(

@@ -3,11 +3,11 @@
 import logging
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions import exprs, present
-from tillflow.functions.events import ARRIVAL, ARRIVAL_ORDER, IS_LINE, IS_MARKER
+from tillflow.functions.events import ARRIVAL, ARRIVAL_ORDER, IDENTITY, IS_LINE, IS_MARKER
 from tillflow.functions.parsing import read_message_time
 from tillflow.operators.joins import absent_from, look_up, restricted_to
 from tillflow.operators.selections import WithKeys
@@ -15,7 +15,7 @@ from tillflow.plans.events import first_to_arrive, message_events, raw_rows
 from tillflow.plans.orders import completed_invoices
 from tillflow.schemas import EVENT_MESSAGES, Schema, subset
 from tillflow.session import cached
-from tillflow.sources.key_index import IndexedLog
+from tillflow.sources.invoice_index import IndexedLog
 from tillflow.sources.messages import decode
 from tillflow.sources.tables import BatchLog, Table
 from tillflow.sources.warehouse import Warehouse
@@ -61,12 +61,17 @@ def tag_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("tag").agg(*exprs("count(*) AS message_count"))
 
 
-def record_tag_counts(messages: DataFrame, log: BatchLog, batch_id: int) -> None:
-    """Store a batch's counts and log all of them, holding one partition of them at a time."""
-    log.write(tag_counts(messages), batch_id)
+def record_tag_counts(messages: DataFrame, log: BatchLog, batch_id: int) -> int:
+    """Store a batch's counts and log all of them, holding one partition of them at a time.
+
+    Returns the number of completion markers.
+    """
+    seen, markers = Observation(), f"sum(if({IS_MARKER}, message_count, 0)) AS markers"
+    log.write(tag_counts(messages).observe(seen, *exprs(markers)), batch_id)
     if logger.isEnabledFor(logging.INFO):
         for counts in batched(log.of(batch_id).toLocalIterator(), _TAGS_PER_LOG_LINE):
             logger.info("batch %d, messages per tag: %s", batch_id, dict(counts))
+    return seen.get["markers"] or 0
 
 
 def tag_count_log(warehouse: Warehouse, stream: str | None = None) -> BatchLog:
@@ -128,12 +133,12 @@ def track_unfinished_invoices(
         with cached(batch, fill=True):
             earlier = counted.related_to(batch, before=batch_id)
             lines = absent_from(first_to_arrive(batch), earlier.where(IS_LINE), "event_id")
-            news = counted.write(lines.unionByName(batch.where(IS_MARKER)), batch_id)
+            news = counted.write(lines.unionByName(batch.where(IS_MARKER)), batch_id, batch)
         touched = news.where(present("invoice_no")).select("invoice_no").distinct()
         statuses = _unfinished(restricted_to(earlier.union(news), touched, "invoice_no"))
         unfinished_invoices(warehouse).merge(statuses, WithKeys(touched))
 
-    rows = raw_rows(message_events(messages)).select(*_COUNTED_MESSAGES)
+    rows = raw_rows(message_events(messages)).select(*_COUNTED_MESSAGES | dict.fromkeys(IDENTITY))
     return start_stream(rows, handle, warehouse.progress_folder("unfinished_invoices"), every)
 
 

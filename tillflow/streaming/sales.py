@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions import exprs
-from tillflow.functions.events import ARRIVAL_ORDER, IS_LINE
+from tillflow.functions.events import ARRIVAL_ORDER, IDENTITY, IS_LINE
 from tillflow.functions.measures import (
     CANCEL_CENTS,
     CENTS,
@@ -20,7 +20,7 @@ from tillflow.plans.filters import orders, orders_and_cancels
 from tillflow.plans.marts import daily_orders, sum_of_daily_orders
 from tillflow.schemas import MART_DAILY_ORDERS, MONEY, PRICE, RAW_EVENTS, Schema, subset
 from tillflow.session import cached
-from tillflow.sources.key_index import IndexedLog
+from tillflow.sources.invoice_index import IndexedLog
 from tillflow.sources.messages import decode
 from tillflow.sources.tables import BatchLog, Table
 from tillflow.sources.warehouse import Warehouse
@@ -74,12 +74,14 @@ def maintain_daily_mart(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(first_to_arrive(batch), fill=True) as lines:
             earlier = counted.related_to(lines, before=batch_id)
-            change = daily_orders(counted.write(absent_from(lines, earlier, "event_id"), batch_id))
+            news = counted.write(absent_from(lines, earlier, "event_id"), batch_id, lines)
+        change = daily_orders(news)
         totals.write(sum_of_daily_orders(totals.of(batch_id - 1).unionByName(change)), batch_id)
         touched_days = restricted_to(totals.of(batch_id), change, "order_date")
         warehouse.mart_daily_orders.upsert(touched_days, "order_date")
 
-    rows = raw_rows(message_events(messages)).select(*_COUNTED_LINES, "tag", *ARRIVAL_ORDER)
+    needed = _COUNTED_LINES | dict.fromkeys(("tag", *IDENTITY, *ARRIVAL_ORDER))
+    rows = raw_rows(message_events(messages)).select(*needed)
     return start_stream(rows, handle, warehouse.progress_folder("daily_mart"), every)
 
 
