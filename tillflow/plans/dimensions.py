@@ -34,10 +34,9 @@ _CUSTOMER_SPAN = (
 )
 
 
-def _sighting(column: str) -> str:
+def sighting(column: str) -> str:
     """A value with the place of its row, so that the least one is the first known value."""
-    seen = f"struct(invoice_timestamp, event_id, {column} AS value)"
-    return f"if({column} IS NULL, NULL, {seen}) AS {column}"
+    return f"if({column} IS NULL, NULL, struct(invoice_timestamp, event_id, {column} AS value))"
 
 
 def customer_facts(raw: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def customer_facts(raw: DataFrame) -> DataFrame:
         "invoice_no",
         "invoice_timestamp AS first_at",
         "invoice_timestamp AS last_at",
-        _sighting("country"),
+        f"{sighting('country')} AS country",
     )
 
 
@@ -79,7 +78,10 @@ def customer_dimension(raw: DataFrame) -> DataFrame:
 def product_facts(raw: DataFrame) -> DataFrame:
     """What each order line tells about its product."""
     return orders(raw, "stock_code").selectExpr(
-        "stock_code", _sighting("category"), _sighting("description"), "unit_price AS highest_price"
+        "stock_code",
+        f"{sighting('category')} AS category",
+        f"{sighting('description')} AS description",
+        "unit_price AS highest_price",
     )
 
 
