@@ -1,22 +1,33 @@
 """Invoice CSV files, read line by line so that a bad line costs only itself.
 
 Spark's CSV reader repairs stray quotes and cannot hand back a line that it rejects together with
-the reason, so lines are read as text and split here.
+the reason, so lines are read as text and split here. For records with line breaks it would also
+need one task per file; here their lines are read like any others, and then joined.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions import exprs
 from tillflow.functions.parsing import matches
 from tillflow.operators.rows import with_computed
-from tillflow.schemas import LINE_FIELDS, ddl
+from tillflow.operators.running import with_running
+from tillflow.schemas import LINE_FIELDS
+from tillflow.session import materialize, materialized
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
 # A field is wholly quoted, with inner quotes doubled, or free of commas and quotes. Possessive
 # quantifiers keep the match linear on very long fields.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_QUOTED = '[^"]*+(?:""[^"]*+)*+'
+_FIELD = f'(?:"{_QUOTED}"|[^,"]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD}){{{len(LINE_FIELDS) - 1}}}"
 
+# A line that begins a record and ends within quotes; one that begins within quotes and ends so
+# again; and one that begins within quotes and ends its record.
+_OPENS = f'(?:{_FIELD},)*+"{_QUOTED}'
+_GOES_ON = f'{_QUOTED}(?:",{_OPENS})?'
+_CLOSES = f'{_QUOTED}"(?:,{_FIELD})*+'
+
 _CONTENT = r"regexp_replace(csv_text, r'^\uFEFF|\r\z', '')"
 
 _FIELDS = f"""CASE
@@ -30,9 +41,10 @@ _FIELDS = f"""CASE
     )
 END"""
 
-_POSITION = (
-    "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
-)
+_POSITION = """struct(
+    _metadata.file_path, _metadata.file_block_start, _metadata.file_block_length,
+    monotonically_increasing_id() AS line
+)"""
 
 # Spark reports the name as it stands in a URL's path, where a plus is a plus.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -69,24 +81,83 @@ def invoice_lines(text_lines: DataFrame) -> DataFrame:
     return data_records(text_lines).selectExpr("record_no AS line_no", *LINE_FIELDS)
 
 
-def read_invoice_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The invoice lines of a CSV file or folder.
+def read_invoice_lines(
+    spark: SparkSession, path: str | list[str], multiline: bool = False
+) -> DataFrame:
+    """The invoice lines of CSV files. With ``multiline``, quoted fields may hold line breaks."""
+    text_lines = read_text_lines(spark, path)
+    return invoice_lines(whole_records(text_lines) if multiline else text_lines)
+
+
+def whole_records(text_lines: DataFrame) -> DataFrame:
+    """The result of :func:`read_text_lines`, with the lines of each broken record joined into one.
+
+    Only these lines are grouped. A quote that never closes joins nothing and costs its own line.
+    """
+    # Written down, since the numbers hold only for one way of splitting the files.
+    lines = _numbered_in_file(materialize(text_lines))
+    members = _broken_records(lines).selectExpr(
+        "file_path", "first", "explode(sequence(first, last)) AS number"
+    )
+    joined = (
+        lines.join(members, ["file_path", "number"])
+        .groupBy("file_path", "file_name", "first")
+        .agg(*exprs("array_sort(collect_list(struct(record_no, csv_text))) AS parts"))
+        .selectExpr("parts[0].record_no", "file_name", r"array_join(parts.csv_text, '\n')")
+    )
+    single = lines.join(members, ["file_path", "number"], "left_anti")
+    return single.select("record_no", "file_name", "csv_text").union(joined)
+
+
+def _numbered_in_file(text_lines: DataFrame) -> DataFrame:
+    """Add each line's ``number`` in its file, from the sizes of the splits before its own."""
+    placed, split = text_lines.selectExpr("*", "record_no.*"), ["file_path", "file_block_start"]
+    through = "sum(size) OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    shifts = (
+        placed.groupBy(*split)
+        .agg(*exprs("count(*) AS size", "max(line) AS last"))
+        .selectExpr(*split, f"{through} - last AS shift")
+    )
+    return placed.join(materialize(shifts), split).selectExpr("*", "line + shift AS number")
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has several, by a scan of quote parity.
 
-    With ``multiline``, quoted fields may hold line breaks. That takes Spark's more forgiving
-    reader, and one task per file, since a record's start can no longer be found from the middle.
+    Each line is read both ways, as if it began outside quotes and inside. It then either keeps that
+    state, flips it, or ends in the same one both ways. Whether a line begins inside is therefore the
+    parity of the flips since the last line of the third kind, which prefix sums find in all splits
+    at once. A line that makes no sense from inside is read as a fresh one, so unlike a plain count
+    of quotes, this is not thrown off for the rest of the file by a stray one.
     """
-    if not multiline:
-        return invoice_lines(read_text_lines(spark, path))
-    schema = ddl(dict.fromkeys((*LINE_FIELDS, "_corrupt_record"), "string"))
-    records = spark.read.csv(path, schema, header=True, multiLine=True, escape='"')
-    placed = records.selectExpr(f"{_POSITION} AS line_no", "*")
-    # Spark judges a record only by the fields that a query uses, so all of them are kept in use.
-    record = f"if(_corrupt_record IS NULL, struct({', '.join(LINE_FIELDS)}), NULL)"
-    whole = with_computed(placed, record, "record").where("record IS NOT NULL")
-    return whole.select("line_no", "record.*")
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    readings = {"opens": _OPENS, "goes_on": _GOES_ON, "closes": _CLOSES}
+    read_both_ways = (
+        with_computed(lines.where("""contains(csv_text, '"')"""), _CONTENT, "content")
+        .selectExpr(
+            *("file_path", "file_block_start", "number"),
+            *(f"{matches('content', pattern)} AS {name}" for name, pattern in readings.items()),
+        )
+        .selectExpr("*", "opens = (goes_on OR opens AND NOT closes) AS settles")
+    )
+
+    def preceding(rows: DataFrame, **measures: dict[str, str]) -> DataFrame:
+        scan = (["file_path"], "file_block_start", "number")
+        return with_running(rows, *scan, **measures, include_current=False)
+
+    flips = {"flips": "int(opens AND NOT settles)"}
+    settled = {"settled": "if(settles, struct(number, flips + int(opens) AS phase), NULL)"}
+    inside = "(flips + coalesce(settled.phase, 0)) % 2 = 1"
+    opened = {"first": f"if(opens AND NOT ({inside} AND (goes_on OR closes)), number, NULL)"}
+    with (
+        materialized(read_both_ways) as quoting,
+        materialized(preceding(quoting, sums=flips)) as counted,
+        materialized(preceding(counted, maxima=settled)) as phased,
+    ):
+        ends = preceding(phased, maxima=opened).where(f"closes AND {inside}")
+        return materialize(ends.selectExpr("file_path", "first", "number AS last"))
+
+
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of a CSV file or folder. ``record_no`` sorts them by file and position in it."""
     return spark.read.text(path, lineSep="\n").selectExpr(
         f"{_POSITION} AS record_no", _FILE_NAME, "value AS csv_text"
