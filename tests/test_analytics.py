@@ -170,12 +170,21 @@ def test_descriptions_give_up_their_attributes(spark):
         "SANDAL & STAND 달빛": ("Sandal & Stand 달빛", *[None] * 7),
         "RED": ("Red", "red", *[None] * 6),
     }
-    rows = [raw_row("1", "a", description=text) for text in (*cases, " ", "red " * 100, None)]
+    rows = [raw_row("1", "a", description=text) for text in (*cases, " ", None)]
     rows.append(raw_row("1", "a", description="lost in move", unit_price=Decimal(0)))
     result = rows_of(descriptions.parsed_descriptions(raw_frame(spark, rows)))
     found = {row[1]: row[3:] for row in result}
     assert found == {
         **{text: ("product", *attributes) for text, attributes in cases.items()},
         " ": ("blank", *[None] * 8),
-        **dict.fromkeys(["red " * 100, "lost in move"], ("note", *[None] * 8)),
+        "lost in move": ("note", *[None] * 8),
     }
+
+
+def test_a_very_long_description_is_parsed_to_its_end(spark):
+    text = f"red lantern {'with stars ' * 1000}set of 6"
+    (row,) = descriptions.parsed_descriptions(
+        raw_frame(spark, [raw_row("1", "a", description=text)])
+    ).collect()
+    assert (row.kind, row.colour, row.pack_size) == ("product", "red", 6)
+    assert row.product_name == f"Lantern{' With Stars' * 1000}"

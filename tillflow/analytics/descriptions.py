@@ -27,9 +27,6 @@ UNITS = {
     "kg": ("g", 1000),
 }
 
-# A product's name is a few words; anything longer is a note that someone typed in its place.
-LONGEST_NAME = 200
-
 _START, _END = r"(?<![\p{L}\p{N}-])", r"(?![\p{L}\p{N}-])"
 _PACK = rf"{_START}(?:pack|set|box) ?(?:of|/) ?([0-9]{{1,6}}){_END}"
 _MEASURE = (
@@ -51,7 +48,7 @@ def parsed_descriptions(raw: DataFrame) -> DataFrame:
     """One row per product code and description in use, with the attributes that it mentions.
 
     ``kind`` is ``product``, ``blank``, or ``note`` for stock remarks: texts that were never sold
-    at a positive price or are too long for a name. Only products have a name and attributes.
+    at a positive price. Only products have a name and attributes, however long their text.
     The name keeps the material, and loses colour, size, measure, pack, remarks and symbols.
     """
     descriptions = (
@@ -59,9 +56,9 @@ def parsed_descriptions(raw: DataFrame) -> DataFrame:
         .groupBy("stock_code", "description")
         .agg(*exprs("count(*) AS line_count", "count_if(unit_price > 0) > 0 AS was_sold"))
     )
-    kind = f"""CASE
+    kind = """CASE
         WHEN tidy = '' THEN 'blank'
-        WHEN NOT was_sold OR length(tidy) > {LONGEST_NAME} THEN 'note'
+        WHEN NOT was_sold THEN 'note'
         ELSE 'product'
     END"""
     classified = descriptions.selectExpr(

@@ -13,6 +13,8 @@ from tillflow.operators.running import with_running
 from tillflow.operators.selections import Matching
 from tillflow.session import materialize
 
+_MICROS_PER_DAY = 86_400 * 10**6
+
 
 def as_utc(time: datetime) -> datetime:
     """The same clock reading in UTC. Spark would take a time without a zone as local."""
@@ -116,21 +118,30 @@ def count_in_intervals(intervals: DataFrame, rows: DataFrame) -> DataFrame:
     One running count goes over the rows' moments and all bounds. An interval holds what was
     counted before its end but not before its start, however long it is and whatever it overlaps.
     """
-    bounds = ("interval_start", "interval_end")
-    steps = materialize(
-        rows.selectExpr("invoice_timestamp AS moment", "1 AS found", "false AS is_bound")
-        .union(intervals.selectExpr(f"explode(array({', '.join(bounds)}))", "0", "true"))
-        .where(present("moment"))
-        .groupBy("moment")
-        .agg(*exprs("sum(found) AS found", "max(is_bound) AS is_bound"))
+    moments = (
+        rows.where(present("invoice_timestamp"))
+        .groupBy(*exprs("unix_micros(invoice_timestamp) AS moment"))
+        .agg(*exprs("count(*) AS found"))
     )
+    # Each bound carries its interval along, so nothing has to be joined back.
+    bounds = intervals.selectExpr(
+        "struct(*) AS request",
+        "posexplode(array(interval_start, interval_end)) AS (is_end, bound)",
+    ).selectExpr("request", "is_end", "coalesce(unix_micros(bound), 0) AS moment", "0L AS found")
     running = with_running(
-        steps, [], "to_date(moment)", "moment", sums={"before": "found"}, include_current=False
+        moments.unionByName(bounds, allowMissingColumns=True),
+        [],
+        f"moment DIV {_MICROS_PER_DAY}",
+        "moment, found",
+        sums={"before": "found"},
     )
-    at_bounds, counted = running.where("is_bound").select("moment", "before"), intervals
-    for bound in bounds:
-        counted = counted.join(at_bounds.toDF(bound, f"before_{bound}"), bound, "left")
-    difference = "before_interval_end - before_interval_start"
-    return counted.selectExpr(
-        *intervals.columns, f"if({difference} < 0, 0, {difference}) AS interval_count"
+    return (
+        running.where("found = 0")
+        .groupBy("request")
+        .agg(*exprs("sum(is_end) AS copies", "sum(if(is_end = 1, before, -before)) AS total"))
+        .selectExpr(
+            "inline(array_repeat(request, int(copies)))",
+            f"""if({present("request.interval_start", "request.interval_end")},
+                   greatest(total DIV copies, 0), NULL) AS interval_count""",
+        )
     )

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A repeated key inside one field of a message must not spoil the other fields.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot keys of a join even when that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached batch have few partitions, as it would have uncached.

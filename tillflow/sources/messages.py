@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillflow.functions.events import IS_MARKER
 from tillflow.operators.rows import with_computed
 from tillflow.schemas import MESSAGE_FIELDS, Schema, ddl, subset
+from tillflow.session import configure
 
 _METADATA = "struct('invoice_csv' AS source, 'v1' AS version) AS metadata"
 
@@ -45,6 +46,7 @@ def decode(messages: DataFrame, *fields: str) -> DataFrame:
 
     Naming the ``fields`` that are needed saves converting the others.
     """
+    configure(messages.sparkSession)
     schema = subset(MESSAGE_FIELDS, *fields) or MESSAGE_FIELDS
     parsed = with_computed(messages, _envelope(schema), "_envelope")
     typed = (f"{_field(name, kind)} AS {name}" for name, kind in schema.items())
