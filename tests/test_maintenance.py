@@ -4,10 +4,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.datasets import write_spoiled
 from tests.rows import file_frame, raw_frame, raw_row
-from tillflow.jobs import load, merge, refresh, reload, repair, restate
+from tillflow.jobs import compact, load, merge, refresh, reload, repair, restate
 from tillflow.operators.intervals import Interval, parse_time
 from tillflow.plans import dimensions, marts
 from tillflow.plans.filters import stored_before, stored_since
@@ -15,8 +17,9 @@ from tillflow.plans.orders import order_details, order_headers
 from tillflow.quality import reconcile
 from tillflow.schemas import ORDER_DETAIL, ORDER_INFO
 from tillflow.session import materialize
-from tillflow.sources.key_index import InvoiceIndex
+from tillflow.sources.dataset import read_table
 from tillflow.sources.tables import Table
+from tillflow.sources.warehouse import Warehouse
 
 DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
 CUT = parse_time("2025-12-03 00:00:00")
@@ -241,9 +244,6 @@ def test_a_reload_searches_only_indexed_partitions_and_keeps_the_index(spark, wa
     old, far = datetime(2015, 3, 1), datetime(2020, 1, 1)
     raw = raw_frame(spark, [raw_row("1", "1", old), raw_row("2", "1"), raw_row("far", "1", far)])
     warehouse.import_tables(raw, order_headers(raw), raw.select(*ORDER_DETAIL))
-    index = InvoiceIndex(warehouse)
-    index.rebuild()
-    index.confirm()
     for path in Path(warehouse.root).glob("*/period=2020-01-01/*.parquet"):
         path.write_text("deliberately corrupted: any scan that opened this file would fail")
 
@@ -251,4 +251,36 @@ def test_a_reload_searches_only_indexed_partitions_and_keeps_the_index(spark, wa
     assert reload.reload_interval(lines, warehouse, DAY) == 1
     periods = ["2015-03-01", "2025-12-01"]
     assert rows_of(warehouse.order_detail.read(periods).select("event_id")) == [("1-1",), ("1-2",)]
-    assert index.is_current() and index.periods_of(lines) == periods
+    assert warehouse.index.is_current() and warehouse.index.periods_of(lines) == periods
+    assert rows_of(warehouse.lines_of("1").select("event_id")) == [("1-1",), ("1-2",)]
+
+
+def test_loads_and_compactions_keep_the_index_current_and_other_writes_do_not(spark, warehouse):
+    lines = file_frame(spark, ("1", "1", "12/1/2010 8:00"), ("2", "1", "12/5/2010 8:00"))
+    load.load_file(lines, warehouse)
+    warehouse.announced().raw_events.append(warehouse.raw_events.read())
+    assert compact.compact_warehouse(warehouse) == 2
+    assert warehouse.index.is_current()
+    assert len(warehouse.lines_of("2").inputFiles()) == 1
+    warehouse.raw_events.append(raw_frame(spark, [raw_row("2", "9", None)]))
+    assert not warehouse.index.is_current() and warehouse.lines_of("2").count() == 3
+
+
+def test_a_refresh_scans_raw_once_and_equals_five_builds(spark, data_dir, tmp_path_factory):
+    folder = write_spoiled(f"{data_dir}/sf0.001", tmp_path_factory.mktemp("spoiled"))
+    raw, warehouse = read_table(spark, folder, "raw_events"), Warehouse.temporary(spark, "month")
+    scanned = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: scanned.add(1) is None, "boolean").asNondeterministic()
+    refresh.refresh_warehouse(raw.where(counting()), warehouse)
+    assert scanned.value == raw.count()
+
+    customers, products = dimensions.customer_dimension(raw), dimensions.product_dimension(raw)
+    built = {
+        "dim_customer": customers,
+        "dim_product": products,
+        "mart_daily_orders": marts.daily_orders(raw),
+        "mart_product_sales": marts.product_sales(raw, products),
+        "mart_customer_repeat": marts.customer_repeat(raw, customers),
+    }
+    for name, rows in built.items():
+        assert rows_of(warehouse.stored_tables()[name].read()) == rows_of(rows)

@@ -6,14 +6,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.rows import raw_frame, raw_row
 from tillflow.files import Location
+from tillflow.jobs.compact import compact
 from tillflow.operators.intervals import Interval
 from tillflow.operators.selections import Matching
 from tillflow.session import materialize, release, scratch_folder, without_leftovers
+from tillflow.sources.dataset import read_table
 from tillflow.sources.warehouse import Warehouse
 
 FIRST_DAY = Interval.parse("2025-12-01 00:00:00", "2025-12-02 00:00:00")
@@ -67,24 +70,50 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, table):
     for _ in range(3):
         table.append(raw_frame(spark, [raw_row("again", "a")]))
     rows, other_day = rows_of(table.read()), files(table, "2025-12-02")
-    table.compact(Interval.parse("2025-12-01 00:00:00", "2025-12-01 01:00:00"))
+    compact(table, near=Interval.parse("2025-12-01 00:00:00", "2025-12-01 01:00:00"))
     assert rows_of(table.read()) == rows
     assert len(files(table, "2025-12-01")) == 1
     assert files(table, "2025-12-02") == other_day
 
 
-def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monkeypatch):
-    write_text = Location.write_text
-
-    def die_after_the_note(location, text):
-        write_text(location, text)
-        if text.endswith("]"):
-            shutil.rmtree(Path(table.path, "period=2025-12-01"))
-            raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Location, "write_text", die_after_the_note)
-        table.merge(None, Matching(F.col("invoice_no") == "early"))
+def test_compacting_reaches_the_target_size_and_then_rewrites_nothing(spark, data_dir, tmp_path):
+    raw = read_table(spark, f"{data_dir}/sf0.01", "raw_events")
+    crowded = "if(invoice_timestamp < '2025-10-01', TIMESTAMP '2025-11-11', invoice_timestamp)"
+    raw = raw.withColumn("invoice_timestamp", F.expr(crowded))
+    table, target = Warehouse(spark, str(tmp_path), "month").raw_events, 80_000
+    # Small files for all months but one, which gets a file that is too large.
+    table.append(raw.where("NOT month(invoice_timestamp) <=> 11").repartition(25), True)
+    table.append(raw.where("month(invoice_timestamp) = 11").coalesce(1), True)
+    assert {"2025-10", "2025-11", "undated"} <= set(compact(table, target))
+    assert rows_of(table.read()) == rows_of(raw)
+    for folder in Path(table.path).glob("period=*"):
+        sizes = [path.stat().st_size for path in folder.glob("*.parquet")]
+        assert max(sizes) <= 2 * target and sum(size < target / 4 for size in sizes) <= 1
+    stored = set(tmp_path.rglob("*.parquet"))
+    assert len(stored) == len(table.read().inputFiles())
+    assert compact(table, target) == [] and set(tmp_path.rglob("*.parquet")) == stored
+
+
+@pytest.mark.parametrize("dated_by", ["invoice_timestamp", None])
+def test_a_replacement_writes_its_rows_once_and_leaves_one_copy(
+    spark, table, tmp_path, monkeypatch, dated_by
+):
+    root, parquet, writes = tmp_path / "other", DataFrameWriter.parquet, []
+    target = Warehouse(spark, str(root)).table("copy", table.schema, dated_by)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given: writes.append(parquet(*given)))
+    for _ in range(3):
+        target.replace(table.read())
+    everything = spark.read.parquet(*map(str, root.rglob("*.parquet")))
+    assert len(writes) == 3 and rows_of(everything) == rows_of(table.read())
+    target.replace(table.read().limit(0))
+    assert invoices(target) == []
+
+
+def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table):
+    # What Spark leaves if it is killed there: the new rows in its hidden folder, the old ones gone.
+    staged = table.with_periods(["2025-12-01"]).where("invoice_no <> 'early'")
+    staged.write.partitionBy("period").parquet(f"{table.path}/.spark-staging-killed")
+    shutil.rmtree(Path(table.path, "period=2025-12-01"))
     assert invoices(table) == ["late", "next", "undated"]
     assert files(table, "2025-12-01") == [], "a reader must not write"
 
@@ -92,6 +121,8 @@ def test_a_rewrite_that_died_between_delete_and_rename_loses_nothing(table, monk
     late = table.read().where("invoice_no = 'late'")
     table.replace(table.read().union(late.withColumn("invoice_no", F.lit("new"))))
     assert invoices(table) == ["late", "new", "next", "undated"]
+    table.merge(None, Matching(F.col("invoice_no") == "late"))
+    assert invoices(table) == ["new", "next", "undated"]
 
 
 def test_a_failed_replacement_keeps_the_old_rows(spark, table):
