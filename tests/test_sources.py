@@ -1,21 +1,23 @@
-"""Files, messages, topics and databases. All input is made up, much of it deliberately broken."""
+"""Files, messages and topics. All input is made up, much of it deliberately broken."""
 
+import csv
 import json
-from datetime import datetime
+import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
 from tests.compare import rows_of
-from tests.rows import file_frame, frame, frame, message_frame, raw_frame, raw_row
+from tests.rows import file_frame, frame, message_frame
+from tillflow.files import Location
 from tillflow.jobs.publish import publish
 from tillflow.plans.events import event_log, line_events
-from tillflow.plans.orders import lines_of_invoice
-from tillflow.schemas import CSV_RECORDS, EVENT_MESSAGES, MESSAGE_FIELDS, RAW_EVENTS
+from tillflow.schemas import CSV_RECORDS, EVENT_MESSAGES, MESSAGE_FIELDS
 from tillflow.sources import csv_files
-from tillflow.sources.database import Database, KeyedTable
 from tillflow.sources.messages import decode, encode
 from tillflow.sources.topics import KafkaTopic, MessageFolder, open_topic
+from tillflow.streaming.runner import start_stream
 
 
 def test_csv_lines_are_classified_and_split(spark):
@@ -61,6 +63,36 @@ def test_records_may_span_lines_on_request(spark, tmp_path):
     assert found == [("2", 'two\nlines, "quoted"', None), ("1", " x\\ ", None)]
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    chance = random.Random(9)
+    signs = ["a", "달", " ", ",", '"', '""', "\n", "\r\n", '",', ',"', "\n1,2,3,4,5,6,7,8\n"]
+
+    def field() -> str:
+        return "".join(chance.choices(signs, k=chance.choice([0, 0, 1, 4])))
+
+    records = [[f"{n:04}", *(field() for _ in range(7))] for n in range(1500)]
+    # One field that is longer than several splits.
+    records[700][2] = "plain line\n" * 1500
+    with open(tmp_path / "day.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([csv_files.HEADER.split(","), *records])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    assert csv_files.read_text_lines(session, str(tmp_path)).rdd.getNumPartitions() > 15
+    lines = csv_files.read_invoice_lines(session, str(tmp_path), multiline=True)
+    found = lines.orderBy("line_no").drop("line_no").collect()
+    assert [[value or "" for value in row] for row in found] == records
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
+    # Deliberately broken lines, among whole records with and without line breaks.
+    texts = ['8" wide', "a", '"b\nb"', '"never closed', "c", '"d\nd"', '"again', '"e,e"', '"open']
+    (tmp_path / "1.csv").write_text("\n".join(f"1,2,{text},4,5,6,7,8" for text in texts))
+    (tmp_path / "2.csv").write_text('closed",4,5,6,7,8\n1,2,"f\n\nf",4,5,6,7,8')
+    lines = csv_files.read_invoice_lines(spark, str(tmp_path), multiline=True).orderBy("line_no")
+    found = [row.description for row in lines.collect()]
+    assert found == ["a", "b\nb", "c", "d\nd", "e,e", "f\n\nf"]
+
+
 @pytest.mark.parametrize("fields", [(), ("tag",)])
 def test_only_one_json_object_in_utf8_decodes(spark, fields):
     good = [b"{}", b' {"tag": "a"}\n', b'{"Tag": "a", "more": [1, {"x": null}]}']
@@ -86,6 +118,7 @@ def test_a_bad_number_spoils_only_its_own_field(spark):
         ("6.0", "7", None, Decimal(7)),
         ('"6"', '"2.5"', None, None),
         ("true", "[1]", None, None),
+        ('{"k": 1, "k": 2}', "3", None, Decimal(3)),
     ]
     values = [
         f'{{"quantity": {quantity}, "unit_price": {price}, "customer_id": 20001}}'.encode()
@@ -170,6 +203,45 @@ def test_kafka_records_of_one_key_leave_one_task_in_order(spark):
         assert [row.value for row in own] == sorted(row.value for row in own)
 
 
+def test_kafka_records_without_a_key_are_sent_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    messages = session.range(400).selectExpr("id AS message_no", "binary(NULL) msg_key", "id msg_value")
+    tasks = KafkaTopic.in_sending_order(messages).selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) < 150
+
+
+def batches_of(topic: MessageFolder, progress) -> list[list[int]]:
+    batches = []
+
+    def note(batch, _):
+        batches.append(sorted(row.msg_offset for row in batch.collect()))
+
+    start_stream(topic.stream(), note, str(progress)).awaitTermination()
+    return batches
+
+
+def test_a_backlog_is_admitted_in_bounded_batches_in_offset_order(spark, topic, tmp_path):
+    publisher = replace(topic, file_messages=10)
+    for first in (0, 70):
+        shuffled = message_frame(spark, [b""] * 70, first).repartition(3, "msg_offset")
+        publisher.deliver(shuffled)
+    batches = batches_of(replace(publisher, batch_messages=30), tmp_path / "progress")
+    assert [offset for batch in batches for offset in batch] == list(range(140))
+    assert max(map(len, batches)) == 30
+
+
+@pytest.mark.parametrize("reason", ["foreign files", "an object store"])
+def test_files_whose_times_say_nothing_are_one_batch(spark, topic, tmp_path, monkeypatch, reason):
+    topic, messages = replace(topic, batch_messages=2), message_frame(spark, [b""] * 9)
+    if reason == "foreign files":
+        messages.repartition(3).write.parquet(topic.path)
+    else:
+        monkeypatch.setattr(Location, "set_modified", lambda *_: None)
+        topic.deliver(messages)
+    assert batches_of(topic, tmp_path / "progress") == [list(range(9))]
+
+
 def test_topics_are_opened_by_address(spark):
     assert open_topic(spark, "kafka://a:1,b:2/events") == KafkaTopic(spark, "a:1,b:2", "events")
     assert open_topic(spark, "/some/folder") == MessageFolder(spark, "/some/folder")
@@ -180,62 +252,7 @@ def test_topics_are_opened_by_address(spark):
     assert message == dict(zip(EVENT_MESSAGES, (5, 4, 6, 1, 2)))
 
 
-def test_a_database_returns_exactly_what_was_stored(spark):
-    rows = [
-        raw_row("1'; --", "", datetime(2025, 11, 2, 5, 30, 0, 123456), description="달" * 40_000),
-        raw_row(None, None, None, quantity=None, unit_price="-0.01"),
-    ]
-    raw = raw_frame(spark, rows + rows)
-    database = Database.embedded(spark)
-    database.replace("raw_events", raw_frame(spark, [raw_row("gone", "1")]))
-    database.replace("raw_events", raw)
-    database.append("raw_events", raw)
-    stored = database.read(spark, "raw_events", RAW_EVENTS)
-    assert rows_of(stored) == rows_of(raw.union(raw))
-    assert lines_of_invoice(stored, "1'; --").count() == 4
-
-
-def test_an_embedded_database_stays_in_memory_beside_a_remote_scratch_folder(spark, monkeypatch):
-    monkeypatch.setattr("tillflow.sources.database.scratch_folder", lambda *_: "hdfs://name/tmp")
-    database, raw = Database.embedded(spark), raw_frame(spark, [raw_row("1", "a")])
-    assert database.url.startswith("jdbc:derby:memory:")
-    database.publish("raw_events", raw)
-    assert rows_of(database.read(spark, "raw_events", RAW_EVENTS)) == rows_of(raw)
-
-
-def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark):
-    raw = raw_frame(spark, [raw_row("1", "a")] * 2)
-    database = Database.embedded(spark)
-    database.replace("raw_events", raw)
-    written = spark.read.jdbc(database.url, "raw_events")
-    spark.createDataFrame(written.toArrow()).write.jdbc(database.url, "raw_events", "append")
-    assert rows_of(database.read(spark, "raw_events", RAW_EVENTS)) == rows_of(raw)
-
-
 def test_kafka_batches_are_bounded(spark):
     options = KafkaTopic(spark, "a:1", "events", batch_messages=1000).reading_options()
     assert options["maxOffsetsPerTrigger"] == 1000
     assert open_topic(spark, "kafka://a:1/events").reading_options()["maxOffsetsPerTrigger"] > 0
-
-
-def test_a_table_that_another_program_wrote_is_read_in_parallel(spark):
-    times = [None, *(datetime(2025, 1 + n % 12, 1 + n % 28) for n in range(40))]
-    raw = raw_frame(spark, [raw_row(str(n % 30), "a", time) for n, time in enumerate(times * 2)])
-    database = Database.embedded(spark)
-    database.publish("events", raw)
-    assert spark.read.jdbc(database.url, "events").columns == list(RAW_EVENTS)
-    stored = database.read(spark, "events", RAW_EVENTS)
-    assert rows_of(stored) == rows_of(raw)
-    assert stored.selectExpr("spark_partition_id()").distinct().count() == database.connections
-
-
-def test_a_keyed_table_tells_apart_texts_that_a_database_takes_for_equal(spark):
-    schema = {"name": "string", "value": "int"}
-    table = KeyedTable.open(spark, Database.embedded(spark), "names", schema, "name")
-    table.add(frame(spark, schema, [{"name": name, "value": 1} for name in ("a", "a ", "A")]))
-    table = KeyedTable.open(spark, table.database, "names", schema, "name")
-    changes = frame(spark, schema, [{"name": "a", "value": 2}, {"name": "b", "value": 2}])
-    table.upsert(changes, "name")
-    assert rows_of(table.read()) == [("A", 1), ("a", 2), ("a ", 1), ("b", 2)]
-    with table.matching(changes, "name") as found:
-        assert rows_of(found) == [("a", 2), ("b", 2)]

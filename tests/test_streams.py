@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.rows import NOON, arrow_table, line, marker, message_frame, raw_frame, raw_row
+from tillflow.jobs.compact import compact
 from tillflow.jobs.load import load_file
 from tillflow.jobs.publish import publish
 from tillflow.jobs.refresh import build_dimensions
@@ -29,7 +31,7 @@ from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import csv_folder, customers, monitors, sales
 from tillflow.streaming.archive import TopicArchive
 from tillflow.streaming.drill import ingest_with_interruption
-from tillflow.streaming.ingest import add_missing_orders, ingest, store_lines
+from tillflow.streaming.ingest import add_missing_orders, ingest
 
 PARTS = 3
 
@@ -243,17 +245,57 @@ def test_a_batch_does_not_read_unrelated_earlier_ones(spark, topic, warehouse, j
         assert column(monitors.unfinished_invoices(warehouse), "invoice_no") == ["B"]
 
 
-def test_one_batch_and_twenty_give_the_same_raw_table(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("batches", [1, 20])
+def test_one_run_drains_a_backlog_into_the_same_tables(spark, data_dir, tmp_path, batches):
     folder = f"{data_dir}/sf0.001"
     archive = read_table(spark, folder, "event_messages")
-    for batches in (1, 20):
-        topic = MessageFolder(spark, str(tmp_path / f"topic-{batches}"))
-        warehouse = Warehouse(spark, str(tmp_path / f"warehouse-{batches}"), "month")
-        for messages in topic.replay(archive, math.ceil(archive.count() / batches)):
-            query = ingest(messages, warehouse, steps=[store_lines])
-            query.awaitTermination()
-        assert query.lastProgress.batchId == batches - 1
-        assert_matches_sql(warehouse.raw_events.read(), folder, sql.statement("stream_raw_ingest"))
+    size = math.ceil(archive.count() / batches)
+    topic = MessageFolder(spark, str(tmp_path / "topic"), batch_messages=size)
+    topic.deliver(archive.repartition(3))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "month")
+    query = ingest(topic.stream(), warehouse)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == batches - 1
+    for statement, result in JOBS[ingest][1].items():
+        assert_matches_sql(result(warehouse), folder, sql.statement(statement))
+
+
+def test_a_late_marker_writes_its_partition_once_and_asks_nothing_first(
+    spark, topic, warehouse, monkeypatch
+):
+    first = message_frame(spark, [line("A", "1"), marker("A"), line("B", "1"), marker("B")])
+    topic.deliver(first)
+    ingest(topic.stream(), warehouse).awaitTermination()
+    topic.deliver(message_frame(spark, [line("A", "0", "2025-12-01T09:00:00"), marker("A")], 4))
+
+    parquet, collect, written, collected = DataFrameWriter.parquet, type(first).collect, [], []
+
+    def noted_write(writer, path):
+        parquet(writer, path)
+        written.extend(set(Path(warehouse.order_info.path).glob("period=*/*.parquet")) - set(written))
+
+    def noted_collect(rows):
+        collected.append(rows.columns[-1])
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noted_write)
+        patch.setattr(type(first), "collect", noted_collect)
+        patch.setattr(type(first), "count", noted_collect)
+        ingest(topic.stream(), warehouse).awaitTermination()
+    assert len(set(written)) == 2, "the old file and the one that replaces it"
+    assert sorted(collected) == ["part", "part", "place"], "only the index counts and collects"
+    headers = column(warehouse.order_info, "invoice_no", "invoice_timestamp")
+    assert headers == [("A", datetime(2025, 12, 1, 9)), ("B", NOON)]
+
+
+def test_a_header_that_a_failure_left_in_two_partitions_ends_up_in_one(spark, topic, warehouse):
+    lines = [raw_row("A", "1"), raw_row("A", "0", datetime(2025, 11, 30))]
+    stored = raw_frame(spark, lines)
+    warehouse.import_tables(stored, stored, order_details(stored).drop("invoice_timestamp"))
+    topic.deliver(message_frame(spark, [marker("A")]))
+    ingest(topic.stream(), warehouse).awaitTermination()
+    assert column(warehouse.order_info, "invoice_timestamp") == [datetime(2025, 11, 30)]
 
 
 def test_every_tag_of_a_batch_is_counted_and_logged(spark, topic, warehouse, caplog):
@@ -290,9 +332,10 @@ def test_resuming_on_stored_tables_leaves_their_headers_as_they_are(spark, topic
 
 def test_a_compaction_stops_the_hourly_totals_instead_of_doubling_them(spark, warehouse):
     raw = warehouse.raw_events
-    raw.append(raw_frame(spark, [raw_row("A", "1"), raw_row("A", "2")]))
+    for code in "12":
+        raw.append(raw_frame(spark, [raw_row("A", code)]))
     sales.maintain_hourly_sales(raw.stream(), warehouse).awaitTermination()
-    raw.compact(Interval(NOON, NOON))
+    compact(raw)
     with pytest.raises(StreamingQueryException, match="was rewritten"):
         sales.maintain_hourly_sales(raw.stream(), warehouse).awaitTermination()
     assert column(sales.hourly_sales(warehouse), "order_cnt") == [2]

@@ -4,10 +4,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.operators.intervals import Interval
 from tillflow.session import scratch_folder
 from tillflow.sources.dataset import read_table
 from tillflow.sources.topics import MessageFolder
 from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.zone_map import InvoiceFiles
 
 STORED_TABLES = ("raw_events", "order_info", "order_detail")
 
@@ -26,6 +28,12 @@ def copied_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def lines_near(spark: SparkSession, folder: str, interval: Interval | None) -> DataFrame:
+    """The stretches of the folder's invoice file that can hold an interval, by a new zone map."""
+    zones = scratch_folder(spark, "zones")
+    return InvoiceFiles(spark, f"{folder}/invoice_lines.parquet", f"{zones}/map").lines(interval)
+
+
 def empty_topic(spark: SparkSession) -> MessageFolder:
     return MessageFolder(spark, scratch_folder(spark, "topic"))
 
@@ -33,6 +41,6 @@ def empty_topic(spark: SparkSession) -> MessageFolder:
 def replayed_topic(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     """The folder's archived messages as a stream in arrival order, once per delivery.
 
-    There are two deliveries at least, so that every run stops and resumes its stream.
+    There are two deliveries, so that every run stops and resumes its stream.
     """
-    return empty_topic(spark).replay(read_table(spark, folder, "event_messages"), at_least=2)
+    return empty_topic(spark).replay(read_table(spark, folder, "event_messages"), deliveries=2)
