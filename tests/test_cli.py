@@ -10,6 +10,7 @@ from tests.rows import frame
 from tillflow import cli
 from tillflow.schemas import DIM_PRODUCT, RELOAD_REQUESTS
 from tillflow.sources.database import Database
+from tillflow.sources.database_tables import DatabaseTable
 from tillflow.sources.warehouse import Warehouse
 from tillflow.streaming import monitors, sales
 
@@ -107,6 +108,21 @@ def test_load_delete_reload_and_refresh(spark, run, paths):
     assert run("quarantine source warehouse") == "1"
 
 
+def test_invoices_are_stored_for_lookups_and_compacted(run, tmp_path):
+    lookup = tmp_path / "lookup"
+    run("load source warehouse")
+    run("store-by-invoice warehouse", lookup=lookup, buckets=1)
+    run("store-by-invoice warehouse", lookup=lookup, since="2000-01-01")
+    assert (run("compact", lookup=lookup), run("compact warehouse", file_mib=64)) == ("1", "0")
+    assert run("show-invoice", lookup=lookup, invoice="700003").count("POSTAGE") == 2
+
+
+def test_an_hour_is_published_through_a_zone_map(run, tmp_path):
+    hour = {"start": "2025-12-01 09:00:00", "end": "2025-12-01 10:00:00"}
+    assert run("publish source topic", zones=tmp_path / "zones", **hour) == "4"
+    assert (tmp_path / "zones").exists()
+
+
 def test_publish_then_follow(spark, run, paths):
     assert run("publish source topic") == "14"
     run("ingest topic warehouse", run_id="it's mine")
@@ -123,9 +139,11 @@ def test_tables_go_to_a_database_and_are_built_from_one(spark, run, paths):
     database = Database.embedded(spark)
     run("load source warehouse")
     run("export warehouse", url=database.url, tables="raw_events")
+    assert "POSTAGE" in run("show-invoice", invoice="700003", raw=database.url)
     run("build warehouse", table="dim_product", raw=database.url)
     run("export warehouse", url=database.url, tables="dim_product")
-    assert rows_of(database.read(spark, "dim_product", DIM_PRODUCT)) == EXPECTED["dim_product"]
+    products = DatabaseTable.existing(spark, database, "dim_product", DIM_PRODUCT)
+    assert rows_of(products.read()) == EXPECTED["dim_product"]
 
 
 def test_queries_are_listed_and_written(spark, run, data_dir, tmp_path):
@@ -140,7 +158,8 @@ def test_the_stream_and_the_refresh_work_within_a_database(spark, run, tmp_path)
     run("publish source topic")
     run("ingest-database topic", progress=tmp_path / "progress", **options)
     run("refresh-database", **options)
-    assert rows_of(database.read(spark, "dim_product", DIM_PRODUCT)) == EXPECTED["dim_product"]
+    products = DatabaseTable.existing(spark, database, "dim_product", DIM_PRODUCT)
+    assert rows_of(products.read()) == EXPECTED["dim_product"]
 
 
 def test_an_archive_is_replayed_repaired_and_restated(spark, run, paths, tmp_path):

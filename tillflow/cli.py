@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.functions.events import SHIFT_YEARS
 from tillflow.jobs import (
+    compact,
     end_to_end,
     export,
     load,
@@ -31,10 +32,13 @@ from tillflow.queries.workspace import empty_topic
 from tillflow.session import build_session, scratch_folder
 from tillflow.sources import csv_files
 from tillflow.sources.database import Database
+from tillflow.sources.database_tables import DatabaseTable
 from tillflow.sources.dataset import read_table
+from tillflow.sources.invoice_buckets import InvoiceBuckets
 from tillflow.sources.tables import GRAINS
-from tillflow.sources.topics import open_topic
+from tillflow.sources.topics import BATCH_MESSAGES, open_topic
 from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.zone_map import InvoiceFiles
 from tillflow.streaming import csv_folder, customers, ingest, into_database, monitors, sales
 from tillflow.streaming.archive import TopicArchive
 
@@ -70,6 +74,8 @@ OPTIONS = {
     "source": {"help": "invoice CSV file or folder, or a .parquet table of invoice lines"},
     "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "topic": {"help": "kafka://host:port/name, or a message folder"},
+    "batch-messages": {"type": int, "default": BATCH_MESSAGES, "help": "most messages in a batch"},
+    "zones": {"help": "folder for the source's zone map; default inside the warehouse, if any"},
     "warehouse": {"help": "root folder of the stored tables"},
     "grain": {"choices": sorted(GRAINS), "help": "partition size of a new warehouse; default day"},
     "raw": {"help": "read raw events from this Parquet path or jdbc: URL, not the warehouse"},
@@ -96,13 +102,17 @@ OPTIONS = {
     "tables": {"nargs": "+", "help": "names of warehouse tables"},
     "url": {"help": "JDBC URL; credentials are spark.tillflow.jdbc.user and .password"},
     "invoice": {"help": "invoice number"},
+    "lookup": {"help": "folder of the raw rows that are stored by invoice"},
+    "buckets": {"type": int, "help": "number of buckets of a new such folder"},
+    "file-mib": {"type": float, "default": compact.TARGET_BYTES / 2**20, "help": "target file size"},
+    "rejects": {"help": "folder for the lines that the raw table refuses; default in --progress"},
     "data": {"help": "folder of input tables, each at <name>.parquet"},
     "name": {"help": "a name from list-queries"},
     "output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
 # Options that come with another wherever it is offered.
-_WITH = {"source": ["multiline"], "raw": ["raw-table"]}
+_WITH = {"source": ["multiline"], "raw": ["raw-table"], "topic": ["batch-messages"]}
 
 
 class Call:
@@ -112,10 +122,12 @@ class Call:
         self.spark, self.args = spark, arguments
 
     def warehouse(self) -> Warehouse:
+        if self.args.warehouse is None:
+            raise SystemExit("name the stored tables with --warehouse")
         return Warehouse(self.spark, self.args.warehouse, getattr(self.args, "grain", None))
 
     def topic(self):
-        return open_topic(self.spark, self.args.topic)
+        return open_topic(self.spark, self.args.topic, self.args.batch_messages)
 
     def database(self) -> Database:
         return Database.from_settings(self.spark, self.args.url)
@@ -126,19 +138,28 @@ class Call:
     def interval(self) -> Interval:
         return Interval.parse(self.args.start, self.args.end)
 
+    def optional_interval(self) -> Interval | None:
+        return self.interval() if self.args.start and self.args.end else None
+
     def lines(self) -> DataFrame:
-        path = self.args.source
-        if path.rstrip("/").endswith(".parquet"):
-            return self.parquet(path, schemas.INVOICE_LINES)
-        return csv_files.read_invoice_lines(self.spark, path, self.args.multiline)
+        return InvoiceFiles(self.spark, self.args.source, multiline=self.args.multiline).lines()
+
+    def lines_near(self, interval: Interval | None) -> DataFrame:
+        args = self.args
+        zones = args.zones or (self.warehouse().zones_folder() if "warehouse" in args else None)
+        files = InvoiceFiles(self.spark, args.source, zones, args.multiline)
+        return files.lines(interval, args.shift_years)
+
+    def raw_in_database(self) -> DatabaseTable:
+        database = Database.from_settings(self.spark, self.args.raw)
+        return DatabaseTable.existing(self.spark, database, self.args.raw_table, schemas.RAW_EVENTS)
 
     def raw(self) -> DataFrame:
         address = self.args.raw
         if address is None:
             return self.warehouse().raw_events.read()
         if address.startswith("jdbc:"):
-            database = Database.from_settings(self.spark, address)
-            return database.read(self.spark, self.args.raw_table, schemas.RAW_EVENTS)
+            return self.raw_in_database().read()
         return self.parquet(address, schemas.RAW_EVENTS)
 
     def parquet(self, path: str, schema: schemas.Schema) -> DataFrame:
@@ -169,12 +190,11 @@ def _run_all(call: Call):
     return end_to_end.run_all(call.lines(), call.topic(), call.warehouse(), call.args.shift_years)
 
 
-@command("publish", "source topic", "start end shift-years")
+@command("publish", "source topic", "start end shift-years zones")
 def _publish(call: Call):
     """Send invoice lines and completion markers; the whole file unless both bounds are given."""
-    args = call.args
-    log = publish.publish(call.lines(), call.topic(), args.start, args.end, args.shift_years)
-    return log.count()
+    args, lines = call.args, call.lines_near(call.optional_interval())
+    return publish.publish(lines, call.topic(), args.start, args.end, args.shift_years).count()
 
 
 @command("ingest", "topic warehouse", "grain progress every run-id keep-headers")
@@ -191,14 +211,21 @@ def _ingest(call: Call):
     ).awaitTermination()
 
 
-@command("ingest-database", "topic url progress", "every run-id rename")
+@command("ingest-database", "topic url progress", "every run-id rename keep-headers rejects")
 def _ingest_database(call: Call):
-    """Stream the topic into the raw and order tables of a relational database."""
-    names = [call.table_names().get(name, name) for name in into_database.TABLE_NAMES]
-    tables = into_database.OrderTables.open(call.spark, call.database(), names)
-    options = {"every": call.args.every, "run_id": call.args.run_id or DEFAULT_RUN_ID}
-    messages, progress = call.topic().stream(), call.args.progress
-    into_database.ingest_into_database(messages, tables, progress, **options).awaitTermination()
+    """Stream the topic into the raw and order tables of a database, new or existing."""
+    names = [call.table_names().get(name, name) for name in into_database.TABLES]
+    appends_only = call.args.keep_headers
+    assemble = into_database.add_missing_orders if appends_only else into_database.assemble_orders
+    into_database.ingest_into_database(
+        call.topic().stream(),
+        into_database.OrderTables.open(call.spark, call.database(), names),
+        progress=call.args.progress,
+        every=call.args.every,
+        run_id=call.args.run_id or DEFAULT_RUN_ID,
+        steps=(into_database.store_lines, assemble),
+        quarantine=call.args.rejects,
+    ).awaitTermination()
 
 
 @command("archive", "topic archive progress", "every")
@@ -280,11 +307,11 @@ def _merge_late_rows(call: Call):
     return merge.merge_late_rows(call.raw(), call.warehouse(), call.args.since)
 
 
-@command("reload", "source warehouse start end", "run-id shift-years")
+@command("reload", "source warehouse start end", "run-id shift-years zones")
 def _reload(call: Call):
     """Delete an interval, load it again from the file, and count its raw rows."""
-    options = call.loading(reload.RELOAD_RUN_ID)
-    return reload.reload_interval(call.lines(), call.warehouse(), call.interval(), **options)
+    lines, options = call.lines_near(call.interval()), call.loading(reload.RELOAD_RUN_ID)
+    return reload.reload_interval(lines, call.warehouse(), call.interval(), **options)
 
 
 @command("delete", "warehouse start end")
@@ -302,12 +329,13 @@ def _count(call: Call):
 @command(
     "backfill-hours",
     "source topic warehouse first-hour last-hour",
-    "grain run-id shift-years output",
+    "grain run-id shift-years zones output",
 )
 def _backfill_hours(call: Call):
     """Publish and load every hour from the first to the last, and report on each."""
     hours, options = (call.args.first_hour, call.args.last_hour), call.loading(reload.RELOAD_RUN_ID)
-    return reload.backfill_hours(call.lines(), call.warehouse(), call.topic(), *hours, **options)
+    lines = call.lines_near(Interval(hours[0], hours[1] + timedelta(hours=1)))
+    return reload.backfill_hours(lines, call.warehouse(), call.topic(), *hours, **options)
 
 
 @command("backfill-requests", "source warehouse requests", "run-id shift-years output")
@@ -339,12 +367,13 @@ def _dedup(call: Call):
     load.deduplicate(call.raw(), call.warehouse())
 
 
-@command("compact", "warehouse start end")
+@command("compact", "", "warehouse lookup file-mib start end")
 def _compact(call: Call):
-    """Join the small files that the stream has left in an interval of the raw and order tables."""
-    warehouse = call.warehouse()
-    for table in (warehouse.raw_events, warehouse.order_info, warehouse.order_detail):
-        table.compact(call.interval())
+    """Join the small files of the raw and order tables, or of a lookup folder; count partitions."""
+    size = round(call.args.file_mib * 2**20)
+    if call.args.lookup:
+        return len(compact.compact(InvoiceBuckets.open(call.spark, call.args.lookup), size))
+    return compact.compact_warehouse(call.warehouse(), size, call.optional_interval())
 
 
 @command("quarantine", "source warehouse", "grain")
@@ -381,10 +410,27 @@ def _export(call: Call):
     export.export_tables(call.warehouse(), call.database(), call.args.tables)
 
 
-@command("show-invoice", "warehouse invoice", "raw output")
+@command("store-by-invoice", "lookup", "warehouse raw since buckets")
+def _store_by_invoice(call: Call):
+    """Copy the raw rows into buckets by invoice; with --since, append those stored from then on."""
+    table = InvoiceBuckets.open(call.spark, call.args.lookup, call.args.buckets)
+    if call.args.since is None:
+        table.replace(call.raw())
+    else:
+        table.append(stored_since(call.raw(), call.args.since))
+
+
+@command("show-invoice", "invoice", "warehouse lookup raw output")
 def _show_invoice(call: Call):
-    """Show the raw rows of one invoice."""
-    return lines_of_invoice(call.raw(), call.args.invoice)
+    """Show the raw rows of one invoice, without reading the rest of the table."""
+    args = call.args
+    if args.lookup:
+        return InvoiceBuckets.open(call.spark, args.lookup).lines_of(args.invoice)
+    if args.raw is None:
+        return call.warehouse().lines_of(args.invoice)
+    if args.raw.startswith("jdbc:"):
+        return call.raw_in_database().having("invoice_no", args.invoice)
+    return lines_of_invoice(call.raw(), args.invoice)
 
 
 @command("query", "name data", "output")

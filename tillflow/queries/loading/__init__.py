@@ -2,21 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions import exprs, present
 from tillflow.jobs.end_to_end import run_all
 from tillflow.jobs.export import store_raw
 from tillflow.jobs.load import load_file
 from tillflow.jobs.publish import publish
-from tillflow.operators.intervals import parse_time
+from tillflow.operators.intervals import Interval, parse_time
 from tillflow.operators.joins import restricted_to
 from tillflow.plans.events import typed_lines
+from tillflow.plans.filters import stored_before, stored_since
 from tillflow.plans.orders import completed_invoices
-from tillflow.queries.workspace import empty_topic, empty_warehouse
+from tillflow.queries.workspace import empty_topic, empty_warehouse, lines_near
 from tillflow.schemas import MESSAGE_FIELDS, ORDER_DETAIL
+from tillflow.session import scratch_folder
 from tillflow.sources import csv_files
 from tillflow.sources.database import Database
 from tillflow.sources.dataset import read_table
+from tillflow.sources.invoice_buckets import InvoiceBuckets
 from tillflow.sources.messages import decode
 
+# A number that would match every row if it were ever pasted into SQL.
+_HOSTILE_NUMBER = "x' OR '1'='1"
+
 
 def read_transactions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The data records of the archived CSV files, typed. Headers and broken lines give no row."""
@@ -38,7 +45,8 @@ def publish_interval_events(
     end: str = "2025-12-02T00:00:00+09:00",
 ) -> DataFrame:
     """Publish the lines of one scheduled interval, and list the messages in the order sent."""
-    log = publish(read_table(spark, folder, "invoice_lines"), empty_topic(spark), start, end)
+    lines = lines_near(spark, folder, Interval.parse(start, end) if start and end else None)
+    log = publish(lines, empty_topic(spark), start, end)
     return log.select("message_no", "tag", "invoice_no", "event_id", "target_date", "target_time")
 
 
@@ -56,6 +64,25 @@ def completed_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*ORDER_DETAIL, "invoice_timestamp")
 
 
+def read_invoice_lines(
+    spark: SparkSession, folder: str, cut: str = "2025-12-01 00:00:00"
+) -> DataFrame:
+    """Store the raw rows by invoice, and look up the largest, longest-loading and latest one."""
+    raw = read_table(spark, folder, "raw_events")
+    table = InvoiceBuckets.open(spark, scratch_folder(spark, "invoices"))
+    table.replace(stored_before(raw, parse_time(cut)))
+    table.append(stored_since(raw, parse_time(cut)))
+    stored = "unix_micros(ingested_at)"
+    measures = {"size": "count(*)", "span": f"max({stored}) - min({stored})", "last": f"max({stored})"}
+    numbers = (
+        raw.where(present("invoice_no"))
+        .groupBy("invoice_no")
+        .agg(*exprs(*(f"{measure} AS {name}" for name, measure in measures.items())))
+        .selectExpr(*(f"min_by(invoice_no, struct(-{name}, invoice_no))" for name in measures))
+    )
+    return table.lines_of(*numbers.first(), _HOSTILE_NUMBER)
+
+
 def load_invoice_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole invoice file into the raw and order tables, and return the raw table."""
     warehouse = empty_warehouse(spark)

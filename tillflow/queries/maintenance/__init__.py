@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions import exprs
 from tillflow.functions.measures import CENTS, money
-from tillflow.jobs import load, refresh, reload, repair, restate
+from tillflow.jobs import compact, load, refresh, reload, repair, restate
 from tillflow.operators.intervals import (
     Interval,
     count_in_intervals,
     parse_time,
     requested_intervals,
 )
+from tillflow.operators.rows import in_own_tasks
 from tillflow.quality.reconcile import rows_per_invoice
 from tillflow.queries.workspace import (
     STORED_TABLES,
     copied_warehouse,
     empty_topic,
     empty_warehouse,
+    lines_near,
 )
+from tillflow.session import concurrently
 from tillflow.sources.dataset import read_table
 from tillflow.sources.warehouse import Warehouse
 
 START, END = "2025-12-01 00:00:00", "2025-12-02 00:00:00"
 
+# About how many rows a load leaves in one file.
+_LOADED_FILE_ROWS = 100_000
+
 
 def _reloaded(spark: SparkSession, folder: str, start: str, end: str) -> Warehouse:
-    warehouse = copied_warehouse(spark, folder)
-    lines = read_table(spark, folder, "invoice_lines")
-    reload.reload_interval(lines, warehouse, Interval.parse(start, end))
+    interval = Interval.parse(start, end)
+    warehouse, lines = concurrently(
+        spark, lambda: copied_warehouse(spark, folder), lambda: lines_near(spark, folder, interval)
+    )
+    reload.reload_interval(lines, warehouse, interval)
     return warehouse
 
 
@@ -162,3 +170,28 @@ def dedup_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the raw table with each event id once; return the kept rows and their copies."""
     raw = read_table(spark, folder, "raw_events")
     return load.deduplicate(raw, empty_warehouse(spark))
+
+
+def compact_raw_table(
+    spark: SparkSession, folder: str, target_bytes: int = compact.TARGET_BYTES
+) -> DataFrame:
+    """Store the raw table in files per day of loading, compact it, and sum up each month."""
+    raw, table = read_table(spark, folder, "raw_events"), Warehouse.temporary(spark, "month").raw_events
+    day = "string(to_date(ingested_at))"
+    files = raw.groupBy(*exprs(day)).agg(*exprs(f"count(*) DIV {_LOADED_FILE_ROWS} + 1")).collect()
+    table.append(in_own_tasks(raw, day, dict(files), "xxhash64(event_id)"), in_time_order=True)
+    compact.compact(table, target_bytes)
+    return (
+        table.read()
+        .selectExpr("*", "_metadata.file_name")
+        .groupBy(*exprs("trunc(invoice_timestamp, 'month') AS month"))
+        .agg(
+            *exprs(
+                "count(*) AS row_count",
+                "count(DISTINCT event_id) AS event_ids",
+                "count(DISTINCT to_date(ingested_at)) AS load_days",
+                f"{money(f'sum({CENTS})')} AS amount",
+                "count(DISTINCT file_name) AS file_count",
+            )
+        )
+    )

@@ -12,6 +12,7 @@ from tillflow.operators.intervals import parse_time
 from tillflow.plans.filters import stored_before, stored_since
 from tillflow.queries.workspace import empty_warehouse
 from tillflow.sources.database import Database
+from tillflow.sources.database_tables import DatabaseTable
 from tillflow.sources.dataset import read_table
 from tillflow.sources.warehouse import Warehouse
 
@@ -86,23 +87,23 @@ def refresh_database_warehouse(
 ) -> DataFrame:
     """Run the nightly refresh on new tables in a database; each day's figures from its marts."""
     database, run = database or Database.from_settings(spark), secrets.token_hex(4)
-    names = {name: f"{name}_{run}" for name in export.REFRESHED_TABLES}
-    database.publish(names["raw_events"], read_table(spark, folder, "raw_events"))
+    names = {name: f"{name}_{run}" for name in ("raw_events", *export.REFRESHED_TABLES)}
+    raw = DatabaseTable.open(spark, database, names["raw_events"], schemas.RAW_EVENTS)
+    raw.append(read_table(spark, folder, "raw_events"))
     export.refresh_database(spark, database, names)
 
-    def written(mart: str, schema: schemas.Schema, *columns: str) -> DataFrame:
-        return database.read(spark, names[mart], schema).select("order_date", *columns)
+    def written(mart: str, *columns: str) -> DataFrame:
+        table = DatabaseTable.existing(spark, database, names[mart], export.REFRESHED_TABLES[mart])
+        return table.read().select("order_date", *columns)
 
-    days = written(
-        "mart_daily_orders", schemas.MART_DAILY_ORDERS, "total_event_cnt", "total_sales_amount"
-    )
+    days = written("mart_daily_orders", "total_event_cnt", "total_sales_amount")
     products = (
-        written("mart_product_sales", schemas.MART_PRODUCT_SALES, "category")
+        written("mart_product_sales", "category")
         .groupBy("order_date")
         .agg(*exprs("count(*) AS product_rows", "count(DISTINCT category) AS categories"))
     )
     counts = ("total_customer_cnt", "repeat_customer_cnt")
-    buyers = written("mart_customer_repeat", schemas.MART_CUSTOMER_REPEAT, *counts)
+    buyers = written("mart_customer_repeat", *counts)
     return days.join(products, "order_date").join(buyers, "order_date", "left")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions import exprs, present
 from tillflow.jobs.refresh import build_dimensions
 from tillflow.operators.joins import look_up
+from tillflow.plans.events import first_stored
 from tillflow.quality.reconcile import rows_per_invoice
 from tillflow.queries.workspace import copied_warehouse, empty_warehouse, replayed_topic
 from tillflow.session import scratch_folder
@@ -21,6 +22,10 @@ from tillflow.streaming.archive import TopicArchive
 from tillflow.streaming.drill import ingest_with_interruption, interrupt
 from tillflow.streaming.ingest import add_missing_orders, ingest, store_lines
 
+# What a shop's own raw table refuses: a second row for an id, and a row without these.
+_REQUIRED = ("event_type", "invoice_timestamp", "invoice_date")
+_RAW_CONSTRAINTS = {"event_id": "PRIMARY KEY"} | dict.fromkeys(_REQUIRED, "NOT NULL")
+
 
 def _after_replay(spark: SparkSession, folder: str, job, **options) -> Warehouse:
     """Run a job that needs its messages in arrival order."""
@@ -37,6 +42,27 @@ def _after_stream(spark: SparkSession, folder: str, table: str, job) -> Warehous
     return warehouse
 
 
+def _new_table_names() -> list[str]:
+    run = secrets.token_hex(4)
+    return [f"{name}_{run}" for name in into_database.TABLES]
+
+
+def _replay_into_database(
+    spark: SparkSession, folder: str, tables: into_database.OrderTables, assemble
+) -> DataFrame:
+    """Run the database stream through a failure and a restart; return the lines it set aside."""
+    progress, quarantine = scratch_folder(spark, "progress"), scratch_folder(spark, "quarantine")
+    for number, messages in enumerate(replayed_topic(spark, folder)):
+        start = partial(
+            into_database.ingest_into_database, messages, tables, progress, quarantine=quarantine
+        )
+        if number == 0:
+            interrupt(start, into_database.store_lines, assemble)
+        else:
+            start(steps=(into_database.store_lines, assemble)).awaitTermination()
+    return into_database.quarantine_at(spark, quarantine).read()
+
+
 def stream_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table after streaming the topic into it: the first line of every event id."""
     return _after_replay(spark, folder, ingest, steps=[store_lines]).raw_events.read()
@@ -83,16 +109,9 @@ def stream_into_database(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
     """Stream the topic into new database tables through a failure; each raw row with its order."""
-    run = secrets.token_hex(4)
-    names = [f"{name}_{run}" for name in into_database.TABLE_NAMES]
-    tables = into_database.OrderTables.open(spark, database or Database.from_settings(spark), names)
-    progress = scratch_folder(spark, "progress")
-    for number, messages in enumerate(replayed_topic(spark, folder)):
-        start = partial(into_database.ingest_into_database, messages, tables, progress)
-        if number == 0:
-            interrupt(start, into_database.store_lines, into_database.assemble_orders)
-        else:
-            start().awaitTermination()
+    database = database or Database.from_settings(spark)
+    tables = into_database.OrderTables.open(spark, database, _new_table_names())
+    _replay_into_database(spark, folder, tables, into_database.assemble_orders)
 
     details = tables.order_detail.read().groupBy("event_id").agg(*exprs("count(*) AS detail_rows"))
     headers = (
@@ -113,6 +132,35 @@ def stream_into_database(
     return joined.fillna(0, ["detail_rows", "header_rows"])
 
 
+def append_to_existing_database(
+    spark: SparkSession, folder: str, database: Database | None = None
+) -> DataFrame:
+    """Stream the topic onto filled tables with constraints; each id that is stored or rejected."""
+    database, names = database or Database.from_settings(spark), _new_table_names()
+    database.create_table(spark, names[0], *into_database.TABLES["raw_events"], _RAW_CONSTRAINTS)
+    tables = into_database.OrderTables.open(spark, database, names)
+    unique = first_stored(read_table(spark, folder, "raw_events"), "event_id")
+    tables.raw_events.append(unique.where(present(*_REQUIRED)))
+    tables.order_info.append(read_table(spark, folder, "order_info"))
+    tables.order_detail.append(read_table(spark, folder, "order_detail"))
+
+    rejected = _replay_into_database(spark, folder, tables, into_database.add_missing_orders)
+
+    def counts(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(*exprs(f"count(*) AS {name}"))
+
+    raw = tables.raw_events.read().select(
+        *("event_id", "invoice_no", "event_type", "description", "quantity", "unit_price"),
+        *("customer_id", "invoice_timestamp", "load_run_id"),
+    )
+    events = raw.join(counts(rejected, "event_id", "rejected_lines"), "event_id", "full").join(
+        counts(tables.order_detail.read(), "event_id", "detail_rows"), "event_id", "left"
+    )
+    headers = counts(tables.order_info.read(), "invoice_no", "header_rows")
+    joined = look_up(events, headers, "invoice_no", how="left")
+    return joined.fillna(0, ["rejected_lines", "detail_rows", "header_rows"])
+
+
 def stream_archive_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the topic by day, and list each archived message with digests of its bytes."""
     archive = TopicArchive(spark, scratch_folder(spark, "archive"))
