@@ -268,22 +268,21 @@ def test_a_late_marker_writes_its_partition_once_and_asks_nothing_first(
     ingest(topic.stream(), warehouse).awaitTermination()
     topic.deliver(message_frame(spark, [line("A", "0", "2025-12-01T09:00:00"), marker("A")], 4))
 
-    parquet, collect, written, collected = DataFrameWriter.parquet, type(first).collect, [], []
+    parquet, written, collected = DataFrameWriter.parquet, set(), []
 
     def noted_write(writer, path):
         parquet(writer, path)
-        written.extend(set(Path(warehouse.order_info.path).glob("period=*/*.parquet")) - set(written))
+        written.update(Path(warehouse.order_info.path).glob("period=*/*.parquet"))
 
-    def noted_collect(rows):
-        collected.append(rows.columns[-1])
-        return collect(rows)
+    def noted(action):
+        return lambda rows: collected.append(rows.columns[-1]) or action(rows)
 
     with monkeypatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", noted_write)
-        patch.setattr(type(first), "collect", noted_collect)
-        patch.setattr(type(first), "count", noted_collect)
+        for action in ("collect", "count"):
+            patch.setattr(type(first), action, noted(getattr(type(first), action)))
         ingest(topic.stream(), warehouse).awaitTermination()
-    assert len(set(written)) == 2, "the old file and the one that replaces it"
+    assert len(written) == 2, "the old file and the one that replaces it"
     assert sorted(collected) == ["part", "part", "place"], "only the index counts and collects"
     headers = column(warehouse.order_info, "invoice_no", "invoice_timestamp")
     assert headers == [("A", datetime(2025, 12, 1, 9)), ("B", NOON)]
