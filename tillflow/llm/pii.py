@@ -11,10 +11,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.files import Location
 from tillflow.functions import exprs
 from tillflow.llm import pii_rules as rules
 from tillflow.llm.runtime import checkpoint
 from tillflow.operators.joins import look_up, restricted_to
+from tillflow.session import scratch_folder
 
 _ENTITIES = "array<struct<kind: string, surrogate: string>>"
 
@@ -33,22 +35,72 @@ def _learned_names(persons: DataFrame) -> DataFrame:
     )
 
 
-def _with_untitled_persons(suspects: DataFrame, persons: DataFrame, given: DataFrame) -> DataFrame:
-    """Add to ``persons`` the word pairs that are a known name or begin with a ``given`` one."""
-    full = persons.selectExpr(f"{rules.WITHOUT_TITLE} AS value").where("contains(value, ' ')")
-    pairs = suspects.selectExpr("id", "explode(pairs) AS pair").selectExpr(
-        "id", "pair", "explode(array(pair, substring_index(pair, ' ', 1))) AS value"
+def _with_names(suspects: DataFrame, persons: DataFrame, given: DataFrame) -> DataFrame:
+    """Each text's ``names``: the parts of its persons, and of its word pairs that are names too.
+
+    Those are the full names found elsewhere, and the pairs that begin with a ``given`` name, if
+    that word's uses in known names, times their variety, outweigh its other uses.
+    """
+    full = persons.selectExpr(f"{rules.WITHOUT_TITLE} AS name").where("contains(name, ' ')")
+    known = full.selectExpr(
+        "explode(array(substring_index(name, ' ', 2), substring_index(name, ' ', -2))) AS pair",
+        "true AS known",
     )
-    untitled = checkpoint(
-        restricted_to(pairs, given.select("value").union(full.distinct()), "value")
+    pairs = suspects.selectExpr("id", "explode(pairs) AS pair")
+    pairs = checkpoint(
+        look_up(pairs, known.distinct(), "pair", how="left").selectExpr(
+            "*", "substring_index(pair, ' ', 1) AS value"
+        )
+    )
+    weight = "count(known) * count(DISTINCT if(known, pair, NULL)) - count_if(known IS NULL)"
+    telling = restricted_to(pairs, given, "value").groupBy("value").agg(*exprs(f"{weight} AS weight"))
+    untitled = (
+        look_up(pairs, telling, "value", how="left")
+        .where("known OR weight > 0")
         .groupBy("id")
         .agg(*exprs("collect_set(pair) AS untitled"))
     )
-    return suspects.join(untitled, "id", "left").selectExpr(
-        "id", "row", "concat(persons, coalesce(untitled, array())) AS persons"
+    everyone = f"concat(transform(persons, person -> {rules.WITHOUT_TITLE}), coalesce(untitled, array()))"
+    return suspects.join(checkpoint(untitled), "id", "left").selectExpr(
+        "id", "row", f"array_distinct(flatten(transform({everyone}, name -> split(name, ' ')))) AS names"
+    )
+
+
+def _mentions(suspects: DataFrame) -> DataFrame:
+    """All that the pattern takes, with ``kind`` and ``value``. What has no kind is harmless."""
+    found = rules.with_pattern(
+        "zip_with(regexp_extract_all(row.text, {0}, 0), regexp_extract_all(row.text, {0}, 1),"
+        " (mention, secret) -> struct(mention, secret <> '' AS is_secret))"
+    )
+    taken = suspects.selectExpr("id", f"posexplode({found}) AS (place, found)").selectExpr(
+        "id", "place", "found.*", "initcap(found.mention) AS word"
+    )
+    names = suspects.selectExpr("id", "explode(names) AS word", "true AS is_name")
+    return checkpoint(
+        taken.join(names, ["id", "word"], "left")
+        .withColumn("kind", F.expr(rules.KIND))
+        .selectExpr("id", "place", "mention", "kind", f"{rules.VALUE} AS value")
     )
 
 
+def _with_keyed_hashes(entities: DataFrame, key: str) -> DataFrame:
+    """Add ``keyed``. The key is read as data, since a literal would show in plans and event logs."""
+    spark = entities.sparkSession
+    folder = scratch_folder(spark, "key")
+    try:
+        Location(spark, f"{folder}/key").write_text(f"0{key.encode().hex()}")
+        secret = spark.read.text(folder).toDF("key").scalar()
+        message = F.concat_ws("\0", secret, "kind", "value")
+        return checkpoint(entities.withColumn("keyed", F.sha2(message, 256)))
+    finally:
+        Location(spark, folder).remove_temporary_folder()
+
+
+def _proposals(pending: DataFrame, attempt: int) -> DataFrame:
+    seeded = pending.selectExpr("*", f"{attempt} AS attempt", f"sha2(keyed || {attempt}, 256) AS seed")
+    return seeded.selectExpr("kind", "value", f"{rules.SURROGATE} AS surrogate")
+
+
 def _with_learned_names(mentions: DataFrame, given: DataFrame) -> DataFrame:
     """Count the mentions of ``given`` names as such, and add ``titled``."""
     learned = look_up(mentions, given, "kind", "value", how="left")
@@ -61,16 +113,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     It is never the value itself, nor any other real value of the corpus. Only given names, which
     identify nobody, may be swapped for one another. Every pass draws anew for the losers alone.
     """
-    pending = checkpoint(entities.select("kind", "value", "titled").distinct())
+    pending = _with_keyed_hashes(entities.select("kind", "value", "titled").distinct(), key)
     real = pending.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate")
     assigned = []
     for attempt in count():
         taken = reduce(DataFrame.union, (rows.drop("value") for rows in assigned), real)
-        message = F.concat_ws("\0", F.lit(key), "kind", "value", "attempt")
         winners = checkpoint(
-            pending.withColumn("attempt", F.lit(attempt))
-            .withColumn("seed", F.sha2(message, 256))
-            .selectExpr("kind", "value", f"{rules.SURROGATE} AS surrogate")
+            _proposals(pending, attempt)
             .groupBy("kind", "surrogate")
             .agg(*exprs("min(if(value = surrogate, NULL, value)) AS value"))
             .where("value IS NOT NULL")
@@ -85,16 +134,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put surrogates into ``text``, and list them in order as ``entities`` (kind, surrogate).
 
-    Found are e-mail, IP and street addresses, phone, card, account and social security numbers,
-    secrets, and names behind a title or a common given name. A full name found so is found in every
-    text, as is any name behind a given name learned from these. A surrogate keeps the separators,
-    capitals and script of its mention, and card and account numbers have valid check digits. A name
-    keeps its gender: that of a common name, or else of most of its titles, or else of its ending.
-    When a format has no free value left, surrogates grow longer rather than collide.
+    Found are e-mail, IP and street addresses, phone, account and social security numbers, card
+    numbers with a right check digit, secrets, and names of up to three parts behind a title or a
+    common given name. A full name found so is found in every text and in capitals too, as is any
+    name behind a given name learned from these. A Chinese name is found only before a form of
+    address. A surrogate keeps the separators, capitals and script of its mention, and card and
+    account numbers have valid check digits. A name keeps its gender: that of a common name, or else
+    of most of its titles, or else of its ending. Names never run out; when a format of numbers has
+    no free value left, surrogates grow longer rather than collide.
 
     Null texts, empty texts and texts without a mention stay as they are and list nothing; those
     that cannot hold one are never shuffled. Repeated rows get equal results. Other columns pass
-    through unless they have a result's name.
+    through unless they have a result's name, and an empty table stays empty.
     """
     columns = [column for column in docs.columns if column.lower() != "entities"]
     suspects = checkpoint(
@@ -107,27 +158,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     )
     persons = suspects.selectExpr("explode(persons) AS person")
     given = _learned_names(persons)
-    suspects = _with_untitled_persons(suspects, persons, given)
-    suspects = suspects.withColumn("pattern", F.expr(rules.PATTERN))
-    mentions = checkpoint(
-        suspects.selectExpr(
-            "id", "posexplode(regexp_extract_all(row.text, pattern, 0)) AS (place, mention)"
-        )
-        .withColumn("kind", F.expr(rules.KIND))
-        .withColumn("value", F.expr(rules.VALUE))
-    )
-    mentions = _with_learned_names(mentions, given)
+    suspects = _with_names(suspects, persons, given)
+    mentions = _with_learned_names(_mentions(suspects), given)
+    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
     replacements = (
-        look_up(mentions, assign_surrogates(mentions, key), "kind", "value")
+        look_up(mentions, surrogates, "kind", "value", how="left")
         .selectExpr("id", f"struct(place, kind, {rules.REPLACEMENT} AS surrogate) AS entity")
         .groupBy("id")
         .agg(*exprs("array_sort(collect_list(entity)) AS found"))
     )
     rewritten = suspects.join(replacements, "id", "left").selectExpr(
         "row",
-        """if(found IS NULL, row.text, array_join(zip_with(split(row.text, pattern, -1), found,
+        f"""if(found IS NULL, row.text, array_join(zip_with(
+               {rules.with_pattern("split(row.text, {0}, -1)")}, found,
                (gap, entity) -> gap || coalesce(entity.surrogate, '')), '')) AS text""",
-        f"""CAST(transform(coalesce(found, array()), e -> struct(e.kind, e.surrogate))
+        f"""CAST(transform(filter(coalesce(found, array()), e -> e.kind IS NOT NULL),
+                           e -> struct(e.kind, e.surrogate))
                AS {_ENTITIES}) AS entities""",
     )
     untouched = docs.where(f"NOT {rules.MAY_HOLD_MENTIONS}").select(

@@ -2,7 +2,7 @@
 
 The expressions read the columns ``mention`` (text as found), ``kind``, ``value`` (the mention in a
 standard spelling), ``seed`` (a keyed hash of the value), ``attempt`` and ``surrogate``; for names
-also ``persons`` (a text's full or titled names) and ``titled`` (female less male titles).
+also ``person`` (a full or titled name) and ``titled`` (female less male titles).
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,12 +27,19 @@ GIVEN_NAMES = {
     ),
 }
 
-# Invented family names are two syllables and an ending: syllables, female and male endings.
-_FAMILY_PARTS = {
-    "Latin": ("bar cal dor fen gal hol kes lin mar nor pel ros sel tam ver wil", "ton", "ton"),
-    "Cyrillic": ("бел вол гор дуб зар кал лес мир нов пол руд сав тих фед хол чер", "ова", "ов"),
-    "Greek": ("βαλ γαρ δημ ζαφ καρ λαμ μαν νικ παν ρηγ σαρ τασ φωτ χαλ", "ίδου", "ίδης"),
+# Invented names are syllables of a consonant and a vowel, and an ending. By script: consonants,
+# vowels, the female and male ending of a family name, and those of a given name.
+_NAME_PARTS = {
+    "Latin": ("bcdfghklmnprstvw", "aeiou", ("ton", "ton"), ("na", "rd")),
+    "Cyrillic": ("бвгдзклмнпрстфхч", "аеиоу", ("нова", "нов"), ("на", "р")),
+    "Greek": ("βγδζθκλμνπρστφχ", "αειοω", ("νίδου", "νίδης"), ("να", "νος")),
 }
+
+# Common Chinese family names, characters of given names for either gender, and forms of address.
+_HAN_FAMILY = "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何林罗郑梁谢宋唐韩冯邓曹彭"
+_HAN_GIVEN = "安晨华佳嘉晶乐明宁平青秋瑞思文晓欣阳宇雨远云子"
+_HAN_TITLES = "先生|女士|小姐|太太|博士|教授"
+
 _FEMALE_ENDING = "[ая]$|[ουηαάή]$"
 _FEMALE_GIVEN_ENDING = "a$|[ая]$|[ηαάή]$"
 
@@ -46,13 +53,16 @@ _ALPHABETS = {
     r"\p{L}": _LATIN,
 }
 
-_FEMALE_TITLES, _MALE_TITLES = "Mrs|Ms|Miss|Frau|Mme|Mlle|Sra|г-жа", "Mr|Herr|Sr|г-н"
+_FEMALE_TITLES, _MALE_TITLES = "Mrs|MRS|Ms|Miss|Frau|Mme|Mlle|Sra|г-жа", "Mr|MR|Herr|Sr|г-н"
 _TITLES = f"{_FEMALE_TITLES}|{_MALE_TITLES}|Dr|Prof"
 _STREET_KINDS = "Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd"
 _TOKEN_PREFIXES = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]{1,4}"
-_NAME = r"\p{Lu}\p{Ll}{1,40}(?:-\p{Lu}\p{Ll}{1,40})?"
+# A name may have an apostrophe and an inner capital, be all in capitals, and have two parts.
+_NAME_PART = r"(?:\p{Lu}['’])?\p{Lu}(?:\p{Ll}{1,40}(?:\p{Lu}\p{Ll}{1,40})?|\p{Lu}{1,40})"
+_NAME = f"{_NAME_PART}(?:-{_NAME_PART})?"
+_HAN_NAME = rf"[{_HAN_FAMILY}]\p{{IsHan}}{{0,2}}?(?={_HAN_TITLES})"
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 
 # Where several kinds match in one place, the first one counts.
@@ -84,52 +94,83 @@ def _given(*genders: int) -> list[str]:
 
 # True for every text that holds a mention, and far cheaper than looking for one.
 MAY_HOLD_MENTIONS = "coalesce(text RLIKE {}, false)".format(
-    quoted(rf"[0-9@=:]|\p{{Ll}} \p{{Lu}}|\. (?<=(?:{_TITLES})\. )|{_TOKEN_PREFIXES}")
+    quoted(rf"[0-9@=:]|\p{{L}} \p{{Lu}}|\. (?<=(?:{_TITLES})\. )|{_TOKEN_PREFIXES}|{_HAN_TITLES}")
 )
 
 _TITLE = rf"(?:{_TITLES})\.? "
-_PERSON = rf"{_BEFORE}(?:{_TITLE}(?:{_NAME} )?|(?:{'|'.join(_given(0, 1))}) ){_NAME}{_AFTER}"
+_WORD = rf"(?!(?:{_TITLES}){_AFTER}){_NAME}"
+_PERSON = (
+    rf"(?=\p{{Lu}}|г-){_BEFORE}(?:{_TITLE}(?:{_WORD} )?|(?iu:{'|'.join(_given(0, 1))}) )"
+    rf"(?:{_WORD} )?{_WORD}{_AFTER}"
+)
 PERSONS = f"array_distinct(regexp_extract_all(text, {quoted(_PERSON)}, 0))"
 
 # Every two capitalised words in a row, overlapping ones too. The corpus tells which are names.
-_WORD = rf"(?!(?:{_TITLES}){_AFTER}){_NAME}"
 _WORD_PAIR = rf"(?=\p{{Lu}}){_BEFORE}(?=({_WORD} {_WORD}){_AFTER})"
-WORD_PAIRS = f"array_distinct(regexp_extract_all(text, {quoted(_WORD_PAIR)}, 1))"
+WORD_PAIRS = f"""array_distinct(
+    transform(regexp_extract_all(text, {quoted(_WORD_PAIR)}, 1), pair -> initcap(pair)))"""
 
-WITHOUT_TITLE = f"regexp_replace(person, {quoted(f'^{_TITLE}')}, '')"
-_PARTS_OF_PERSON = f"split({WITHOUT_TITLE}, ' ')"
-_NAME_PARTS = f"array_distinct(flatten(transform(persons, person -> {_PARTS_OF_PERSON})))"
+# Names are compared with one capital each, however they are written.
+WITHOUT_TITLE = f"initcap(regexp_replace(person, {quoted(f'^{_TITLE}')}, ''))"
 
-# Each part of a ``person``, whether it stands first of two, and what the title says of its gender.
+# Each part of a ``person``, whether another follows it, and what the title says of its gender.
 NAME_USES = let(
-    _PARTS_OF_PERSON,
+    f"split({WITHOUT_TITLE}, ' ')",
     "parts",
     f"""transform(parts, (part, i) -> struct(part AS value, i < size(parts) - 1 AS leading,
         CASE WHEN person RLIKE '^(?:{_FEMALE_TITLES})[.]? ' THEN 1
              WHEN person RLIKE '^(?:{_MALE_TITLES})[.]? ' THEN -1 ELSE 0 END AS titled))""",
 )
 
-# A text's own pattern: identifiers, secrets, and each part of a full or titled name in that text,
-# so that a later "Schmidt" alone is found too.
-PATTERN = f"""concat({quoted(f"{_BEFORE}(?:{'|'.join(IDENTIFIERS.values())}|{_SECRET}")},
-    array_join(transform(reverse(array_sort({_NAME_PARTS})), part -> concat('|', part)), ''),
-    {quoted(f"){_AFTER}")})"""
 
+def _pattern(*others: str) -> str:
+    choices = "|".join((*IDENTIFIERS.values(), f"({_SECRET})", *others))
+    return quoted(f"{_BEFORE}(?:{choices}){_AFTER}|{_HAN_NAME}")
+
+
+def with_pattern(call: str) -> str:
+    """``call`` with a text's pattern at each ``{0}``. Its first group holds a secret.
+
+    In a text that has ``names``, every capitalised word is taken, so that a later "Schmidt" alone
+    is found too. A join then tells which of them are its names.
+    """
+    return f"if(size(names) = 0, {call.format(_pattern())}, {call.format(_pattern(_WORD))})"
+
+
+def _luhn_digit(body: str) -> str:
+    total = f"""aggregate(transform(split(reverse({body}), ''), (digit, i) ->
+        if(i % 2 = 0, 2 * int(digit) - if(digit > '4', 9, 0), int(digit))), 0, (a, b) -> a + b)"""
+    return f"string(pmod(-{total}, 10))"
+
+
+_FILLER = "'[^A-Z0-9]'"
+_SIGNS = f"regexp_replace(mention, {_FILLER}, '')"
+
+# A long number whose check digit is wrong is no card, and has no kind.
+_CHECKS = {
+    "card": let(
+        _SIGNS, "digits", f"right(digits, 1) = {_luhn_digit('left(digits, length(digits) - 1)')}"
+    )
+}
 _IDENTIFIER_KINDS = " ".join(
-    f"WHEN mention RLIKE {quoted(f'^(?:{pattern})$')} THEN '{kind}'"
+    f"WHEN mention RLIKE {quoted(f'^(?:{pattern})$')} THEN if({_CHECKS.get(kind, True)}, '{kind}', NULL)"
     for kind, pattern in IDENTIFIERS.items()
 )
 KIND = f"""CASE {_IDENTIFIER_KINDS}
-    WHEN NOT mention RLIKE {quoted(f"^{_NAME}$")} THEN 'secret'
-    WHEN array_contains({_array(_given(0, 1))}, substring_index(mention, '-', 1)) THEN 'given_name'
+    WHEN is_secret THEN 'secret'
+    WHEN mention RLIKE '^[{_HAN_FAMILY}]' THEN 'full_name'
+    WHEN is_name IS NULL THEN NULL
+    WHEN array_contains({_array(_given(0, 1))}, substring_index(word, '-', 1)) THEN 'given_name'
     ELSE 'family_name' END"""
 
 _NUMBERS = "kind IN ('iban', 'card', 'ssn', 'phone')"
 _CASELESS = "kind IN ('email', 'ipv6')"
-_FILLER = "'[^A-Z0-9]'"
+_NAMES = "kind IN ('given_name', 'family_name')"
 
-VALUE = f"""CASE WHEN {_NUMBERS} THEN regexp_replace(mention, {_FILLER}, '')
-                 WHEN {_CASELESS} THEN lower(mention) ELSE mention END"""
+# A North American number is the same with its country code and without.
+VALUE = f"""CASE WHEN kind = 'phone' AND {_SIGNS} RLIKE '^1[0-9]{{10}}$' THEN right({_SIGNS}, 10)
+    WHEN {_NUMBERS} THEN {_SIGNS} WHEN {_CASELESS} THEN lower(mention)
+    WHEN {_NAMES} THEN word ELSE mention END"""
 
 
 def _drawn(options: Sequence[str], place: str) -> str:
@@ -156,9 +197,7 @@ def _keeping(head: str) -> str:
 
 
 def _with_luhn_digit(digits: str) -> str:
-    total = """aggregate(transform(split(reverse(body), ''), (digit, i) ->
-        if(i % 2 = 0, 2 * int(digit) - if(digit > '4', 9, 0), int(digit))), 0, (a, b) -> a + b)"""
-    return let(digits, "body", f"body || string(pmod(-{total}, 10))")
+    return let(digits, "body", f"body || {_luhn_digit('body')}")
 
 
 def _with_iban_digits(account: str) -> str:
@@ -169,39 +208,55 @@ def _with_iban_digits(account: str) -> str:
 
 
 def _by_script(parts: dict[str, str]) -> str:
-    """As many parts as the name has, and more when shorter names are used up."""
+    """As many parts as the name has, each in its script."""
     cases = " ".join(
         f"WHEN value RLIKE {quoted(rf'^\p{{Is{script}}}')} THEN {part}"
         for script, part in parts.items()
     )
-    return f"""array_join(transform(sequence(1, size(split(value, '-')) + attempt div 3),
-        k -> CASE {cases} ELSE {parts["Latin"]} END), '-')"""
+    return f"""initcap(array_join(transform(sequence(1, size(split(value, '-'))),
+        k -> CASE {cases} ELSE {parts["Latin"]} END), '-'))"""
+
+
+def _invented(script: str, female: str, endings: tuple[str, str], syllables: str) -> str:
+    consonants, vowels, *_ = _NAME_PARTS[script]
+    syllable = f"{_drawn(consonants, 'k, n')} || {_drawn(vowels, 'k, -n')}"
+    return f"""array_join(transform(sequence(1, {syllables}), n -> {syllable}), '')
+        || if({female}, '{endings[0]}', '{endings[1]}')"""
 
 
 def _given_name() -> str:
+    """A common name of the same gender, or an invented one when those are taken."""
     female = f"""CASE
         WHEN array_contains({_array(_given(0))}, substring_index(value, '-', 1)) THEN true
         WHEN array_contains({_array(_given(1))}, substring_index(value, '-', 1)) THEN false
         WHEN titled <> 0 THEN titled > 0 ELSE value RLIKE '{_FEMALE_GIVEN_ENDING}' END"""
     return _by_script(
         {
-            script: f"if({female}, {_drawn(women.split(), 'k')}, {_drawn(men.split(), 'k')})"
+            script: f"""if(attempt < 3,
+                if({female}, {_drawn(women.split(), "k")}, {_drawn(men.split(), "k")}),
+                {_invented(script, female, _NAME_PARTS[script][3], "attempt - 1")})"""
             for script, (women, men) in GIVEN_NAMES.items()
         }
     )
 
 
 def _family_name() -> str:
+    """Each attempt has one more syllable, and so eighty times as many names to draw from."""
+    female = f"value RLIKE '{_FEMALE_ENDING}'"
     return _by_script(
         {
-            script: f"""initcap({_drawn(syllables.split(), "k")}
-                || {_drawn(syllables.split(), "-k")}
-                || if(value RLIKE '{_FEMALE_ENDING}', '{female}', '{male}'))"""
-            for script, (syllables, female, male) in _FAMILY_PARTS.items()
+            script: _invented(script, female, endings, "3 + attempt")
+            for script, (_, _, endings, _) in _NAME_PARTS.items()
         }
     )
 
 
+_ANY_HAN = "decode(unhex(hex(19968 + pmod(xxhash64(seed, k), 20902))), 'UTF-16BE')"
+_HAN_SURROGATE = f"""array_join(transform(sequence(1, length(value)), k -> CASE
+    WHEN attempt > 2 AND (k > 1 OR attempt > 4) THEN {_ANY_HAN}
+    WHEN k = 1 THEN {_drawn(_HAN_FAMILY, "k")} ELSE {_drawn(_HAN_GIVEN, "k")} END), '')"""
+
+
 # From this attempt on, a format is taken to be used up, and each attempt adds one more digit.
 _CROWDED = 24
 _EXTRA = f"""if(attempt < {_CROWDED}, '', array_join(
@@ -223,6 +278,7 @@ _CARD_BODY = f"left({_keeping('.')}, length(value) - 1) || {_EXTRA}"
 SURROGATE = f"""CASE kind
     WHEN 'given_name' THEN {_given_name()}
     WHEN 'family_name' THEN {_family_name()}
+    WHEN 'full_name' THEN {_HAN_SURROGATE}
     WHEN 'email' THEN {_EXTRA} || {_scrambled(f"regexp_replace(value, {_TOP_DOMAIN}, '')")}
         || regexp_extract(value, {_TOP_DOMAIN}, 0)
     WHEN 'card' THEN {_with_luhn_digit(_CARD_BODY)}
@@ -233,11 +289,15 @@ SURROGATE = f"""CASE kind
     ELSE {_keeping(_TOKEN_PREFIXES)} || {_EXTRA} END"""
 
 # The surrogate in the spelling of this mention: its separators, or its capitals.
+_PLACE_IN_VALUE = f"length(value) - length(regexp_replace(substring(mention, i + 2), {_FILLER}, ''))"
 REPLACEMENT = f"""CASE
+    WHEN kind IS NULL THEN mention
     WHEN {_NUMBERS} THEN array_join(transform(split(mention, ''), (c, i) ->
-            if(c RLIKE {_FILLER}, c, substring(
-                surrogate, length(regexp_replace(left(mention, i + 1), {_FILLER}, '')), 1))), '')
+            if(c RLIKE {_FILLER} OR {_PLACE_IN_VALUE} < 1, c,
+               substring(surrogate, {_PLACE_IN_VALUE}, 1))), '')
         || substring(surrogate, length(value) + 1)
+    WHEN {_NAMES} THEN if(mention = upper(mention), upper(surrogate),
+        array_join(transform(split(surrogate, '-'), part -> initcap(part)), '-'))
     WHEN {_CASELESS} THEN array_join(transform(split(surrogate, ''), (c, i) ->
             if(substring(mention, i + 1, 1) = substring(value, i + 1, 1), c, upper(c))), '')
     ELSE surrogate END"""
