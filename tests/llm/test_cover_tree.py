@@ -56,6 +56,21 @@ def test_clustered_data_is_mostly_pruned_and_still_exact(scale):
     assert sorted(found) == brute_force(dict(zip(ids.tolist(), data.tolist())), ids[:100], 5)
 
 
+def test_even_a_few_hundred_vectors_get_a_tree():
+    assert cover_tree.build_tree(np.random.default_rng(1).normal(size=(200, 64))).children
+
+
+def test_most_pairs_of_clustered_cells_are_never_formed(spark):
+    chance = np.random.default_rng(3)
+    centres = chance.integers(-300, 300, (12, 16))
+    data = centres[chance.integers(12, size=1200)] + chance.integers(-9, 10, (1200, 16))
+    vectors = dict(enumerate(data.tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), "id long, vector array<long>")
+    found = cover_tree.search(rows.where("id % 10 = 0"), rows, 5, query_block=8, data_block=80)
+    assert rows_of(found.neighbours) == brute_force(vectors, range(0, 1200, 10), 5)
+    assert found.pruned_share > 0.8
+
+
 @pytest.mark.parametrize("k", [7, 1000])
 def test_tiles_ties_and_odd_rows(spark, chance, k):
     vectors = {n: [chance.randint(-2, 2) for _ in range(3)] for n in range(-20, 200)}

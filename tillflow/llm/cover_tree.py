@@ -1,13 +1,17 @@
 """Exact top-k search by inner product, with cover trees over both queries and data.
 
-Queries and data are cut into blocks, and every pair of blocks is one tile. Within a tile the two
-trees are walked together (Curtin and Ram, 2014). The covering radii of two nodes bound every score
-between them, and the pair is dropped if that is below the worst k-th score among the queries of its
-node. The tiles' winners are merged per query.
+The covering radii of two nodes bound every score between them, and the pair is dropped if that is
+below the worst k-th score among the queries of its node (Curtin and Ram, 2014).
+
+This is done twice over. The top level of each tree cuts its vectors into cells across the cluster.
+Each cell of queries first meets its most promising data, and the scores found there rule out pairs
+of cells before any more is shuffled. The other pairs become tiles of bounded size, within which the
+lower levels of both trees are walked together. The tiles' winners are merged per query.
 """
 
 import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,9 @@ from tillflow.functions import exprs
 from tillflow.llm.runtime import checkpoint, prepare_workers
 from tillflow.llm.words import offsets_of, owners_of, places_of
 
-_BASE, _FANOUT, _LEAF_SIZE = 1.3, 8, 512
+_BASE, _FANOUT, _LEAF_SIZE = 1.3, 8, 32
+# The centres of the top level are chosen among so many sampled vectors each.
+_SAMPLE_PER_CELL = 16
 _NOTHING = np.iinfo(np.int64).min
 
 
@@ -29,7 +35,7 @@ class Node:
     radius: float
     members: np.ndarray
     children: list["Node"] = field(default_factory=list)
-    # For a node of queries, the lowest k-th best score among its members.
+    # For a node of queries, a score that the k-th best of each of its members is known to reach.
     worst: float = -math.inf
 
 
@@ -66,11 +72,11 @@ def build_tree(points: np.ndarray, leaf_size: int = _LEAF_SIZE) -> Node:
     return root
 
 
-def _bound(query: Node, data: Node) -> float:
-    """No score between the two nodes is higher, rounding included."""
-    query_norm, data_norm = (math.sqrt(node.centre @ node.centre) for node in (query, data))
-    reach = (query_norm + query.radius) * (data_norm + data.radius)
-    return query.centre @ data.centre + reach - query_norm * data_norm + 1e-9 * reach
+def _bounds(query_centre, query_radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each data node, a score that none with the query node exceeds, rounding included."""
+    query_norm, norms = np.linalg.norm(query_centre), np.linalg.norm(centres, axis=1)
+    reach = (query_norm + query_radius) * (norms + radii)
+    return centres @ query_centre + reach - query_norm * norms + 1e-9 * reach
 
 
 class TileSearch:
@@ -85,22 +91,52 @@ class TileSearch:
         # Floating point is faster, and exact as long as no sum passes 2 ** 53.
         exact = math.prod(np.linalg.norm(side, axis=1).max() for side in floats) < 2**52
         self._queries, self._data = floats if exact else (queries, data)
-        self._visit(*(build_tree(side, leaf_size) for side in floats))
-
-    def _visit(self, query: Node, data: Node) -> None:
-        if _bound(query, data) < query.worst:
-            return
-        if query.children and (not data.children or query.radius > data.radius):
+        query_root, data_root = (build_tree(side, leaf_size) for side in floats)
+        # Data nodes go by number, so that a whole set of them is bounded at once.
+        self._nodes, self._below = [data_root], []
+        for number, node in enumerate(self._nodes):
+            first = len(self._nodes)
+            self._below.append(range(first, first + len(node.children)) or [number])
+            self._nodes += node.children
+        self._centres = np.array([node.centre for node in self._nodes])
+        self._radii = np.array([node.radius for node in self._nodes])
+        self._inner = np.array([bool(node.children) for node in self._nodes])
+        self._seed(query_root)
+        self._visit(query_root, np.zeros(1, int))
+
+    def _seed(self, query: Node) -> float:
+        """Start each node's worst score from the centres of the data leaves, which are data too."""
+        if query.children:
+            query.worst = min(map(self._seed, query.children))
+        elif len(centres := self._centres[~self._inner]) > self._k:
+            # One more than k, since a query may find itself among them.
+            least = -_bounds(-query.centre, query.radius, centres, np.zeros(len(centres)))
+            query.worst = np.sort(least)[-self._k - 1]
+        return query.worst
+
+    def _visit(self, query: Node, nodes: np.ndarray) -> None:
+        """Descend the data ``nodes`` that the query node cannot rule out to its own scale."""
+        scale = query.radius if query.children else -1
+        while True:
+            bounds = _bounds(query.centre, query.radius, self._centres[nodes], self._radii[nodes])
+            nodes, bounds = nodes[bounds >= query.worst], bounds[bounds >= query.worst]
+            coarse = self._inner[nodes] & (self._radii[nodes] > scale)
+            if not coarse.any():
+                break
+            finer = [child for node in nodes[coarse].tolist() for child in self._below[node]]
+            nodes = np.concatenate([nodes[~coarse], finer])
+        if query.children:
             for child in query.children:
-                self._visit(child, data)
-            query.worst = min(child.worst for child in query.children)
-        elif data.children:
-            for child in sorted(data.children, key=lambda child: -_bound(query, child)):
-                self._visit(query, child)
-        else:
+                self._visit(child, nodes)
+            return
+        # The most promising leaves come first, and each turn's scores rule out more of the rest.
+        order, count = np.argsort(-bounds), 2
+        while len(order := order[bounds[order] >= query.worst]):
+            columns = np.concatenate([self._nodes[node].members for node in nodes[order[:count]]])
             for rows in np.array_split(query.members, math.ceil(len(query.members) / _LEAF_SIZE)):
-                self._compare(rows, data.members)
-            query.worst = self.scores[query.members, -1].min()
+                self._compare(rows, columns)
+            query.worst = max(query.worst, self.scores[query.members, -1].min())
+            order, count = order[count:], 4 * count
 
     def _compare(self, rows: np.ndarray, columns: np.ndarray) -> None:
         k, ids = self._k, self._data_ids[columns]
@@ -121,7 +157,7 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     """Each table's vectors as rows, padded with zeros to the greatest length."""
     lists = [table["vector"].combine_chunks() for table in tables]
     offsets = [offsets_of(vectors.value_lengths().to_numpy()) for vectors in lists]
-    width = max(np.diff(each).max() for each in offsets)
+    width = max(np.diff(each).max(initial=0) for each in offsets)
     matrices = [np.zeros((len(vectors), width), np.int64) for vectors in lists]
     for matrix, vectors, each in zip(matrices, lists, offsets):
         matrix[owners_of(each), places_of(each)] = vectors.flatten().to_numpy()
@@ -144,22 +180,49 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def top_k(
-    queries: DataFrame, data: DataFrame, k: int, query_block: int = 2048, data_block: int = 8192
-) -> DataFrame:
-    """For each query, the ``k`` data rows with the highest inner product, or all if fewer.
+class Cells(NamedTuple):
+    """The top level of a cover tree. ``rows`` have a ``cell``, and a ``block`` within it.
 
-    Both inputs have an ``id`` and an integer ``vector``; other columns are ignored. Returns
-    query_id, rank from 1, vec_id and score. Ties go to the smaller id, and a query never finds its
-    own id. A task holds about ``query_block`` plus ``data_block`` vectors.
-
-    Rows take no part if id, vector or a component is null, or if a score could overflow a long.
-    Shorter vectors count as padded with zeros. Of rows with one id, the smallest vector counts.
+    The others have one entry per cell. A crowded cell, such as one of copies, has many blocks.
     """
-    prepare_workers(data.sparkSession)
-    queries, data = _usable(queries), _usable(data)
-    query_blocks = queries.count() // query_block + 1
-    data_blocks = data.count() // data_block + 1
+
+    rows: DataFrame
+    centres: pa.Table
+    radii: np.ndarray
+    sizes: np.ndarray
+    blocks: np.ndarray
+
+
+def _cells(vectors: DataFrame, block: int, max_cells: int) -> Cells:
+    """Centres are chosen farthest first from a sample; every vector joins the nearest."""
+    wanted = min(vectors.count() // block + 1, max_cells)
+    sample = vectors.orderBy(*exprs("xxhash64(id)")).limit(wanted * _SAMPLE_PER_CELL).toArrow()
+    points, chosen = _matrices(sample)[0].astype(float), []
+    nearest = np.full(len(points), np.inf)
+    while len(chosen) < wanted and nearest.max(initial=0) > 0:
+        chosen.append(nearest.argmax())
+        nearest = np.minimum(nearest, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    centres = sample.take(np.array(chosen, int))
+
+    def assign(batches):
+        for batch in filter(len, batches):
+            points, at = (side.astype(float) for side in _matrices(pa.table(batch), centres))
+            cells = ((at**2).sum(axis=1) - 2 * points @ at.T).argmin(axis=1)
+            distances = np.linalg.norm(points - at[cells], axis=1)
+            yield batch.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
+
+    rows = checkpoint(vectors.mapInArrow(assign, "id long, vector array<long>, cell long, distance double"))
+    radii, sizes = np.zeros(len(chosen)), np.zeros(len(chosen), int)
+    for cell, radius, size in rows.groupBy("cell").agg(*exprs("max(distance)", "count(*)")).collect():
+        radii[cell], sizes[cell] = radius, size
+    blocks = sizes // block + 1
+    listed = f"array({', '.join(map(str, [*blocks, 1]))})"
+    placed = rows.selectExpr("id", "vector", "cell", f"pmod(xxhash64(id), {listed}[cell]) AS block")
+    return Cells(placed, centres, radii, sizes, blocks)
+
+
+def _search_tiles(queries: Cells, data: Cells, k: int, pairs: dict[str, np.ndarray]) -> DataFrame:
+    """Each block of ``query_cell`` against the blocks ``first`` to ``last`` of ``data_cell``."""
 
     def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(asking) or not len(stored):
@@ -175,21 +238,90 @@ def top_k(
             }
         )
 
-    def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        return rows.selectExpr(
-            *("id", "vector"),
-            f"pmod(xxhash64(id), {own_blocks}) AS {own}",
-            f"explode(sequence(0L, {other_blocks - 1})) AS {other}",
-        ).groupBy("query_block", "data_block")
+    listed = pa.table(pairs | {"query_blocks": queries.blocks[pairs["query_cell"]]})
+    tile = ("query_cell", "query_block", "data_cell", "data_block")
+
+    def tiled(cells: Cells, side: str):
+        tiles = (
+            cells.rows.sparkSession.createDataFrame(listed)
+            .where("first <= last")
+            .selectExpr("*", "explode(sequence(0L, query_blocks - 1)) AS query_block")
+            .selectExpr("*", "explode(sequence(first, last)) AS data_block")
+        )
+        own = [f"{side}_cell", f"{side}_block"]
+        return cells.rows.toDF("id", "vector", *own).join(tiles.select(*tile), own).groupBy(*tile)
 
     return (
-        tiled(queries, "query_block", query_blocks, "data_block", data_blocks)
-        .cogroup(tiled(data, "data_block", data_blocks, "query_block", query_blocks))
+        tiled(queries, "query")
+        .cogroup(tiled(data, "data"))
         .applyInArrow(search, "query_id long, vec_id long, score long")
+    )
+
+
+class Search(NamedTuple):
+    """The ``neighbours``, and the share of all (query, data) pairs that was never shuffled."""
+
+    neighbours: DataFrame
+    pruned_share: float
+
+
+def search(
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    query_block: int = 2048,
+    data_block: int = 8192,
+    max_cells: int = 1024,
+) -> Search:
+    """As :func:`top_k`. A task holds about ``query_block`` plus ``data_block`` vectors.
+
+    ``max_cells`` bounds the samples and summaries that are collected. None changes the result.
+    """
+    prepare_workers(data.sparkSession)
+    asking = _cells(_usable(queries), query_block, max_cells)
+    stored = _cells(_usable(data), data_block, max_cells)
+    query_centres, centres = (m.astype(float) for m in _matrices(asking.centres, stored.centres))
+    cells = np.arange(len(query_centres) if len(centres) else 0)
+    best = np.array([(centres @ query_centres[cell]).argmax() for cell in cells], int)
+    probes = {"query_cell": cells, "data_cell": best, "first": 0 * cells, "last": 0 * cells}
+    probed = checkpoint(_search_tiles(asking, stored, k, probes))
+
+    last_scores = probed.groupBy("query_id").agg(*exprs("min(score) AS score", "count(*) AS found"))
+    settled = last_scores.where(f"found = {k:d}").withColumnRenamed("query_id", "id")
+    survives = np.ones((len(cells), len(centres)), bool)
+    per_cell = settled.join(asking.rows, "id").groupBy("cell").agg(*exprs("min(score)", "count(*)"))
+    for cell, worst, count in per_cell.collect():
+        if count == asking.sizes[cell]:
+            bounds = _bounds(query_centres[cell], asking.radii[cell], centres, stored.radii)
+            survives[cell] = bounds >= worst
+    query_cell, data_cell = np.nonzero(survives)
+    rest = {
+        "query_cell": query_cell,
+        "data_cell": data_cell,
+        "first": (data_cell == best[query_cell]).astype(int),
+        "last": stored.blocks[data_cell] - 1,
+    }
+    neighbours = (
+        probed.union(_search_tiles(asking, stored, k, rest))
         .selectExpr(
             "query_id",
             "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
             *("vec_id", "score"),
         )
-        .where(f"rank <= {k}")
+        .where(f"rank <= {k:d}")
     )
+    pairs = np.outer(asking.sizes[cells].astype(float), stored.sizes)
+    return Search(neighbours, pairs[~survives].sum() / max(pairs.sum(), 1))
+
+
+def top_k(queries: DataFrame, data: DataFrame, k: int, **sizes: int) -> DataFrame:
+    """For each query, the ``k`` data rows with the highest inner product, or all if fewer.
+
+    Both inputs have an ``id`` and an integer ``vector``; other columns are ignored. Returns
+    query_id, rank from 1, vec_id and score. Ties go to the smaller id, and a query never finds its
+    own id. If either table is empty, so is the result. ``sizes`` are those of :func:`search`.
+
+    Rows take no part if id, vector or a component is null, or if a score could overflow a long.
+    Shorter vectors count as padded with zeros. Of rows with one id, the smallest vector counts.
+    """
+    return search(queries, data, k, **sizes).neighbours
