@@ -1,6 +1,10 @@
 """Maximal segments against their definition, and the model on texts that it has not seen."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
@@ -11,6 +15,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillflow.llm import queries, toxicity
+from tillflow.llm.words import alphanumeric
 
 # Made-up insults.
 INSULTS = ("grobnik", "snarfle", "plonker", "dweezil")
@@ -65,6 +70,50 @@ def test_passages_are_found_anywhere_in_a_text(spark, chance):
     assert toxicity.score(documents(spark, []), model).collect() == []
 
 
+def test_word_odds_e_values_and_scores_follow_their_formulas(spark, chance):
+    texts = [prose(chance, 30, 3000) + [*INSULTS[: n % 4]] * (n % 5 == 0) for n in range(300)]
+    labels = [(n, int(n % 5 == 0)) for n in range(len(texts))]
+    model = toxicity.fit(documents(spark, map(" ".join, texts)), documents(spark, labels, LABELS))
+
+    seen = [Counter(), Counter()]
+    for words, (_, label) in zip(texts, labels):
+        seen[label].update({*words, *(f"{word[:4]}*" for word in words)})
+    counts = {t: np.array([seen[0][t], seen[1][t]]) for t, n in (seen[0] + seen[1]).items() if n > 1}
+    background = (sum(counts.values()) + 1) / (sum(counts.values()) + 1).sum()
+
+    def word_score(word: str) -> float:
+        stem = counts.get(f"{word[:4]}*", 0) + 12 * background
+        clean, toxic = counts.get(word, 0) + 12 * stem / stem.sum()
+        odds = math.log(toxic / clean) - math.log(background[1] / background[0])
+        error = math.sqrt(1 / (clean + 1) + 1 / (toxic + 1))
+        return math.copysign(max(abs(odds) - error - 1, 0), odds) - 0.1
+
+    words = [*prose(chance, 9, 3000), *INSULTS[:2], "unseen", "grobs", *prose(chance, 9, 3000)]
+    ((*_, best),) = best_segments([word_score(word) for word in words])
+    e_value = len(words) * model.rate * math.exp(-model.decay * best)
+    evidence = -math.log(-math.expm1(-e_value))
+    row = toxicity.score(documents(spark, [" ".join(words)]), model).first()
+    assert [(p.score, p.e_value) for p in row.passages] == [pytest.approx((best, e_value))]
+    odds = math.exp(model.intercept) * (1 + evidence) ** model.slope
+    assert row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_rare_insults_are_learned_beside_a_very_large_vocabulary(spark):
+    common = " ".join(f"w{number}" for number in range(300_000))
+    texts = [f"{common} {n}" for n in range(3)] + [f"{INSULTS[0]} {n}" for n in range(3, 5)]
+    labels = documents(spark, [(n, int(n > 2)) for n in range(5)], LABELS)
+    model = toxicity.fit(documents(spark, texts), labels)
+    assert len(model.terms) > 300_000
+    assert model.word_scores(alphanumeric(pa.array(INSULTS[:1])))[0] > 0
+
+
+def test_each_character_of_a_script_without_spaces_is_a_word():
+    words = alphanumeric(pa.array(["你好，世界。Naïve—ok 달빛", None, "xあy"]))
+    found = [bytes(words.data[a:b]).decode() for a, b in zip(words.starts, words.ends)]
+    assert found == [*"你好世界", "naïve", "ok", "달빛", *"xあy"]
+    assert words.offsets.tolist() == [0, 7, 7, 10]
+
+
 @pytest.mark.parametrize(("labels", "highest"), [([], 0.5), ([(0, 0), (1, 0)], 0.3)])
 def test_nothing_is_rejected_without_toxic_examples(spark, labels, highest):
     docs = documents(spark, ["a b", "b c", None])

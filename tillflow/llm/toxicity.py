@@ -202,13 +202,11 @@ def _fit_odds(labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, sample_size: int = 40_000, vocabulary_size: int = 250_000
-) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample_size: int = 40_000) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of those documents.
 
-    At most ``sample_size`` labelled ids are used, chosen by hash, and the ``vocabulary_size``
-    commonest words and stems are kept. These two bound all that is broadcast or collected.
+    At most ``sample_size`` labelled ids are used, chosen by hash, which bounds all that is broadcast
+    or collected. Every word and stem that two of their texts have is kept.
 
     Labels other than 0 and 1 are ignored. Copies of a text count once, and as toxic if any label
     says so. Without labels every text scores 0.5; with one class only, about that class's label.
@@ -230,10 +228,8 @@ def fit(
     counted = (
         examples.mapInArrow(_count_terms, "term long, clean long, toxic long")
         .groupBy("term")
-        .agg(*exprs("sum(clean) AS clean", "sum(toxic) AS toxic"))
+        .agg(*exprs("int(sum(clean)) AS clean", "int(sum(toxic)) AS toxic"))
         .where("clean + toxic > 1")
-        .orderBy(*exprs("-(clean + toxic)", "term"))
-        .limit(vocabulary_size)
         .toArrow()
         .sort_by("term")
     )
@@ -258,7 +254,8 @@ def score(docs: DataFrame, model: ToxicityModel, max_e_value: float = 0.01) -> D
 
     Passages are the segments with an E-value of at most ``max_e_value``, as code point offsets.
     Null and empty texts have none and get the lowest score. Every row is scored on its own,
-    without a shuffle. Other columns pass through unless they have a result's name.
+    without a shuffle. Other columns pass through unless they have a result's name, and an empty
+    table stays empty. In Chinese and Japanese each character counts as a word.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judged = array_function(

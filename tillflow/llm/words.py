@@ -11,6 +11,9 @@ SHINGLE_WORDS = 5
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
+# General punctuation, that of East Asian scripts, and the full-width forms of ASCII signs.
+_WIDE_PUNCTUATION = np.r_[0x2000:0x2040, 0x3000:0x3040, 0xFF01:0xFF10, 0xFF1A:0xFF21]
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a bijection in which every input bit moves every output bit."""
@@ -86,15 +89,23 @@ def is_one_of(data: np.ndarray, signs: bytes) -> np.ndarray:
 def alphanumeric(texts: pa.Array) -> Words:
     """Runs of letters and digits in lower case. Null is empty.
 
-    Beyond ASCII, everything counts as a letter but the Latin-1 signs and general punctuation.
+    Beyond ASCII, everything counts as a letter but the Latin-1 signs and general or East Asian
+    punctuation. Chinese and Japanese are written without spaces, so each character is a word.
     """
     data, bounds = _joined(pc.utf8_lower(texts))
     inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data > 0x7F)
     signs = np.flatnonzero(data == 0xC2)
-    marks = np.flatnonzero(data == 0xE2)
-    marks = marks[data[marks + 1] == 0x80]
-    inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return _runs(data, bounds, inside)
+    wide = np.flatnonzero(data - np.uint8(0xE2) < 14)
+    first, second, third = (data[wide + step].astype(np.int32) for step in range(3))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    alone = wide[(points >= 0x3040) & (points <= 0x9FFF)]
+    apart = np.concatenate([alone, wide[np.isin(points, _WIDE_PUNCTUATION)]])
+    inside[np.concatenate([signs, signs + 1, apart, apart + 1, apart + 2])] = False
+    words = _runs(data, bounds, inside)
+    if not len(alone):
+        return words
+    starts, ends = np.union1d(words.starts, alone), np.union1d(words.ends, alone + 3)
+    return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +124,12 @@ def _runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
     return Words(data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
-def cut_at_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+def cut_at_spaces(texts: pa.Array, signs: bytes = b"") -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts before each space that follows a visible character of one or two bytes.
 
     No piece of a byte-level tokenizer reaches or looks across such a place, so equal phrases
-    split alike. Also returns where each text's phrases begin.
+    split alike. The same holds before any of the ``signs`` behind a letter from a to z. Also
+    returns where each text's phrases begin.
     """
     texts = pa.concat_arrays([texts.cast(pa.string()).fill_null("")])
     _, bounds, content = texts.buffers()
@@ -126,7 +138,10 @@ def cut_at_spaces(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
     visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
-    cuts = np.sort(np.concatenate([spaces[visible].astype(np.int32), bounds]), kind="stable")
+    marks = (np.flatnonzero(data[1:] == sign) for sign in signs)
+    behind_letters = [at[data[at] - np.uint8(ord("a")) < 26] + 1 for at in marks]
+    cuts = np.concatenate([spaces[visible], *behind_letters, bounds]).astype(np.int32)
+    cuts.sort(kind="stable")
     phrases = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
     return phrases, np.searchsorted(cuts, bounds)
 
