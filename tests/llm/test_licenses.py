@@ -1,6 +1,8 @@
 """Patience alignment, and scans of made-up documents with licences planted in them."""
 
+import re
 from itertools import combinations
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillflow.llm import licenses
-from tillflow.llm.license_texts import TEMPLATES
+from tillflow.llm.license_texts import TAGGED, TEMPLATES
 
 SCANNER = licenses.Scanner(TEMPLATES, 0.8)
 
@@ -81,6 +83,8 @@ def test_tags_in_source_files():
             "BSD-3-Clause",
             "All-Rights-Reserved",
         ],
+        **{f"SPDX-License-Identifier: {name}": [name] for name in TAGGED},
+        f"SPDX-License-Identifier: {'(' * 5000}MIT) OR )) ISC": ["MIT", "ISC"],
         "SPDX-License-Identifier: GPL-1.0": [],
         "An SPDX license identifier is a short name.": [],
     }
@@ -88,13 +92,56 @@ def test_tags_in_source_files():
     assert found == list(tags.values())
 
 
+def test_a_scan_equals_aligning_the_whole_text_whatever_is_inserted(chance):
+    for template in [each for each in TEMPLATES if len(each.text) > 150] * 4:
+        wording = re.findall("[a-z0-9]+", template.text.lower())
+        words = list(wording)
+        for at in sorted(chance.sample(range(4, len(words) - 4, 4), 2), reverse=True):
+            words[at:at] = prose(chance, chance.choice([3, 45, 2000]))
+        words = prose(chance, 300) + words + prose(chance, 300)
+        ((match,),) = found_in(" ".join(words))
+        whole = len(licenses.align(wording, words)) / len(wording)
+        assert (match["license"], match["coverage"]) == (template.license, whole)
+
+
+@pytest.mark.parametrize(
+    ("name", "license"),
+    [
+        *(("Apache-2.0", "Apache-2.0"), ("BSD", "BSD-3-Clause"), ("MPL-2.0", "MPL-2.0")),
+        *(("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0")),
+        *(("LGPL-2", "LGPL-2.0"), ("LGPL-2.1", "LGPL-2.1"), ("LGPL-3", "LGPL-3.0")),
+    ],
+)
+def test_the_full_texts_that_the_system_ships(name, license):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("this system has no such file")
+    (matches,) = found_in(path.read_text())
+    assert next(match["license"] for match in matches if match["binding"]) == license
+
+
+def test_the_category_is_that_of_the_terms_which_bind(spark):
+    bsd = next(each.text for each in TEMPLATES if each.license == "BSD-2-Clause")
+    cases = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": "copyleft",
+        "SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note OR MIT": "permissive",
+        "SPDX-License-Identifier: CC-BY-NC-4.0 AND (CC0-1.0 OR MIT)": "non-commercial",
+        "SPDX-License-Identifier: CC-BY-NC-4.0 AND MIT OR CC0-1.0": "public-domain",
+        f"Copyright 2020 Someone. All rights reserved. {bsd}": "permissive",
+        "Copyright 2020 Someone. All rights reserved.": "proprietary",
+        "GNU General Public License v3.0": "copyleft",
+        "本作品采用CC BY-NC 3.0许可。": "non-commercial",
+    }
+    assert by_id(licenses.scan(documents(spark, cases)), "category") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows(spark, chance):
     notice = "Released under the MIT License. "
-    long = f"{notice * 3}{' '.join(prose(chance, 200_000))} All rights reserved."
+    long = f"{notice * 3}{' '.join(prose(chance, 200_000))} CC BY-ND 4.0"
     docs = documents(spark, [None, "", long, notice, notice])
     scanned = licenses.scan(with_clashing_columns(docs, "category", "licenses"))
     assert_clashing_columns_kept(scanned)
     categories = {0: None, 1: None, 2: "proprietary", 3: "permissive", 4: "permissive"}
     assert by_id(scanned, "category") == categories
-    assert by_id(scanned, "licenses.license")[2] == ["MIT"] * 3 + ["All-Rights-Reserved"]
+    assert by_id(scanned, "licenses.license")[2] == ["MIT"] * 3 + ["CC-BY-ND-4.0"]
     assert licenses.scan(documents(spark, [])).collect() == []

@@ -55,6 +55,8 @@ means."""
 _GNU_LICENSES = (
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
 )
@@ -69,7 +71,12 @@ _COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "proprietary"),
 )
 
-_WORDINGS = (
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+# This phrase opens many licence texts, and restricts only where nothing is granted.
+RESERVED = "All-Rights-Reserved"
+
+TEMPLATES = (
     Template("MIT", "permissive", _MIT),
     Template("MIT", "permissive", "under the MIT License", "MIT"),
     Template("ISC", "permissive", _ISC),
@@ -77,37 +84,36 @@ _WORDINGS = (
     Template("BSD-3-Clause", "permissive", f"{_BSD} {_NO_ENDORSEMENT}", "endorse"),
     Template("Apache-2.0", "permissive", _APACHE, "Apache 2"),
     Template("Apache-2.0", "permissive", "under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", "permissive", "Apache License Version 2.0", "Apache License 2"),
+    Template("Apache-2.0", "permissive", "Apache License 2.0", "Apache 2"),
     Template("MPL-2.0", "copyleft", _MOZILLA, "Mozilla"),
+    Template("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0", "Mozilla 2"),
     Template("Unlicense", "public-domain", _UNLICENSE),
     Template("CC0-1.0", "public-domain", "under CC0 1.0 Universal", "CC0"),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved"),
+    Template(RESERVED, "proprietary", "All rights reserved"),
     *(
         Template(license, "copyleft", text.format(name, version), f"{name} {version}")
         for license, name, version in _GNU_LICENSES
-        for text in (_GNU, "under the GNU {} Public License, version {}")
+        for text in (_GNU, "GNU {} Public License, version {}")
+    ),
+    *(
+        Template(license, "copyleft", f"GNU {name} Public License v{version}", f"{name} v{version}")
+        for license, name, version in _GNU_LICENSES
     ),
     *(
-        Template(f"CC-{short}-4.0", category, text.format(name), f"{name} 4")
+        Template(f"CC-{short}-{version}", category, f"{name} {version}", f"{name} {version}")
         for short, long, category in _COMMONS_LICENSES
-        for text, name in (
-            ("licensed under CC {} 4.0", short),
-            ("under a Creative Commons {} 4.0 International License", long),
+        for version in _COMMONS_VERSIONS
+        for name in (
+            f"CC {short}",
+            f"Creative Commons {long if version == '4.0' else long.replace('atives', 's')}",
         )
     ),
 )
 
 # The category of each licence that source files name by its SPDX identifier.
-_TAGGED = {
-    **{name: category for name, category, *_ in _WORDINGS if category != "proprietary"},
-    **{f"CC-{short}-4.0": category for short, _, category in _COMMONS_LICENSES},
+TAGGED = {
+    **{name: category for name, category, *_ in TEMPLATES if name != RESERVED},
     **dict.fromkeys(("0BSD", "BSL-1.0", "Zlib"), "permissive"),
-    **dict.fromkeys(("EPL-2.0", "EUPL-1.2", "LGPL-2.1"), "copyleft"),
+    **dict.fromkeys(("EPL-2.0", "EUPL-1.2"), "copyleft"),
 }
-
-TEMPLATES = (
-    *_WORDINGS,
-    *(
-        Template(name, category, f"SPDX-License-Identifier: {name}", name)
-        for name, category in _TAGGED.items()
-    ),
-)

@@ -2,7 +2,8 @@
 
 Words that occur once in the template and once in the text are anchors. The longest run of anchors
 in the same order on both sides is kept, and each gap between two is aligned in the same way, since
-more words are unique within it. Shared runs of three words say where in a long text to align.
+more words are unique within it. Shared runs of three words say where in a long text to align:
+around each of them, and over the whole span of a chain of them, however much lies in between.
 """
 
 from bisect import bisect_left
@@ -12,10 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.llm.license_texts import CATEGORIES, TEMPLATES, Template
+from tillflow.llm import spdx
+from tillflow.llm.license_texts import CATEGORIES, RESERVED, TAGGED, TEMPLATES, Template
 from tillflow.llm.runtime import array_function, quoted
 from tillflow.llm.words import alphanumeric, window_hashes
 
@@ -29,9 +32,11 @@ _MATCH = pa.struct(
         "coverage": pa.float64(),
         "start": pa.int32(),
         "end": pa.int32(),
+        "binding": pa.bool_(),
     }
 )
-_MATCHES = "array<struct<license:string, category:string, coverage:double, start:int, end:int>>"
+_MATCHES = """array<struct<
+    license: string, category: string, coverage: double, start: int, end: int, binding: boolean>>"""
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,8 +85,9 @@ class _Match(NamedTuple):
     fit: int
     template: int
     coverage: float
-    first: int
-    last: int
+    places: list[int]
+    # Whether it reaches both ends of the template, so that no chain could add a part to it.
+    whole: bool
 
 
 def _hashed(text: str) -> np.ndarray:
@@ -111,59 +117,99 @@ class Scanner:
         known = np.zeros(2**_FILTER_BITS, bool)
         known[np.array(list(self._seeds), np.uint64) >> shift] = True
         hits = np.flatnonzero(known[runs >> shift])
-        # For each text and template, the places at which its seeds would have it begin.
-        beginnings: dict[int, dict[int, set[int]]] = {}
+        # For each text and template, the seeds as (place in the text, place in the template).
+        seeds: dict[int, dict[int, list[tuple[int, int]]]] = {}
         owners = np.searchsorted(words.offsets, hits, "right") - 1
         for text, place, run in zip(owners.tolist(), hits.tolist(), runs[hits].tolist()):
-            for number, offset in self._seeds.get(run, ()):
-                beginnings.setdefault(text, {}).setdefault(number, set()).add(place - offset)
+            for number, offset in reversed(self._seeds.get(run, ())):
+                seeds.setdefault(text, {}).setdefault(number, []).append((place, offset))
 
         found = [[] for _ in range(len(texts))]
-        for text, by_template in beginnings.items():
+        for text, by_template in seeds.items():
             bounds = words.offsets[text : text + 2].tolist()
             matches = _without_overlaps(
                 [
                     match
-                    for number, places in by_template.items()
-                    for match in self._matches(number, sorted(places), hashes, *bounds)
+                    for number, own in by_template.items()
+                    for match in self._matches(number, own, hashes, *bounds)
                 ]
             )
             if matches:
-                spans = np.array([(words.starts[m.first], words.ends[m.last]) for m in matches])
+                spans = [(words.starts[m.places[0]], words.ends[m.places[-1]]) for m in matches]
                 found[text] = [
-                    (*self._templates[match.template][:2], match.coverage, *span)
-                    for match, span in zip(matches, words.code_points(text, spans).tolist())
+                    (*self._templates[match.template][:2], match.coverage, *span, True)
+                    for match, span in zip(matches, words.code_points(text, np.array(spans)).tolist())
                 ]
-        return pa.array(found, pa.list_(_MATCH))
+        tagged = pc.match_substring(pc.ascii_lower(texts), spdx.TAG.lower())
+        for text in pc.indices_nonzero(tagged).to_pylist():
+            found[text] = _with_tags(found[text], texts[text].as_py())
+        return pa.array(map(_in_force, found), pa.list_(_MATCH))
 
     def _matches(
-        self, number: int, beginnings: list[int], hashes: np.ndarray, lowest: int, highest: int
+        self, number: int, seeds: list[tuple[int, int]], hashes: np.ndarray, lowest: int, highest: int
     ) -> Iterator[_Match]:
+        """Unbroken copies are found first, each alone, since side by side they have no unique word.
+
+        In the stretches that they leave, the longest chain of seeds in the template's order is
+        aligned from end to end, and so on to either side of each further match.
+        """
+        size = len(self._words[number])
+        slack, tried, taken = size // 4 + 1, None, set()
+        for beginning in sorted({place - offset for place, offset in seeds}):
+            if tried is None or beginning - tried > slack // 2:
+                tried, stop = beginning, min(highest, beginning + size + slack)
+                if match := self._aligned(number, hashes, max(lowest, beginning - slack), stop):
+                    if match.whole:
+                        taken.add((match.places[0], match.places[-1] + 1))
+                    yield match
+        fences = [(lowest, lowest), *sorted(taken), (highest, highest)]
+        stretches = [(start, stop) for (_, start), (stop, _) in zip(fences, fences[1:])]
+        while stretches:
+            start, stop = stretches.pop()
+            inside = seeds[bisect_left(seeds, (start,)) : bisect_left(seeds, (stop,))]
+            if len(chain := longest_increasing(inside)) > 1:
+                first, last = (place - offset for place, offset in (chain[0], chain[-1]))
+                span = max(start, first - slack), min(stop, last + size + slack)
+                if match := self._aligned(number, hashes, *span):
+                    stretches += [(start, match.places[0]), (match.places[-1] + 1, stop)]
+                    yield match
+
+    def _aligned(self, number: int, hashes: np.ndarray, start: int, stop: int) -> _Match | None:
         template = self._words[number]
-        slack, tried = len(template) // 4 + 1, None
-        for beginning in beginnings:
-            if tried is not None and beginning - tried <= slack // 2:
-                continue
-            tried, start = beginning, max(lowest, beginning - slack)
-            window = hashes[start : min(highest, beginning + len(template) + slack)].tolist()
-            aligned = align(template, window)
-            coverage = len(aligned) / len(template)
-            present = {template[place] for place, _ in aligned}
-            if coverage >= self._min_coverage and self._key_words[number] <= present:
-                first, last = start + aligned[0][1], start + aligned[-1][1]
-                unmatched = len(template) + (last + 1 - first) - 2 * len(aligned)
-                yield _Match(len(aligned) - unmatched, number, coverage, first, last)
+        aligned = align(template, hashes[start:stop].tolist())
+        coverage = len(aligned) / len(template)
+        present = {template[place] for place, _ in aligned}
+        if coverage < self._min_coverage or not self._key_words[number] <= present:
+            return None
+        places = [start + place for _, place in aligned]
+        # An insertion counts once, whatever its length.
+        flaws = len(template) - len(aligned) + sum(b > a + 1 for a, b in zip(places, places[1:]))
+        whole = aligned[0][0] < _SEED_WORDS and aligned[-1][0] >= len(template) - _SEED_WORDS
+        return _Match(len(aligned) - flaws, number, coverage, places, whole)
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     """Of matches that share words, the best fitting; then the earlier template."""
     kept, used = [], set()
-    for match in sorted(matches, key=lambda match: (-match.fit, match.template, match.first)):
-        words = range(match.first, match.last + 1)
-        if used.isdisjoint(words):
-            used.update(words)
+    for match in sorted(matches, key=lambda m: (-m.fit, -m.coverage, m.template, m.places)):
+        if used.isdisjoint(match.places):
+            used.update(match.places)
             kept.append(match)
-    return sorted(kept, key=lambda match: match.first)
+    return kept
+
+
+def _with_tags(matches: list[tuple], text: str) -> list[tuple]:
+    """Add the licences of SPDX tags. One that reads like a notice as well counts as its tag says."""
+    tags = [(n, TAGGED[n], 1.0, *span, binds) for (n, *span), binds in spdx.tagged_licenses(text)]
+    tagged = {place for *_, start, end, _ in tags for place in range(start, end)}
+    return [match for match in matches if match[3] not in tagged] + tags
+
+
+def _in_force(matches: list[tuple]) -> list[tuple]:
+    """A text's matches in their order. Reserved rights do not bind where a licence grants some."""
+    granted = any(name != RESERVED for name, *_ in matches)
+    ruled = ((*match[:5], match[5] and not (granted and match[0] == RESERVED)) for match in matches)
+    return sorted(ruled, key=lambda match: match[3])
 
 
 def scan(
@@ -173,15 +219,17 @@ def scan(
 
     Each has its identifier, category, the share of the template's words that align, and its span
     in code points. Case, punctuation and line breaks do not matter. A match needs three of the
-    template's words in a row, and may be longer than it by about a quarter. SPDX tags count as
-    notices; of a tag that joins several licences with AND or OR, only one is reported.
+    template's words in a row, and may hold insertions of any length. Only ``binding`` matches
+    decide the category: "all rights reserved" does not bind beside a licence, and of the choices in
+    an SPDX tag the mildest does. Unknown SPDX identifiers are passed over.
 
-    Null and empty texts have no licences and a null category. Every row is scanned on its own,
-    without a shuffle. Other columns pass through unless they have a result's name.
+    Null and empty texts have no licences and a null category, and an empty table stays empty. Every
+    row is scanned on its own, without a shuffle. Other columns pass through unless they have a
+    result's name.
     """
     found = array_function(docs.sparkSession, Scanner(templates, min_coverage).scan, _MATCHES)
     strictest = " ".join(
-        f"WHEN array_contains(licenses.category, {quoted(name)}) THEN {quoted(name)}"
+        f"WHEN exists(licenses, m -> m.binding AND m.category = {quoted(name)}) THEN {quoted(name)}"
         for name in reversed(CATEGORIES)
     )
     scanned = docs.withColumn("licenses", found("text"))
