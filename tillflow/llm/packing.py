@@ -28,23 +28,31 @@ from tillflow.llm.words import cut_at_spaces, gathered, mix, offsets_of, owners_
 from tillflow.operators.running import CHUNK, in_chunks, with_running
 
 _PHRASES_PER_CALL = 256
+# Beside spaces, texts are cut into phrases before these signs.
+_SIGNS = ".,\n"
+# A worker remembers the ids of the first phrases that it sees, up to so many bytes of them.
+_REMEMBERED_BYTES = 8 * 2**20
+
+# A document's vector counts its tokens in so many hash buckets.
+_BUCKETS = 1024
+_VECTORS_AT_ONCE = 128
 
 
 class Encoder:
-    """A byte-level tokenizer of the ``tokenizers`` library, which sees each phrase of a batch once.
+    """A byte-level tokenizer of the ``tokenizers`` library, which is spared repeated phrases.
 
     Ids are stored as bytes: little-endian, and 16 bits wide if the vocabulary allows.
     """
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
         if (
             parts["normalizer"]
             or splitter.get("type") != "ByteLevel"
             or splitter["add_prefix_space"]
             or not splitter.get("use_regex", True)
-            or any(" " in added["content"] or added["rstrip"] for added in parts["added_tokens"])
+            or any(token["rstrip"] or set(token["content"]) & {" ", *_SIGNS} for token in added)
         ):
             raise ValueError("expected a byte-level tokenizer whose tokens do not span words")
         self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
@@ -54,8 +62,9 @@ class Encoder:
         # A byte-level token has one character per byte.
         self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for added in parts["added_tokens"]:
-            self._sizes[added["id"]] = len(added["content"].encode())
+        for token in added:
+            self._sizes[token["id"]] = len(token["content"].encode())
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self.dtype = np.dtype("<u2" if len(self._sizes) <= 2**16 else "<u4")
 
     @classmethod
@@ -67,16 +76,30 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special token added. A null text has none."""
+        phrases, text_offsets = cut_at_spaces(texts, _SIGNS.encode())
+        phrases = phrases.dictionary_encode()
+        # Known phrases are looked up among the batch's, which makes the smaller hash table.
+        places = pc.index_in(self._known, phrases.dictionary)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(phrases.dictionary)) == 0)
+        new = phrases.dictionary.take(missing)
+        new_ids = self._encode_phrases(new)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        row_of = np.argsort(np.concatenate([found, missing]))
+        return gathered(ids, row_of[phrases.indices.to_numpy()], text_offsets)
+
+    def _encode_phrases(self, phrases: pa.StringArray) -> pa.ListArray:
+        """Many phrases go into one call, and their ids are told apart by the bytes they cover."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        phrases, text_offsets = cut_at_spaces(texts)
-        phrases = phrases.dictionary_encode()
-        distinct = phrases.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(chain(*map(self._ids, batched(distinct, _PHRASES_PER_CALL))), np.int32)
-        phrase_bounds = offsets_of(pc.binary_length(phrases.dictionary).to_numpy())
-        starts = np.searchsorted(offsets_of(self._sizes[ids]), phrase_bounds)
-        of_phrases = pa.ListArray.from_arrays(starts.astype(np.int32), ids)
-        return gathered(of_phrases, phrases.indices, text_offsets)
+        calls = batched(phrases.to_numpy(zero_copy_only=False), _PHRASES_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.int32)
+        bounds = offsets_of(pc.binary_length(phrases).to_numpy())
+        starts = np.searchsorted(offsets_of(self._sizes[ids]), bounds)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
 
     def _ids(self, phrases: tuple[str, ...]) -> list[int]:
         options = {"is_pretokenized": True, "add_special_tokens": False}
@@ -119,18 +142,24 @@ class Curve:
     def points(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each document's unit vector of damped counts, projected. Coordinates are about normal.
 
-        A token's hash gives its sign in each dimension. Sums are of whole numbers, so a document's
-        point does not depend on its batch.
+        Sums are of small whole numbers, so a document's point does not depend on its batch.
         """
-        pairs, counts = np.unique(owners_of(offsets) << 32 | ids, return_counts=True)
-        owners, weights = pairs >> 32, np.frexp(counts)[1]
-        signs = mix((pairs & 0xFFFFFFFF).astype(np.uint64) + np.uint64(self.seed + 1 << 32))
-
-        def totals(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, values, len(offsets) - 1)
-
-        positive = [totals(weights * (signs >> np.uint64(d) & 1)) for d in range(self.dimensions)]
-        return ((2 * np.array(positive) - totals(weights)) / np.sqrt(totals(weights**2).clip(1))).T
+        draws = mix(np.arange(max(ids.max(initial=0) + 1, _BUCKETS), dtype=np.uint64) + self._salt)
+        buckets = (draws % _BUCKETS).astype(np.int32)[ids]
+        bits = mix(draws[:_BUCKETS, None]) >> np.arange(self.dimensions, dtype=np.uint64) & 1
+        signs, points = 2 * bits.astype(np.float32) - 1, [np.zeros((0, self.dimensions))]
+        for first in range(0, len(offsets) - 1, _VECTORS_AT_ONCE):
+            bounds = offsets[first : first + _VECTORS_AT_ONCE + 1]
+            cells = owners_of(bounds) * _BUCKETS + buckets[bounds[0] : bounds[-1]]
+            counts = np.bincount(cells, minlength=(len(bounds) - 1) * _BUCKETS)
+            vectors = np.sqrt(counts.reshape(-1, _BUCKETS), dtype=np.float32).clip(max=64).round()
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors).clip(1))
+            points.append(vectors @ signs / lengths[:, None])
+        return np.concatenate(points)
+
+    @property
+    def _salt(self) -> np.uint64:
+        return np.uint64(self.seed + 1 << 32)
 
     def keys(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         bits = min(62 // self.dimensions, 31)
