@@ -70,8 +70,8 @@ def test_a_filter_with_its_counters_is_smaller_than_the_bare_ids():
     assert (only.entries(permutation.widths).counts == counts).all()
 
 
-@pytest.mark.parametrize(("percent", "sharding"), [(100, Sharding()), (60, Sharding(500, 2))])
-def test_phrases_of_odd_rows_in_one_round_of_merging_or_many(spark, chance, percent, sharding):
+@pytest.mark.parametrize(("percent", "sharding"), [(100, Sharding()), (60, Sharding(500, 2, 64))])
+def test_phrases_of_odd_rows_however_the_work_is_cut(spark, chance, percent, sharding):
     parts = [*"aAbcdÉé", "x\xa0y", "New York City", "as a matter of fact it", "la la la", "-"]
     gaps = [" "] * 20 + ["\t", "  ", ". ", ",", "\n", "\v", "?!"]
 

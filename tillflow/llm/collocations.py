@@ -1,47 +1,33 @@
 """Phrases whose words occur together far more often than their parts would suggest.
 
-Texts are read once, in blocks, and each block keeps its words as codes into a dictionary of its
-own. The dictionaries give the word counts, and are joined with the frequent words for their ids, so
-no vocabulary is broadcast. A phrase is no more frequent than its words; all n-grams of frequent
-words are therefore counted, exactly, in quotient filters. These are merged shard by shard, and a
-phrase that fills a third of the corpus costs each filter one counter.
+N-grams of word ids are counted exactly in quotient filters, one set per block of text. These are
+merged shard by shard, so a phrase that fills a third of the corpus costs each block one counter.
+
+A phrase is no more frequent than its parts. Pairs are therefore counted only of frequent words, and
+longer phrases only where a bitmap of bounded size says that each pair in them may be frequent.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.functions import exprs
 from tillflow.llm.quotient_filter import Counts, Permutation, QuotientFilter
-from tillflow.llm.runtime import checkpoint, prepare_workers
-from tillflow.llm.words import is_one_of, offsets_of, separated_by
+from tillflow.llm.runtime import checkpoint
+from tillflow.llm.word_ids import BROADCAST_BYTES, frequent_words, id_streams
+from tillflow.llm.words import mix
 from tillflow.operators.joins import look_up
 from tillflow.operators.running import numbered
 from tillflow.session import release
 
-# No phrase reaches across these signs.
-STOPS = b".,;:!?\n\v\f\r"
-
 # In decimals, since the products of a large corpus's counts pass 64 bits.
 SCORE = "(CAST(a AS decimal(38)) * n * 1000) div (CAST(l AS decimal(38)) * r)"
 
-# A block has a row for each of its distinct words, and one that holds the ``codes`` of its text.
-_BLOCKS = pa.schema(
-    {
-        "block": pa.int64(),
-        "lang": pa.string(),
-        "word": pa.string(),
-        "code": pa.int32(),
-        "count": pa.int64(),
-        "codes": pa.binary(),
-    }
-)
 _FILTERS = pa.schema(
     {"size": pa.int64(), "lane": pa.int64()}
     | {
@@ -56,50 +42,17 @@ class Sharding:
     """A task merges about ``entries`` n-grams, and cuts them into at most 2 ** ``fan_out`` filters.
 
     A larger corpus takes more rounds of merging, so that filters never become many and tiny.
+    Neither the vocabulary nor the bitmap of pairs is broadcast with more than ``broadcast_bytes``.
     """
 
     entries: int = 2**21
     fan_out: int = 8
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
-def _words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """All words, and their places in a row that has a gap before each text and at each stop."""
-    words = separated_by(texts, b"\t" + STOPS)
-    letters = words.data[~is_one_of(words.data, b" \t" + STOPS)]
-    bounds = offsets_of(words.ends - words.starts).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters)]
-    opens = np.zeros(len(bounds), bool)
-    opens[words.offsets] = True
-    opens[np.searchsorted(words.starts, np.flatnonzero(is_one_of(words.data, STOPS)))] = True
-    places = np.cumsum(1 + opens[:-1]) - 1
-    return pa.Array.from_buffers(pa.string(), len(places), buffers), places
-
-
-def _block_rows(block: int, size: int, **columns) -> pa.RecordBatch:
-    columns["block"] = np.full(size, block)
-    filled = [columns.get(field.name, pa.nulls(size, field.type)) for field in _BLOCKS]
-    return pa.record_batch(filled, schema=_BLOCKS)
-
-
-def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch as a block. Codes count from 1, and a 0 stands between two pieces of text."""
-    for block, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
-        streams, first = [], 1
-        for lang in pc.unique(batch["lang"]):
-            words, places = _words(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            coded = words.dictionary_encode()
-            numbers, size = coded.indices.to_numpy(), len(coded.dictionary)
-            streams.append(np.zeros(places.max(initial=0) + 1, np.int32))
-            streams[-1][places] = first + numbers
-            yield _block_rows(
-                *(block, size),
-                lang=pa.repeat(lang, size),
-                word=coded.dictionary,
-                code=np.arange(first, first + size, dtype=np.int32),
-                count=np.bincount(numbers, minlength=size),
-            )
-            first += size
-        yield _block_rows(block, 1, codes=[np.concatenate(streams).tobytes()])
+def _pair_marks(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """A hash of each pair of ids, which names its bit in a bitmap."""
+    return mix(mix(firsts.astype(np.uint64)) + seconds.astype(np.uint64)) >> 1
 
 
 @dataclass(frozen=True)
@@ -109,20 +62,25 @@ class _Counter:
     id_bits: int
     shard_bits: int
     fan_out: int
-    longest: int
     min_count: int
 
-    def count_block(self, texts: pa.Table, frequent: pa.Table) -> pa.Table:
-        codes = np.frombuffer(texts["codes"][0].as_buffer(), np.int32)
-        id_of = np.zeros(codes.max() + 1, np.uint64)
-        id_of[frequent["code"].to_numpy()] = frequent["id"].to_numpy()
-        ids = np.append(id_of[codes], np.uint64(0))
-        starts, filters = np.flatnonzero(ids), []
-        for size in range(2, self.longest + 1):
-            starts = starts[ids[starts + size - 1] != 0]
-            keys = Permutation(size, self.id_bits).keys([ids[starts + n] for n in range(size)])
-            filters += self._cut(Counts.of(keys), size, texts["lane"][0].as_py(), 0)
-        return pa.Table.from_pylist(filters, _FILTERS)
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(2**self.id_bits - 1)
+
+    def count_block(self, stream: pa.Buffer, sizes: range, pairs: np.ndarray) -> pa.RecordBatch:
+        """Count the n-grams of these ``sizes`` in which every pair has its bit in ``pairs``."""
+        ids = np.frombuffer(stream, self.dtype)
+        marks = _pair_marks(ids[:-1], ids[1:])
+        linked = (pairs[(marks >> 6) % len(pairs)] >> (marks & 63) & 1).astype(bool)
+        linked &= (ids[:-1] != 0) & (ids[1:] != 0)
+        starts, filters, lane = np.flatnonzero(linked), [], int(marks.sum())
+        for size in range(2, sizes.stop):
+            starts = starts[linked[starts + size - 2]]
+            if size in sizes:
+                keys = Permutation(size, self.id_bits).keys([ids[starts + n] for n in range(size)])
+                filters += self._cut(Counts.of(keys), size, lane, 0)
+        return pa.RecordBatch.from_pylist(filters, _FILTERS)
 
     def merge_and_cut(self, filters: pa.Table) -> pa.Table:
         group = (filters[name][0].as_py() for name in ("size", "lane", "shard_bits"))
@@ -133,7 +91,9 @@ class _Counter:
         often = counts >= self.min_count
         ids = Permutation(size, self.id_bits).ids(keys[:, often])
         bounds = np.arange(len(ids) + 1, dtype=np.int32) * size
-        return pa.table({"ids": pa.ListArray.from_arrays(bounds, ids.ravel()), "a": counts[often]})
+        marks = _pair_marks(ids[:, 0], ids[:, 1]).astype(np.int64)
+        lists = pa.ListArray.from_arrays(bounds, ids.ravel())
+        return pa.table({"ids": lists, "a": counts[often], "mark": marks})
 
     def _merged(self, filters: pa.Table) -> Counts:
         widths = Permutation(filters["size"][0].as_py(), self.id_bits).widths
@@ -147,49 +107,47 @@ class _Counter:
         return [group | shard._asdict() for shard in shards]
 
 
-def _vocabulary(words: DataFrame, min_count: int) -> DataFrame:
-    """The frequent words with ``id`` and ``count``, and their language's number of words ``n``."""
-    counted = checkpoint(words.groupBy("lang", "word").agg(*exprs("sum(count) AS count")))
-    totals = counted.groupBy("lang").agg(*exprs("sum(count) AS n"))
-    frequent = look_up(counted.where(f"count >= {min_count:d}"), totals, "lang")
-    vocabulary = numbered(frequent, ["lang", "word"], "id")
-    release(counted)
-    return vocabulary
-
+def _counted(streams: DataFrame, counter: _Counter, sizes: range, pairs: np.ndarray) -> DataFrame:
+    shared = streams.sparkSession.sparkContext.broadcast(pairs)
 
-def _frequent_ngrams(
-    docs: DataFrame, min_count: int, longest: int, sharding: Sharding
-) -> tuple[DataFrame, DataFrame]:
-    """The vocabulary, and the ``ids`` of each frequent phrase with its count ``a``."""
-    prepare_workers(docs.sparkSession)
-    texts = docs.selectExpr("coalesce(lang, 'und') AS lang", "text")
-    blocks = checkpoint(texts.mapInArrow(_as_blocks, from_arrow_schema(_BLOCKS)))
-    words = blocks.where("code IS NOT NULL")
-    vocabulary = _vocabulary(words, min_count)
-    known = checkpoint(words.join(vocabulary, ["lang", "word"]).select("block", "code", "id"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stream in (stream for batch in batches for stream in batch["ids"]):
+            yield counter.count_block(stream.as_buffer(), sizes, shared.value)
 
-    size, uses = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-    shard_bits = (uses // sharding.entries).bit_length()
-    id_bits = max(size.bit_length(), shard_bits, 1)
-    counter = _Counter(id_bits, shard_bits, sharding.fan_out, longest, min_count)
     schema, group = from_arrow_schema(_FILTERS), ("size", "shard", "lane")
-    filters = (
-        blocks.where("codes IS NOT NULL")
-        .selectExpr("block", "xxhash64(block) AS lane", "codes")
-        .groupBy("block")
-        .cogroup(known.groupBy("block"))
-        .applyInArrow(lambda texts, frequent: counter.count_block(texts, frequent), schema)
-    )
-    for _ in range(sharding.fan_out, shard_bits, sharding.fan_out):
+    filters = streams.mapInArrow(count, schema)
+    for _ in range(counter.fan_out, counter.shard_bits, counter.fan_out):
         filters = filters.groupBy(*group).applyInArrow(lambda f: counter.merge_and_cut(f), schema)
-    ngrams = checkpoint(
+    return checkpoint(
         filters.groupBy(*group).applyInArrow(
-            lambda shard: counter.merge_and_select(shard), "ids array<long>, a long"
+            lambda shard: counter.merge_and_select(shard), "ids array<long>, a long, mark long"
         )
     )
-    release(blocks)
-    release(known)
-    return vocabulary, ngrams
+
+
+def _bitmap(pairs: DataFrame, max_bytes: int) -> np.ndarray:
+    """A bit for each pair. Too many of them fill it, which only lets more phrases be counted."""
+    bitmap = np.zeros(max(1, min(pairs.count(), max_bytes // 32)), np.uint64)
+    words = pairs.groupBy(*exprs(f"shiftright(mark, 6) % {len(bitmap)} AS place"))
+    bits = words.agg(*exprs("bit_or(shiftleft(1L, int(mark & 63))) AS word")).toArrow()
+    bitmap[bits["place"].to_numpy()] = bits["word"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def _frequent_ngrams(
+    docs: DataFrame, vocabulary: DataFrame, min_count: int, longest: int, sharding: Sharding
+) -> DataFrame:
+    """The ``ids`` of each frequent phrase, with its count ``a``."""
+    size, uses = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    shard_bits = (uses // sharding.entries).bit_length()
+    id_bits = max(size.bit_length(), shard_bits, 1)
+    counter = _Counter(id_bits, shard_bits, sharding.fan_out, min_count)
+    streams = id_streams(docs, vocabulary, counter.dtype, sharding.broadcast_bytes)
+    counted = partial(_counted, streams, counter)
+    pairs = counted(range(2, 3), ~np.zeros(1, np.uint64))
+    longer = counted(range(3, longest + 1), _bitmap(pairs, sharding.broadcast_bytes))
+    release(streams)
+    return pairs.union(longer).drop("mark")
 
 
 def _outside_longer_ones(ngrams: DataFrame, percent: int) -> DataFrame:
@@ -225,13 +183,15 @@ def mine(
     cut where that is lowest, the first of equals. A phrase is left out if a longer frequent one
     around it has ``contained_percent`` of its count.
 
-    A to Z count as lower case, words are separated by spaces and tabs, and phrases end at any of
-    :data:`STOPS`. A null text is empty, and a null language is ``und``. Texts of any length and
-    repeated rows count in full. Other columns are ignored; an empty table has no phrases.
+    A to Z count as lower case, words are separated by spaces and tabs, and phrases end at a line
+    break or any of ``.,;:!?``. A null text is empty, and a null language is ``und``. Texts of any
+    length and repeated rows count in full. Other columns are ignored, and an empty table has no
+    phrases. ``sharding`` changes the work, never the result.
     """
     if min_count < 1 or longest < 2:
         raise ValueError("a phrase has two words or more, and occurs at least once")
-    vocabulary, ngrams = _frequent_ngrams(docs, min_count, longest, sharding)
+    vocabulary = frequent_words(docs, min_count)
+    ngrams = _frequent_ngrams(docs, vocabulary, min_count, longest, sharding)
     counts = ngrams.union(vocabulary.selectExpr("array(id)", "count"))
     cuts = (
         _spelled_out(_outside_longer_ones(ngrams, contained_percent), vocabulary)
