@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``, with ``n_chars`` kept true.
+
+Every stage decides on the texts that it is given, reads them whole however long they are, and turns
+an empty table into an empty one. Extra columns pass through all but the last, which ignores them.
 """
 
 from collections.abc import Callable

@@ -29,7 +29,8 @@ def plain_phrases(rows, min_count: int, percent: int = 100) -> list[tuple]:
             around = (b for other, (_, b) in often.items() if phrase in other and phrase != other)
             if not any(100 * b >= percent * a for b in around):
                 cuts = [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
-                score, _, cut = min((1000 * a * n // (c[0] * c[1]), k, c) for k, c in enumerate(cuts))
+                scores = (1000 * a * n // (left * right) for left, right in cuts)
+                score, cut = min(zip(scores, cuts), key=lambda scored: scored[0])
                 found.append((lang, phrase[1:-1], a, *cut, n, score))
     return in_order(found)
 
@@ -63,7 +64,8 @@ def test_keys_that_differ_only_beyond_their_first_limb_stay_apart():
 
 def test_a_filter_with_its_counters_is_smaller_than_the_bare_ids():
     permutation = Permutation(3, 16)
-    keys, _ = Counts.of(permutation.keys(np.random.default_rng(4).integers(2**16, size=(3, 60_000))))
+    ids = np.random.default_rng(4).integers(2**16, size=(3, 60_000))
+    keys, _ = Counts.of(permutation.keys(ids))
     counts = np.where(np.arange(60_000) % 1000, 1, 2**62)
     (only,) = QuotientFilter.shards_of(Counts(keys, counts), permutation.widths, 0)
     assert sum(len(part) for part in only[3:]) < 0.75 * 6 * 60_000

@@ -132,7 +132,8 @@ def test_the_category_is_that_of_the_terms_which_bind(spark):
         "GNU General Public License v3.0": "copyleft",
         "本作品采用CC BY-NC 3.0许可。": "non-commercial",
     }
-    assert by_id(licenses.scan(documents(spark, cases)), "category") == dict(enumerate(cases.values()))
+    scanned = licenses.scan(documents(spark, cases))
+    assert by_id(scanned, "category") == dict(enumerate(cases.values()))
 
 
 def test_odd_rows(spark, chance):

@@ -47,7 +47,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def test_neighbours_along_the_curve_share_their_topic(spark, chance):
-    words = sorted(word[1:] for word in LIBRARY.get_vocab() if word[0] == "Ġ" and word[1:].isalpha())
+    words = sorted(word[1:] for word in LIBRARY.get_vocab() if word[0] == "Ġ" and word.isalpha())
     topics = [chance.sample(words, 40) for _ in range(10)]
     texts = [" ".join(chance.choices(topics[n % 10], k=300)) for n in range(400)]
     pieces = packing.pack(documents(spark, texts), ENCODER).pieces.where("start = 0")

@@ -1,7 +1,12 @@
-"""The corpus queries whose whole result SQL can state, against that statement."""
+"""Corpus queries against their SQL statement, or against working them out plainly."""
+
+import os
+from hashlib import sha256
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tests.compare import in_order, rows_of
 from tillflow.llm import queries
@@ -38,3 +43,14 @@ def test_documents_that_have_nothing_but_an_id_each_get_a_row(spark, tmp_path, q
     for name in ("documents", "labels"):
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [0, 1, 2]
+
+
+def test_the_digests_of_the_round_trip(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = []
+    for row in pq.read_table(f"{folder}/documents.parquet").to_pylist():
+        ids = library.encode(row["text"], add_special_tokens=False).ids
+        digests = (sha256(text.encode()) for text in (" ".join(map(str, ids)), row["text"]))
+        expected.append((row["doc_id"], len(ids), *(digest.hexdigest() for digest in digests)))
+    assert rows_of(queries.bpe_round_trip(spark, folder)) == in_order(expected)

@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillflow.llm import jaccard, linking, minhash
-from tillflow.llm.words import shingle_sets
+from tillflow.llm.words import mix, shingle_sets
 
 ODD = [None, "", " \n", "", "One two", "one\tTWO ", "É", "é", "a\xa0b", "a b", "x " * 9, "x " * 6]
 
@@ -141,6 +141,17 @@ def test_fingerprints_estimate_the_similarity(spark, chance):
     assert np.abs(errors).max() < 0.15 and np.abs(errors).mean() < 0.06
 
 
+def test_signatures_are_the_minima_of_each_permutation(chance):
+    texts, scheme = [" ".join(prose(chance, size)) for size in (1, 5, 0, 80)], minhash.MinHash(16)
+    hashes, offsets = shingle_sets(pa.array(texts))
+    draws = mix(mix(np.ones(1, np.uint64)) + np.arange(16, dtype=np.uint64)).tolist()
+    for found, own in zip(scheme.signatures(pa.array(texts)), np.split(hashes, offsets[1:-1])):
+        heads = [value >> 32 for value in own.tolist()]
+        permuted = ([(head * (d | 1) + (d >> 32)) % 2**32 for head in heads] for d in draws)
+        minima = (min(values, default=-1) % 2**16 for values in permuted)
+        assert found.as_py() == b"".join(value.to_bytes(2) for value in minima)
+
+
 def test_a_fingerprint_depends_on_its_whole_text_alone(spark, chance):
     long = " ".join(prose(chance, 200_000))
     texts = [*ODD, long, long, long[: len(long) // 2]]

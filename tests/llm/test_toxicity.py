@@ -78,7 +78,8 @@ def test_word_odds_e_values_and_scores_follow_their_formulas(spark, chance):
     seen = [Counter(), Counter()]
     for words, (_, label) in zip(texts, labels):
         seen[label].update({*words, *(f"{word[:4]}*" for word in words)})
-    counts = {t: np.array([seen[0][t], seen[1][t]]) for t, n in (seen[0] + seen[1]).items() if n > 1}
+    kept = (term for term, count in (seen[0] + seen[1]).items() if count > 1)
+    counts = {term: np.array([seen[0][term], seen[1][term]]) for term in kept}
     background = (sum(counts.values()) + 1) / (sum(counts.values()) + 1).sum()
 
     def word_score(word: str) -> float:

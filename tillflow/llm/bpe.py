@@ -234,7 +234,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without a shuffle.
 
     Null and empty texts have no tokens, and names of special tokens are ordinary text. Every row
-    is encoded, repeated or not. Other columns pass through unless they have a result's name.
+    is encoded, repeated or not. Other columns pass through unless they have a result's name, and an
+    empty table stays empty.
     """
     ids = _column_function(docs, tokenizer, Tokenizer.encode, "array<int>")
     return docs.withColumn("token_ids", ids("text"))

@@ -198,7 +198,8 @@ def mine(
         .selectExpr("*", "explode(sequence(1, size(ids) - 1)) AS k")
         .selectExpr("*", "slice(ids, 1, k) AS head", "slice(ids, k + 1, size(ids)) AS rest")
     )
-    cuts = look_up(look_up(cuts, counts.toDF("head", "l"), "head"), counts.toDF("rest", "r"), "rest")
+    for part, count in (("head", "l"), ("rest", "r")):
+        cuts = look_up(cuts, counts.toDF(part, count), part)
     return (
         cuts.groupBy("lang", "phrase", "a", "n")
         .agg(*exprs(f"min(struct({SCORE} AS score, k, l, r)) AS cut"))

@@ -72,7 +72,9 @@ def build_tree(points: np.ndarray, leaf_size: int = _LEAF_SIZE) -> Node:
     return root
 
 
-def _bounds(query_centre, query_radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+def _bounds(
+    query_centre: np.ndarray, query_radius: float, centres: np.ndarray, radii: np.ndarray
+) -> np.ndarray:
     """For each data node, a score that none with the query node exceeds, rounding included."""
     query_norm, norms = np.linalg.norm(query_centre), np.linalg.norm(centres, axis=1)
     reach = (query_norm + query_radius) * (norms + radii)
@@ -209,11 +211,14 @@ def _cells(vectors: DataFrame, block: int, max_cells: int) -> Cells:
             points, at = (side.astype(float) for side in _matrices(pa.table(batch), centres))
             cells = ((at**2).sum(axis=1) - 2 * points @ at.T).argmin(axis=1)
             distances = np.linalg.norm(points - at[cells], axis=1)
-            yield batch.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
+            columns = [*batch.columns, pa.array(cells), pa.array(distances)]
+            yield pa.record_batch(columns, [*batch.column_names, "cell", "distance"])
 
-    rows = checkpoint(vectors.mapInArrow(assign, "id long, vector array<long>, cell long, distance double"))
+    assigned = vectors.mapInArrow(assign, "id long, vector array<long>, cell long, distance double")
+    rows = checkpoint(assigned)
     radii, sizes = np.zeros(len(chosen)), np.zeros(len(chosen), int)
-    for cell, radius, size in rows.groupBy("cell").agg(*exprs("max(distance)", "count(*)")).collect():
+    extents = rows.groupBy("cell").agg(*exprs("max(distance)", "count(*)"))
+    for cell, radius, size in extents.collect():
         radii[cell], sizes[cell] = radius, size
     blocks = sizes // block + 1
     listed = f"array({', '.join(map(str, [*blocks, 1]))})"

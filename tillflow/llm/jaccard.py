@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 from tillflow.llm.linking import DIGEST, every_link, link, with_components, with_sketches
-from tillflow.llm.runtime import checkpoint, prepare_workers, slices
+from tillflow.llm.runtime import checkpoint, one_row_per_key, prepare_workers, slices
 from tillflow.llm.words import SHINGLE_WORDS, mix, offsets_of, owners_of, places_of, shingle_sets
 from tillflow.operators.components import smallest_connected
 from tillflow.operators.joins import look_up
@@ -398,13 +398,17 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = SHINGLE_
     there is no other. Words are separated by ASCII white space, and A to Z count as lower case.
 
     A text with fewer words has one shingle. Null, empty and blank texts have none and link with
-    nothing. Repeated rows each get their result, and other columns are ignored.
+    nothing. Repeated rows each get their result, other columns are ignored, and an empty table
+    gives no rows.
     """
     return _classes(docs, percent, width).select("doc_id", "n_shingles", "component_id")
 
 
 def one_per_class(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Of each class of :func:`similarity_classes`, one row with its smallest id, unchanged."""
+    """Of each class of :func:`similarity_classes`, one row with its smallest id, unchanged.
+
+    Among rows with the same id and text, a hash of their other columns decides.
+    """
     kept = checkpoint(
         _classes(docs, percent, width).where("is_first").selectExpr("struct(doc_id, digest) AS key")
     )
@@ -412,4 +416,4 @@ def one_per_class(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS
         F.expr(f"struct(CAST(doc_id AS long) AS doc_id, {DIGEST} AS digest) AS key"),
         F.struct("*").alias("row"),
     )
-    return rows.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    return one_row_per_key(rows).join(kept, "key", "left_semi").select("row.*")

@@ -138,7 +138,7 @@ class Scanner:
                 spans = [(words.starts[m.places[0]], words.ends[m.places[-1]]) for m in matches]
                 found[text] = [
                     (*self._templates[match.template][:2], match.coverage, *span, True)
-                    for match, span in zip(matches, words.code_points(text, np.array(spans)).tolist())
+                    for match, span in zip(matches, words.code_points(text, np.array(spans)))
                 ]
         tagged = pc.match_substring(pc.ascii_lower(texts), spdx.TAG.lower())
         for text in pc.indices_nonzero(tagged).to_pylist():
@@ -146,7 +146,7 @@ class Scanner:
         return pa.array(map(_in_force, found), pa.list_(_MATCH))
 
     def _matches(
-        self, number: int, seeds: list[tuple[int, int]], hashes: np.ndarray, lowest: int, highest: int
+        self, number: int, seeds: list[tuple], hashes: np.ndarray, lowest: int, highest: int
     ) -> Iterator[_Match]:
         """Unbroken copies are found first, each alone, since side by side they have no unique word.
 
@@ -199,7 +199,7 @@ def _without_overlaps(matches: list[_Match]) -> list[_Match]:
 
 
 def _with_tags(matches: list[tuple], text: str) -> list[tuple]:
-    """Add the licences of SPDX tags. One that reads like a notice as well counts as its tag says."""
+    """Add the licences of SPDX tags. One that also reads like a notice counts as its tag says."""
     tags = [(n, TAGGED[n], 1.0, *span, binds) for (n, *span), binds in spdx.tagged_licenses(text)]
     tagged = {place for *_, start, end, _ in tags for place in range(start, end)}
     return [match for match in matches if match[3] not in tagged] + tags

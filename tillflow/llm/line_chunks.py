@@ -39,7 +39,7 @@ class Chunker:
             raise ValueError("expected a window of 1 to 64, a density of 0 to 1, 1 to 8 cuttings")
 
     def spans(self) -> str:
-        """An expression for the distinct chunks (first, last) of lines with the given ``hashes``."""
+        """An expression for the distinct chunks (first, last) of lines with these ``hashes``."""
         rolling = " ^ ".join(
             f"(shiftleft(coalesce(get(hashes, i - {age}), 0L), {age})"
             f" | shiftrightunsigned(coalesce(get(hashes, i - {age}), 0L), {(64 - age) % 64}))"

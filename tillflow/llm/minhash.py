@@ -55,7 +55,8 @@ def with_fingerprints(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame
     """Add the ``fingerprint`` of the whole ``text``, without a shuffle.
 
     Texts with equal shingle sets have equal fingerprints; null, empty and blank texts share one
-    of all ones. Every row gets its own. Other columns pass through unless they have that name.
+    of all ones. Every row gets its own. Other columns pass through unless they have that name, and
+    an empty table stays empty.
     """
     return docs.withColumn("fingerprint", scheme.of(docs.sparkSession, "text"))
 
@@ -68,7 +69,7 @@ def near_copies(
     Texts that agree in a whole band of ``band_values`` are candidates, and link if their exact
     similarity reaches ``percent``. No link is false. With the defaults one in 600 links of exactly
     80% is missed, and one in 8 million of 90%. Null, empty and blank texts link with nothing.
-    Repeated rows each get their result, and other columns are ignored.
+    Repeated rows each get their result, other columns are ignored, and an empty table gives none.
     """
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text", f"{DIGEST} AS digest")
     members = checkpoint(

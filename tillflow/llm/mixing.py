@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
-from tillflow.llm.runtime import DOCUMENT_KEY, checkpoint
+from tillflow.llm.runtime import DOCUMENT_KEY, checkpoint, one_row_per_key
 from tillflow.operators.joins import join_null_safe
 from tillflow.operators.running import with_running
 
@@ -173,7 +173,8 @@ def mix(
     target to the word, so its last block may be short and its last document cut.
 
     Null and empty texts have size 0 and are not taken. Every row is a document of its own,
-    whatever its id, and other columns are ignored. The same input and seed give the same mix.
+    whatever its id, and other columns are ignored. The same input and seed give the same mix, and
+    an empty table an empty one.
     """
     sized = checkpoint(
         docs.select("doc_id", "source", "text").selectExpr(
@@ -199,7 +200,8 @@ def mix(
 def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     """The rows of ``docs`` in the order of their :func:`mix`, once for each use.
 
-    Texts stay whole: a source's last document is in if the mix takes at least half of it.
+    Texts stay whole: a source's last document is in if the mix takes at least half of it. Rows with
+    the same id, text and source all come out as one of them, chosen by a hash of its other columns.
     """
     planned = mix(docs, weights, **options)
     uses = checkpoint(
@@ -212,4 +214,4 @@ def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     rows = docs.select(
         F.expr(f"struct({DOCUMENT_KEY} AS document, source) AS key"), F.struct("*").alias("row")
     )
-    return rows.dropDuplicates(["key"]).join(uses, "key").orderBy("place").select("row.*")
+    return one_row_per_key(rows).join(uses, "key").orderBy("place").select("row.*")

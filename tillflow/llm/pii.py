@@ -53,16 +53,18 @@ def _with_names(suspects: DataFrame, persons: DataFrame, given: DataFrame) -> Da
         )
     )
     weight = "count(known) * count(DISTINCT if(known, pair, NULL)) - count_if(known IS NULL)"
-    telling = restricted_to(pairs, given, "value").groupBy("value").agg(*exprs(f"{weight} AS weight"))
+    uses = restricted_to(pairs, given, "value").groupBy("value")
+    telling = uses.agg(*exprs(f"{weight} AS weight"))
     untitled = (
         look_up(pairs, telling, "value", how="left")
         .where("known OR weight > 0")
         .groupBy("id")
         .agg(*exprs("collect_set(pair) AS untitled"))
     )
-    everyone = f"concat(transform(persons, person -> {rules.WITHOUT_TITLE}), coalesce(untitled, array()))"
+    titled = f"transform(persons, person -> {rules.WITHOUT_TITLE})"
+    parts = f"transform(concat({titled}, coalesce(untitled, array())), name -> split(name, ' '))"
     return suspects.join(checkpoint(untitled), "id", "left").selectExpr(
-        "id", "row", f"array_distinct(flatten(transform({everyone}, name -> split(name, ' ')))) AS names"
+        "id", "row", f"array_distinct(flatten({parts})) AS names"
     )
 
 
@@ -84,7 +86,7 @@ def _mentions(suspects: DataFrame) -> DataFrame:
 
 
 def _with_keyed_hashes(entities: DataFrame, key: str) -> DataFrame:
-    """Add ``keyed``. The key is read as data, since a literal would show in plans and event logs."""
+    """Add ``keyed``. The key is read as data, as a literal would show in plans and event logs."""
     spark = entities.sparkSession
     folder = scratch_folder(spark, "key")
     try:
@@ -97,7 +99,8 @@ def _with_keyed_hashes(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _proposals(pending: DataFrame, attempt: int) -> DataFrame:
-    seeded = pending.selectExpr("*", f"{attempt} AS attempt", f"sha2(keyed || {attempt}, 256) AS seed")
+    seed = f"sha2(keyed || {attempt}, 256) AS seed"
+    seeded = pending.selectExpr("*", f"{attempt} AS attempt", seed)
     return seeded.selectExpr("kind", "value", f"{rules.SURROGATE} AS surrogate")
 
 

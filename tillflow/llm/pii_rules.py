@@ -153,7 +153,8 @@ _CHECKS = {
     )
 }
 _IDENTIFIER_KINDS = " ".join(
-    f"WHEN mention RLIKE {quoted(f'^(?:{pattern})$')} THEN if({_CHECKS.get(kind, True)}, '{kind}', NULL)"
+    f"WHEN mention RLIKE {quoted(f'^(?:{pattern})$')}"
+    f" THEN if({_CHECKS.get(kind, True)}, '{kind}', NULL)"
     for kind, pattern in IDENTIFIERS.items()
 )
 KIND = f"""CASE {_IDENTIFIER_KINDS}
@@ -289,7 +290,7 @@ SURROGATE = f"""CASE kind
     ELSE {_keeping(_TOKEN_PREFIXES)} || {_EXTRA} END"""
 
 # The surrogate in the spelling of this mention: its separators, or its capitals.
-_PLACE_IN_VALUE = f"length(value) - length(regexp_replace(substring(mention, i + 2), {_FILLER}, ''))"
+_PLACE_IN_VALUE = f"length(value) - length(regexp_replace(substr(mention, i + 2), {_FILLER}, ''))"
 REPLACEMENT = f"""CASE
     WHEN kind IS NULL THEN mention
     WHEN {_NUMBERS} THEN array_join(transform(split(mention, ''), (c, i) ->

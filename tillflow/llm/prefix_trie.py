@@ -124,7 +124,8 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         sums={"depth": "1", "through": "size"},
         totals={"length": "1"},
     )
-    terms = numbered.selectExpr("*", "sha2(concat(hex(turn_digest), depth), 256) AS term").selectExpr(
+    term = "sha2(concat(hex(turn_digest), depth), 256) AS term"
+    terms = numbered.selectExpr("*", term).selectExpr(
         "*",
         *(
             f"bigint(conv(substring(term, {8 * place + 1}, 8), 16, 10)) AS own_{lane}"

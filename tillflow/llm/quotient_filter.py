@@ -147,7 +147,8 @@ class QuotientFilter(NamedTuple):
         limbs = np.zeros((len(widths), slots, 8), np.uint8)
         for limb, bits in zip(limbs, (kept, *widths[1:])):
             size = (bits + 7) // 8
-            limb[:, :size], stored = stored[: slots * size].reshape(slots, size), stored[slots * size :]
+            own, stored = np.split(stored, [slots * size])
+            limb[:, :size] = own.reshape(slots, size)
         keys = limbs.view("<u8")[..., 0]
         leading = _set_bits(self.occupieds).astype(np.uint64) | self.shard << self.quotient_bits
         keys[0] |= (leading << kept).repeat(runs)

@@ -58,6 +58,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """Of the structs ``row`` under one ``key``, that with the least hash, in whatever order."""
+    return rows.groupBy("key").agg(F.expr("min_by(row, xxhash64(string(row))) AS row"))
+
+
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in the Python workers, and bound the batches they are sent."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

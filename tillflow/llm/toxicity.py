@@ -205,7 +205,7 @@ def _fit_odds(labels: np.ndarray, evidence: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, sample_size: int = 40_000) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of those documents.
 
-    At most ``sample_size`` labelled ids are used, chosen by hash, which bounds all that is broadcast
+    At most ``sample_size`` labelled ids are used, chosen by hash, which bounds what is broadcast
     or collected. Every word and stem that two of their texts have is kept.
 
     Labels other than 0 and 1 are ignored. Copies of a text count once, and as toxic if any label

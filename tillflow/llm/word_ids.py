@@ -97,7 +97,7 @@ def _blocks(docs: DataFrame, with_codes: bool) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, min_count: int) -> DataFrame:
-    """Each frequent ``word`` of a ``lang``: its ``count``, an ``id`` from 1, the language's ``n``."""
+    """Each frequent ``word`` of a ``lang`` of ``n`` words: its ``count`` and ``id``, from 1."""
     words = _blocks(docs, with_codes=False).groupBy("lang", "word")
     counted = checkpoint(words.agg(*exprs("sum(count) AS count")))
     totals = counted.groupBy("lang").agg(*exprs("sum(count) AS n"))
@@ -135,7 +135,8 @@ def id_streams(
     blocks = checkpoint(_blocks(docs, with_codes=True))
     known = checkpoint(blocks.join(vocabulary, keys).select("block", "code", "id"))
     texts = blocks.where("codes IS NOT NULL").select("block", "codes").groupBy("block")
-    streams = checkpoint(texts.cogroup(known.groupBy("block")).applyInArrow(after_join, "ids binary"))
+    joined = texts.cogroup(known.groupBy("block")).applyInArrow(after_join, "ids binary")
+    streams = checkpoint(joined)
     release(blocks)
     release(known)
     return streams
