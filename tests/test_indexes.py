@@ -76,7 +76,7 @@ def test_files_and_bytes_read_stay_flat_over_fifty_batches(spark, tmp_path):
         # Each of these has three runs in use.
         if number in (7, 25, 49):
             read[number] = bytes_to_look_up(number)
-        news = batch(number).where(f"unix_seconds(invoice_timestamp) >= {1760000000 + number * size}")
+        news = batch(number).where(f"{number} = 0 OR invoice_no <> 'C1000000'")
         index.add(filed_keys(news, str(number)))
         file_counts.append(len(list(tmp_path.rglob("*.parquet"))))
     stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))

@@ -206,7 +206,7 @@ def test_kafka_records_of_one_key_leave_one_task_in_order(spark):
 def test_kafka_records_without_a_key_are_sent_by_many_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    messages = session.range(400).selectExpr("id AS message_no", "binary(NULL) msg_key", "id msg_value")
+    messages = session.range(400).selectExpr("id message_no", "NULL msg_key", "id msg_value")
     tasks = KafkaTopic.in_sending_order(messages).selectExpr("spark_partition_id() AS task")
     assert max(size for _, size in tasks.groupBy("task").count().collect()) < 150
 

@@ -225,6 +225,14 @@ def test_rows_that_another_job_stored_are_not_stored_again(spark, topic, warehou
     assert column(warehouse.raw_events, "event_id") == ["A-1", "B-1"]
 
 
+def test_files_that_were_put_there_by_hand_are_indexed_first(spark, topic, warehouse):
+    stored = raw_frame(spark, [raw_row("A", "1")])
+    stored.write.parquet(f"{warehouse.raw_events.path}/period=2025-12-01")
+    topic.deliver(message_frame(spark, [line("A", "1")]))
+    ingest(topic.stream(), warehouse).awaitTermination()
+    assert column(warehouse.raw_events, "event_id") == ["A-1"]
+
+
 @pytest.mark.parametrize(
     ("job", "log"),
     [

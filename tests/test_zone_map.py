@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
-from tests.rows import arrow_table
+from tests.rows import arrow_table, frame
 from tillflow.jobs.publish import publish
 from tillflow.jobs.reload import reload_interval
 from tillflow.operators.intervals import Interval
-from tillflow.schemas import INVOICE_LINES
+from tillflow.schemas import INVOICE_LINES, RELOAD_REQUESTS
 from tillflow.sources.csv_files import HEADER
 from tillflow.sources.zone_map import InvoiceFiles
 
@@ -58,6 +58,14 @@ def test_one_map_serves_every_shift_and_a_leap_day(source):
     assert source.lines(Interval.parse("2008-02-28", "2008-02-29"), 0).inputFiles() == []
 
 
+def test_a_table_of_requests_opens_the_files_of_its_valid_intervals(spark, source):
+    bounds = [("2025-12-01 09:10:00", "2025-12-01 09:20:00"), ("2023-02-28 08:50:00", None)]
+    bounds += [("2025-12-01 08:50:00", "2025-12-01 08:40:00")]
+    requests = [{"target_start": start, "target_end": end} for start, end in bounds]
+    lines = source.requested_lines(frame(spark, RELOAD_REQUESTS, requests))
+    assert [Path(url).name for url in lines.inputFiles()] == ["late.csv"]
+
+
 def test_only_new_and_changed_files_are_mapped(source):
     source.lines(HOUR)
     mapped = set(Path(source.zones).iterdir())

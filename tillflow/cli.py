@@ -104,7 +104,7 @@ OPTIONS = {
     "invoice": {"help": "invoice number"},
     "lookup": {"help": "folder of the raw rows that are stored by invoice"},
     "buckets": {"type": int, "help": "number of buckets of a new such folder"},
-    "file-mib": {"type": float, "default": compact.TARGET_BYTES / 2**20, "help": "target file size"},
+    "file-mib": {"type": float, "default": compact.TARGET_BYTES / 2**20, "help": "target size"},
     "rejects": {"help": "folder for the lines that the raw table refuses; default in --progress"},
     "data": {"help": "folder of input tables, each at <name>.parquet"},
     "name": {"help": "a name from list-queries"},
@@ -144,11 +144,16 @@ class Call:
     def lines(self) -> DataFrame:
         return InvoiceFiles(self.spark, self.args.source, multiline=self.args.multiline).lines()
 
-    def lines_near(self, interval: Interval | None) -> DataFrame:
+    def mapped_files(self) -> InvoiceFiles:
         args = self.args
         zones = args.zones or (self.warehouse().zones_folder() if "warehouse" in args else None)
-        files = InvoiceFiles(self.spark, args.source, zones, args.multiline)
-        return files.lines(interval, args.shift_years)
+        return InvoiceFiles(self.spark, args.source, zones, args.multiline)
+
+    def lines_near(self, interval: Interval | None) -> DataFrame:
+        return self.mapped_files().lines(interval, self.args.shift_years)
+
+    def requested_lines(self, requests: DataFrame) -> DataFrame:
+        return self.mapped_files().requested_lines(requests, self.args.shift_years)
 
     def raw_in_database(self) -> DatabaseTable:
         database = Database.from_settings(self.spark, self.args.raw)
@@ -338,20 +343,20 @@ def _backfill_hours(call: Call):
     return reload.backfill_hours(lines, call.warehouse(), call.topic(), *hours, **options)
 
 
-@command("backfill-requests", "source warehouse requests", "run-id shift-years output")
+@command("backfill-requests", "source warehouse requests", "run-id shift-years zones output")
 def _backfill_requests(call: Call):
     """Reload all times that a table of requests covers, and report on each request."""
     requests = call.parquet(call.args.requests, schemas.RELOAD_REQUESTS)
-    options = call.loading(reload.RELOAD_RUN_ID)
-    return reload.backfill_requests(call.lines(), call.warehouse(), requests, **options)
+    lines, options = call.requested_lines(requests), call.loading(reload.RELOAD_RUN_ID)
+    return reload.backfill_requests(lines, call.warehouse(), requests, **options)
 
 
-@command("restate", "source warehouse requests", "run-id shift-years output")
+@command("restate", "source warehouse requests", "run-id shift-years zones output")
 def _restate(call: Call):
     """Carry reload requests through to dimensions and marts, and list the rows that change."""
     requests = call.parquet(call.args.requests, schemas.RELOAD_REQUESTS)
     warehouse, options = call.warehouse(), call.loading(reload.RELOAD_RUN_ID)
-    reload.reload_requested(call.lines(), warehouse, requests, **options)
+    reload.reload_requested(call.requested_lines(requests), warehouse, requests, **options)
     return restate.restate(warehouse.raw_events.read(), warehouse)
 
 

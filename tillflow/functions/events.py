@@ -14,7 +14,10 @@ ARRIVAL_ORDER = ("msg_offset", "msg_partition")
 ARRIVAL = f"struct({', '.join(ARRIVAL_ORDER)})"
 
 # The columns that identify a line which came without an id.
-IDENTITY = ("invoice_no", "stock_code", "category", "customer_id", "invoice_timestamp", "event_type")
+IDENTITY = (
+    *("invoice_no", "stock_code", "category"),
+    *("customer_id", "invoice_timestamp", "event_type"),
+)
 
 # Historic invoices are replayed this many calendar years after their own time.
 SHIFT_YEARS = 15

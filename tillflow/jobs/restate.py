@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
 from tillflow.operators.selections import WithKeys
-from tillflow.plans import dimensions, marts
+from tillflow.plans.summary import summarized
 from tillflow.session import concurrently, materialize
 from tillflow.sources.tables import Table
 from tillflow.sources.warehouse import Warehouse
@@ -20,18 +20,20 @@ def restate(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     A table without changes is not written, nor is an unchanged partition of the product mart.
     The changes are found by comparison, so a run that stopped can be repeated.
     """
-    changes = concurrently(
-        warehouse.spark,
-        lambda: _apply(warehouse.dim_customer, dimensions.customer_dimension(raw)),
-        lambda: _apply(warehouse.dim_product, dimensions.product_dimension(raw)),
-    )
-    products, customers = warehouse.dim_product.read(), warehouse.dim_customer.read()
-    changes += concurrently(
-        warehouse.spark,
-        lambda: _apply(warehouse.mart_daily_orders, marts.daily_orders(raw)),
-        lambda: _apply(warehouse.mart_product_sales, marts.product_sales(raw, products)),
-        lambda: _apply(warehouse.mart_customer_repeat, marts.customer_repeat(raw, customers)),
-    )
+    customers, products = warehouse.dim_customer, warehouse.dim_product
+    sales, repeats = warehouse.mart_product_sales, warehouse.mart_customer_repeat
+    with summarized(raw) as summary:
+        changes = concurrently(
+            warehouse.spark,
+            lambda: _apply(customers, summary.dim_customer()),
+            lambda: _apply(products, summary.dim_product()),
+        )
+        changes += concurrently(
+            warehouse.spark,
+            lambda: _apply(warehouse.mart_daily_orders, summary.mart_daily_orders()),
+            lambda: _apply(sales, summary.mart_product_sales(products.read())),
+            lambda: _apply(repeats, summary.mart_customer_repeat(customers.read())),
+        )
     return reduce(DataFrame.union, changes)
 
 

@@ -117,6 +117,8 @@ def count_in_intervals(intervals: DataFrame, rows: DataFrame) -> DataFrame:
 
     One running count goes over the rows' moments and all bounds. An interval holds what was
     counted before its end but not before its start, however long it is and whatever it overlaps.
+    Each day is counted in a task of its own. What is then carried from day to day, in one task, is
+    a row per day and per bound, whatever the number of rows.
     """
     moments = (
         rows.where(present("invoice_timestamp"))
@@ -128,20 +130,21 @@ def count_in_intervals(intervals: DataFrame, rows: DataFrame) -> DataFrame:
         "struct(*) AS request",
         "posexplode(array(interval_start, interval_end)) AS (is_end, bound)",
     ).selectExpr("request", "is_end", "coalesce(unix_micros(bound), 0) AS moment", "0L AS found")
-    running = with_running(
-        moments.unionByName(bounds, allowMissingColumns=True),
-        [],
-        f"moment DIV {_MICROS_PER_DAY}",
-        "moment, found",
-        sums={"before": "found"},
-    )
+    in_day = "PARTITION BY day ORDER BY moment, found ROWS UNBOUNDED PRECEDING"
+    days_before = "ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        running.where("found = 0")
+        moments.unionByName(bounds, allowMissingColumns=True)
+        .selectExpr("*", f"moment DIV {_MICROS_PER_DAY} AS day")
+        .selectExpr("*", f"sum(found) OVER ({in_day}) AS so_far")
+        .groupBy("day", "request", "is_end")
+        .agg(*exprs("sum(found) AS found", "max(so_far) AS so_far", "count(*) AS copies"))
+        .selectExpr("*", f"so_far + coalesce(sum(found) OVER ({days_before}), 0) AS before")
+        .where("found = 0")
         .groupBy("request")
-        .agg(*exprs("sum(is_end) AS copies", "sum(if(is_end = 1, before, -before)) AS total"))
+        .agg(*exprs("max(copies) AS copies", "sum(if(is_end = 1, before, -before)) AS total"))
         .selectExpr(
             "inline(array_repeat(request, int(copies)))",
             f"""if({present("request.interval_start", "request.interval_end")},
-                   greatest(total DIV copies, 0), NULL) AS interval_count""",
+                   greatest(total, 0), NULL) AS interval_count""",
         )
     )

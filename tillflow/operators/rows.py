@@ -55,7 +55,7 @@ def in_own_tasks(rows: DataFrame, group: str, tasks: Mapping[str, int], spread:
     list is broadcast, and is no longer than the number of tasks.
     """
     firsts = accumulate(tasks.values(), initial=0)
-    listed = [{"_group": name, "_first": n, "_tasks": tasks[name]} for name, n in zip(tasks, firsts)]
+    listed = [{"_group": key, "_first": n, "_tasks": tasks[key]} for key, n in zip(tasks, firsts)]
     kind = "array<struct<_group: string, _first: int, _tasks: int>>"
     plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), kind)))
     return (

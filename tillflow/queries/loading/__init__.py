@@ -73,7 +73,8 @@ def read_invoice_lines(
     table.replace(stored_before(raw, parse_time(cut)))
     table.append(stored_since(raw, parse_time(cut)))
     stored = "unix_micros(ingested_at)"
-    measures = {"size": "count(*)", "span": f"max({stored}) - min({stored})", "last": f"max({stored})"}
+    last = f"max({stored})"
+    measures = {"size": "count(*)", "span": f"{last} - min({stored})", "last": last}
     numbers = (
         raw.where(present("invoice_no"))
         .groupBy("invoice_no")

@@ -176,7 +176,8 @@ def compact_raw_table(
     spark: SparkSession, folder: str, target_bytes: int = compact.TARGET_BYTES
 ) -> DataFrame:
     """Store the raw table in files per day of loading, compact it, and sum up each month."""
-    raw, table = read_table(spark, folder, "raw_events"), Warehouse.temporary(spark, "month").raw_events
+    raw = read_table(spark, folder, "raw_events")
+    table = Warehouse.temporary(spark, "month").raw_events
     day = "string(to_date(ingested_at))"
     files = raw.groupBy(*exprs(day)).agg(*exprs(f"count(*) DIV {_LOADED_FILE_ROWS} + 1")).collect()
     table.append(in_own_tasks(raw, day, dict(files), "xxhash64(event_id)"), in_time_order=True)

@@ -125,7 +125,7 @@ def _broken_records(lines: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each record that has several, by a scan of quote parity.
 
     Each line is read both ways, as if it began outside quotes and inside. It then either keeps that
-    state, flips it, or ends in the same one both ways. Whether a line begins inside is therefore the
+    state, flips it, or ends in the same one both ways. Whether a line begins inside is thus the
     parity of the flips since the last line of the third kind, which prefix sums find in all splits
     at once. A line that makes no sense from inside is read as a fresh one, so unlike a plain count
     of quotes, this is not thrown off for the rest of the file by a stray one.

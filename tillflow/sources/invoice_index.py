@@ -72,13 +72,15 @@ class InvoiceIndex:
 
     def make_current(self) -> None:
         """Rebuild a stale index, with one scan of the tables' key columns."""
-        if not self.is_current():
+        if self.is_current():
+            return
+        if any(table.exists() for table in (self._raw, *self._orders)):
             self.refill(with_orders=True)
-            self.confirm()
+        self.confirm()
 
     def refill(self, with_orders: bool) -> None:
         """Index the raw table afresh, and the order tables unless they follow from it."""
-        self._covered.write_text("stale")
+        self._covered.write_text("")
         stored = [self._raw.with_periods()]
         if with_orders:
             stored += [table.with_periods().drop("event_id") for table in self._orders]
@@ -95,7 +97,8 @@ class InvoiceIndex:
         self._index.add(filed_keys(raw, self._raw.period()))
 
     def _versions(self) -> str:
-        return "".join(table.version() for table in (self._raw, *self._orders))
+        """Never empty, so that tables which another program put here do not pass as indexed."""
+        return ",".join(table.version() for table in (self._raw, *self._orders))
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,7 @@ class IndexedLog:
         return KeyIndex(self.log.spark, f"{self.log.path}_index")
 
     def write(self, rows: DataFrame, batch_id: int, chosen_from: DataFrame) -> DataFrame:
-        """Log a batch, and return it as logged. It is indexed by the rows it was ``chosen_from``."""
+        """Log a batch and return it as logged. The rows it was ``chosen_from`` are indexed."""
         self.log.write(rows, batch_id)
         self._index.add(filed_keys(chosen_from, f"{batch_id:d}"))
         return self.log.of(batch_id)

@@ -38,7 +38,7 @@ _LAYOUT = {
 }
 
 # Keys are grouped by the longest of these beginnings that leaves few enough spans of a kind.
-_BEGINNINGS = (*range(1, 13), 14, 17, 20, 2**30)
+_BEGINNINGS = (*range(1, 10), 11, 14, 2**30)
 _SPANS_PER_KIND = 64
 
 
@@ -46,7 +46,7 @@ def key_spans(keys: DataFrame) -> list[tuple[bytes, bytes]]:
     """A bounded number of (lowest, highest) that together enclose every ``key``."""
     grouped = (
         keys.selectExpr("key", f"explode(array{_BEGINNINGS}) AS length")
-        .groupBy("length", *exprs("left(key, 1) AS kind", "left(key, length) AS beginning"))
+        .groupBy("length", *exprs("left(key, 1) AS kind", "left(key, length)"))
         .agg(*exprs("binary(min(key)) AS low", "binary(max(key)) AS high"))
     )
     choices = defaultdict(list)

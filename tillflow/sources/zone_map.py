@@ -15,7 +15,8 @@ from tillflow.files import FILE_COLUMNS, list_files, readable_path
 from tillflow.functions import exprs
 from tillflow.functions.events import SHIFT_YEARS, shifted
 from tillflow.functions.parsing import read_file_time
-from tillflow.operators.intervals import Interval, as_utc
+from tillflow.operators.intervals import AnyInterval, Interval, requested_intervals
+from tillflow.operators.selections import Selection
 from tillflow.schemas import INVOICE_LINES, ddl
 from tillflow.session import configure
 from tillflow.sources import csv_files
@@ -38,16 +39,29 @@ class InvoiceFiles:
     zones: str | None = None
     multiline: bool = False
 
+    def __post_init__(self):
+        configure(self.spark)
+
     def lines(self, near: Interval | None = None, shift_years: int = SHIFT_YEARS) -> DataFrame:
         """All invoice lines, or at least those whose shifted time is in an interval."""
-        configure(self.spark)
         if near is None or self.zones is None:
             return self._placed([self.path]).select(*INVOICE_LINES)
-        hour = F.expr(shifted("hour", shift_years))
-        overlaps = (hour < as_utc(near.end)) & (hour >= F.date_trunc("hour", F.lit(as_utc(near.start))))
+        start = near.start.replace(minute=0, second=0, microsecond=0)
+        return self._in_hours(Interval(start, near.end), shift_years)
+
+    def requested_lines(self, requests: DataFrame, shift_years: int = SHIFT_YEARS) -> DataFrame:
+        """At least the lines whose shifted time any of a table of reload requests covers."""
+        if self.zones is None:
+            return self.lines()
+        valid = requested_intervals(requests).where("interval_start < interval_end")
+        hours = valid.withColumn("interval_start", F.date_trunc("hour", "interval_start"))
+        return self._in_hours(AnyInterval.of(hours), shift_years)
+
+    def _in_hours(self, starts: Selection, shift_years: int) -> DataFrame:
+        """The stretches that hold the hours whose shifted start is selected."""
+        shift = f"{shifted('hour', shift_years)} AS invoice_timestamp"
         stretches = (
-            self.zone_map()
-            .where(overlaps)
+            starts.inside(self.zone_map().selectExpr("*", shift))
             .groupBy("file_path")
             .agg(*exprs("min(low)", "max(high)"))
             .collect()
@@ -59,7 +73,7 @@ class InvoiceFiles:
         return placed.where(f"high >= {min(lows)} AND low <= {max(highs)}").select(*INVOICE_LINES)
 
     def zone_map(self) -> DataFrame:
-        """Map the new files. Returns each file's unshifted hours, with their ``low`` and ``high``."""
+        """Map the new files. Returns each file's unshifted hours, with ``low`` and ``high``."""
         files, keys = list_files(self.spark, self.path), list(FILE_COLUMNS)
         unmapped = files.join(scan(self.spark, self.zones, _ZONES), keys, "left_anti")
         # One name per file, which Spark's own listing holds as well.
