@@ -18,7 +18,7 @@ from tillflow.functions import exprs
 from tillflow.llm.runtime import array_function, checkpoint
 from tillflow.llm.words import exact_shingles, owners_of, shingle_sets
 from tillflow.operators.components import smallest_connected
-from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.joins import look_up
 from tillflow.session import shuffle_partitions
 
 DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
@@ -92,8 +92,9 @@ def _across_classes(
 ) -> DataFrame:
     """The candidates (set_id, other) that lie in different classes and whose sketches may link.
 
-    Lists that one class has to itself are dropped. In the others a set meets each class once, and
-    only then the members of a class that is not its own.
+    An entry is dropped unless the other side of its list has some other class, and some id on the
+    right side of its own. Of the rest, a set meets each class once, and only then the members of a
+    class that is not its own.
     """
     entries = _labelled(
         probes.selectExpr("key", "set_id", "true AS probing").union(
@@ -101,13 +102,14 @@ def _across_classes(
         ),
         classes,
     )
-    contested = (
-        entries.groupBy("key")
-        .agg(*exprs("max(probing) AND min(label) <> max(label) AS contested"))
-        .where("contested")
+    extents = [f"{f}({name}) AS {f}_{name}" for f in ("min", "max") for name in ("label", "set_id")]
+    opposite = entries.groupBy("key", *exprs("NOT probing AS probing")).agg(*exprs(*extents))
+    contested = look_up(entries, opposite, "key", "probing").where(
+        """(min_label <> label OR max_label <> label)
+           AND if(probing, min_set_id < set_id, set_id < max_set_id)"""
     )
     entries = checkpoint(
-        restricted_to(entries, contested, "key").join(texts.select("set_id", "sketch"), "set_id")
+        contested.select(*entries.columns).join(texts.select("set_id", "sketch"), "set_id")
     )
     members = entries.where("NOT probing").selectExpr(
         "key", "label AS other_label", "set_id AS other", "sketch AS other_sketch"
