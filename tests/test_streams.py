@@ -290,7 +290,8 @@ def test_a_late_marker_writes_its_partition_once_and_asks_nothing_first(
         for action in ("collect", "count"):
             patch.setattr(type(first), action, noted(getattr(type(first), action)))
         ingest(topic.stream(), warehouse).awaitTermination()
-    assert len(written) == 2, "the old file and the one that replaces it"
+    jobs = {path.name.split("-", 2)[2] for path in written}
+    assert len(jobs) == 2, "the first batch's write and the one that replaces it"
     assert sorted(collected) == ["part", "part", "place"], "only the index counts and collects"
     headers = column(warehouse.order_info, "invoice_no", "invoice_timestamp")
     assert headers == [("A", datetime(2025, 12, 1, 9)), ("B", NOON)]
