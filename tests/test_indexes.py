@@ -2,7 +2,6 @@
 
 import random
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
