@@ -5,6 +5,7 @@ That settles a group of near-copies with one comparison per member. Afterwards o
 that still lie in different classes are compared, since no other link can change the result, and
 of these only the ones that a bitmap of each set cannot rule out (Sandes et al., 2020).
 Where the links themselves are wanted, :func:`every_link` compares all that the bitmaps leave.
+Either way a long list is cut into tiles of bounded work, which may go to any task.
 """
 
 from functools import lru_cache
@@ -19,13 +20,15 @@ from tillflow.llm.runtime import array_function, checkpoint
 from tillflow.llm.words import exact_shingles, owners_of, shingle_sets
 from tillflow.operators.components import smallest_connected
 from tillflow.operators.joins import look_up
-from tillflow.session import shuffle_partitions
+from tillflow.session import release, shuffle_partitions
 
 DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 
 _BITMAP_WORDS = 16
-# About how many members of a list are held together while probes pass by.
-_LIST_BLOCK = 256
+# About how many probes, and how many members, of a list meet in one tile.
+_LIST_BLOCK = 1024
+# A class with more members in a list gets a list of its own, which only outsiders look into.
+_LARGE_CLASS = 32
 
 
 def with_sketches(texts: DataFrame, width: int) -> DataFrame:
@@ -87,21 +90,81 @@ def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("root", "set_id")).drop("root")
 
 
+def _entries(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    """Both sides of the lists as rows (key, set_id, probing)."""
+    members = postings.selectExpr("key", "set_id", "false")
+    return probes.selectExpr("key", "set_id", "true AS probing").union(members)
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Repeat entries with a ``tile``, so that each probe and member of a list share exactly one.
+
+    A list is a grid with a row per block of probes and a column per block of members.
+    """
+    grids = entries.groupBy("key").agg(
+        *exprs(
+            f"ceil(count_if(probing) / {_LIST_BLOCK}) AS height",
+            f"ceil(count_if(NOT probing) / {_LIST_BLOCK}) AS width",
+        )
+    )
+    tiles = """CASE WHEN width IS NULL THEN array(0L)
+        WHEN probing
+        THEN transform(sequence(0, width - 1), x -> pmod(xxhash64(set_id), height) * width + x)
+        ELSE transform(sequence(0, height - 1), y -> y * width + pmod(xxhash64(set_id), width))
+        END"""
+    sized = look_up(entries, checkpoint(grids.where("height * width > 1")), "key", how="left")
+    return sized.selectExpr(*entries.columns, f"explode({tiles}) AS tile")
+
+
+def _plausible_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Of entries (key, set_id, probing, label, sketch), the pairs (set_id, other) worth verifying.
+
+    These are a probe and a smaller member of one list, with different labels and similar sketches.
+    """
+    tiled = _in_tiles(entries)
+    members = tiled.where("NOT probing").selectExpr(
+        "key", "tile", "label AS other_label", "set_id AS other", "sketch AS other_sketch"
+    )
+    # Spark would merge tasks and choose a broadcast by input size, which says little of this work.
+    return (
+        tiled.where("probing")
+        .repartition(shuffle_partitions(entries.sparkSession), "key", "tile")
+        .join(members.hint("merge"), ["key", "tile"])
+        .where(f"label <> other_label AND other < set_id AND {_may_link(percent)}")
+        .select("set_id", "other")
+        .distinct()
+    )
+
+
+def _large_classes_apart(entries: DataFrame) -> DataFrame:
+    """Move each large class of a list under a new key, and send the other classes' probes there."""
+    large = checkpoint(
+        entries.where("NOT probing")
+        .groupBy("key", "label")
+        .agg(*exprs("count(*) AS size", "min(set_id) AS first"))
+        .where(f"size > {_LARGE_CLASS}")
+        .selectExpr("key", "label", "first", "xxhash64(key, label) AS own_key")
+    )
+    at_home = look_up(entries, large, "key", "label", how="left").withColumn(
+        "key", F.expr("if(probing, key, coalesce(own_key, key))")
+    )
+    visiting = (
+        look_up(entries.where("probing"), large.withColumnRenamed("label", "visited"), "key")
+        .where("label <> visited AND first < set_id")
+        .withColumn("key", F.col("own_key"))
+    )
+    return at_home.select(*entries.columns).union(visiting.select(*entries.columns))
+
+
 def _across_classes(
     probes: DataFrame, postings: DataFrame, texts: DataFrame, classes: DataFrame, percent: int
 ) -> DataFrame:
     """The candidates (set_id, other) that lie in different classes and whose sketches may link.
 
     An entry is dropped unless the other side of its list has some other class, and some id on the
-    right side of its own. Of the rest, a set meets each class once, and only then the members of a
-    class that is not its own.
+    right side of its own. Of the rest, the members of a large class never meet one another.
     """
-    entries = _labelled(
-        probes.selectExpr("key", "set_id", "true AS probing").union(
-            postings.selectExpr("key", "set_id", "false")
-        ),
-        classes,
-    )
+    entries = _labelled(_entries(probes, postings), classes)
     extents = [f"{f}({name}) AS {f}_{name}" for f in ("min", "max") for name in ("label", "set_id")]
     opposite = entries.groupBy("key", *exprs("NOT probing AS probing")).agg(*exprs(*extents))
     contested = look_up(entries, opposite, "key", "probing").where(
@@ -111,21 +174,7 @@ def _across_classes(
     entries = checkpoint(
         contested.select(*entries.columns).join(texts.select("set_id", "sketch"), "set_id")
     )
-    members = entries.where("NOT probing").selectExpr(
-        "key", "label AS other_label", "set_id AS other", "sketch AS other_sketch"
-    )
-    heads = members.groupBy("key", "other_label").agg(
-        *exprs("min(other) AS other", "count(*) AS size", "any_value(other_sketch) AS other_sketch")
-    )
-    return (
-        look_up(entries.where("probing"), heads, "key")
-        .where(f"label <> other_label AND other < set_id AND (size > 1 OR {_may_link(percent)})")
-        .select("key", "other_label", "set_id", "sketch")
-        .join(members, ["key", "other_label"])
-        .where(f"other < set_id AND {_may_link(percent)}")
-        .select("set_id", "other")
-        .distinct()
-    )
+    return _plausible_pairs(_large_classes_apart(entries), percent)
 
 
 def link(
@@ -160,27 +209,11 @@ def link(
 def every_link(
     probes: DataFrame, postings: DataFrame, texts: DataFrame, percent: int, width: int
 ) -> DataFrame:
-    """Each link (set_id, other, shared, either) once, from the same inputs as :func:`link`.
-
-    A long list is cut into blocks that may go to any task, and its probes visit each of them.
-    """
-    sketches = texts.select("set_id", "sketch")
-    lists = postings.groupBy("key").agg(*exprs(f"int(ceil(count(*) / {_LIST_BLOCK})) AS blocks"))
-    members = look_up(postings.join(sketches, "set_id"), lists, "key").selectExpr(
-        "key", "pmod(hash(set_id), blocks) AS block", "set_id AS other", "sketch AS other_sketch"
-    )
-    visits = look_up(probes.join(sketches, "set_id"), lists, "key").selectExpr(
-        "key", "explode(sequence(0, blocks - 1)) AS block", "set_id", "sketch"
-    )
-    # A fixed number of tasks: Spark would merge them by input size, and here the output is large.
-    tasks = shuffle_partitions(probes.sparkSession)
-    candidates = (
-        visits.repartition(tasks, "key", "block")
-        .join(members, ["key", "block"])
-        .where(f"other < set_id AND {_may_link(percent)}")
-        .select("set_id", "other")
-        .distinct()
-    )
+    """Each link (set_id, other, shared, either) once, from the same inputs as :func:`link`."""
+    entries = _entries(probes, postings).join(texts.select("set_id", "sketch"), "set_id")
+    entries = checkpoint(entries.withColumn("label", F.col("set_id")))
+    candidates = checkpoint(_plausible_pairs(entries, percent))
+    release(entries)
     return checkpoint(verified(candidates, texts, percent, width).where("linked").drop("linked"))
 
 
