@@ -15,7 +15,8 @@ from tillflow.functions import exprs
 from tillflow.llm.linking import DIGEST, link, with_components, with_sketches
 from tillflow.llm.runtime import array_function, checkpoint
 from tillflow.llm.words import SHINGLE_WORDS, mix, shingles
-from tillflow.operators.joins import look_up
+from tillflow.operators.joins import look_up, restricted_to
+from tillflow.session import release
 
 _VALUE_BYTES = 2
 
@@ -61,6 +62,18 @@ def with_fingerprints(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame
     return docs.withColumn("fingerprint", scheme.of(docs.sparkSession, "text"))
 
 
+def _shared_bands(distinct: DataFrame, scheme: MinHash, band_values: int) -> DataFrame:
+    """Rows (set_id, key, anchor) for the bands that several texts have; the anchor is the first."""
+    size = band_values * _VALUE_BYTES
+    bands = distinct.selectExpr(
+        "set_id",
+        f"""explode(transform(sequence(0, {scheme.permutations // band_values - 1}), band ->
+                xxhash64(band, substring(fingerprint, band * {size} + 1, {size})))) AS key""",
+    )
+    lists = bands.groupBy("key").agg(*exprs("min(set_id) AS anchor", "count(*) AS length"))
+    return look_up(bands, lists.where("length > 1"), "key").drop("length")
+
+
 def near_copies(
     docs: DataFrame, scheme: MinHash = MinHash(), percent: int = 80, band_values: int = 6
 ) -> DataFrame:
@@ -71,8 +84,10 @@ def near_copies(
     80% is missed, and one in 8 million of 90%. Null, empty and blank texts link with nothing.
     Repeated rows each get their result, other columns are ignored, and an empty table gives none.
     """
+    if not 1 <= band_values <= scheme.permutations:
+        raise ValueError("a band must have between one value and all of a fingerprint's")
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text", f"{DIGEST} AS digest")
-    members = checkpoint(
+    signed = checkpoint(
         with_fingerprints(docs, scheme).selectExpr(
             "doc_id",
             "digest",
@@ -80,23 +95,18 @@ def near_copies(
             r"coalesce(text RLIKE '[^\\x20\\x09-\\x0D]', false) AS has_words",
         )
     )
+    members = checkpoint(signed.drop("fingerprint"))
     distinct = checkpoint(
-        members.where("has_words")
+        signed.where("has_words")
         .dropDuplicates(["digest"])
         .selectExpr("digest", "fingerprint", "monotonically_increasing_id() AS set_id")
     )
-    size = band_values * _VALUE_BYTES
-    bands = distinct.selectExpr(
-        "set_id",
-        f"""explode(transform(sequence(0, {scheme.permutations // band_values - 1}), band ->
-                xxhash64(band, substring(fingerprint, band * {size} + 1, {size})))) AS key""",
-    )
-    lists = bands.groupBy("key").agg(*exprs("min(set_id) AS anchor", "count(*) AS length"))
-    postings = checkpoint(look_up(bands, lists.where("length > 1"), "key").drop("length"))
-    wanted = distinct.drop("fingerprint").join(postings.select("set_id").distinct(), "set_id")
+    release(signed)
+    postings = checkpoint(_shared_bands(distinct, scheme, band_values))
+    wanted = checkpoint(restricted_to(distinct.drop("fingerprint"), postings, "set_id"))
+    release(distinct)
     texts = docs.drop("doc_id").dropDuplicates(["digest"]).join(wanted, "digest")
     texts = checkpoint(with_sketches(texts, scheme.width))
     probes = postings.where("anchor < set_id")
     classes = link(probes, postings.drop("anchor"), texts, percent, scheme.width)
-    found = with_components(members.drop("fingerprint"), texts, classes)
-    return found.select("doc_id", "component_id")
+    return with_components(members, texts, classes).select("doc_id", "component_id")
