@@ -145,3 +145,12 @@ def test_odd_rows(spark, chance):
 
 def test_an_empty_table(spark):
     assert line_chunks.remove_repeated_chunks(documents(spark, [])).collect() == []
+
+
+def test_only_a_text_that_lost_lines_gets_its_original_back(spark):
+    originals = documents(spark, [(doc_id, "a\nb\nc") for doc_id in (None, 1, 2, 3, 4, 5)])
+    texts = {None: "a", 1: "a\nc", 2: "a\nother", 3: "", 4: None, 5: "a\nb\nc", 6: "b"}
+    docs = with_clashing_columns(documents(spark, texts.items()), "original", "original_id")
+    restored = line_chunks.untrimmed(docs, originals)
+    assert restored.count() == len(texts) and by_id(restored, "text") == texts | {1: "a\nb\nc"}
+    assert line_chunks.untrimmed(documents(spark, []), originals).collect() == []

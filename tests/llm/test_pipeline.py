@@ -32,7 +32,9 @@ def test_each_stage_takes_effect(spark, data_dir, tokenizer):
     assert harmless.items() <= given.items()
     assert 0.85 * len(harmless) < len(trimmed.items() & harmless.items()) < len(trimmed)
     assert results[2].where("n_chars <> length(text)").isEmpty()
-    assert distinct.keys() == set(brute_force_classes(trimmed).values()) != trimmed.keys()
+    firsts = set(brute_force_classes(trimmed).values())
+    firsts_if_whole = set(brute_force_classes({key: given[key] for key in trimmed}).values())
+    assert distinct.keys() == firsts & firsts_if_whole and distinct.keys() < firsts < trimmed.keys()
     assert mixed.items() < distinct.items()
 
     encoded = results[-1].collect()

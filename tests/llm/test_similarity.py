@@ -111,6 +111,40 @@ def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, chance, m
     assert sum(compared) < 2 * len(texts)
 
 
+def test_a_long_list_is_cut_into_tiles_in_which_each_pair_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_LIST_BLOCK", 50)
+    entries = spark.range(1004).selectExpr(
+        "if(id < 1000, 7, 8) AS key", "id AS set_id", "id % 5 > 1 AS probing"
+    )
+    tiled = linking._in_tiles(entries)
+    members = tiled.where("NOT probing").selectExpr("key", "tile", "set_id AS other")
+    met = tiled.where("probing").join(members, ["key", "tile"])
+    assert met.count() == met.select("set_id", "other").distinct().count() == 600 * 400 + 2 * 2
+    loads = [row["count"] for row in met.groupBy("key", "tile").count().collect()]
+    assert len(loads) == 12 * 8 + 1 and max(loads) < 2 * 50 * 50
+
+
+@pytest.mark.parametrize("operator", [jaccard.similarity_classes, minhash.near_copies])
+def test_a_crowd_just_under_the_threshold_keeps_its_few_links(spark, chance, monkeypatch, operator):
+    monkeypatch.setattr(linking, "_LIST_BLOCK", 16)
+    monkeypatch.setattr(linking, "_LARGE_CLASS", 3)
+    shared, endings = prose(chance, 200), [prose(chance, 28) for _ in range(120)]
+    texts = [shared + ending for ending in endings]
+    # Some endings have many variants, and a few texts lie half way between two endings.
+    texts += [shared + ending + prose(chance, 1) for ending in endings[:12] for _ in range(8)]
+    texts += [shared + endings[at][:14] + endings[at + 5][14:] for at in range(0, 40, 4)]
+    chance.shuffle(texts)
+    texts = dict(enumerate(map(" ".join, texts)))
+    classes = brute_force_classes(texts)
+    assert len(set(classes.values())) == 110
+    assert by_id(operator(documents(spark, texts.items())), "component_id") == classes
+
+
+def test_later_copies_are_ids_without_a_text_of_their_own(spark):
+    rows = [(1, "a b"), (2, "A B"), (2, "A B"), (3, "a b"), (3, "own"), (None, "a b"), (4, None)]
+    assert rows_of(jaccard.later_copies(documents(spark, rows))) == [(2,)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark, chance):
     long = prose(chance, 60_000)
     text, variant = " ".join(long), " ".join(edited(chance, long, 50))

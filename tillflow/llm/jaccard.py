@@ -26,8 +26,8 @@ from tillflow.llm.linking import DIGEST, every_link, link, with_components, with
 from tillflow.llm.runtime import checkpoint, one_row_per_key, prepare_workers, slices
 from tillflow.llm.words import SHINGLE_WORDS, mix, offsets_of, owners_of, places_of, shingle_sets
 from tillflow.operators.components import smallest_connected
-from tillflow.operators.joins import look_up
-from tillflow.session import release, shuffle_partitions
+from tillflow.operators.joins import excluding, look_up
+from tillflow.session import release, shuffle_partitions, without_leftovers
 
 # Segments per unit that the largest set of a band needs. The surplus lets it avoid long lists.
 _SEGMENTS_PER_UNIT = 1.3
@@ -404,14 +404,35 @@ def similarity_classes(docs: DataFrame, percent: int = 80, width: int = SHINGLE_
     return _classes(docs, percent, width).select("doc_id", "n_shingles", "component_id")
 
 
-def one_per_class(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
+def later_copies(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
+    """The doc_ids all of whose rows have a smaller id in their :func:`similarity_classes`.
+
+    ``docs`` is read once, and only the written ids are left in the shared folder.
+    """
+
+    def find() -> DataFrame:
+        classes = _classes(checkpoint(docs.select("doc_id", "text")), percent, width)
+        ids = classes.groupBy("doc_id").agg(*exprs("max(component_id) AS first"))
+        return checkpoint(ids.where("first < doc_id").select("doc_id"))
+
+    return without_leftovers(find)
+
+
+def one_per_class(
+    docs: DataFrame,
+    percent: int = 80,
+    width: int = SHINGLE_WORDS,
+    known_copies: DataFrame | None = None,
+) -> DataFrame:
     """Of each class of :func:`similarity_classes`, one row with its smallest id, unchanged.
 
-    Among rows with the same id and text, a hash of their other columns decides.
+    Among rows with the same id and text, a hash of their other columns decides. The doc_ids in
+    ``known_copies`` go in any case, such as the :func:`later_copies` from before some cleaning.
     """
-    kept = checkpoint(
-        _classes(docs, percent, width).where("is_first").selectExpr("struct(doc_id, digest) AS key")
-    )
+    firsts = _classes(docs, percent, width).where("is_first")
+    if known_copies is not None:
+        firsts = excluding(firsts, known_copies, "doc_id")
+    kept = checkpoint(firsts.selectExpr("struct(doc_id, digest) AS key"))
     rows = docs.select(
         F.expr(f"struct(CAST(doc_id AS long) AS doc_id, {DIGEST} AS digest) AS key"),
         F.struct("*").alias("row"),

@@ -167,6 +167,21 @@ def without_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Da
     return cleaned.where(rf"{removed} = 0 OR text RLIKE '\\S'").drop(removed)
 
 
+def untrimmed(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The doc_id and text of each row of ``docs``, as it was in ``originals`` before lines went.
+
+    An original counts only if it has the same id and every line of the text, so a text from
+    elsewhere stays as it is, and so do null and blank ones. Where several originals fit, each gives
+    a row. Other columns are ignored, and an empty table stays empty.
+    """
+    hashes = "transform(split({}, '\\n'), line -> xxhash64(line))".format
+    fits = rf"""doc_id = original_id AND text <> original AND text RLIKE '\\S'
+        AND size(array_except({hashes("text")}, {hashes("original")})) = 0"""
+    earlier = originals.selectExpr("doc_id AS original_id", "text AS original")
+    paired = docs.select("doc_id", "text").join(earlier, F.expr(fits), "left")
+    return paired.selectExpr("doc_id", "coalesce(original, text) AS text")
+
+
 def _cleaned(docs: DataFrame, chunker: Chunker, hash_bits: int, count: str) -> DataFrame:
     rows = docs.select(F.expr(DOCUMENT_KEY).alias("document"), F.struct("*").alias("row"))
     repeats = _repeats(docs.selectExpr(f"{DOCUMENT_KEY} AS document", "text"), chunker, hash_bits)
