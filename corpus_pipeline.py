@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``, with ``n_chars`` kept true.
 
-Every stage decides on the texts that it is given, reads them whole however long they are, and turns
+Every stage decides among the documents that it is given, reads them whole however long, and turns
 an empty table into an empty one. Extra columns pass through all but the last, which ignores them.
 """
 
@@ -30,8 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-copies, that with the smallest id. Blank texts stay."""
-    return jaccard.one_per_class(docs)
+    """Keep one row of each group of near-copies, that with the smallest id. Blank texts stay.
+
+    Taking out the lines that a near-copy shares with its original leaves the two less alike. So
+    the given documents are also compared with the lines that they had in the folder.
+    """
+    whole = line_chunks.untrimmed(docs, read_table(spark, sf_dir, "documents"))
+    return jaccard.one_per_class(docs, known_copies=jaccard.later_copies(whole))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
