@@ -140,6 +140,24 @@ def test_a_crowd_just_under_the_threshold_keeps_its_few_links(spark, chance, mon
     assert by_id(operator(documents(spark, texts.items())), "component_id") == classes
 
 
+def test_stragglers_join_a_large_class_without_meeting_all_of_it(spark, chance, monkeypatch):
+    words, compared, verified = prose(chance, 124), [], linking.verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(linking, "verified", counting)
+    # The last fifty texts are too far from the anchor, but near to the hundred that link with it.
+    starts = [0] + [8] * 100 + [16] * 50
+    texts = [" ".join([*words[start : start + 104], f"own{n}"]) for n, start in enumerate(starts)]
+    texts = linking.with_sketches(documents(spark, texts, "set_id long, text string"), 5)
+    postings = texts.selectExpr("1L AS key", "set_id")
+    probes = postings.where("set_id > 0").selectExpr("*", "0L AS anchor")
+    assert rows_of(linking.link(probes, postings, texts, 80, 5)) == [(n, 0) for n in range(1, 151)]
+    assert compared == [150, 50]
+
+
 def test_later_copies_are_ids_without_a_text_of_their_own(spark):
     rows = [(1, "a b"), (2, "A B"), (2, "A B"), (3, "a b"), (3, "own"), (None, "a b"), (4, None)]
     assert rows_of(jaccard.later_copies(documents(spark, rows))) == [(2,)]

@@ -1,9 +1,10 @@
 """From lists of candidates to classes of verified near-copies, without pairing a whole list.
 
 Each text is first compared with one anchor, the text that heads most of the lists it looks into.
-That settles a group of near-copies with one comparison per member. Afterwards only candidates
-that still lie in different classes are compared, since no other link can change the result, and
-of these only the ones that a bitmap of each set cannot rule out (Sandes et al., 2020).
+That settles a group of near-copies with one comparison per member, and stragglers get a second try
+with each large class that they meet. Afterwards only candidates that still lie in different classes
+are compared, since no other link can change the result, and of these only the ones that a bitmap of
+each set cannot rule out (Sandes et al., 2020).
 Where the links themselves are wanted, :func:`every_link` compares all that the bitmaps leave.
 Either way a long list is cut into tiles of bounded work, which may go to any task.
 """
@@ -25,6 +26,9 @@ from tillflow.session import release, shuffle_partitions
 DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 
 _BITMAP_WORDS = 16
+_DIFFERING_BITS = " + ".join(
+    f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(1, _BITMAP_WORDS + 1)
+)
 # About how many probes, and how many members, of a list meet in one tile.
 _LIST_BLOCK = 1024
 # A class with more members in a list gets a list of its own, which only outsiders look into.
@@ -51,10 +55,7 @@ def with_sketches(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _may_link(percent: int) -> str:
-    differing = " + ".join(
-        f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in range(1, _BITMAP_WORDS + 1)
-    )
-    return f"""{100 + percent} * greatest({differing}, abs(sketch[0] - other_sketch[0]))
+    return f"""{100 + percent} * greatest({_DIFFERING_BITS}, abs(sketch[0] - other_sketch[0]))
         <= {100 - percent} * (sketch[0] + other_sketch[0])"""
 
 
@@ -156,25 +157,43 @@ def _large_classes_apart(entries: DataFrame) -> DataFrame:
     return at_home.select(*entries.columns).union(visiting.select(*entries.columns))
 
 
-def _across_classes(
-    probes: DataFrame, postings: DataFrame, texts: DataFrame, classes: DataFrame, percent: int
-) -> DataFrame:
-    """The candidates (set_id, other) that lie in different classes and whose sketches may link.
+def _contested(entries: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """The entries that can still join two classes, with their ``label`` and ``sketch``.
 
     An entry is dropped unless the other side of its list has some other class, and some id on the
-    right side of its own. Of the rest, the members of a large class never meet one another.
+    right side of its own.
     """
-    entries = _labelled(_entries(probes, postings), classes)
+    entries = _labelled(entries.select("key", "set_id", "probing"), classes)
     extents = [f"{f}({name}) AS {f}_{name}" for f in ("min", "max") for name in ("label", "set_id")]
     opposite = entries.groupBy("key", *exprs("NOT probing AS probing")).agg(*exprs(*extents))
     contested = look_up(entries, opposite, "key", "probing").where(
         """(min_label <> label OR max_label <> label)
            AND if(probing, min_set_id < set_id, set_id < max_set_id)"""
     )
-    entries = checkpoint(
+    return checkpoint(
         contested.select(*entries.columns).join(texts.select("set_id", "sketch"), "set_id")
     )
-    return _plausible_pairs(_large_classes_apart(entries), percent)
+
+
+def _bridges(entries: DataFrame, percent: int) -> DataFrame:
+    """At most one likely pair (set_id, other) for each set and each large class that it meets.
+
+    A class has one envoy in each of its lists, and mostly a different one in each.
+    """
+    envoys = (
+        entries.where("NOT probing")
+        .groupBy("key", "label")
+        .agg(*exprs("count(*) AS size", "min_by(struct(set_id, sketch), hash(key, set_id)) envoy"))
+        .where(f"size > {_LARGE_CLASS}")
+        .selectExpr("key", "label other_label", "envoy.set_id other", "envoy.sketch other_sketch")
+    )
+    return (
+        look_up(entries, envoys, "key")
+        .where(f"label <> other_label AND {_may_link(percent)}")
+        .groupBy("set_id", "other_label")
+        .agg(*exprs(f"min_by(other, struct({_DIFFERING_BITS}, other)) AS other"))
+        .drop("other_label")
+    )
 
 
 def link(
@@ -196,7 +215,14 @@ def link(
     first_links = tried.where("linked").select("set_id", "other")
     classes = smallest_connected(first_links)
 
-    open_pairs = _across_classes(probes, postings, texts, classes, percent)
+    entries = _contested(_entries(probes, postings), texts, classes)
+    bridges = checkpoint(_bridges(entries, percent))
+    if not bridges.isEmpty():
+        held = verified(bridges, texts, percent, width).where("linked")
+        classes = smallest_connected(classes.union(held.select("set_id", "other")))
+        entries = _contested(entries, texts, classes)
+
+    open_pairs = _plausible_pairs(_large_classes_apart(entries), percent)
     untried = checkpoint(open_pairs.join(tried, ["set_id", "other"], "left_anti"))
     if untried.isEmpty():
         return classes
