@@ -111,6 +111,21 @@ def test_a_large_group_of_near_copies_takes_one_comparison_each(spark, chance, m
     assert sum(compared) < 2 * len(texts)
 
 
+def test_variants_too_far_from_each_other_meet_only_their_original(spark, chance, monkeypatch):
+    original, compared, verified = prose(chance, 64), [], linking.verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(linking, "verified", counting)
+    # Each variant shares 88% with the original, which comes last, and 79% with any other.
+    texts = [original + [f"own{n}-{at}" for at in range(8)] for n in range(300)] + [original]
+    found = minhash.near_copies(documents(spark, [" ".join(words) for words in texts]))
+    assert set(by_id(found, "component_id").values()) == {0}
+    assert compared == [300]
+
+
 def test_a_long_list_is_cut_into_tiles_in_which_each_pair_meets_once(spark, monkeypatch):
     monkeypatch.setattr(linking, "_LIST_BLOCK", 50)
     entries = spark.range(1004).selectExpr(

@@ -15,7 +15,7 @@ from tillflow.functions import exprs
 from tillflow.llm.linking import DIGEST, link, with_components, with_sketches
 from tillflow.llm.runtime import array_function, checkpoint
 from tillflow.llm.words import SHINGLE_WORDS, mix, shingles
-from tillflow.operators.joins import look_up, restricted_to
+from tillflow.operators.joins import look_up
 from tillflow.session import release
 
 _VALUE_BYTES = 2
@@ -63,15 +63,30 @@ def with_fingerprints(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame
 
 
 def _shared_bands(distinct: DataFrame, scheme: MinHash, band_values: int) -> DataFrame:
-    """Rows (set_id, key, anchor) for the bands that several texts have; the anchor is the first."""
+    """Rows (set_id, key, length) for the bands that several texts have, and how many have them."""
     size = band_values * _VALUE_BYTES
     bands = distinct.selectExpr(
         "set_id",
         f"""explode(transform(sequence(0, {scheme.permutations // band_values - 1}), band ->
                 xxhash64(band, substring(fingerprint, band * {size} + 1, {size})))) AS key""",
     )
-    lists = bands.groupBy("key").agg(*exprs("min(set_id) AS anchor", "count(*) AS length"))
-    return look_up(bands, lists.where("length > 1"), "key").drop("length")
+    lists = bands.groupBy("key").agg(*exprs("count(*) AS length"))
+    return look_up(bands, lists.where("length > 1"), "key")
+
+
+def _typical_first(shared: DataFrame, distinct: DataFrame, bands: int) -> DataFrame:
+    """The texts that share bands, as (digest, set_id, keys), with small ids for common bands.
+
+    An edit moves a text out of some of its group's long lists. So the least edited text heads
+    them, and as the anchor it links with variants that are too far from one another.
+    """
+    commonness = f"least(CAST(16 * sum(log2(length)) / {bands} AS long), 511)"
+    return (
+        shared.groupBy("set_id")
+        .agg(*exprs("collect_list(key) AS keys", f"{commonness} AS commonness"))
+        .join(distinct.select("set_id", "digest"), "set_id")
+        .selectExpr("digest", "shiftleft(511 - commonness, 54) + set_id AS set_id", "keys")
+    )
 
 
 def near_copies(
@@ -102,11 +117,13 @@ def near_copies(
         .selectExpr("digest", "fingerprint", "monotonically_increasing_id() AS set_id")
     )
     release(signed)
-    postings = checkpoint(_shared_bands(distinct, scheme, band_values))
-    wanted = checkpoint(restricted_to(distinct.drop("fingerprint"), postings, "set_id"))
+    shared = _shared_bands(distinct, scheme, band_values)
+    wanted = checkpoint(_typical_first(shared, distinct, scheme.permutations // band_values))
     release(distinct)
-    texts = docs.drop("doc_id").dropDuplicates(["digest"]).join(wanted, "digest")
+    texts = docs.drop("doc_id").dropDuplicates(["digest"]).join(wanted.drop("keys"), "digest")
     texts = checkpoint(with_sketches(texts, scheme.width))
-    probes = postings.where("anchor < set_id")
-    classes = link(probes, postings.drop("anchor"), texts, percent, scheme.width)
+    postings = wanted.selectExpr("explode(keys) AS key", "set_id")
+    anchors = postings.groupBy("key").agg(*exprs("min(set_id) AS anchor"))
+    probes = checkpoint(look_up(postings, anchors, "key").where("anchor < set_id"))
+    classes = link(probes, postings, texts, percent, scheme.width)
     return with_components(members, texts, classes).select("doc_id", "component_id")
