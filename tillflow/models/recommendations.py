@@ -6,6 +6,7 @@ proportional to the purchase history.
 """
 
 import math
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ TOLERANCE = 0.01
 # A taste's ranking leans on the whole shop's as if it had this many more average customers.
 PRIOR_CUSTOMERS = 10
 
+# A table with a row per customer or per product is broadcast up to this many rows.
+_BROADCAST_ROWS = 100_000
+
 
 def recommend(raw: DataFrame, cut: date, places: int = 10, tastes: int = TASTES) -> DataFrame:
     """The best ``places`` new products for each customer who ordered before the cut.
@@ -43,40 +47,64 @@ def recommend(raw: DataFrame, cut: date, places: int = 10, tastes: int = TASTES)
     if customer_count == 0:
         return history.selectExpr("customer_id", "0 AS place", "stock_code", "0D AS score")
 
-    customers = materialize(_find_tastes(_profiles(history, customer_count), tastes))
-    rankings = _rankings(history, customers, tastes, product_count)
+    sides = _Sides(customer_count, product_count)
+    customers = materialize(_find_tastes(_profiles(history, sides), tastes, sides))
+    rankings = _rankings(history, sides.per_customer(customers), tastes, product_count)
     # Of the first owned + places products of a ranking, at least places are new to the customer.
     depth = f"least(owned + {places:d}, {product_count})"
     candidates = (
         customers.selectExpr("customer_id", "taste", f"explode(sequence(1L, {depth})) AS rank")
-        .join(rankings, ["taste", "rank"])
-        .join(history, ["customer_id", "stock_code"], "left_anti")
+        .join(_joined_by_size(rankings, tastes * product_count), ["taste", "rank"])
+        .join(history.hint("merge"), ["customer_id", "stock_code"], "left_anti")
     )
     best = top_per(candidates, ["customer_id"], "rank", places)
     return best.select("customer_id", "place", "stock_code", "score")
 
 
-def _profiles(history: DataFrame, customer_count: int) -> DataFrame:
+def _joined_by_size(rows: DataFrame, count: int) -> DataFrame:
+    """Mark the smaller side of a join to be broadcast if it has few rows, and shuffled if not.
+
+    Left to itself, Spark judges by compressed bytes and ignores how many rows an explode makes.
+    It would then collect the whole history, or every customer's candidates, on the driver.
+    """
+    return rows.hint("broadcast" if count <= _BROADCAST_ROWS else "merge")
+
+
+@dataclass(frozen=True)
+class _Sides:
+    """The numbers of customers and products, which decide how tables of these are joined."""
+
+    customers: int
+    products: int
+
+    def per_customer(self, rows: DataFrame) -> DataFrame:
+        return _joined_by_size(rows, self.customers)
+
+    def per_product(self, rows: DataFrame) -> DataFrame:
+        return _joined_by_size(rows, self.products)
+
+
+def _profiles(history: DataFrame, sides: _Sides) -> DataFrame:
     """Each customer as a TF-IDF vector of fixed length.
 
     Weights are whole numbers, whose sums do not depend on the order of addition, so the same
     history always gives the same groups.
     """
     rarity = history.groupBy("stock_code").agg(
-        *exprs(f"ln({customer_count + 1} / count(*)) AS rarity")
+        *exprs(f"ln({sides.customers + 1} / count(*)) AS rarity")
     )
-    terms = look_up(history, rarity, "stock_code").selectExpr(
+    terms = look_up(history, sides.per_product(rarity), "stock_code").selectExpr(
         "customer_id", "stock_code", "double(ceil(100 * log1p(days) * rarity)) AS term"
     )
     lengths = terms.groupBy("customer_id").agg(*exprs("sqrt(sum(term * term)) AS length"))
     return materialize(
-        look_up(terms, lengths, "customer_id").selectExpr(
+        look_up(terms, sides.per_customer(lengths), "customer_id").selectExpr(
             "customer_id", "stock_code", "double(ceil(1000 * term / length)) AS weight"
         )
     )
 
 
-def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
+def _find_tastes(profiles: DataFrame, tastes: int, sides: _Sides) -> DataFrame:
     """Spherical k-means on sparse profiles: each customer's ``taste`` and number ``owned``."""
     axes = [f"t{taste}" for taste in range(tastes)]
     # The first centres are random directions, which like-minded customers tend to share.
@@ -85,11 +113,11 @@ def _find_tastes(profiles: DataFrame, tastes: int) -> DataFrame:
     fit = 0.0
     while True:
         sums = (f"sum(if(taste = {taste}, weight, 0)) AS t{taste}" for taste in range(tastes))
-        members = look_up(profiles, customers, "customer_id")
+        members = look_up(profiles, sides.per_customer(customers), "customer_id")
         centres = materialize(members.groupBy("stock_code").agg(*exprs(*sums)))
         squares = centres.selectExpr(*(f"sum({axis} * {axis})" for axis in axes)).first()
         lengths = {axis: math.sqrt(square) or 1.0 for axis, square in zip(axes, squares)}
-        customers = _nearest(profiles.join(centres, "stock_code"), lengths)
+        customers = _nearest(profiles.join(sides.per_product(centres), "stock_code"), lengths)
         # A centre's length is the sum of its members' cosines, which no pass can lower.
         previous, fit = fit, sum(lengths.values())
         if fit - previous < TOLERANCE * fit:
