@@ -52,3 +52,18 @@ def test_recommendations_broadcast_nothing_that_is_large(raw, writes, monkeypatc
     offers = recommendations.recommend(raw, date(2025, 10, 1))
     assert not any("Broadcast" in plan for plan in [plan_of(offers), *dict(writes)])
     assert expected and rows_of(offers) == expected
+
+
+def test_baskets_that_share_only_a_rare_product_are_not_verified(spark, monkeypatch):
+    chance, verified, counts = random.Random(1), baskets._verified, []
+    contents = [[f"rare{n % 20}", *chance.sample(range(60), 12)] for n in range(200)]
+    contents.append([*contents[0], "extra"])
+
+    def counting(candidates, samples):
+        counts.append(candidates.count())
+        return verified(candidates, samples)
+
+    monkeypatch.setattr(baskets, "_verified", counting)
+    found = baskets.similar_invoices(basket_frame(spark, contents))
+    assert rows_of(found.drop("similarity")) == [("0", "200", 13)]
+    assert counts[0] < 10

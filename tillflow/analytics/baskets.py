@@ -26,6 +26,9 @@ DAMPING = 0.85
 MIN_COMPARED_SIZE = 8
 MIN_SIMILARITY = Fraction(4, 5)
 
+# The 64-bit words of the bitmap that stands for a basket while candidates are sought.
+_BITMAP = [f"bits{word}" for word in range(4)]
+
 
 def basket_items(raw: DataFrame) -> DataFrame:
     """Each product (``item``) of each order invoice (``grp``), once, written down for reuse."""
@@ -132,7 +135,8 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
     """Pairs of sizeable baskets that have at least 80% of their products in common.
 
     Identical baskets are compared as one. Among the rest, similar baskets must share one of their
-    rarest products, and every such candidate's overlap is counted. No pair is missed.
+    rarest products. Two exact bounds rule out most such pairs in the task that finds them, and the
+    overlap of the others is counted. No pair is missed.
     """
     items = basket_items(raw)
     # Two independent 64-bit digests stand for a set; a chance collision is out of reach.
@@ -169,11 +173,18 @@ def similar_invoices(raw: DataFrame) -> DataFrame:
 
 
 def _candidates(samples: DataFrame) -> DataFrame:
-    """Pairs of baskets of similar size that share one of their rarest products."""
+    """Pairs of baskets that share one of their rarest products, and may share enough others.
+
+    Where two baskets first meet, they share no more than either has ``ahead``. And they differ in
+    at least as many products as their bitmaps do in bits.
+    """
     pairs = pairs_within(with_group_size(materialize(_rarest_products(samples))))
+    sizes = "(a.codes + b.codes)"
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+    bounds = ("least(a.ahead, b.ahead)", f"(({sizes} - ({differing})) DIV 2)")
     return (
-        pairs.where(_similar("least(a.codes, b.codes)", "greatest(a.codes, b.codes)"))
-        .selectExpr("a.grp AS a", "b.grp AS b", "a.codes + b.codes AS sizes")
+        pairs.where(" AND ".join(_similar(most, f"({sizes} - {most})") for most in bounds))
+        .selectExpr("a.grp AS a", "b.grp AS b", f"{sizes} AS sizes")
         .distinct()
     )
 
@@ -183,14 +194,25 @@ def _similar(shared: str, either: str) -> str:
 
 
 def _rarest_products(samples: DataFrame) -> DataFrame:
-    """Each basket and its size under one more of its rarest products than a similar one lacks."""
+    """Each basket under one more of its rarest products than a similar one lacks.
+
+    It comes with its size, the number of its products from that one on, and a bitmap in which
+    each of its products flips one bit.
+    """
     may_lack = 1 - MIN_SIMILARITY
-    place = "row_number() OVER (PARTITION BY grp ORDER BY count, item) AS place"
+    basket = "PARTITION BY grp ORDER BY count, item"
+    whole = f"{basket} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    bitmap = (
+        f"bit_xor(if(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0)) OVER ({whole}) AS {word}"
+        for index, word in enumerate(_BITMAP)
+    )
+    entry = f"struct(grp, codes, codes - place + 1 AS ahead, {', '.join(_BITMAP)})"
     return (
         look_up(samples, samples.groupBy("item").count(), "item")
-        .selectExpr("*", place)
+        .selectExpr("*", f"pmod(hash(item), {64 * len(_BITMAP)}) AS bit")
+        .selectExpr("*", f"row_number() OVER ({basket}) AS place", *bitmap)
         .where(f"place <= codes * {may_lack.numerator} DIV {may_lack.denominator} + 1")
-        .selectExpr("item AS grp", "struct(grp, codes) AS item")
+        .selectExpr("item AS grp", f"{entry} AS item")
     )
 
 
