@@ -67,3 +67,19 @@ def test_baskets_that_share_only_a_rare_product_are_not_verified(spark, monkeypa
     found = baskets.similar_invoices(basket_frame(spark, contents))
     assert rows_of(found.drop("similarity")) == [("0", "200", 13)]
     assert counts[0] < 10
+
+
+def test_only_baskets_that_may_hold_a_large_set_are_mined(spark, monkeypatch):
+    contents = ["abcde"] * 6 + ["abcx"] * 4 + ["abx", "fgh", "ij"] * 20 + ["fgh" + "ij"] * 2
+    fit, mined = baskets.FPGrowth.fit, []
+
+    def counting(miner, transactions):
+        mined.append(transactions.count())
+        return fit(miner, transactions)
+
+    monkeypatch.setattr(baskets.FPGrowth, "fit", counting)
+    found = baskets.frequent_sets(basket_frame(spark, contents)).collect()
+    counts = Counter(s for codes in contents for n in range(2, 6) for s in combinations(codes, n))
+    expected = sorted((codes, count) for codes, count in counts.items() if count >= 5)
+    assert sorted((tuple(row.codes), row.baskets) for row in found) == expected
+    assert mined == [6]

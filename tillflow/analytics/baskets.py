@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from tillflow.functions import exprs
-from tillflow.operators.joins import look_up
+from tillflow.operators.joins import look_up, restricted_to
 from tillflow.operators.pagerank import shared_group_rank
 from tillflow.operators.pairs import (
     count_neighbours,
@@ -69,37 +69,59 @@ def pair_affinity(raw: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
 def frequent_sets(
     raw: DataFrame, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
-    """All sets of two or more products that enough baskets contain, by parallel FP-growth.
+    """All sets of two or more products that enough baskets contain.
 
-    Every two products of a frequent set are a frequent pair. So the pairs are counted first, and
-    each basket keeps only the products that form such a pair within it. That leaves FP-growth
-    short baskets and small trees, however large a basket was.
+    Every part of a frequent set is frequent. So pairs are counted first, and then the triples made
+    of frequent pairs. Larger sets come from parallel FP-growth, for which each basket keeps only
+    the products that lie in three frequent triples within it, as all members of such a set do.
+    That leaves FP-growth few, short baskets and small trees, however large a basket was.
     """
     items = basket_items(raw)
     baskets = _count_baskets(items)
     needed = max(min_baskets, math.ceil(min_support * baskets))
-    # Each pair is sought from its rarer product, or a best-seller would meet all of its partners.
+    # Each set is sought from its rarest product, or a best-seller would meet all of its partners.
     pairs = materialize(
         _with_basket_counts(count_shared_groups(items, needed), items).selectExpr(
-            "if(baskets_a <= baskets_b, a, b) AS item",
-            "if(baskets_a <= baskets_b, b, a) AS partner",
+            "if(baskets_a <= baskets_b, a, b) AS a",
+            "if(baskets_a <= baskets_b, b, a) AS b",
+            "shared AS freq",
         )
     )
+    edges = pairs.select("a", "b")
+    triangles = materialize(
+        edges.join(edges.toDF("a", "c"), "a").join(edges.toDF("b", "c"), ["b", "c"], "left_semi")
+    )
+    cornered = triangles.selectExpr("explode(array(a, b, c)) AS item").distinct()
+    contents = materialize(
+        restricted_to(items, cornered, "item")
+        .groupBy("grp")
+        .agg(*exprs("collect_list(item) AS items"))
+        .where("size(items) >= 3")
+    )
+    triples = materialize(
+        _triples_within(contents, triangles)
+        .groupBy("a", "b", "c")
+        .agg(*exprs("count(*) AS freq"))
+        .where(f"freq >= {needed}")
+    )
     trimmed = (
-        items.join(pairs, "item")
-        .join(items.withColumnRenamed("item", "partner"), ["grp", "partner"], "left_semi")
-        .selectExpr("grp", "explode(array(item, partner)) AS item")
+        _triples_within(contents.where("size(items) >= 4"), triples.drop("freq"))
+        .selectExpr("grp", "explode(array(a, b, c)) AS item")
+        .groupBy("grp", "item")
+        .count()
+        .where("count >= 3")
         .groupBy("grp")
-        .agg(*exprs("collect_set(item) AS items"))
+        .agg(*exprs("collect_list(item) AS items"))
+        .where("size(items) >= 4")
+    )
+    sets = pairs.selectExpr("array(a, b) AS items", "freq").union(
+        triples.selectExpr("array(a, b, c)", "freq")
     )
     with cached(trimmed.select("items")) as transactions:
-        mined = transactions.count()
-        if mined == 0:
-            sets = transactions.selectExpr("items", "0L AS freq").limit(0)
-        else:
+        if (mined := transactions.count()) >= max(needed, 1):
             # Half a basket less, so that rounding cannot move the threshold.
-            miner = FPGrowth(minSupport=(needed - 0.5) / mined)
-            sets = materialize(miner.fit(transactions).freqItemsets.where("size(items) >= 2"))
+            found = FPGrowth(minSupport=(needed - 0.5) / mined).fit(transactions).freqItemsets
+            sets = sets.union(materialize(found.where("size(items) >= 4")))
     return sets.selectExpr(
         "array_sort(items) AS codes",
         "size(items) AS set_size",
@@ -108,6 +130,18 @@ def frequent_sets(
     )
 
 
+def _triples_within(contents: DataFrame, triples: DataFrame) -> DataFrame:
+    """Each basket (``grp``) with each of the triples (a, b, c) that its ``items`` include."""
+    return (
+        contents.selectExpr("grp", "items", "explode(items) AS a")
+        .join(materialize(triples.select("a", "b").distinct()), "a")
+        .where("array_contains(items, b)")
+        .join(triples, ["a", "b"])
+        .where("array_contains(items, c)")
+        .drop("items")
+    )
+
+
 def anchor_rank(raw: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each product's number of neighbours, and its PageRank among products bought together."""
     items = basket_items(raw)
