@@ -83,3 +83,22 @@ def test_only_baskets_that_may_hold_a_large_set_are_mined(spark, monkeypatch):
     expected = sorted((codes, count) for codes, count in counts.items() if count >= 5)
     assert sorted((tuple(row.codes), row.baskets) for row in found) == expected
     assert mined == [6]
+
+
+def sorted_in_small_splits(writes) -> bool:
+    sizes = {size for plan, size in writes if "SortAggregate" in plan}
+    return sizes == {str(session.SPLIT_BYTES)}
+
+
+def test_a_refresh_sorts_small_splits_and_leaves_the_session_as_it_was(spark, raw, writes):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    refresh.refresh_warehouse(raw, Warehouse.temporary(spark, "month"))
+    assert sorted_in_small_splits(writes)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_splits_that_are_smaller_already_stay_so(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    with session.small_splits(other):
+        assert other.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
