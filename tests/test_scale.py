@@ -102,3 +102,9 @@ def test_splits_that_are_smaller_already_stay_so(spark):
     other.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     with session.small_splits(other):
         assert other.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+
+
+def test_stale_days_are_found_in_small_splits(spark, warehouse, writes):
+    stale = refresh.stale_days(raw_frame(spark, [raw_row("1", "a")]), warehouse)
+    assert rows_of(stale.select("outdated_rows", "missing_rows")) == [(0, 1)] * 3
+    assert sorted_in_small_splits(writes)
