@@ -108,3 +108,8 @@ def test_stale_days_are_found_in_small_splits(spark, warehouse, writes):
     stale = refresh.stale_days(raw_frame(spark, [raw_row("1", "a")]), warehouse)
     assert rows_of(stale.select("outdated_rows", "missing_rows")) == [(0, 1)] * 3
     assert sorted_in_small_splits(writes)
+
+
+def test_a_day_is_replaced_after_dimensions_built_in_small_splits(spark, warehouse, writes):
+    refresh.replace_day(raw_frame(spark, [raw_row("1", "a")]), warehouse, date(2025, 12, 1))
+    assert sorted_in_small_splits(writes)
