@@ -113,3 +113,14 @@ def test_stale_days_are_found_in_small_splits(spark, warehouse, writes):
 def test_a_day_is_replaced_after_dimensions_built_in_small_splits(spark, warehouse, writes):
     refresh.replace_day(raw_frame(spark, [raw_row("1", "a")]), warehouse, date(2025, 12, 1))
     assert sorted_in_small_splits(writes)
+
+
+def test_compaction_sorts_ahead_of_its_shuffle_and_never_a_whole_file(spark, warehouse, writes):
+    table = warehouse.raw_events
+    for code in "abc":
+        table.append(raw_frame(spark, [raw_row("1", code)]))
+    assert compact.compact(table) == ["2025-12-01"] and table.read().count() == 3
+    plan, size = writes[-1]
+    after_the_shuffle, _, before_it = plan.partition("Exchange")
+    assert "Sort" not in after_the_shuffle and "Sort [invoice_timestamp" in before_it
+    assert size == str(session.SPLIT_BYTES)
