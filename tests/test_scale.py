@@ -124,3 +124,17 @@ def test_compaction_sorts_ahead_of_its_shuffle_and_never_a_whole_file(spark, war
     after_the_shuffle, _, before_it = plan.partition("Exchange")
     assert "Sort" not in after_the_shuffle and "Sort [invoice_timestamp" in before_it
     assert size == str(session.SPLIT_BYTES)
+
+
+def test_a_repair_shuffles_only_what_it_needs_of_other_invoices(spark, warehouse, writes):
+    early = {"ingested_at": datetime(2025, 11, 1)}
+    stored = raw_frame(spark, [raw_row("1", "a"), raw_row("1", "b")])
+    warehouse.import_orders(order_headers(stored), order_details(stored).drop("invoice_timestamp"))
+    # Event 1-b was first stored under an invoice that is not assembled, and event 2-c was not.
+    rows = [raw_row("2", "b", event_id="1-b", **early), raw_row("2", "c")]
+    rows.append(raw_row("1", "c", event_id="2-c", **early))
+    changes = repair.repair_orders(stored.union(raw_frame(spark, rows)), warehouse)
+    assert rows_of(changes) == [("1", 1, 1)]
+    assert rows_of(warehouse.order_detail.read().select("event_id")) == [("1-a",), ("2-c",)]
+    assert rows_of(repair.quarantined_details(warehouse).read().select("event_id")) == [("1-b",)]
+    assert not any(re.search(r"min\(struct\(.*load_run_id", plan) for plan, _ in writes)

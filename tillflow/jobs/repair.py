@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from tillflow.functions import exprs
-from tillflow.operators.joins import excluding, restricted_to
+from tillflow.functions import exprs, present
+from tillflow.operators.joins import excluding, restricted_to, with_maybe_in
+from tillflow.operators.selections import WithKeys
 from tillflow.plans.events import first_stored
 from tillflow.plans.orders import order_details, order_headers
-from tillflow.schemas import ORDER_DETAIL, ORDER_INFO
-from tillflow.session import concurrently, materialize
+from tillflow.schemas import ORDER_DETAIL, ORDER_INFO, RAW_EVENTS
+from tillflow.session import concurrently, materialize, small_splits
 from tillflow.sources.tables import Table
 from tillflow.sources.warehouse import Warehouse
 
+# These columns settle which of two rows of an event came first, if their invoices differ.
+_DECIDING = ("event_id", "event_type", "invoice_no", "ingested_at")
+
 
 def quarantined_headers(warehouse: Warehouse) -> Table:
     return warehouse.table("order_info_quarantine", ORDER_INFO)
@@ -28,30 +32,56 @@ def repair_orders(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``details_set_aside``.
     """
     headers, details = warehouse.order_info.read(), warehouse.order_detail.read()
-    invoices = headers.select("invoice_no").union(details.select("invoice_no")).distinct()
-    lines = materialize(
-        restricted_to(first_stored(raw, "event_id").drop("copies"), invoices, "invoice_no")
+    with small_splits(warehouse.spark):
+        named = headers.select("invoice_no").union(details.select("invoice_no"))
+        invoices = materialize(named.distinct())
+        lines = materialize(_lines_of(raw, invoices))
+        unmatched = materialize(_unmatched(details, lines))
+        changes = (
+            invoices.selectExpr("invoice_no", "0 AS added", "0 AS set_aside")
+            .unionByName(unmatched.drop("event_id"))
+            .groupBy("invoice_no")
+            .agg(*exprs("sum(added) AS details_added", "sum(set_aside) AS details_set_aside"))
+        )
+        unbacked = WithKeys(unmatched.where("set_aside > 0").select("invoice_no", "event_id"))
+        headless = excluding(headers, lines.select("invoice_no").distinct(), "invoice_no")
+        report, *_ = concurrently(
+            warehouse.spark,
+            lambda: materialize(changes),
+            lambda: _set_aside(quarantined_headers(warehouse), headless),
+            lambda: _set_aside(quarantined_details(warehouse), unbacked.inside(details)),
+        )
+        warehouse.order_info.replace(order_headers(lines))
+        warehouse.order_detail.replace(order_details(lines, may_repeat=False))
+    return report
+
+
+def _lines_of(raw: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each event's first stored row, if that belongs to one of the invoices.
+
+    A row of another invoice matters only in that it may be the first of its event. So it is
+    shuffled with just the columns that settle this, and dropped ahead of the join.
+    """
+    values = (
+        name if name in _DECIDING else f"if(wanted, {name}, NULL) AS {name}"
+        for name in RAW_EVENTS
+        if name in (*_DECIDING, *ORDER_INFO, *ORDER_DETAIL)
     )
+    rows = with_maybe_in(raw, invoices, "invoice_no", "wanted").selectExpr(*values, "wanted")
+    firsts = first_stored(rows, "event_id").where("wanted").drop("wanted", "copies", "ingested_at")
+    return restricted_to(firsts, invoices, "invoice_no")
+
+
+def _unmatched(details: DataFrame, lines: DataFrame) -> DataFrame:
+    """The invoices' events that only one side has: lines ``added``, and details ``set_aside``."""
     keys = ("invoice_no", "event_id")
-    unbacked = excluding(details, lines, *keys)
-    added = excluding(lines, details.select(*keys).distinct(), *keys)
-    changes = (
-        invoices.selectExpr("invoice_no", "0 AS added", "0 AS set_aside")
-        .union(added.selectExpr("invoice_no", "1", "0"))
-        .union(unbacked.selectExpr("invoice_no", "0", "1"))
-        .groupBy("invoice_no")
-        .agg(*exprs("sum(added) AS details_added", "sum(set_aside) AS details_set_aside"))
+    return (
+        details.selectExpr(*keys, "false AS is_line")
+        .union(lines.selectExpr(*keys, "true"))
+        .groupBy(*keys)
+        .agg(*exprs("count_if(is_line) AS added", "count_if(NOT is_line) AS set_aside"))
+        .where(f"added = 0 OR set_aside = 0 OR NOT ({present(*keys)})")
     )
-    headless = excluding(headers, lines.select("invoice_no").distinct(), "invoice_no")
-    report, *_ = concurrently(
-        warehouse.spark,
-        lambda: materialize(changes),
-        lambda: _set_aside(quarantined_headers(warehouse), headless),
-        lambda: _set_aside(quarantined_details(warehouse), unbacked),
-    )
-    warehouse.order_info.replace(order_headers(lines))
-    warehouse.order_detail.replace(order_details(lines, may_repeat=False))
-    return report
 
 
 def _set_aside(quarantine: Table, rows: DataFrame) -> None:
