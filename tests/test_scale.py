@@ -138,3 +138,12 @@ def test_a_repair_shuffles_only_what_it_needs_of_other_invoices(spark, warehouse
     assert rows_of(warehouse.order_detail.read().select("event_id")) == [("1-a",), ("2-c",)]
     assert rows_of(repair.quarantined_details(warehouse).read().select("event_id")) == [("1-b",)]
     assert not any(re.search(r"min\(struct\(.*load_run_id", plan) for plan, _ in writes)
+
+
+def test_restating_sets_equal_rows_aside_before_it_aggregates(spark, warehouse, writes):
+    rows = [raw_row("1", "a"), raw_row("1", None), raw_row("1", "b")]
+    refresh.refresh_warehouse(raw_frame(spark, rows), warehouse)
+    changes = restate.restate(raw_frame(spark, [*rows[:2], raw_row("2", None)]), warehouse)
+    sales = changes.where("table_name = 'mart_product_sales'").select("stock_code", "action")
+    assert {tuple(row) for row in sales.collect()} == {(None, "updated"), ("b", "deleted")}
+    assert sum("FullOuter" in plan for plan, _ in writes) == 5

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.functions import exprs
 from tillflow.operators.selections import WithKeys
@@ -41,16 +42,19 @@ def _apply(table: Table, current: DataFrame) -> DataFrame:
     keys = [name for name in _KEYS if name in table.schema]
     values = [name for name in table.schema if name not in keys]
 
-    def side(rows: DataFrame, is_new: bool) -> DataFrame:
-        typed = ", ".join(f"CAST({name} AS {table.schema[name]}) AS {name}" for name in values)
-        return rows.selectExpr(*keys, f"{is_new} AS is_new", f"struct({typed}) AS row")
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        typed = ", ".join(f"CAST({value} AS {table.schema[value]}) AS {value}" for value in values)
+        renamed = (f"{key} AS {name}_{key}" for key in keys)
+        return rows.selectExpr(*renamed, f"struct({typed}) AS {name}")
 
+    # Only the rows that differ reach the aggregate, which has to sort before and after its shuffle.
+    same_key = F.expr(" AND ".join(f"old_{key} <=> new_{key}" for key in keys))
     differences = materialize(
-        side(table.read(), False)
-        .union(side(current, True))
-        .groupBy(*keys)
-        .agg(*exprs("max(if(is_new, NULL, row)) AS old", "max(if(is_new, row, NULL)) AS new"))
+        side(table.read(), "old")
+        .join(side(current, "new"), same_key, "full")
         .where("NOT old <=> new")
+        .groupBy(*exprs(*(f"coalesce(old_{key}, new_{key}) AS {key}" for key in keys)))
+        .agg(*exprs("max(old) AS old", "max(new) AS new"))
     )
     if not differences.isEmpty():
         fresh = differences.where("new IS NOT NULL").select(*keys, "new.*")
