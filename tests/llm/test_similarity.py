@@ -139,6 +139,17 @@ def test_a_long_list_is_cut_into_tiles_in_which_each_pair_meets_once(spark, monk
     assert len(loads) == 12 * 8 + 1 and max(loads) < 2 * 50 * 50
 
 
+def test_large_classes_are_set_apart_once_and_not_for_every_reader(spark):
+    entries = spark.range(43).selectExpr(
+        "7L AS key", "id AS set_id", "id > 40 AS probing", "if(id IN (40, 42), id, 0) AS label"
+    )
+    apart = linking._large_classes_apart(entries)
+    assert "Join" not in apart._jdf.queryExecution().optimizedPlan().toString()
+    stayed, moved = (apart.where(f"key {sign} 7").select("set_id") for sign in ("=", "<>"))
+    assert rows_of(stayed) == [(40,), (41,), (42,)]
+    assert rows_of(moved) == [(n,) for n in (*range(40), 42)]
+
+
 @pytest.mark.parametrize("operator", [jaccard.similarity_classes, minhash.near_copies])
 def test_a_crowd_just_under_the_threshold_keeps_its_few_links(spark, chance, monkeypatch, operator):
     monkeypatch.setattr(linking, "_LIST_BLOCK", 16)

@@ -138,23 +138,29 @@ def _plausible_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def _large_classes_apart(entries: DataFrame) -> DataFrame:
-    """Move each large class of a list under a new key, and send the other classes' probes there."""
+    """Move each large class of a list under a new key, and send the other classes' probes there.
+
+    The result is written down, since tiling reads it three times.
+    """
+    probes, members = entries.where("probing"), entries.where("NOT probing")
     large = checkpoint(
-        entries.where("NOT probing")
-        .groupBy("key", "label")
+        members.groupBy("key", "label")
         .agg(*exprs("count(*) AS size", "min(set_id) AS first"))
         .where(f"size > {_LARGE_CLASS}")
         .selectExpr("key", "label", "first", "xxhash64(key, label) AS own_key")
     )
-    at_home = look_up(entries, large, "key", "label", how="left").withColumn(
-        "key", F.expr("if(probing, key, coalesce(own_key, key))")
+    if large.isEmpty():
+        return entries
+    at_home = look_up(members, large, "key", "label", how="left").withColumn(
+        "key", F.coalesce("own_key", "key")
     )
     visiting = (
-        look_up(entries.where("probing"), large.withColumnRenamed("label", "visited"), "key")
+        look_up(probes, large.withColumnRenamed("label", "visited"), "key")
         .where("label <> visited AND first < set_id")
         .withColumn("key", F.col("own_key"))
     )
-    return at_home.select(*entries.columns).union(visiting.select(*entries.columns))
+    moved = at_home.select(*entries.columns).union(visiting.select(*entries.columns))
+    return probes.union(checkpoint(moved))
 
 
 def _contested(entries: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
